@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import calendar
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import Column
@@ -23,8 +24,11 @@ def parse_date(text: str) -> date:
 
 
 def add_days(day: date, days: int) -> date:
-    """Move ``day`` forward, or back if ``days`` is negative."""
-    return day + timedelta(days=days)
+    """Move ``day`` forward, or back if ``days`` is negative, at most to the calendar's end.
+
+    Logs may hold placeholder dates in the years 1 and 9999, which must not stop a job.
+    """
+    return date.fromordinal(min(max(day.toordinal() + days, 1), date.max.toordinal()))
 
 
 @dataclass(frozen=True, order=True)
@@ -45,6 +49,16 @@ class DateWindow:
         return [add_days(self.start, n) for n in range((self.end - self.start).days + 1)]
 
 
+def days_in(windows: Iterable[DateWindow]) -> set[date]:
+    """The days that lie in any of ``windows``."""
+    return {day for window in windows for day in window.days()}
+
+
+def widen(days: Iterable[date], back: int = 0, ahead: int = 0) -> set[date]:
+    """The ``days``, each with the ``back`` days before it and the ``ahead`` days after it."""
+    return {add_days(day, offset) for day in days for offset in range(-back, ahead + 1)}
+
+
 class Period(Protocol):
     """A rule that cuts the calendar into reporting windows, which may overlap."""
 
@@ -71,7 +85,8 @@ class TrailingDays:
         return F.date_sub(as_of, self.length), F.date_sub(as_of, 1)
 
     def covering(self, day: date) -> list[DateWindow]:
-        return [self.before(add_days(day, n + 1)) for n in range(self.length)]
+        ends = sorted(widen([day], ahead=self.length - 1))
+        return [DateWindow(add_days(end, 1 - self.length), end) for end in ends]
 
 
 @dataclass(frozen=True)

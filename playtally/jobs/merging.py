@@ -16,6 +16,7 @@ from playtally.sources.parquet import Folder
 logger = logging.getLogger(__name__)
 
 INVALID_CHANGES = REGISTER_CHANGES.extended("register_changes_quarantine")
+SETTLED_CHANGES = REGISTER_CHANGES.extended("settled_register_changes")
 
 
 def _by_day(rows: DataFrame, log: TableSpec) -> DataFrame:
@@ -63,7 +64,7 @@ def _is_valid_change() -> Column:
 
 def final_changes(changes: DataFrame) -> DataFrame:
     """Each id's last valid change, by ``changed_at`` and then ``change_id``."""
-    change = F.struct("change_type", *REGISTER.column_names)
+    change = F.struct(*REGISTER_CHANGES.column_names)
     return (
         changes.where(_is_valid_change())
         .groupBy("id")
@@ -72,6 +73,19 @@ def final_changes(changes: DataFrame) -> DataFrame:
     )
 
 
+def settle_changes(changes: DataFrame, target: Folder) -> DataFrame:
+    """The :func:`final_changes` of the delivered ids, over this and all earlier deliveries.
+
+    The winners are remembered in ``target``, so that an old change which is delivered late
+    cannot undo a newer one or bring a deleted row back.
+    """
+    history = target.subfolder("state").table(SETTLED_CHANGES)
+    earlier = history.read().join(changes.select("id").distinct(), "id", "semi")
+    final = materialize(final_changes(changes.select(earlier.columns).unionByName(earlier)))
+    history.append(final.join(earlier, "change_id", "anti"))
+    return final
+
+
 def replacement_rows(final: DataFrame) -> DataFrame:
     """The registration rows that :func:`final_changes` put in place. Inserts act like updates."""
     return final.where(F.col("change_type") != "D").select(REGISTER.column_names)
@@ -95,7 +109,7 @@ def merge_register_changes(changes: DataFrame, target: Folder) -> set[date | Non
     quarantine.append(missing_rows(changes.where(~_is_valid_change()), quarantine.read()))
 
     log = target.table(REGISTER_BY_DAY)
-    final = materialize(final_changes(changes))
+    final = settle_changes(changes, target)
     replacements = _by_day(replacement_rows(final), REGISTER_BY_DAY)
     replaced = log.read().join(final.select("id"), "id", "semi")
     days = log.partitions_of(surplus_rows(replaced, replacements))

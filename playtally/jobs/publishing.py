@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import DateWindow, parse_date
-from playtally.operators.selection import between, on_days, within
-from playtally.plans.metrics import Metric, metric_named
+from playtally.functions.dates import parse_date
+from playtally.operators.selection import between, within
+from playtally.plans.metrics import ACTIVE_USER_COUNTS, METRICS, Metric, active_days, metric_named
+from playtally.schemas import LOGIN, REGISTER
 from playtally.session import cached
-from playtally.sources.stores import Source, Target
+from playtally.sources.stores import Source, Target, Written
 
 logger = logging.getLogger(__name__)
 
@@ -69,17 +71,15 @@ def _run(
     source_rows = within(logs[0], window).count()
     logger.info("%s: %d source rows in %s", name, source_rows, window)
 
-    rows_written = count_total = 0
+    written = Written()
     if source_rows:
-        with cached(metric.for_date(*logs, as_of)) as result:
-            total = F.coalesce(F.sum(metric.count_column), F.lit(0))
-            rows_written, count_total = result.agg(F.count("*"), total).first()
+        result = metric.for_date(*logs, as_of)
+        with cached(result) if preview_rows else nullcontext():
             if preview_rows:
                 result.show(preview_rows)
-            if rows_written:
-                target.publish(metric.table, result)
-    logger.info("%s: wrote %d rows whose counts total %d", name, rows_written, count_total)
-    return RunReport(name, window.start, window.end, source_rows, rows_written, count_total)
+            written = target.publish(metric.table, result)
+    logger.info("%s: wrote %d rows whose counts total %d", name, *written)
+    return RunReport(name, window.start, window.end, source_rows, *written)
 
 
 def read_inputs(metric: Metric, source: Source) -> list[DataFrame]:
@@ -87,15 +87,6 @@ def read_inputs(metric: Metric, source: Source) -> list[DataFrame]:
     return [source.read(spec) for spec in metric.inputs]
 
 
-def compute_windows(
-    metric: Metric, logs: Sequence[DataFrame], windows: Collection[DateWindow]
-) -> DataFrame:
-    """The metric's rows for any of its windows, from one scan of the days in them."""
-    days = {day for window in windows for day in window.days()}
-    rows = metric.series(on_days(logs[0], days), *logs[1:])
-    return rows.where(F.col(metric.table.stored_by).isin([window.end for window in windows]))
-
-
 def backfill(
     job_name: str,
     source: Source,
@@ -109,8 +100,30 @@ def backfill(
     """
     metric = metric_named(job_name)
     events, *others = read_inputs(metric, source)
-    earliest = metric.period.covering(first)[0].start if first else None
-    rows = metric.series(between(events, earliest, last), *others)
+    rows = metric.series(between(events, _earliest_day([metric], first), last), *others)
+    _publish_range(metric, rows, target, first, last)
+
+
+def backfill_active_users(
+    source: Source, target: Target, first: date | None = None, last: date | None = None
+) -> None:
+    """Like :func:`backfill` for dau, wau and mau, which share one scan and one join of the logs."""
+    metrics = [METRICS[name] for name in ACTIVE_USER_COUNTS]
+    login = between(source.read(LOGIN), _earliest_day(metrics, first), last)
+    with cached(active_days(login, source.read(REGISTER))) as activity:
+        for name, count in ACTIVE_USER_COUNTS.items():
+            _publish_range(METRICS[name], count(activity), target, first, last)
+
+
+def _earliest_day(metrics: Sequence[Metric], first: date | None) -> date | None:
+    """The first day that can lie in a window which ends on or after ``first``."""
+    return min(metric.period.covering(first)[0].start for metric in metrics) if first else None
+
+
+def _publish_range(
+    metric: Metric, rows: DataFrame, target: Target, first: date | None, last: date | None
+) -> None:
     by_end_day = rows.withColumn("day", F.col(metric.table.stored_by))
-    target.publish(metric.table, between(by_end_day, first, last).drop("day"))
-    logger.info("%s: rebuilt from %s through %s", job_name, first or "the start", last or "the end")
+    written = target.publish(metric.table, between(by_end_day, first, last).drop("day"))
+    span = f"{first or 'the start'} through {last or 'the end'}"
+    logger.info("%s: rebuilt %d rows from %s", metric.table.name, written.rows, span)

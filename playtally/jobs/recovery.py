@@ -9,7 +9,8 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import ONE_DAY, DateWindow
-from playtally.jobs.publishing import compute_windows, read_inputs
+from playtally.jobs.publishing import read_inputs
+from playtally.operators.selection import on_days
 from playtally.plans.metrics import Metric, metric_named
 from playtally.plans.schedule import missed_days
 from playtally.schemas import JOB_RUNS
@@ -53,7 +54,7 @@ def publish_days(
         The days that this call finished.
     """
     metric = _daily_metric(job_name)
-    logs = read_inputs(metric, source)
+    events, *others = read_inputs(metric, source)
     progress = Markers(state.spark, state.path(f"{job_name}_finished_days"))
     finished = progress.names()
     pending = [day for day in days.days() if day.isoformat() not in finished]
@@ -61,8 +62,7 @@ def publish_days(
 
     for start in range(0, len(pending), days_per_pass):
         batch = pending[start : start + days_per_pass]
-        windows = [DateWindow(day, day) for day in batch]
-        with cached(compute_windows(metric, logs, windows)) as rows:
+        with cached(metric.series(on_days(events, batch), *others)) as rows:
             for day in batch:
                 target.publish(metric.table, rows.where(F.col(metric.table.stored_by) == day))
                 if after_write is not None:
@@ -82,6 +82,6 @@ def catch_up(job_name: str, expected: DateWindow, source: Source, target: Target
     missed = sorted(row.day for row in gaps.collect())
     logger.info("%s: missed days: %s", job_name, ", ".join(map(str, missed)) or "none")
     if missed:
-        windows = [DateWindow(day, day) for day in missed]
-        target.publish(metric.table, compute_windows(metric, read_inputs(metric, source), windows))
+        events, *others = read_inputs(metric, source)
+        target.publish(metric.table, metric.series(on_days(events, missed), *others))
     return missed

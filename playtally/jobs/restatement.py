@@ -6,62 +6,68 @@ them a second time finds nothing to change.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.jobs.merging import apply_changes, final_changes, replacement_rows
-from playtally.jobs.publishing import compute_windows
+from playtally.functions.dates import DateWindow, days_in
+from playtally.jobs.merging import apply_changes, replacement_rows, settle_changes
 from playtally.operators.changes import changed_counts, null_safe_join
-from playtally.operators.selection import dated, with_day
-from playtally.plans.metrics import METRICS, Metric, retention_series
-from playtally.schemas import GAME, LOGIN, REGISTER, RETENTION, WAU
-from playtally.session import materialize
+from playtally.operators.selection import dated, on_days, with_day
+from playtally.plans.metrics import ACTIVE_USER_COUNTS, METRICS, active_days, retention_series
+from playtally.schemas import ACCOUNT, GAME, REGISTER, RETENTION, WAU, TableSpec
+from playtally.session import cached, materialize
 from playtally.sources.parquet import Folder
 
-ACTIVE_USER_JOBS = ("dau", "wau", "mau")
 
-
-def _correct(metric: Metric, published: DataFrame, fresh: DataFrame, target: Folder) -> DataFrame:
+def _correct(spec: TableSpec, published: DataFrame, fresh: DataFrame, target: Folder) -> DataFrame:
     """Turn the ``published`` part of a metric's table into ``fresh`` and return the differences."""
-    changes = materialize(changed_counts(published, fresh, metric.table.key, metric.count_column))
-    is_gone = F.col("new_count").isNull()
-    target.table(metric.table).merge(
-        upserts=changes.where(~is_gone).withColumnRenamed("new_count", metric.count_column),
-        deletes=changes.where(is_gone),
-    )
+    changes = materialize(changed_counts(published, fresh, spec.key, spec.count_column))
+    corrections = changes.withColumnRenamed("new_count", spec.count_column)
+    target.table(spec).merge(corrections, is_delete=F.isnull(spec.count_column))
     return changes
 
 
+def _windows_to_restate(job_name: str, days: Collection[date], as_of: date) -> set[DateWindow]:
+    period = METRICS[job_name].period
+    return {window for day in days for window in period.covering(day) if window.end < as_of}
+
+
+def _restate_windows(
+    job_name: str, windows: Collection[DateWindow], activity: DataFrame, target: Folder
+) -> DataFrame:
+    spec, end_days = METRICS[job_name].table, [window.end for window in windows]
+    counts = ACTIVE_USER_COUNTS[job_name](on_days(activity, days_in(windows)))
+    fresh = counts.where(F.col(spec.stored_by).isin(end_days))
+    changes = _correct(spec, target.table(spec).read(end_days), fresh, target)
+    if "login_date" in changes.columns:
+        day = F.col("login_date")
+        changes = changes.withColumns({"login_start_date": day, "login_end_date": day})
+    return changes.select(F.lit(job_name).alias("metric"), *WAU.key, "old_count", "new_count")
+
+
 def restate_active_users(
     login: DataFrame, register: DataFrame, late: DataFrame, as_of: date, target: Folder
 ) -> DataFrame:
     """Correct the daily, weekly and monthly windows before ``as_of`` that hold a late login.
 
     ``login`` may or may not include the late logins already. Only the days of those windows are
-    read, and only windows in which a count changes are rewritten.
+    read, once for all three metrics, and only windows in which a count changes are rewritten.
 
     Returns:
         The rows that changed, by ``metric``; ``old_count`` is null for a new row.
     """
     late_days = [row.day for row in dated(late).select("day").distinct().collect()]
-    names = [*LOGIN.column_names, "day"]
-    logs = [with_day(login).select(names).unionByName(with_day(late).select(names)), register]
-
-    def restate(name: str) -> DataFrame:
-        metric = METRICS[name]
-        touched = {window for day in late_days for window in metric.period.covering(day)}
-        windows = [window for window in touched if window.end < as_of]
-        published = target.table(metric.table).read([window.end for window in windows])
-        changes = _correct(metric, published, compute_windows(metric, logs, windows), target)
-        if "login_date" in changes.columns:
-            day = F.col("login_date")
-            changes = changes.withColumns({"login_start_date": day, "login_end_date": day})
-        return changes.select(F.lit(name).alias("metric"), *WAU.key, "old_count", "new_count")
-
-    return reduce(DataFrame.unionByName, map(restate, ACTIVE_USER_JOBS))
+    windows = {name: _windows_to_restate(name, late_days, as_of) for name in ACTIVE_USER_COUNTS}
+    names = [*ACCOUNT, "os_code", "day"]
+    logins = with_day(login).select(names).unionByName(with_day(late).select(names))
+    needed = on_days(logins, days_in(set().union(*windows.values())))
+    with cached(active_days(needed, register)) as activity:
+        changes = [_restate_windows(name, windows[name], activity, target) for name in windows]
+    return reduce(DataFrame.unionByName, changes)
 
 
 def restate_retention(
@@ -75,7 +81,7 @@ def restate_retention(
     Returns:
         The rows that changed, with 0 as the count of a row that was or is absent.
     """
-    final = materialize(final_changes(changes))
+    final = settle_changes(changes, target)
     replaced = register.join(final.select("id"), "id", "semi").select(REGISTER.column_names)
     touched = dated(replaced.unionByName(replacement_rows(final)))
     cohorts = materialize(touched.select(*GAME, F.col("day").alias("reg_date")).distinct())
@@ -85,7 +91,7 @@ def restate_retention(
 
     corrected = apply_changes(register, final).withColumn("reg_date", F.to_date("created_dt"))
     differences = _correct(
-        METRICS["retention"],
+        RETENTION,
         published=in_cohorts(target.table(RETENTION).read()),
         fresh=retention_series(login, in_cohorts(corrected)),
         target=target,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from playtally.functions.dates import DateWindow, add_days
 from playtally.operators.libraries import count_libraries, shared_users, user_libraries
 from playtally.operators.selection import before, not_null, within
+from playtally.operators.skew import salted_join
 from playtally.schemas import PLAYER
 from playtally.session import materialize
 
@@ -32,7 +33,7 @@ def recommend_games(login: DataFrame, cutoff: date, places: int = 3) -> DataFram
         .groupBy(*PLAYER)
         .agg((F.min("day") >= add_days(cutoff, -NEWCOMER_DAYS)).alias("is_newcomer"))
     )
-    users = user_libraries(plays)
+    users = materialize(user_libraries(plays))
     libraries = materialize(count_libraries(users))
     catalogue = materialize(_catalogue(plays))
 
@@ -61,8 +62,7 @@ def recommend_games(login: DataFrame, cutoff: date, places: int = 3) -> DataFram
             first_by("size_rank").alias("most_played"),
         )
     )
-    # Stored picks get a shuffle of their own, which lets Spark split the commonest libraries.
-    return users.join(materialize(picks), "games")
+    return salted_join(users, materialize(picks), ["games"])
 
 
 def _catalogue(plays: DataFrame) -> DataFrame:

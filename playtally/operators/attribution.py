@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.selection import not_null
+from playtally.operators.skew import salted_join
 from playtally.schemas import ACCOUNT, UNKNOWN_COUNTRY
 
 
@@ -20,10 +21,11 @@ def account_countries(register: DataFrame) -> DataFrame:
     return countries.select(*ACCOUNT, "country_code").distinct()
 
 
-def with_country(rows: DataFrame, register: DataFrame) -> DataFrame:
+def with_country(rows: DataFrame, register: DataFrame, aggregated: bool = True) -> DataFrame:
     """Repeat each row once per country of its account; unmatched rows get the unknown one.
 
-    Aggregate ``rows`` first where possible, so that a busy account brings few to the join.
+    Unless the rows are ``aggregated`` to a few per account, busy accounts are salted.
     """
-    joined = rows.join(account_countries(register), list(ACCOUNT), "left")
+    join = DataFrame.join if aggregated else salted_join
+    joined = join(rows, account_countries(register), list(ACCOUNT), "left")
     return joined.select(*rows.columns, country_or_unknown().alias("country_code"))

@@ -1,7 +1,7 @@
 """Operators that need each key's rows in time order: sessions, gaps and as-of joins.
 
 Sorting all rows of a key in one task fails on a shared account. Each operator here works in two
-levels: rows meet only within a short slot of time, and one summary per slot meets per key.
+levels: rows meet only within a short slot of time, and only summaries of slots meet per key.
 """
 
 from __future__ import annotations
@@ -12,10 +12,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.functions.times import HOUR, seconds_between, time_slot
+from playtally.functions.times import HOUR, hour_start, seconds_between, time_slot
 
 _ALL_BEFORE = (Window.unboundedPreceding, -1)
-_UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
+_ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def session_pieces(times: DataFrame, keys: Sequence[str], max_gap: timedelta) -> DataFrame:
@@ -63,51 +63,63 @@ def time_gaps(times: DataFrame, keys: Sequence[str]) -> DataFrame:
     return gaps.where(F.col("gap_seconds").isNotNull())
 
 
-def as_of_join(
-    probes: DataFrame, events: DataFrame, keys: Sequence[str], *, forward: bool = False
-) -> DataFrame:
-    """Give each probe its key's latest event at or before it, by ``created_dt``.
+def states_by_hour(probes: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An as-of join: the ``state`` that a key's latest change had set at each probe's time.
 
     Args:
-        probes: Rows to look up. All are returned; a null key matches nothing. Remove exact
-            repeats first, as no slot can split them.
-        events: Rows to find. Their further columns break ties in time, the greatest winning.
+        probes: Distinct rows of the keys, ``created_dt`` and any further columns.
+        changes: One row per non-null key and ``created_dt``, with a non-null ``state``.
         keys: Columns that must be equal.
-        forward: Find the earliest event at or after the probe instead, the least winning a tie.
 
     Returns:
-        The probes with a struct ``event`` of the event's time and further columns, or null.
+        The distinct probes with ``hour_start`` in place of their time, and their ``state``,
+        which is null before the first change.
     """
-    details = [name for name in events.columns if name not in (*keys, "created_dt")]
-    nearest, in_order = (F.min, F.desc_nulls_first) if forward else (F.max, F.asc_nulls_first)
-
-    instants = (
-        events.dropna(subset=[*keys, "created_dt"])
-        .groupBy(*keys, "created_dt")
-        .agg(nearest(F.struct("created_dt", *details)).alias("event"))
-    )
+    is_probe, state = F.col("is_probe"), F.col("state")
     timeline = (
         probes.withColumn("is_probe", F.lit(True))
-        .unionByName(instants, allowMissingColumns=True)
-        .withColumn("slot", time_slot(F.col("created_dt"), HOUR))
+        .unionByName(changes.withColumn("is_probe", F.lit(False)), allowMissingColumns=True)
+        .withColumn("hour_start", hour_start(F.col("created_dt")))
     )
 
-    # Each slot is opened by a row without a time that carries in the nearest event outside it.
-    slot_order = Window.partitionBy(*keys).orderBy(in_order("slot")).rowsBetween(*_ALL_BEFORE)
-    carried = (
-        timeline.groupBy(*keys, "slot")
-        .agg(nearest("event").alias("event"))
-        .withColumn("event", F.last("event", ignorenulls=True).over(slot_order))
-        .where(F.col("event").isNotNull())
+    # Within an hour, a probe takes the state so far, and the changes shrink to the closing state.
+    in_hour = Window.partitionBy(*keys, "hour_start").orderBy("created_dt", is_probe)
+    so_far = F.last(state, ignorenulls=True).over(in_hour.rowsBetween(*_ALL_BEFORE))
+    closing = F.last(state, ignorenulls=True).over(in_hour.rowsBetween(*_ALL))
+    hours = timeline.withColumn("state", F.when(is_probe, so_far).otherwise(closing))
+
+    over_hours = Window.partitionBy(*keys).orderBy("hour_start", is_probe.desc())
+    last_closing = F.last(F.when(~is_probe, state), ignorenulls=True)
+    carried_in = last_closing.over(over_hours.rowsBetween(*_ALL_BEFORE))
+    return (
+        hours.drop("created_dt")
+        .distinct()
+        .withColumn("state", F.coalesce(state, carried_in))
+        .where(is_probe)
+        .drop("is_probe")
     )
-    row_order = (
-        Window.partitionBy(*keys, "slot")
-        .orderBy(in_order("created_dt"), F.asc_nulls_first("is_probe"))
-        .rowsBetween(*_UP_TO_HERE)
+
+
+def next_within(
+    probes: DataFrame, events: DataFrame, keys: Sequence[str], reach: timedelta
+) -> DataFrame:
+    """Each distinct probe's ``next_time``: its key's first event from then until ``reach`` later.
+
+    Both sides have the non-null keys and ``created_dt``, with few repeats. Such an event lies in
+    the probe's slot or the next, so the probe goes to both and the events are shuffled only once.
+    """
+    time, is_probe = F.col("created_dt"), F.col("is_probe")
+    slot = time_slot(time, reach)
+    asking = probes.select(*keys, time, F.explode(F.array(slot, slot + 1)).alias("slot"))
+    timeline = asking.withColumn("is_probe", F.lit(True)).unionByName(
+        events.select(*keys, time, slot.alias("slot"), F.lit(False).alias("is_probe"))
     )
+    latest_first = Window.partitionBy(*keys, "slot").orderBy(time.desc(), is_probe)
+    next_in_slot = F.min(F.when(~is_probe, time)).over(latest_first.rowsBetween(*_ALL_BEFORE))
+    in_reach = F.when(F.col("next_time") < time + F.lit(reach), F.col("next_time"))
     return (
-        timeline.unionByName(carried, allowMissingColumns=True)
-        .withColumn("event", F.last("event", ignorenulls=True).over(row_order))
-        .where("is_probe")
-        .select(*probes.columns, "event")
+        timeline.withColumn("next_time", next_in_slot)
+        .where(is_probe)
+        .groupBy(*keys, time)
+        .agg(F.min(in_reach).alias("next_time"))
     )

@@ -12,6 +12,7 @@ from playtally.operators.accounts import account_starts
 from playtally.operators.counting import share_of
 from playtally.operators.libraries import count_libraries, shared_users, user_libraries
 from playtally.operators.selection import account_rows
+from playtally.operators.skew import salted_join
 from playtally.schemas import ACCOUNT
 
 _USER = ("env_code", "uid")
@@ -81,7 +82,7 @@ def _decisive_logins(login: DataFrame, starts: DataFrame) -> DataFrame:
     last_time = F.max("created_dt").alias("time")
     last_of_day = logins.groupBy(*ACCOUNT, "day").agg(last_time)
     last_before_start = (
-        logins.join(starts.withColumnRenamed("reg_date", "day"), [*_USER, "day"])
+        salted_join(logins, starts.withColumnRenamed("reg_date", "day"), [*_USER, "day"])
         .where(F.col("created_dt") < F.col("registered_at"))
         .groupBy(*ACCOUNT, "registered_at")
         .agg(last_time)

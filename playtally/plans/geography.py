@@ -11,8 +11,8 @@ from playtally.functions.dates import month_start
 from playtally.functions.times import local_date, time_slot, zone_or_utc
 from playtally.operators.attribution import country_or_unknown, with_country
 from playtally.operators.counting import distinct_users
-from playtally.operators.selection import dated, not_null
-from playtally.operators.timelines import as_of_join
+from playtally.operators.selection import account_rows, dated, not_null
+from playtally.operators.timelines import states_by_hour
 from playtally.schemas import ACCOUNT, GAME
 
 
@@ -45,17 +45,23 @@ def top_countries(login: DataFrame, register: DataFrame, places: int = 5) -> Dat
 def dau_country_as_of(login: DataFrame, register: DataFrame) -> DataFrame:
     """Daily active users under the country of the latest registration at each login.
 
-    Unlike the published metric, a past day never changes when an account registers again.
+    Unlike the published metric, a past day never changes when an account registers again. Among
+    registrations of one instant the greatest id counts, and then the greatest country.
     """
     logins = dated(login).select(*ACCOUNT, "os_code", "created_dt").distinct()
-    registrations = register.select(*ACCOUNT, "created_dt", "id", "country_code")
+    last_country = F.max(F.struct("id", "country_code"))["country_code"]
+    moves = (
+        account_rows(register)
+        .groupBy(*ACCOUNT, "created_dt")
+        .agg(country_or_unknown(last_country).alias("state"))
+    )
     group = [
         *GAME,
-        F.to_date("created_dt").alias("login_date"),
-        country_or_unknown("event.country_code").alias("country_code"),
+        F.to_date("hour_start").alias("login_date"),
+        country_or_unknown("state").alias("country_code"),
         "os_code",
     ]
-    return distinct_users(as_of_join(logins, registrations, ACCOUNT), group, "login_count")
+    return distinct_users(states_by_hour(logins, moves, ACCOUNT), group, "login_count")
 
 
 def dau_local_day(login: DataFrame, register: DataFrame, countries: DataFrame) -> DataFrame:

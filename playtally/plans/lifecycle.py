@@ -22,6 +22,7 @@ from playtally.operators.changes import null_safe_join
 from playtally.operators.cohorts import cohort_members, count_retained, join_cohorts, player_days
 from playtally.operators.ordering import exact_median
 from playtally.operators.selection import account_rows, before, not_null
+from playtally.operators.skew import salted_join
 from playtally.schemas import ACCOUNT, GAME, PLAYER, RETENTION
 from playtally.session import materialize
 
@@ -113,19 +114,18 @@ def first_weeks(login: DataFrame, register: DataFrame) -> DataFrame:
     within the activation time. ``return_days`` counts its login days in the following week.
     """
     starts = account_starts(register)
-    # With the day in the join key, a busy account's logins are spread over many tasks.
-    week = F.sequence("reg_date", F.date_add("reg_date", FIRST_WEEK_DAYS))
-    logins = account_rows(login).join(starts.withColumn("day", F.explode(week)), [*ACCOUNT, "day"])
+    logins = salted_join(account_rows(login).select(*ACCOUNT, "created_dt"), starts, ACCOUNT)
 
     start, time = F.col("registered_at"), F.col("created_dt")
-    activates = (time >= start) & (time < start + F.lit(ACTIVATION_TIME))
-    later_day = F.nullif(F.datediff("day", "reg_date"), F.lit(0))
+    age = F.datediff(F.to_date(time), "reg_date")
+    activates = time < start + F.lit(ACTIVATION_TIME)
+    in_first_week = logins.where((time >= start) & (age <= FIRST_WEEK_DAYS))
     return (
-        starts.unionByName(logins, allowMissingColumns=True)
+        starts.unionByName(in_first_week, allowMissingColumns=True)
         .groupBy(*ACCOUNT, "reg_date", "registered_at")
         .agg(
             seconds_between(start, F.min(F.when(activates, time))).alias("wait_seconds"),
-            count_small_distinct(later_day).alias("return_days"),
+            count_small_distinct(F.when(age > 0, age)).alias("return_days"),
         )
     )
 

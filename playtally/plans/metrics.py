@@ -38,16 +38,58 @@ from playtally.schemas import (
 _CODES = (*GAME, "country_code", "os_code")
 
 
-def _active_users(login: DataFrame, register: DataFrame, **periods: Column) -> DataFrame:
-    # Both sides of the join are distinct, so its rows are too and a plain count is exact.
-    users = login.withColumns(periods).select(*ACCOUNT, "os_code", *periods).distinct()
-    attributed = with_country(users, register)
-    return attributed.groupBy(*_CODES, *periods).agg(F.count("uid").alias("login_count"))
+def _users(logins: DataFrame, register: DataFrame, *period: str) -> DataFrame:
+    """Distinct rows of account, system, ``period`` and country."""
+    return with_country(logins.select(*ACCOUNT, "os_code", *period).distinct(), register)
+
+
+def _count(users: DataFrame, *period: str) -> DataFrame:
+    # The rows are distinct, so a plain count is exact and needs no shuffle of users.
+    return users.groupBy(*_CODES, *period).agg(F.count("uid").alias("login_count"))
+
+
+def _count_months(users: DataFrame) -> DataFrame:
+    counts = _count(users, "login_end_date")
+    with_start = counts.withColumn("login_start_date", month_start("login_end_date"))
+    return with_start.select(MAU.column_names)
+
+
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("login_end_date", F.last_day("day")).drop("day")
+
+
+def active_days(login: DataFrame, register: DataFrame) -> DataFrame:
+    """Distinct rows of account, system, ``day`` and country: all that active users depend on."""
+    return _users(dated(login), register, "day")
+
+
+def count_daily(activity: DataFrame) -> DataFrame:
+    """Rows of the dau table, from :func:`active_days`."""
+    return _count(activity, "day").withColumnRenamed("day", "login_date").select(DAU.column_names)
+
+
+def count_weekly(activity: DataFrame) -> DataFrame:
+    """Rows of the wau table, from :func:`active_days`."""
+    start = F.date_sub("end_day", SEVEN_DAYS.length - 1)
+    return (
+        sliding_users(activity, _CODES, {"login_count": start}, SEVEN_DAYS.length)
+        .withColumns({"login_start_date": start, "login_end_date": F.col("end_day")})
+        .select(WAU.column_names)
+    )
+
+
+def count_monthly(activity: DataFrame) -> DataFrame:
+    """Rows of the mau table, from :func:`active_days`."""
+    return _count_months(_with_month(activity).distinct())
+
+
+# Jobs that need all three tables compute the active days once and count them in these ways.
+ACTIVE_USER_COUNTS = {"dau": count_daily, "wau": count_weekly, "mau": count_monthly}
 
 
 def active_users_in(login: DataFrame, register: DataFrame, window: DateWindow) -> DataFrame:
     """Active users of any one window of days."""
-    counts = _active_users(within(login, window), register)
+    counts = _count(_users(within(login, window), register))
     return with_window_bounds(counts, window).select(WAU.column_names)
 
 
@@ -58,7 +100,7 @@ def dau(login: DataFrame, register: DataFrame, as_of: date) -> DataFrame:
 
 def dau_series(login: DataFrame, register: DataFrame) -> DataFrame:
     """Active users of every day."""
-    return _active_users(dated(login), register, login_date=F.col("day")).select(DAU.column_names)
+    return count_daily(active_days(login, register))
 
 
 def wau(login: DataFrame, register: DataFrame, as_of: date) -> DataFrame:
@@ -68,13 +110,7 @@ def wau(login: DataFrame, register: DataFrame, as_of: date) -> DataFrame:
 
 def wau_series(login: DataFrame, register: DataFrame) -> DataFrame:
     """Active users of any seven consecutive days, up to six days past the last login."""
-    user_days = with_country(dated(login).select(*ACCOUNT, "os_code", "day").distinct(), register)
-    start = F.date_sub("end_day", SEVEN_DAYS.length - 1)
-    return (
-        sliding_users(user_days, _CODES, {"login_count": start}, SEVEN_DAYS.length)
-        .withColumns({"login_start_date": start, "login_end_date": F.col("end_day")})
-        .select(WAU.column_names)
-    )
+    return count_weekly(active_days(login, register))
 
 
 def mau(login: DataFrame, register: DataFrame, as_of: date) -> DataFrame:
@@ -84,11 +120,7 @@ def mau(login: DataFrame, register: DataFrame, as_of: date) -> DataFrame:
 
 def mau_series(login: DataFrame, register: DataFrame) -> DataFrame:
     """Active users of every calendar month."""
-    return (
-        _active_users(dated(login), register, login_end_date=F.last_day("day"))
-        .withColumn("login_start_date", month_start("login_end_date"))
-        .select(MAU.column_names)
-    )
+    return _count_months(_users(_with_month(dated(login)), register, "login_end_date"))
 
 
 def nru(register: DataFrame, as_of: date) -> DataFrame:
@@ -121,7 +153,6 @@ class Metric:
 
     Attributes:
         table: The published table, stored by the last day of each row's window.
-        count_column: The table's one column that is not part of its key.
         period: How an as-of date resolves to a window.
         inputs: The logs that the plans take, in order. The window applies to the first.
         for_date: Plan from the logs and an as-of date to the rows of one window.
@@ -129,7 +160,6 @@ class Metric:
     """
 
     table: TableSpec
-    count_column: str
     period: Period
     inputs: tuple[TableSpec, ...]
     for_date: Callable[..., DataFrame]
@@ -137,13 +167,11 @@ class Metric:
 
 
 METRICS = {
-    "dau": Metric(DAU, "login_count", ONE_DAY, (LOGIN, REGISTER), dau, dau_series),
-    "wau": Metric(WAU, "login_count", SEVEN_DAYS, (LOGIN, REGISTER), wau, wau_series),
-    "mau": Metric(MAU, "login_count", MONTH, (LOGIN, REGISTER), mau, mau_series),
-    "nru": Metric(NRU, "register_count", ONE_DAY, (REGISTER,), nru, nru_series),
-    "retention": Metric(
-        RETENTION, "ret_count", ONE_DAY, (LOGIN, REGISTER), retention, retention_series
-    ),
+    "dau": Metric(DAU, ONE_DAY, (LOGIN, REGISTER), dau, dau_series),
+    "wau": Metric(WAU, SEVEN_DAYS, (LOGIN, REGISTER), wau, wau_series),
+    "mau": Metric(MAU, MONTH, (LOGIN, REGISTER), mau, mau_series),
+    "nru": Metric(NRU, ONE_DAY, (REGISTER,), nru, nru_series),
+    "retention": Metric(RETENTION, ONE_DAY, (LOGIN, REGISTER), retention, retention_series),
 }
 
 

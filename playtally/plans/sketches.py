@@ -5,7 +5,6 @@ These are for exploration. The published metrics are always exact.
 
 from __future__ import annotations
 
-import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from playtally.functions.dates import SEVEN_DAYS, month_start, week_start
 from playtally.operators.accounts import account_times
 from playtally.operators.selection import account_rows, dated, not_null
+from playtally.operators.skew import frequent_values
 from playtally.operators.timelines import time_gaps
 from playtally.schemas import ACCOUNT, GAME
 
@@ -84,22 +84,10 @@ def approx_login_gaps(login: DataFrame) -> DataFrame:
 
 
 def heavy_login_users(login: DataFrame, share: float = 0.002) -> DataFrame:
-    """Every user with at least ``share`` of a month's logins, and none with under half of that.
-
-    Only one frequent-items summary per task and month is shuffled. It errs by at most 3.5 times
-    the month's rows over the items tracked, which is below a fifth of ``share``.
-    """
-    candidates, tracked = math.ceil(2 / share), math.ceil(20 / share)
-    return (
-        not_null(dated(login), "uid")
-        .groupBy(month_start("day").alias("month_start"))
-        .agg(
-            F.count("*").alias("month_rows"),
-            F.expr(f"approx_top_k(uid, {candidates}, {tracked})").alias("frequent"),
-        )
-        .select("month_start", F.inline("frequent").alias("uid", "approx_logins"), "month_rows")
-        .where(F.col("approx_logins") >= 0.75 * share * F.col("month_rows"))
-    )
+    """Every user with at least ``share`` of a month's logins, and none with under half of that."""
+    logins = not_null(dated(login), "uid")
+    heavy = frequent_values(logins, F.col("uid"), share, group=month_start("day"))
+    return heavy.toDF("month_start", "uid", "approx_logins", "month_rows")
 
 
 def panel_rows(log: DataFrame, rate: float, seed: int = 0) -> DataFrame:

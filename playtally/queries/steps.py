@@ -83,7 +83,8 @@ def registrations_with_default_country(spark: SparkSession, data_dir: str) -> Da
 
 def logins_with_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every login, once for each country under which it counts."""
-    return with_country(login_log(spark, data_dir), read_register(spark, data_dir))
+    login, register = login_log(spark, data_dir), read_register(spark, data_dir)
+    return with_country(login, register, aggregated=False)
 
 
 def users_by_system(spark: SparkSession, data_dir: str) -> DataFrame:

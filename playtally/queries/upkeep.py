@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.functions.dates import DateWindow, add_days
 from playtally.jobs import exporting, incremental, loading, merging, recovery, restatement
-from playtally.jobs.publishing import backfill
+from playtally.jobs.publishing import backfill, backfill_active_users
 from playtally.plans.metrics import mau
 from playtally.queries.defaults import AFTER_SEASON, SEASON, output_folder, read_logs
 from playtally.schemas import (
@@ -135,8 +135,7 @@ def restate_active_users(
 ) -> DataFrame:
     """Publish active users from the log, correct them for the late logins, and list the changes."""
     source, target = Folder(spark, data_dir), output_folder(spark, out_dir)
-    for job in restatement.ACTIVE_USER_JOBS:
-        backfill(job, source, target, last=add_days(as_of, -1))
+    backfill_active_users(source, target, last=add_days(as_of, -1))
     login, register = read_logs(spark, data_dir)
     return restatement.restate_active_users(login, register, source.read(LATE_LOGIN), as_of, target)
 

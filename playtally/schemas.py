@@ -60,6 +60,12 @@ class TableSpec:
     def column_names(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def count_column(self) -> str:
+        """The one column of a metric table that is not part of its key."""
+        (name,) = set(self.column_names) - set(self.key)
+        return name
+
     def extended(self, name: str, stored_by: str | None = None, **more: DataType) -> TableSpec:
         """Describe another table that has this one's columns, followed by ``more``."""
         schema = StructType([*self.schema, *columns(**more)])

@@ -9,26 +9,17 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Applied only where neither the cluster nor the caller has chosen a value.
-_SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; master and resources come from ``spark-submit``."""
-    builder = SparkSession.builder.appName("playtally").config("spark.ui.enabled", "false")
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
-    chosen = spark.sparkContext.getConf()
-    for key, value in _SQL_DEFAULTS.items():
-        if not chosen.contains(key):
-            spark.conf.set(key, value)
-    return spark
+    defaults = {
+        "spark.ui.enabled": "false",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    }
+    builder = SparkSession.builder.appName("playtally")
+    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -37,7 +28,6 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         {
             "spark.master": f"local[{cores}]",
             "spark.sql.shuffle.partitions": str(cores),
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
@@ -46,6 +36,27 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     )
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL ``settings`` inside the block, and leave the session as it was afterwards."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether all tasks of the session run in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Return the folder named in ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -55,7 +66,7 @@ def shared_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not runs_in_one_process(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="playtally-")
     if context.getCheckpointDir() is None:

@@ -14,16 +14,18 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()), hadoop_path
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a Hadoop glob pattern."""
-    file_system, path = _locate(spark, pattern)
-    return [match.getPath().toString() for match in file_system.globStatus(path) or ()]
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.exists(hadoop_path)
 
 
-def exists(spark: SparkSession, pattern: str) -> bool:
-    """Whether any file or folder matches ``pattern``."""
-    file_system, path = _locate(spark, pattern)
-    return bool(file_system.globStatus(path))
+def names_in(spark: SparkSession, folder: str) -> set[str]:
+    """The names of what lies directly in ``folder``; none if it is missing or is a file."""
+    file_system, path = _locate(spark, folder)
+    if not file_system.isDirectory(path):
+        return set()
+    return {entry.getPath().getName() for entry in file_system.listStatus(path)}
 
 
 @dataclass(frozen=True)
@@ -44,4 +46,4 @@ class Markers:
         return exists(self.spark, f"{self.folder}/{name}")
 
     def names(self) -> set[str]:
-        return {path.rpartition("/")[2] for path in glob(self.spark, f"{self.folder}/*")}
+        return names_in(self.spark, self.folder)

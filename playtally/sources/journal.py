@@ -6,25 +6,24 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playtally.functions.dates import month_start
+from playtally.operators.selection import between, on_days
 from playtally.schemas import BIGINT, DATE, columns
 from playtally.sources import files
-from playtally.sources.parquet import no_rows
-
-
-def _day_in(folder: str) -> date:
-    return date.fromisoformat(folder.rpartition("/day=")[2].partition("/")[0])
+from playtally.sources.parquet import read_folders
 
 
 @dataclass(frozen=True)
 class Journal:
-    """A Parquet table of ``schema`` and ``day``, partitioned by day and by the recording batch.
+    """A Parquet table of ``schema`` and ``day``, partitioned by month and by the recording batch.
 
     A batch that runs again after a failure overwrites its own entries, so none is ever doubled.
-    A reader lists only the days it asks for, so its work does not grow with the history.
+    A reader lists only the months it asks for, so its work does not grow with the history. Files
+    are sorted by day; a folder per day would give every straggling login a file of its own.
     """
 
     spark: SparkSession
@@ -32,40 +31,53 @@ class Journal:
     schema: StructType
 
     def record(self, batch_id: int, rows: DataFrame) -> list[date]:
-        """Store the entries of a batch and return the days on which they fall."""
+        """Store the entries of a batch and return, in order, the days on which they fall."""
+        written = Observation()
         (
-            rows.select(*self.schema.names, "day", F.lit(batch_id).alias("batch_id"))
-            .hint("rebalance", "day")
-            .write.partitionBy("day", "batch_id")
+            rows.select(*self.schema.names, "day")
+            .withColumns({"month": month_start("day"), "batch_id": F.lit(batch_id)})
+            .observe(written, F.collect_set("day").alias("days"))
+            .sortWithinPartitions("month", "batch_id", "day")
+            .write.partitionBy("month", "batch_id")
             .option("partitionOverwriteMode", "dynamic")
             .mode("overwrite")
             .parquet(self.path)
         )
-        return self.days(batch_id)
-
-    def days(self, batch_id: int | None = None) -> list[date]:
-        """The days that have entries, of any batch or of the given one."""
-        pattern = "day=*" if batch_id is None else f"day=*/batch_id={batch_id}"
-        return sorted(map(_day_in, files.glob(self.spark, f"{self.path}/{pattern}")))
+        return sorted(written.get["days"])
 
     def read(self, days: Collection[date]) -> DataFrame:
         """All entries of ``days``, each with its ``day`` and ``batch_id``."""
-        layout = StructType([*self.schema, *columns(day=DATE, batch_id=BIGINT)])
-        folders = [f"{self.path}/day={day}" for day in sorted(set(days).intersection(self.days()))]
-        if not folders:
-            return no_rows(self.spark, layout)
-        return self.spark.read.schema(layout).option("basePath", self.path).parquet(*folders)
+        months = self._months().intersection(day.replace(day=1) for day in days)
+        return on_days(self._entries(months), days)
+
+    def read_from(self, first: date | None = None) -> DataFrame:
+        """Like :meth:`read`, for every day from ``first`` on, or else for all."""
+        months = [month for month in self._months() if not first or month >= first.replace(day=1)]
+        return between(self._entries(months), first)
 
     def entries_of(self, batch_id: int) -> DataFrame:
         """The entries of one batch."""
-        return self.read(self.days(batch_id)).where(F.col("batch_id") == batch_id).drop("batch_id")
+        folders = (f"month={month}/batch_id={batch_id}" for month in self._months())
+        stored = [name for name in folders if files.exists(self.spark, f"{self.path}/{name}")]
+        return self._read(stored).drop("batch_id")
 
-    def new_entries_of(self, batch_id: int) -> DataFrame:
-        """The distinct entries of a batch that no earlier batch has recorded."""
+    def new_entries_of(self, batch_id: int, days: Collection[date]) -> DataFrame:
+        """The distinct entries of a batch, which fall on ``days``, that no earlier one has."""
         return (
-            self.read(self.days(batch_id))
+            self.read(days)
             .groupBy(*self.schema.names, "day")
             .agg(F.min("batch_id").alias("batch_id"))
             .where(F.col("batch_id") == batch_id)
             .drop("batch_id")
         )
+
+    def _months(self) -> set[date]:
+        folders = [name.partition("=") for name in files.names_in(self.spark, self.path)]
+        return {date.fromisoformat(value) for column, _, value in folders if column == "month"}
+
+    def _entries(self, months: Collection[date]) -> DataFrame:
+        return self._read([f"month={month}" for month in months])
+
+    def _read(self, folders: Collection[str]) -> DataFrame:
+        layout = StructType([*self.schema, *columns(day=DATE, batch_id=BIGINT)])
+        return read_folders(self.spark, self.path, folders, layout)

@@ -6,21 +6,28 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtally.operators.changes import null_safe_join
 from playtally.schemas import TableSpec
-from playtally.session import materialize
+from playtally.session import cached, overridden
 from playtally.sources import files
-from playtally.sources.stores import checked_schema
+from playtally.sources.stores import Written, checked_schema
 
 Partition = date | int | None
 
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Rebalancing needs adaptive execution. A write of many small partitions is slow per file and not
+# per byte, so it must not be gathered into one task.
+_WRITE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
+}
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
@@ -28,6 +35,16 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(nulls).where(F.lit(False))
 
 
+def read_folders(
+    spark: SparkSession, path: str, folders: Collection[str], schema: StructType
+) -> DataFrame:
+    """Read some partition folders of the table at ``path``, without listing the others."""
+    if not folders:
+        return no_rows(spark, schema)
+    reader = spark.read.schema(schema).option("basePath", path)
+    return reader.parquet(*(f"{path}/{name}" for name in sorted(folders))).select(schema.names)
+
+
 @dataclass(frozen=True)
 class ParquetTable:
     """A table that the jobs maintain. It has one writer at a time and starts out empty."""
@@ -40,15 +57,11 @@ class ParquetTable:
         return files.exists(self.spark, self.path)
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The rows in their declared layout. Only the files of ``partitions`` are listed."""
-        if partitions is None:
-            folders = files.glob(self.spark, self.path)
-        else:
-            folders = self._stored_folders(partitions)
-        if not folders:
-            return no_rows(self.spark, self.spec.schema)
-        reader = self.spark.read.schema(self.spec.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(self.spec.column_names)
+        """The rows of ``partitions``, or else all rows, in their declared layout."""
+        schema = self.spec.schema
+        if partitions is None and self.exists():
+            return self.spark.read.schema(schema).parquet(self.path).select(schema.names)
+        return read_folders(self.spark, self.path, self._stored_folders(partitions or ()), schema)
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions into which ``rows`` fall. This runs a job."""
@@ -56,67 +69,73 @@ class ParquetTable:
 
     def create(self, rows: DataFrame) -> None:
         """Write a new table; an existing one is an error."""
-        self._writer(rows).mode("errorifexists").parquet(self.path)
+        self._write(self._laid_out(rows), "errorifexists")
 
     def append(self, rows: DataFrame) -> None:
         """Add files; those that are there stay untouched."""
-        self._writer(rows).mode("append").parquet(self.path)
+        self._write(self._laid_out(rows), "append")
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows`` and keep all others."""
+    def replace(self, rows: DataFrame, *measures: Column) -> dict[str, int]:
+        """Replace the partitions that occur in ``rows``, which may derive from this table.
+
+        Returns:
+            The aggregates ``measures`` of the rows, by name. They are taken by the tasks that
+            write, of which Spark counts each once however often it is tried.
+        """
         if self.spec.stored_by is None:
             raise ValueError(f"{self.spec.name} has no partitions to replace")
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
+        rows, measured = self._laid_out(rows), Observation()
+        self._write(rows.observe(measured, *measures) if measures else rows, "overwrite")
+        return measured.get if measures else {}
 
     def rewrite(self, partitions: Collection[Partition], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``partitions``, even where that leaves one empty.
 
-        Rows of other partitions are ignored. The rows may be derived from this table.
+        Rows of other partitions are ignored.
         """
         if not partitions:
             return
         column = F.col(self.spec.stored_by)
         listed = column.isin(list(partitions)) | (column.isNull() & (None in partitions))
-        rows = materialize(rows.where(listed).select(self.spec.column_names))
-        self.replace(rows)
-        nothing = no_rows(self.spark, self.spec.schema).drop(self.spec.stored_by)
-        for folder in self._stored_folders(set(partitions) - self.partitions_of(rows)):
-            nothing.write.mode("overwrite").parquet(folder)
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or overwrite ``rows`` by key, rewriting only the partitions they fall into.
-
-        ``rows`` is read several times, so it should be cached or stored.
+        with cached(rows.where(listed).select(self.spec.column_names)) as content:
+            emptied = set(partitions) - self.partitions_of(content)
+            self.replace(content)
+        nothing = no_rows(self.spark, self.spec.without_day().schema)
+        for folder in self._stored_folders(emptied):
+            nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+
+    def merge(self, changes: DataFrame, is_delete: Column | None = None) -> None:
+        """Insert or overwrite rows by key; one for which ``is_delete`` holds removes its key.
+
+        Only the partitions into which ``changes`` fall are rewritten. The changes are read
+        several times, so they should be cached or stored.
         """
-        if partitions := self.partitions_of(rows):
-            self.replace(self._merged(partitions, rows, outdated=rows))
-
-    def merge(self, upserts: DataFrame, deletes: DataFrame) -> None:
-        """Like :meth:`upsert`, and also remove the rows that have the keys of ``deletes``."""
-        identity = list(dict.fromkeys([*self.spec.key, self.spec.stored_by]))
-        outdated = upserts.select(identity).unionByName(deletes.select(identity))
-        partitions = self.partitions_of(outdated)
-        self.rewrite(partitions, self._merged(partitions, upserts, outdated))
-
-    def _merged(
-        self, partitions: Collection[Partition], fresh: DataFrame, outdated: DataFrame
-    ) -> DataFrame:
+        is_upsert = F.lit(True) if is_delete is None else ~is_delete
+        has_upserts = dict(changes.groupBy(self.spec.stored_by).agg(F.bool_or(is_upsert)).collect())
+        if not has_upserts:
+            return
         key = self.spec.key
-        kept = null_safe_join(self.read(partitions), outdated.select(*key), key, "anti")
-        return kept.unionByName(fresh.select(self.spec.column_names))
+        kept = null_safe_join(self.read(has_upserts.keys()), changes.select(*key), key, "anti")
+        merged = kept.unionByName(changes.where(is_upsert).select(self.spec.column_names))
+        if all(has_upserts.values()):
+            self.replace(merged)
+        else:
+            self.rewrite(has_upserts.keys(), merged)
 
-    def _stored_folders(self, partitions: Collection[Partition]) -> list[str]:
-        wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-        stored = files.glob(self.spark, f"{self.path}/{self.spec.stored_by}=*")
-        return [folder for folder in stored if folder.rpartition("=")[2] in wanted]
+    def _stored_folders(self, partitions: Collection[Partition]) -> set[str]:
+        values = (_NULL_PARTITION if value is None else value for value in partitions)
+        wanted = {f"{self.spec.stored_by}={value}" for value in values}
+        return wanted & files.names_in(self.spark, self.path) if wanted else wanted
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(self.spec.column_names)
-        if self.spec.stored_by is None:
-            return rows.write
         # Rebalancing gathers a small partition into one file and splits a large one over tasks.
-        return rows.hint("rebalance", self.spec.stored_by).write.partitionBy(self.spec.stored_by)
+        return rows.hint("rebalance", self.spec.stored_by) if self.spec.stored_by else rows
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        with overridden(rows.sparkSession, _WRITE_SETTINGS if self.spec.stored_by else {}):
+            writer.parquet(self.path, partitionBy=self.spec.stored_by)
 
 
 @dataclass(frozen=True)
@@ -145,14 +164,18 @@ class Folder:
         """Read an input table with its declared schema.
 
         The files' own schema is checked first, as Parquet would fill a missing column with nulls.
+        One partition serves for that, so a large table is listed only once.
         """
-        path = self.path(spec.name)
-        schema = checked_schema(self.spark.read.parquet(path).schema, spec)
-        return self.spark.read.schema(schema).parquet(path)
+        path, probe = self.path(spec.name), self.spark.read
+        if partitions := [name for name in files.names_in(self.spark, path) if "=" in name]:
+            found = probe.option("basePath", path).parquet(f"{path}/{min(partitions)}").schema
+        else:
+            found = probe.parquet(path).schema
+        return self.spark.read.schema(checked_schema(found, spec)).parquet(path)
 
-    def publish(self, spec: TableSpec, rows: DataFrame) -> None:
+    def publish(self, spec: TableSpec, rows: DataFrame) -> Written:
         """Replace the dates that occur in ``rows``."""
-        self.table(spec).replace(rows)
+        return Written(**self.table(spec).replace(rows, *Written.measures(spec)))
 
     def save(self, name: str, rows: DataFrame, stored_by: str | None = None) -> DataFrame:
         """Write ``rows`` as a new table and return them as stored."""

@@ -17,7 +17,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     A file is known by its path. Those written by :func:`restore_files` keep their first name.
     """
     reader = spark.read.option("lineSep", "\n")
-    if files.exists(spark, f"{folder}/file_name=*"):
+    if any(name.startswith("file_name=") for name in files.names_in(spark, folder)):
         lines = reader.schema("value string, file_name string").text(folder)
     else:
         lines = reader.option("recursiveFileLookup", "true").text(folder)

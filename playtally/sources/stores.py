@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
@@ -30,11 +30,24 @@ class Source(Protocol):
         """Return the table in its declared layout, or raise :class:`SchemaError`."""
 
 
+class Written(NamedTuple):
+    """How many rows were published, and the sum of their counts."""
+
+    rows: int = 0
+    count_total: int = 0
+
+    @staticmethod
+    def measures(spec: TableSpec) -> tuple[Column, Column]:
+        """The aggregates that yield the two fields from rows of a metric table."""
+        count_total = F.coalesce(F.sum(spec.count_column), F.lit(0))
+        return F.count("*").alias("rows"), count_total.alias("count_total")
+
+
 class Target(Protocol):
     """A place to which metric tables are written."""
 
-    def publish(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Store ``rows``, keeping those of other dates. Publishing twice doubles nothing."""
+    def publish(self, spec: TableSpec, rows: DataFrame) -> Written:
+        """Replace the dates that occur in ``rows`` and keep all others; no rows write nothing."""
 
 
 def _is_readable_as(found: DataType, declared: DataType) -> bool:

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import add_days
+from playtally.functions.dates import add_days, widen
 from playtally.functions.times import HOUR
-from playtally.operators.accounts import account_times
 from playtally.operators.changes import surplus_rows
 from playtally.operators.selection import account_rows
-from playtally.operators.timelines import as_of_join, merge_sessions, session_pieces
+from playtally.operators.timelines import merge_sessions, next_within, session_pieces
 from playtally.plans.profiles import SESSION_GAP
 from playtally.schemas import (
     ACCOUNT,
@@ -31,7 +31,7 @@ from playtally.schemas import (
 from playtally.session import cached
 from playtally.sources.files import Markers
 from playtally.sources.parquet import Folder
-from playtally.streaming.job import StreamJob, interleave, widen
+from playtally.streaming.job import StreamJob, interleave
 
 _SESSION_TYPES = {
     **ACCOUNT_TYPES,
@@ -86,7 +86,7 @@ class AccountState(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            self.table.upsert(batch)
+            self.table.merge(batch)
 
 
 class Sessions(StreamJob):
@@ -117,18 +117,18 @@ class Sessions(StreamJob):
             days = self._times.record(batch_id, batch.distinct())
             if not days:
                 return
-            self._changes.record(batch_id, self._plan(batch_id, since=days[0]))
+            self._changes.record(batch_id, self._plan(batch_id, days))
             self._planned.add(str(batch_id))
         changes = self._changes.entries_of(batch_id).withColumnRenamed("day", "end_date")
-        self.table.merge(upserts=changes.where("surplus > 0"), deletes=changes.where("surplus < 0"))
+        self.table.merge(changes, is_delete=F.col("surplus") < 0)
 
-    def _plan(self, batch_id: int, since: date) -> DataFrame:
+    def _plan(self, batch_id: int, days: Sequence[date]) -> DataFrame:
         """The sessions that the batch's new login times create (1) and supersede (-1)."""
-        in_reach = F.col("end_date") >= add_days(since, -self._max_gap.days - 1)
+        in_reach = F.col("end_date") >= add_days(min(days), -self._max_gap.days - 1)
         accounts = self._times.entries_of(batch_id).select(*ACCOUNT).distinct()
         stored = self.table.read().where(in_reach).join(accounts, list(ACCOUNT), "semi")
         stored = stored.drop("end_date")
-        pieces = session_pieces(self._times.new_entries_of(batch_id), ACCOUNT, self._max_gap)
+        pieces = session_pieces(self._times.new_entries_of(batch_id, days), ACCOUNT, self._max_gap)
         merged = merge_sessions(stored.unionByName(pieces), ACCOUNT, self._max_gap)
         changes = surplus_rows(stored, merged.drop("session_no"))
         return changes.withColumn("day", F.to_date("ended_at"))
@@ -153,30 +153,24 @@ class FirstLogins(StreamJob):
 
     def __init__(self, target: Folder) -> None:
         super().__init__(target)
-        self._logins = self.journal("logins", **ACCOUNT_TYPES, created_dt=UTC_TIME)
-        self._registrations = self.journal("registrations", **ACCOUNT_TYPES, created_dt=UTC_TIME)
+        self._times = self.journal("times", **ACCOUNT_TYPES, created_dt=UTC_TIME, is_login=BOOLEAN)
 
     def prepare(self, login: DataFrame, register: DataFrame) -> DataFrame:
         return interleave(_times(login), _times(register))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct()) as times:
-            login_days = self._logins.record(batch_id, times.where("is_login"))
-            reg_days = self._registrations.record(batch_id, times.where("NOT is_login"))
         # A login just after midnight may serve a registration of the day before.
-        days = widen(login_days, back=1).intersection(self._registrations.days()).union(reg_days)
+        days = widen(self._times.record(batch_id, batch.distinct()), back=1)
         if not days:
             return
-        registrations = account_times(self._registrations.read(days))
-        logins = self._logins.read(widen(days, ahead=1)).select(*ACCOUNT, "created_dt")
-        start, next_login = F.col("created_dt"), F.col("event.created_dt")
-        first_login = F.when(next_login < start + F.lit(HOUR), next_login)
+        registrations = self._times.read(days).where("NOT is_login")
+        logins = self._times.read(widen(days, ahead=1)).where("is_login")
         self.table.replace(
-            as_of_join(registrations, logins, ACCOUNT, forward=True).select(
+            next_within(registrations, logins, ACCOUNT, HOUR).select(
                 *ACCOUNT,
-                start.alias("registered_at"),
-                first_login.alias("first_login_at"),
-                first_login.isNotNull().alias("activated"),
-                F.to_date(start).alias("reg_date"),
+                F.col("created_dt").alias("registered_at"),
+                F.col("next_time").alias("first_login_at"),
+                F.col("next_time").isNotNull().alias("activated"),
+                F.to_date("created_dt").alias("reg_date"),
             )
         )

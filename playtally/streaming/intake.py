@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playtally.functions.dates import widen
 from playtally.functions.times import HOUR, hour_start, time_slot
 from playtally.operators.changes import missing_rows
 from playtally.operators.selection import account_rows, dated
@@ -25,7 +26,7 @@ from playtally.schemas import (
 )
 from playtally.session import cached
 from playtally.sources.parquet import Folder
-from playtally.streaming.job import StreamJob, first_arrivals, widen
+from playtally.streaming.job import StreamJob, first_arrivals
 
 # Side tables are stored by the batch that wrote them, so a repeated batch replaces its own rows.
 UNDATED_LOGINS = LOGIN.extended("log_login_undated", stored_by="batch_id", batch_id=BIGINT)

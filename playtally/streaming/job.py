@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
-from datetime import date
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -12,11 +10,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DataType
 
-from playtally.functions.dates import add_days
 from playtally.schemas import TableSpec, columns
+from playtally.session import overridden
 from playtally.sources.journal import Journal
 from playtally.sources.parquet import Folder
 
+# Unless the session says otherwise, state lies on disk and a batch uploads only its changes.
+_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_landed(landing: Folder, log: TableSpec, batch_bytes: int = 2**38) -> DataFrame:
     """Stream the Parquet files that land in a log's folder, about ``batch_bytes`` at a time."""
@@ -49,14 +55,16 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, such as ``5 minutes``, or else until caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(*streams)
             .writeStream.outputMode("update")
-            .foreachBatch(self.apply)
+            .foreachBatch(self._apply_adaptively)
             .option("checkpointLocation", self.state.path("checkpoint"))
             .trigger(**trigger)
-            .start()
         )
+        spark = self.state.spark
+        with overridden(spark, {key: spark.conf.get(key, _STATE[key]) for key in _STATE}):
+            return writer.start()
 
     def run(self, landing: Folder, interval: str | None = None) -> None:
         """Start the job on the files in ``landing`` and wait until it ends."""
@@ -67,6 +75,12 @@ class StreamJob(ABC):
         """One of the job's journals, with these columns."""
         return Journal(self.state.spark, self.state.path(name), columns(**types))
 
+    def _apply_adaptively(self, batch: DataFrame, batch_id: int) -> None:
+        # Spark turns adaptive execution off in a stateful stream, but the work on a batch is an
+        # ordinary job, which needs it to size its tasks and files.
+        with overridden(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            self.apply(batch, batch_id)
+
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Pass each distinct row of a stream on once, in the batch in which it first arrives.
@@ -88,8 +102,3 @@ def interleave(login: DataFrame, register: DataFrame) -> DataFrame:
     return login.withColumn("is_login", F.lit(True)).unionByName(
         register.withColumn("is_login", F.lit(False))
     )
-
-
-def widen(days: Iterable[date], back: int = 0, ahead: int = 0) -> set[date]:
-    """The ``days``, each with the ``back`` days before it and the ``ahead`` days after it."""
-    return {add_days(day, offset) for day in days for offset in range(-back, ahead + 1)}

@@ -8,8 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import SEVEN_DAYS
-from playtally.operators.cohorts import cohort_members, count_retained, join_cohorts, player_days
+from playtally.functions.dates import SEVEN_DAYS, widen
+from playtally.operators.cohorts import count_retained, join_cohorts, player_days
 from playtally.operators.counting import sliding_users
 from playtally.operators.selection import account_rows, dated, not_null
 from playtally.plans.metrics import dau_series
@@ -33,13 +33,14 @@ from playtally.schemas import (
 from playtally.session import cached
 from playtally.sources.journal import Journal
 from playtally.sources.parquet import Folder, ParquetTable
-from playtally.streaming.job import StreamJob, first_arrivals, interleave, widen
+from playtally.streaming.job import StreamJob, first_arrivals, interleave
 
 
-def _publish_sums(gains: Journal, days: Collection[date], count: str, table: ParquetTable) -> None:
-    """Set the table's ``count`` on ``days`` to the sum of what all batches have added to it."""
+def _publish_sums(gains: Journal, days: Collection[date], table: ParquetTable) -> None:
+    """Set the table's counts on ``days`` to the sum of what all batches have added to them."""
     if days:
         entries = gains.read(days).withColumnRenamed("day", table.spec.stored_by)
+        count = table.spec.count_column
         table.replace(entries.groupBy(*table.spec.key).agg(F.sum(count).alias(count)))
 
 
@@ -112,7 +113,7 @@ class NewUsers(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         groups = batch.groupBy(*GAME, "country_code", "day")
         days = self._gains.record(batch_id, groups.agg(F.count("uid").alias("register_count")))
-        _publish_sums(self._gains, days, "register_count", self.table)
+        _publish_sums(self._gains, days, self.table)
 
 
 class Retention(StreamJob):
@@ -136,23 +137,20 @@ class Retention(StreamJob):
         return interleave(*logs)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self._visits.record(batch_id, player_days(batch.where("is_login")))
-            reg_days = self._members.record(batch_id, cohort_members(batch.where("NOT is_login")))
+        with cached(batch.groupBy(batch.columns).agg(F.count("*").alias("rows"))) as tallies:
+            members = tallies.where("NOT is_login").withColumnRenamed("rows", "registrations")
+            login_days = self._visits.record(batch_id, tallies.where("is_login"))
+            reg_days = self._members.record(batch_id, members)
 
-        all_members = self._members.read(self._members.days()).drop("batch_id")
-        matches = join_cohorts(all_members, self._visits.new_entries_of(batch_id))
+        all_members = self._members.read_from().drop("batch_id")
+        matches = join_cohorts(all_members, self._visits.new_entries_of(batch_id, login_days))
         if reg_days:
             matches = matches.unionByName(self._earlier_visits(batch_id, since=reg_days[0]))
         gains = count_retained(matches).withColumnRenamed("curr_date", "day")
-        _publish_sums(self._gains, self._gains.record(batch_id, gains), "ret_count", self.table)
+        _publish_sums(self._gains, self._gains.record(batch_id, gains), self.table)
 
     def _earlier_visits(self, batch_id: int, since: date) -> DataFrame:
         """Match the batch's registrations with the login days that arrived before them."""
         members = self._members.entries_of(batch_id)
-        visits = (
-            self._visits.read([day for day in self._visits.days() if day >= since])
-            .where(F.col("batch_id") < batch_id)
-            .join(members, list(PLAYER), "semi")
-        )
-        return join_cohorts(members, player_days(visits))
+        visits = self._visits.read_from(since).where(F.col("batch_id") < batch_id)
+        return join_cohorts(members, player_days(visits.join(members, list(PLAYER), "semi")))
