@@ -9,10 +9,12 @@ import os
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import UTC, date, datetime
+from functools import partial
 
-from playtally.functions.dates import DateWindow, parse_date
+from playtally.functions.dates import ONE_DAY, DateWindow, parse_date
 from playtally.jobs import exporting, incremental, loading, merging, recovery, restatement
-from playtally.jobs.publishing import backfill, read_inputs, run_metrics
+from playtally.jobs.publishing import backfill, backfill_active_users, read_inputs, run_metrics
+from playtally.jobs.reporting import REPORTS, ReportInputs, publish_report
 from playtally.plans.metrics import METRICS
 from playtally.schemas import (
     LATE_LOGIN,
@@ -94,8 +96,18 @@ def _run(args: argparse.Namespace) -> None:
 
 
 def _backfill(args: argparse.Namespace) -> None:
-    """Rebuild a metric for a range of dates in one pass."""
-    backfill(args.job, _source(args), _target(args), args.first, args.last)
+    """Rebuild a metric, or all three of active users, for a range of dates in one pass."""
+    rebuild = backfill_active_users if args.job == "active-users" else partial(backfill, args.job)
+    rebuild(_source(args), _target(args), args.first, args.last)
+
+
+def _report(args: argparse.Namespace) -> None:
+    """Store a snapshot of each named report or prediction."""
+    inputs, target = ReportInputs(_source(args), args.as_of, args.first), _folder(args, args.target)
+    for name in args.reports:
+        snapshot = publish_report(name, inputs, target)
+        if args.preview:
+            snapshot.show(args.preview)
 
 
 def _resume(args: argparse.Namespace) -> None:
@@ -200,20 +212,30 @@ def _parser() -> argparse.ArgumentParser:
     def add_as_of(sub: argparse.ArgumentParser) -> None:
         sub.add_argument("--as-of", type=_date, default=today, help="default: today in UTC")
 
-    def add_job_and_range(sub: argparse.ArgumentParser, required: bool) -> None:
-        sub.add_argument("job", choices=METRICS)
+    def add_preview(sub: argparse.ArgumentParser) -> None:
+        sub.add_argument("--preview", type=int, default=0, metavar="ROWS", help="print result rows")
+
+    def add_job_and_range(sub: argparse.ArgumentParser, jobs: list[str], required: bool) -> None:
+        sub.add_argument("job", choices=jobs)
         sub.add_argument("--first", type=_date, required=required, help="first target day")
         sub.add_argument("--last", type=_date, required=required, help="last target day")
 
     run = command("run", _run)
     run.add_argument("jobs", nargs="+", choices=METRICS)
-    run.add_argument("--preview", type=int, default=0, metavar="ROWS", help="print result rows")
     add_as_of(run)
+    add_preview(run)
+
+    report = command("report", _report)
+    report.add_argument("reports", nargs="+", choices=REPORTS, metavar="REPORT", help="%(choices)s")
+    report.add_argument("--first", type=_date, help="use the logins from this day on; default: all")
+    add_as_of(report)
+    add_preview(report)
 
-    add_job_and_range(command("backfill", _backfill), required=False)
-    add_job_and_range(command("catch-up", _catch_up), required=True)
+    daily_jobs = [name for name, metric in METRICS.items() if metric.period == ONE_DAY]
+    add_job_and_range(command("backfill", _backfill), [*METRICS, "active-users"], required=False)
+    add_job_and_range(command("catch-up", _catch_up), daily_jobs, required=True)
     resume = command("resume", _resume)
-    add_job_and_range(resume, required=True)
+    add_job_and_range(resume, daily_jobs, required=True)
     resume.add_argument("--state", required=True, help="folder for the record of finished days")
 
     command("update-mau", _update_mau)

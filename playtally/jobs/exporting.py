@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
 from playtally.operators.projection import count_values, drop_null_fields
+from playtally.schemas import BIGINT, BOOLEAN, STRING, columns
 from playtally.session import cached
 from playtally.sources.delimited import read_delimited, write_delimited
+from playtally.sources.literals import literal_rows
 from playtally.sources.parquet import Folder
 
 logger = logging.getLogger(__name__)
 
+_COLUMN_REPORT = columns(log_name=STRING, column_name=STRING, non_null_rows=BIGINT, kept=BOOLEAN)
+
 
 class ExportError(RuntimeError):
     """The exported files do not hold what was written."""
@@ -34,16 +39,20 @@ def export_delimited(rows: DataFrame, staging_dir: str) -> DataFrame:
     return exported
 
 
-def save_without_null_fields(name: str, rows: DataFrame, target: Folder) -> dict[str, int]:
-    """Write ``rows`` as a new table, leaving out the columns that hold no value.
+def save_without_null_fields(logs: Mapping[str, DataFrame], target: Folder) -> DataFrame:
+    """Write each log as a new table under its name, leaving out the columns that hold no value.
+
+    A log without any value gets no table.
 
     Returns:
-        The number of values in each column; those with 0 were left out. If that is all of them,
-        no table is written.
+        One row per log and column, with its ``non_null_rows`` and whether it was ``kept``.
     """
-    value_counts = count_values(rows)
-    if any(value_counts.values()):
-        target.save(name, drop_null_fields(rows, value_counts))
-    empty = [column for column, values in value_counts.items() if not values]
-    logger.info("%s: columns left out: %s", name, ", ".join(empty) or "none")
-    return value_counts
+    report = []
+    for name, rows in logs.items():
+        value_counts = count_values(rows)
+        if any(value_counts.values()):
+            target.save(name, drop_null_fields(rows, value_counts))
+        empty = [column for column, values in value_counts.items() if not values]
+        logger.info("%s: columns left out: %s", name, ", ".join(empty) or "none")
+        report += [(name, column, values, values > 0) for column, values in value_counts.items()]
+    return literal_rows(target.spark, report, _COLUMN_REPORT)

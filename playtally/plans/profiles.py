@@ -1,25 +1,16 @@
-"""Tables about single accounts: profiles, sessions and streaks."""
+"""Tables about single accounts: profiles and streaks."""
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.operators.accounts import (
-    account_days,
-    account_months,
-    account_starts,
-    account_times,
-    login_history,
-)
+from playtally.operators.accounts import account_days, account_months, account_starts, login_history
 from playtally.operators.selection import before, not_null
-from playtally.operators.timelines import merge_sessions, session_pieces
 from playtally.schemas import ACCOUNT
 
-SESSION_GAP = timedelta(minutes=30)
-
 
 def account_profile(login: DataFrame, register: DataFrame, as_of: date) -> DataFrame:
     """One row per account in either log: registration, login history, idle days, main system.
@@ -42,12 +33,6 @@ def account_profile(login: DataFrame, register: DataFrame, as_of: date) -> DataF
     )
 
 
-def login_sessions(login: DataFrame, max_gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Each account's visits: runs of distinct login times at most ``max_gap`` apart."""
-    pieces = session_pieces(account_times(login), ACCOUNT, max_gap)
-    return merge_sessions(pieces, ACCOUNT, max_gap)
-
-
 def login_streaks(login: DataFrame, as_of: date) -> DataFrame:
     """Each account's runs of consecutive login days: how many, the longest, and the current one."""
     # Along a run of consecutive days, the day minus its rank stays the same.

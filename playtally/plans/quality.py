@@ -55,7 +55,7 @@ def _unmatched_check(log: DataFrame, lookup: DataFrame, keys: list[str]) -> Data
     return unmatched.agg(F.lit("unmatched").alias("check_name"), _total("rows").alias("bad_rows"))
 
 
-def log_quality_report(
+def check_logs(
     login: DataFrame, register: DataFrame, countries: DataFrame, as_of: date
 ) -> DataFrame:
     """For both logs and seven checks each, how many of how many rows fail.

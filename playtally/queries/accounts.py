@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.plans import lifecycle, profiles
+from playtally.plans import lifecycle, profiles, sessions
 from playtally.queries.defaults import AFTER_SEASON, output_folder, read_login, read_logs
 
 
@@ -47,7 +47,7 @@ def account_profile(
 
 def login_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's visits, in which reconnects count as one."""
-    return profiles.login_sessions(read_login(spark, data_dir))
+    return sessions.login_sessions(read_login(spark, data_dir))
 
 
 def login_streaks(spark: SparkSession, data_dir: str, as_of: date = AFTER_SEASON) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.functions.dates import DateWindow
-from playtally.plans import audience, crossplay, geography, trends
+from playtally.plans import audience, crossplay, geography, sessions, trends
 from playtally.queries.defaults import AFTER_SEASON, SEASON, output_folder, read_login, read_logs
 from playtally.schemas import COUNTRIES
 from playtally.sources.parquet import Folder
@@ -44,6 +44,16 @@ def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.peak_hours(read_login(spark, data_dir))
 
 
+def daily_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each game's number and length of sessions on every day."""
+    return sessions.daily_sessions(read_login(spark, data_dir))
+
+
+def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most accounts that each game had online at once on every day."""
+    return sessions.peak_concurrency(read_login(spark, data_dir))
+
+
 def rolling_active_users(
     spark: SparkSession, data_dir: str, as_of: date = AFTER_SEASON
 ) -> DataFrame:

@@ -5,9 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from playtally.jobs.exporting import save_without_null_fields
 from playtally.plans import abuse, quality, schedule
 from playtally.queries.defaults import (
     AFTER_SEASON,
@@ -16,7 +14,7 @@ from playtally.queries.defaults import (
     read_logs,
     read_register,
 )
-from playtally.schemas import BIGINT, BOOLEAN, COUNTRIES, GAME, JOB_RUNS, STRING, columns
+from playtally.schemas import COUNTRIES, JOB_RUNS
 from playtally.sources.parquet import Folder
 
 
@@ -36,23 +34,10 @@ def log_quality_report(
 ) -> DataFrame:
     """Write a report on the rows that the metric jobs would drop, miscount or fail to match."""
     countries = Folder(spark, data_dir).read(COUNTRIES)
-    report = quality.log_quality_report(*read_logs(spark, data_dir), countries, as_of)
+    report = quality.check_logs(*read_logs(spark, data_dir), countries, as_of)
     return output_folder(spark, out_dir).save("log_quality_report", report)
 
 
-def drop_null_fields(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write both logs in their common layout less the empty columns, and report on each column."""
-    layout = ("id", "item_id", *GAME, "os_code", "country_code", "uid", "created_dt")
-    target = output_folder(spark, out_dir)
-    report = []
-    for log_name, log in zip(("login", "register"), read_logs(spark, data_dir)):
-        lacking = {name: F.lit(None).cast(STRING) for name in layout if name not in log.columns}
-        counts = save_without_null_fields(log_name, log.withColumns(lacking).select(*layout), target)
-        report += [(log_name, name, values, values > 0) for name, values in counts.items()]
-    schema = columns(log_name=STRING, column_name=STRING, non_null_rows=BIGINT, kept=BOOLEAN)
-    return spark.createDataFrame(report, schema)
-
-
 def registration_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that are registered more than once."""
     return quality.registration_conflicts(read_register(spark, data_dir))

@@ -14,6 +14,7 @@ from playtally.operators.changes import null_safe_join
 from playtally.schemas import TableSpec
 from playtally.session import cached, overridden
 from playtally.sources import files
+from playtally.sources.literals import no_rows
 from playtally.sources.stores import Written, checked_schema
 
 Partition = date | int | None
@@ -29,12 +30,6 @@ _WRITE_SETTINGS = {
 }
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty frame that the optimizer knows to be empty."""
-    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-    return spark.range(0).select(nulls).where(F.lit(False))
-
-
 def read_folders(
     spark: SparkSession, path: str, folders: Collection[str], schema: StructType
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from playtally.functions.times import HOUR
 from playtally.operators.changes import surplus_rows
 from playtally.operators.selection import account_rows
 from playtally.operators.timelines import merge_sessions, next_within, session_pieces
-from playtally.plans.profiles import SESSION_GAP
+from playtally.plans.sessions import SESSION_GAP
 from playtally.schemas import (
     ACCOUNT,
     ACCOUNT_TYPES,
