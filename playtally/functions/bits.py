@@ -10,17 +10,35 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _only(number: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), number)
+
+
 def bit_set(number: Column) -> Column:
-    """Aggregate numbers from 0 to 63 into a set; nulls are skipped."""
-    one = F.lit(1).cast("bigint")
-    return F.coalesce(F.bit_or(F.call_function("shiftleft", one, number)), F.lit(0))
+    """Aggregate numbers from 0 to 62 into a set; nulls are skipped."""
+    return F.coalesce(F.bit_or(_only(number)), F.lit(0))
 
 
 def count_small_distinct(number: Column) -> Column:
-    """Aggregate: how many different numbers from 0 to 63 occur."""
+    """Aggregate: how many different numbers from 0 to 62 occur."""
     return F.bit_count(bit_set(number))
 
 
 def holds(bits: Column | str, number: Column | int) -> Column:
     """Whether the set ``bits`` holds ``number``."""
     return F.bit_get(bits, F.lit(number)) == 1
+
+
+def below(bits: Column, limit: Column) -> Column:
+    """The numbers of a set that are less than ``limit``."""
+    return bits.bitwiseAND(_only(limit) - 1)
+
+
+def smallest(bits: Column) -> Column:
+    """The least number of a set; null if it is empty."""
+    return F.when(bits > 0, F.bit_count(bits.bitwiseAND(-bits) - 1))
+
+
+def largest(bits: Column) -> Column:
+    """The greatest number of a set; null if it is empty."""
+    return F.when(bits > 0, F.octet_length(F.bin(bits)) - 1)

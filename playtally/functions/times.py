@@ -13,6 +13,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 
 
@@ -21,9 +22,18 @@ def midnight(day: date | Column) -> Column:
     return F.lit(day).cast("timestamp_ntz")
 
 
-def hour_start(time: Column) -> Column:
-    """The time at which the clock hour of ``time`` begins."""
-    return midnight(F.to_date(time)) + F.make_dt_interval(hours=F.hour(time))
+def slot_start(time: Column | str, width: timedelta) -> Column:
+    """The time at which the slot of ``width`` that holds ``time`` begins, such as its clock hour.
+
+    This is Spark's tumbling window: a step that uses it leaves out the rows without a time.
+    """
+    return F.window(time, f"{width // timedelta(microseconds=1)} microseconds").start
+
+
+def hour_number(time: Column) -> Column:
+    """The clock hour of ``time`` as a number that rises by one every hour."""
+    seconds = (time - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")).cast("bigint")
+    return F.floor(seconds / HOUR.total_seconds())
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:
@@ -31,12 +41,6 @@ def seconds_between(earlier: Column, later: Column) -> Column:
     return (later - earlier).cast("decimal(18,6)").cast("double")
 
 
-def time_slot(time: Column, width: timedelta) -> Column:
-    """Number of the slot of ``width`` that holds ``time``; numbers rise with time."""
-    seconds = (time - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")).cast("bigint")
-    return F.floor(seconds / int(width.total_seconds()))
-
-
 def utc_wall_time(instant: Column) -> Column:
     """What a UTC clock shows at ``instant``, a timestamp with a zone."""
     return midnight(date(1970, 1, 1)) + F.lit(timedelta(microseconds=1)) * F.unix_micros(instant)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from playtally.session import cached
 from playtally.sources.parquet import Folder, ParquetTable
 from playtally.sources.staged import parse_lines, read_lines
 
+logger = logging.getLogger(__name__)
+
 
 def quarantine_of(log: TableSpec) -> TableSpec:
     """The table that holds a log's damaged lines, unchanged."""
@@ -22,11 +26,20 @@ def quarantine_of(log: TableSpec) -> TableSpec:
 def load_files(staging_dir: str, log: TableSpec, target: Folder) -> None:
     """Append the good lines below ``staging_dir`` to ``log``, a log that is stored by day.
 
-    Every stored row and quarantined line carries its ``file_name``, which is how a file that is
-    offered again is known and skipped. Repeated lines within a load all stay.
+    A ledger lists the finished files, which are skipped when they are offered again. Stored rows
+    and quarantined lines carry their ``file_name`` too, so a load that stopped before it reached
+    the ledger is completed without doubling anything. Repeated lines within a load all stay.
     """
     table = target.table(log.extended(log.name, log.stored_by, file_name=STRING))
-    with cached(parse_lines(read_lines(target.spark, staging_dir), log.without_day())) as lines:
+    ledger = target.subfolder("state").table(
+        TableSpec(f"{log.name}_loaded_files", columns(file_name=STRING))
+    )
+    offered = read_lines(target.spark, staging_dir).join(ledger.read(), "file_name", "anti")
+    with cached(parse_lines(offered, log.without_day())) as lines:
+        total, damaged = lines.agg(F.count("*"), F.count("reason")).first()
+        logger.info("%s: %d new lines, %d of them damaged", log.name, total, damaged)
+        if not total:
+            return
         _quarantine(lines, target.table(quarantine_of(log)))
         rows = _good(lines).withColumn(log.stored_by, F.to_date("created_dt"))
         if table.exists():
@@ -34,6 +47,7 @@ def load_files(staging_dir: str, log: TableSpec, target: Folder) -> None:
             loaded = table.read(table.partitions_of(rows)).select(origin).distinct()
             rows = null_safe_join(rows, loaded, origin, "anti")
         table.append(rows)
+        ledger.append(lines.select("file_name").distinct())
 
 
 def publish_nru_from_files(staging_dir: str, target: Folder) -> None:

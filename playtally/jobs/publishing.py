@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from playtally.functions.dates import parse_date
 from playtally.operators.selection import between, within
-from playtally.plans.metrics import ACTIVE_USER_COUNTS, METRICS, Metric, active_days, metric_named
+from playtally.plans.metrics import (
+    ACTIVE_USER_COUNTS,
+    METRICS,
+    Metric,
+    metric_named,
+    user_calendars,
+)
 from playtally.schemas import LOGIN, REGISTER
 from playtally.session import cached
 from playtally.sources.stores import Source, Target, Written
@@ -110,9 +116,9 @@ def backfill_active_users(
     """Like :func:`backfill` for dau, wau and mau, which share one scan and one join of the logs."""
     metrics = [METRICS[name] for name in ACTIVE_USER_COUNTS]
     login = between(source.read(LOGIN), _earliest_day(metrics, first), last)
-    with cached(active_days(login, source.read(REGISTER))) as activity:
+    with cached(user_calendars(login, source.read(REGISTER))) as calendars:
         for name, count in ACTIVE_USER_COUNTS.items():
-            _publish_range(METRICS[name], count(activity), target, first, last)
+            _publish_range(METRICS[name], count(calendars), target, first, last)
 
 
 def _earliest_day(metrics: Sequence[Metric], first: date | None) -> date | None:

@@ -17,7 +17,7 @@ from playtally.functions.dates import DateWindow, days_in
 from playtally.jobs.merging import apply_changes, replacement_rows, settle_changes
 from playtally.operators.changes import changed_counts, null_safe_join
 from playtally.operators.selection import dated, on_days, with_day
-from playtally.plans.metrics import ACTIVE_USER_COUNTS, METRICS, active_days, retention_series
+from playtally.plans.metrics import ACTIVE_USER_COUNTS, METRICS, retention_series, user_calendars
 from playtally.schemas import ACCOUNT, GAME, REGISTER, RETENTION, WAU, TableSpec
 from playtally.session import cached, materialize
 from playtally.sources.parquet import Folder
@@ -37,10 +37,10 @@ def _windows_to_restate(job_name: str, days: Collection[date], as_of: date) -> s
 
 
 def _restate_windows(
-    job_name: str, windows: Collection[DateWindow], activity: DataFrame, target: Folder
+    job_name: str, windows: Collection[DateWindow], calendars: DataFrame, target: Folder
 ) -> DataFrame:
     spec, end_days = METRICS[job_name].table, [window.end for window in windows]
-    counts = ACTIVE_USER_COUNTS[job_name](on_days(activity, days_in(windows)))
+    counts = ACTIVE_USER_COUNTS[job_name](calendars)
     fresh = counts.where(F.col(spec.stored_by).isin(end_days))
     changes = _correct(spec, target.table(spec).read(end_days), fresh, target)
     if "login_date" in changes.columns:
@@ -65,8 +65,8 @@ def restate_active_users(
     names = [*ACCOUNT, "os_code", "day"]
     logins = with_day(login).select(names).unionByName(with_day(late).select(names))
     needed = on_days(logins, days_in(set().union(*windows.values())))
-    with cached(active_days(needed, register)) as activity:
-        changes = [_restate_windows(name, windows[name], activity, target) for name in windows]
+    with cached(user_calendars(needed, register)) as calendars:
+        changes = [_restate_windows(name, windows[name], calendars, target) for name in windows]
     return reduce(DataFrame.unionByName, changes)
 
 

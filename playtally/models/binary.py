@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.session import cached
@@ -31,24 +31,40 @@ def predict_probability(
     The model is a logistic regression. Categories are hashed, so no vocabulary is collected.
     Without examples of both outcomes, every row gets the smoothed base rate.
     """
-
-    def with_features(rows: DataFrame) -> DataFrame:
-        inputs = list(numbers)
-        if categories:
-            hasher = FeatureHasher(numFeatures=_CATEGORY_SLOTS, outputCol="hashed")
-            rows = hasher.setInputCols(list(categories)).transform(rows)
-            inputs.append("hashed")
-        return VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
-
-    label = F.col(outcome).cast("double").alias("label")
-    with cached(with_features(training).select("features", label)) as examples:
+    with cached(_examples(training, outcome, numbers, categories)) as examples:
         size, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if positives in (0, size):
             return scoring.withColumn("probability", F.lit((positives + 1) / (size + 2)))
         regression = LogisticRegression(regParam=_PENALTY_ROWS / size, standardization=False)
         model = regression.setTol(1e-4).fit(examples)
-    probability = vector_to_array(F.col("probability"))[1].alias("probability")
-    return model.transform(with_features(scoring)).select(*scoring.columns, probability)
+
+    # Scoring is a plain expression. ``model.transform`` would send the training summary and its
+    # session to the tasks, which Spark 4.1 cannot do once that session has observed a write.
+    weights = iter(model.coefficients.toArray().tolist())
+    terms = [F.col(name) * next(weights) for name in numbers]
+    for name in categories:
+        terms.append(F.get(F.lit(list(islice(weights, _CATEGORY_SLOTS))), _slot(name)))
+    return scoring.withColumn("probability", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
+
+
+def _slot(category: str) -> Column:
+    return F.pmod(F.hash(category), _CATEGORY_SLOTS)
+
+
+def _examples(
+    rows: DataFrame, outcome: str, numbers: Sequence[str], categories: Sequence[str]
+) -> DataFrame:
+    """Each row's ``label`` and ``features``: its numbers, then a flag per slot of each category."""
+    # Declaring the number of slots spares the encoder a pass over the rows.
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": _CATEGORY_SLOTS}}
+    slots = [_slot(name).alias(name, metadata=nominal) for name in categories]
+    rows = rows.select(F.col(outcome).cast("double").alias("label"), *numbers, *slots)
+    flags = [f"{name}_flags" for name in categories]
+    if categories:
+        encoder = OneHotEncoder(inputCols=list(categories), outputCols=flags, dropLast=False)
+        rows = encoder.fit(rows).transform(rows)
+    assembler = VectorAssembler(inputCols=[*numbers, *flags], outputCol="features")
+    return assembler.transform(rows).select("features", "label")
 
 
 @dataclass(frozen=True)

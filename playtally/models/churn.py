@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from playtally.functions.dates import add_days
 from playtally.models.binary import predict_probability
-from playtally.operators.accounts import account_days, account_starts
+from playtally.operators.accounts import account_calendars, account_starts
+from playtally.operators.calendars import count_days, earliest_day, latest_day
 from playtally.operators.selection import before
-from playtally.schemas import ACCOUNT
+from playtally.schemas import ACCOUNT, BY_ACCOUNT
 from playtally.session import materialize
 
 HORIZON_DAYS = 14
 # Earlier cut-offs, one horizon apart, whose known outcomes are the training examples.
 TRAINING_PERIODS = 3
+# Numbers of days before a cut-off in which an account's active days are counted.
+RECENT_SPANS = (7, 14, 28)
 
 
 def predict_churn(login: DataFrame, register: DataFrame, cutoff: date) -> DataFrame:
@@ -36,20 +39,22 @@ def predict_churn(login: DataFrame, register: DataFrame, cutoff: date) -> DataFr
 
 def _snapshots(login: DataFrame, register: DataFrame, cutoffs: list[date]) -> DataFrame:
     """Per cut-off and account active shortly before it, what was known then and what followed."""
-    days_ago = F.datediff("cutoff", "day")
-    past = F.when(days_ago > 0, days_ago)
+    cutoff = F.col("cutoff")
     return (
-        account_days(before(login, add_days(max(cutoffs), HORIZON_DAYS)))
-        .join(account_starts(before(register, max(cutoffs))), list(ACCOUNT), "left")
+        account_calendars(before(login, add_days(max(cutoffs), HORIZON_DAYS)))
+        .join(account_starts(before(register, max(cutoffs))), BY_ACCOUNT, "left")
         .withColumn("cutoff", F.explode(F.lit(cutoffs)))
-        .withColumn("days_registered", F.greatest(F.datediff("cutoff", "reg_date"), F.lit(0)))
-        .groupBy(*ACCOUNT, "cutoff", "days_registered")
+        .withColumn("days_registered", F.greatest(F.datediff(cutoff, "reg_date"), F.lit(0)))
+        .groupBy(*ACCOUNT, cutoff, "days_registered")
         .agg(
-            F.min(past).alias("days_since_last"),
-            F.max(past).alias("days_since_first"),
-            F.count(past).alias("active_days"),
-            *(F.count_if(past <= span).alias(f"active_days_{span}") for span in (7, 14, 28)),
-            (F.count_if(days_ago.between(1 - HORIZON_DAYS, 0)) == 0).alias("churned"),
+            F.datediff(cutoff, F.max(latest_day(before=cutoff))).alias("days_since_last"),
+            F.datediff(cutoff, F.min(earliest_day())).alias("days_since_first"),
+            F.sum(count_days(before=cutoff)).alias("active_days"),
+            *(
+                F.sum(count_days(F.date_sub(cutoff, span), cutoff)).alias(f"active_days_{span}")
+                for span in RECENT_SPANS
+            ),
+            (F.sum(count_days(cutoff, F.date_add(cutoff, HORIZON_DAYS))) == 0).alias("churned"),
         )
         .where(F.col("days_since_last") <= HORIZON_DAYS)
     )
@@ -57,7 +62,7 @@ def _snapshots(login: DataFrame, register: DataFrame, cutoffs: list[date]) -> Da
 
 def _features() -> dict[str, Column]:
     counts = ["days_registered", "days_since_last", "days_since_first", "active_days"]
-    counts += ["active_days_7", "active_days_14", "active_days_28"]
+    counts += [f"active_days_{span}" for span in RECENT_SPANS]
     # Silence says more about an account that used to come often.
     habit = F.col("active_days") / (F.col("days_since_first") - F.col("days_since_last") + 3)
     return {

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playtally.functions.dates import add_days, week_start, weeks_between
 from playtally.operators.accounts import account_weeks
 from playtally.operators.selection import before
-from playtally.schemas import ACCOUNT, GAME
+from playtally.schemas import BY_ACCOUNT, GAME
 
 LEVELS = ("idle", "light", "core")
 IDLE, LIGHT, CORE = _ALL_LEVELS = range(len(LEVELS))
@@ -58,7 +58,7 @@ def _observed_moves(login: DataFrame, as_of: date) -> DataFrame:
     Only active weeks have rows. The idle weeks after each are counted from the distance to the
     account's next active week, or to the end.
     """
-    in_order = Window.partitionBy(*ACCOUNT).orderBy("week_start")
+    in_order = Window.partitionBy(BY_ACCOUNT).orderBy("week_start")
     past_the_end = F.date_add(week_start(F.lit(add_days(as_of, -1))), 7)
     next_week = F.coalesce(F.lead("week_start").over(in_order), past_the_end)
     active_weeks = (

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from playtally.functions.bits import count_small_distinct
 from playtally.functions.dates import DateWindow, add_days
-from playtally.functions.times import hour_start
+from playtally.functions.times import hour_number
 from playtally.models.binary import predict_probability
-from playtally.operators.accounts import account_times, first_registrations
+from playtally.operators.accounts import first_registrations
 from playtally.operators.attribution import country_or_unknown
-from playtally.operators.selection import between
+from playtally.operators.calendars import count_days, to_calendars
+from playtally.operators.counting import sum_if
+from playtally.operators.selection import account_rows, between
 from playtally.plans.lifecycle import FIRST_WEEK_DAYS
-from playtally.schemas import ACCOUNT, GAME
+from playtally.schemas import ACCOUNT, BY_ACCOUNT, GAME
 from playtally.session import materialize
 
 # Days before a registration in which the user's activity in any game is looked at.
@@ -51,31 +53,34 @@ def _new_accounts(login: DataFrame, register: DataFrame) -> DataFrame:
     """Each account's first day and outcome, and the ``crowd`` that registered along with it."""
     crowd = [*GAME, "country_code", "hour"]
     starts = first_registrations(register).withColumns(
-        {"country_code": country_or_unknown(), "hour": hour_start(F.col("registered_at"))}
+        {"country_code": country_or_unknown(), "hour": hour_number(F.col("registered_at"))}
     )
     starts = starts.join(starts.groupBy(crowd).agg(F.count("*").alias("crowd")), crowd)
 
-    activity = F.struct(
-        F.count("*").alias("logins"), count_small_distinct(F.hour("created_dt")).alias("hours")
+    account = [*ACCOUNT, "reg_date", "registered_at", "crowd"]
+    own_days = (
+        account_rows(login)
+        .groupBy(*ACCOUNT, "day")
+        .agg(
+            F.count("*").alias("logins"),
+            count_small_distinct(F.hour("created_dt")).alias("hours"),
+        )
     )
-    user_days = (
-        account_times(login)
-        .groupBy(*ACCOUNT, F.to_date("created_dt").alias("day"))
-        .agg(activity.alias("activity"))
-        .groupBy("env_code", "uid", "day")
-        .agg(F.map_from_entries(F.collect_list(F.struct("game_id", "activity"))).alias("by_game"))
+    age = F.datediff("day", "reg_date")
+    first_weeks = (
+        starts.join(own_days, BY_ACCOUNT, "left")
+        .groupBy(account)
+        .agg(
+            sum_if(age == 0, "logins").alias("first_day_logins"),
+            sum_if(age == 0, "hours").alias("first_day_hours"),
+            (F.count_if(age.between(1, FIRST_WEEK_DAYS)) > 0).alias("came_back"),
+        )
     )
 
-    age, own = F.datediff("day", "reg_date"), F.try_element_at("by_game", "game_id")
-    first_day = F.when(age == 0, own)
-    days_earlier = F.when(age.between(-LOOK_BACK_DAYS, -1), -age)
+    user = ["uid", "env_code"]
+    earlier_days = count_days(F.date_sub("reg_date", LOOK_BACK_DAYS), F.col("reg_date"))
     return materialize(
-        starts.join(user_days, ["env_code", "uid"], "left")
-        .groupBy(*ACCOUNT, "reg_date", "registered_at", "crowd")
-        .agg(
-            F.coalesce(F.max(first_day["logins"]), F.lit(0)).alias("first_day_logins"),
-            F.coalesce(F.max(first_day["hours"]), F.lit(0)).alias("first_day_hours"),
-            count_small_distinct(days_earlier).alias("earlier_days"),
-            (F.count_if(own.isNotNull() & age.between(1, FIRST_WEEK_DAYS)) > 0).alias("came_back"),
-        )
+        first_weeks.join(to_calendars(account_rows(login), user), user, "left")
+        .groupBy(first_weeks.columns)
+        .agg(F.coalesce(F.sum(earlier_days), F.lit(0)).alias("earlier_days"))
     )

@@ -8,9 +8,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.operators.accounts import account_days
+from playtally.operators.accounts import account_calendars
+from playtally.operators.calendars import each_day, earliest_day
+from playtally.operators.counting import sum_if
 from playtally.operators.selection import before
-from playtally.schemas import ACCOUNT, GAME
+from playtally.schemas import BY_ACCOUNT, GAME
 
 FITTED_DAYS = 30
 EXTENDED_DAYS = 90
@@ -23,10 +25,11 @@ _HALVINGS = 64
 
 def daily_returns(login: DataFrame, as_of: date) -> DataFrame:
     """Per game and day ``n`` after the first login, accounts ``exposed`` to it and ``returned``."""
-    first_day = F.min("day").over(Window.partitionBy(*ACCOUNT))
+    first_day = F.min(earliest_day()).over(Window.partitionBy(BY_ACCOUNT))
     by_age = (
-        account_days(before(login, as_of))
+        account_calendars(before(login, as_of))
         .withColumn("first_day", first_day)
+        .transform(each_day)
         .withColumn("age", F.datediff("day", "first_day"))
         .where((F.col("age") <= FITTED_DAYS) & (F.date_add("first_day", 1) < as_of))
         .groupBy(*GAME, "first_day", "age")
@@ -39,8 +42,8 @@ def daily_returns(login: DataFrame, as_of: date) -> DataFrame:
         by_age.withColumn("n", F.explode(counted_on))
         .groupBy(*GAME, "n")
         .agg(
-            F.sum(F.when(is_start, F.col("users")).otherwise(0)).alias("exposed"),
-            F.sum(F.when(is_start, 0).otherwise(F.col("users"))).alias("returned"),
+            sum_if(is_start, "users").alias("exposed"),
+            sum_if(~is_start, "users").alias("returned"),
         )
     )
 

@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 
 from playtally.functions.bits import count_small_distinct
 from playtally.functions.dates import add_days, month_start, week_start
+from playtally.operators.calendars import each_day, to_calendars
 from playtally.operators.selection import account_rows, before
-from playtally.schemas import ACCOUNT
+from playtally.schemas import ACCOUNT, BY_ACCOUNT
 
 
-def account_times(log: DataFrame) -> DataFrame:
-    """One row per account and distinct ``created_dt``."""
-    return account_rows(log).select(*ACCOUNT, "created_dt").distinct()
+def account_calendars(log: DataFrame) -> DataFrame:
+    """One calendar row per account and month."""
+    return to_calendars(account_rows(log), ACCOUNT)
 
 
 def account_days(log: DataFrame) -> DataFrame:
     """One row per account and ``day``."""
-    return account_rows(log).select(*ACCOUNT, "day").distinct()
+    return each_day(account_calendars(log)).select(*ACCOUNT, "day")
 
 
 def account_weeks(login: DataFrame) -> DataFrame:
@@ -32,20 +33,11 @@ def account_weeks(login: DataFrame) -> DataFrame:
     )
 
 
-def account_months(login: DataFrame, *also_by: str) -> DataFrame:
-    """One row per account, ``also_by`` and ``month_start``, with the month's ``active_days``."""
-    return (
-        account_rows(login)
-        .groupBy(*ACCOUNT, *also_by, month_start("day").alias("month_start"))
-        .agg(count_small_distinct(F.dayofmonth("day")).alias("active_days"))
-    )
-
-
 def account_starts(register: DataFrame) -> DataFrame:
     """Each account's earliest registration, as ``registered_at`` and ``reg_date``."""
     return (
         account_rows(register)
-        .groupBy(*ACCOUNT)
+        .groupBy(BY_ACCOUNT)
         .agg(F.min("created_dt").alias("registered_at"))
         .withColumn("reg_date", F.to_date("registered_at"))
     )
@@ -59,7 +51,7 @@ def first_registrations(register: DataFrame) -> DataFrame:
     order = F.struct("created_dt", "id", F.isnull("country_code").alias("unknown"), "country_code")
     return (
         account_rows(register)
-        .groupBy(*ACCOUNT)
+        .groupBy(BY_ACCOUNT)
         .agg(F.min(order).alias("first"))
         .select(
             *ACCOUNT,
@@ -73,7 +65,9 @@ def first_registrations(register: DataFrame) -> DataFrame:
 def login_history(login: DataFrame, as_of: date) -> DataFrame:
     """Each account's first and last login before ``as_of``, its totals and its idle days."""
     months = (
-        account_times(before(login, as_of))
+        account_rows(before(login, as_of))
+        .select(*ACCOUNT, "created_dt")
+        .distinct()
         .groupBy(*ACCOUNT, month_start(F.to_date("created_dt")))
         .agg(
             F.min("created_dt").alias("first_login_at"),
@@ -82,7 +76,7 @@ def login_history(login: DataFrame, as_of: date) -> DataFrame:
             count_small_distinct(F.dayofmonth("created_dt")).alias("active_days"),
         )
     )
-    accounts = months.groupBy(*ACCOUNT).agg(
+    accounts = months.groupBy(BY_ACCOUNT).agg(
         F.min("first_login_at").alias("first_login_at"),
         F.max("last_login_at").alias("last_login_at"),
         F.sum("login_times").alias("login_times"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playtally.operators.selection import not_null
 from playtally.operators.skew import salted_join
-from playtally.schemas import ACCOUNT, UNKNOWN_COUNTRY
+from playtally.schemas import ACCOUNT, BY_ACCOUNT, UNKNOWN_COUNTRY
 
 
 def country_or_unknown(code: Column | str = "country_code") -> Column:
@@ -27,5 +27,5 @@ def with_country(rows: DataFrame, register: DataFrame, aggregated: bool = True)
     Unless the rows are ``aggregated`` to a few per account, busy accounts are salted.
     """
     join = DataFrame.join if aggregated else salted_join
-    joined = join(rows, account_countries(register), list(ACCOUNT), "left")
+    joined = join(rows, account_countries(register), BY_ACCOUNT, "left")
     return joined.select(*rows.columns, country_or_unknown().alias("country_code"))

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtally.operators.calendars import each_day, to_calendars
 from playtally.operators.selection import dated, not_null
-from playtally.schemas import PLAYER, RETENTION
+from playtally.schemas import BY_PLAYER, PLAYER, RETENTION
 
 
 def player_days(login: DataFrame) -> DataFrame:
@@ -27,12 +28,13 @@ def cohort_members(register: DataFrame) -> DataFrame:
     )
 
 
-def join_cohorts(members: DataFrame, visits: DataFrame) -> DataFrame:
+def join_cohorts(members: DataFrame, login: DataFrame) -> DataFrame:
     """Match cohort members (``reg_date``) with their player's days from then on (``curr_date``)."""
+    members = members.withColumnRenamed("day", "reg_date")
     return (
-        members.withColumnRenamed("day", "reg_date")
-        .join(visits.withColumnRenamed("day", "curr_date"), list(PLAYER))
-        .where(F.col("reg_date") <= F.col("curr_date"))
+        each_day(members.join(to_calendars(login, PLAYER), BY_PLAYER))
+        .where(F.col("reg_date") <= F.col("day"))
+        .select(*members.columns, F.col("day").alias("curr_date"))
     )
 
 

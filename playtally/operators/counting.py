@@ -3,23 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playtally.operators.calendars import each_day, latest_day
+
 
 def distinct_users(rows: DataFrame, group: Sequence[str | Column], name: str) -> DataFrame:
     """Count distinct ``uid`` per group as ``name``; a group with only null ones counts 0."""
     return rows.groupBy(*group).agg(F.count_distinct("uid").alias(name))
 
 
+def sum_if(condition: Column, count: str) -> Column:
+    """Aggregate: the total of ``count`` over the rows that meet ``condition``, or else 0."""
+    return F.sum(F.when(condition, F.col(count)).otherwise(0))
+
+
 def share_of(count: str, group: Sequence[str]) -> Column:
     """A row's part of its group's total. Meant for rows that are aggregated already."""
     return F.col(count) / F.sum(count).over(Window.partitionBy(*group))
 
 
 def sliding_users(
-    user_days: DataFrame, group: Sequence[str], starts: Mapping[str, Column], longest: int
+    calendars: DataFrame, group: Sequence[str], starts: Mapping[str, Column], longest: int
 ) -> DataFrame:
     """Count distinct users per group in windows that end on every ``end_day``.
 
@@ -28,27 +37,32 @@ def sliding_users(
     the users, are spread over the windows.
 
     Args:
-        user_days: Distinct rows of the group's columns, ``uid`` and ``day``.
+        calendars: Calendars by the group's columns and ``uid``.
         group: Columns to count by.
         starts: For each count to return, its window's first day in terms of ``end_day``.
         longest: Days in the longest window.
 
     Returns:
-        One row per group and ``end_day`` with an input row in the ``longest`` days up to it.
+        One row per group and ``end_day`` with an active day in any of its windows.
     """
-    previous_day = F.lag("day").over(Window.partitionBy(*group, "uid").orderBy("day"))
+    by_month = Window.partitionBy("uid", *group).orderBy("month_start")
+    previous_day = F.greatest(
+        latest_day(before=F.col("day")), "last_day_of_earlier_months", F.date_sub("day", longest)
+    )
     tallies = (
-        user_days.withColumn("previous_day", F.greatest(previous_day, F.date_sub("day", longest)))
-        .groupBy(*group, "day", "previous_day")
+        calendars.withColumn("last_day_of_earlier_months", F.lag(latest_day()).over(by_month))
+        .transform(each_day)
+        .groupBy(*group, "day", previous_day.alias("previous_day"))
         .agg(F.count("uid").alias("users"))
     )
-
-    def first_seen_since(start: Column) -> Column:
-        is_first = (F.col("previous_day") < start) & (start <= F.col("day"))
-        return F.sum(F.when(is_first, F.col("users")).otherwise(0))
-
+    is_first = {
+        name: (F.col("previous_day") < start) & (start <= F.col("day"))
+        for name, start in starts.items()
+    }
     return (
-        tallies.withColumn("end_day", F.explode(F.sequence("day", F.date_add("day", longest - 1))))
+        tallies.withColumn("days_on", F.explode(F.sequence(F.lit(0), F.lit(longest - 1))))
+        .withColumn("end_day", F.date_add("day", "days_on"))
+        .where(reduce(or_, is_first.values()))
         .groupBy(*group, "end_day")
-        .agg(*(first_seen_since(start).alias(name) for name, start in starts.items()))
+        .agg(*(sum_if(condition, "users").alias(name) for name, condition in is_first.items()))
     )

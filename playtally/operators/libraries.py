@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 def user_libraries(plays: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per ``scope`` and ``uid`` with the sorted array of the user's ``games``."""
-    return plays.groupBy(*scope, "uid").agg(F.sort_array(F.collect_set("game_id")).alias("games"))
+    return plays.groupBy("uid", *scope).agg(F.sort_array(F.collect_set("game_id")).alias("games"))
 
 
 def count_libraries(libraries: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -24,7 +24,7 @@ def count_libraries(libraries: DataFrame, scope: Sequence[str] = ()) -> DataFram
 
 
 def shared_users(counted: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """``shared_users`` per ``game_a`` <= ``game_b``; a game shares its whole audience with itself."""
+    """``shared_users`` per ``game_a`` <= ``game_b``; a game shares all its users with itself."""
     from_game_a_on = F.slice("games", F.col("place") + 1, F.size("games"))
     return (
         counted.select("*", F.posexplode("games").alias("place", "game_a"))

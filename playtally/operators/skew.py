@@ -1,4 +1,4 @@
-"""Finding the few keys that hold a large share of the rows, and joining in spite of them."""
+"""Finding the few keys that hold a large share of the rows, so that they can be spread."""
 
 from __future__ import annotations
 
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 # Summaries are merged in this many parts first, so that no task receives those of all others.
 _MERGE_PARTS = 256
-_MAX_SALTS = 1000
+# A busy key is spread over at most this many tasks, which also bounds the list of such keys.
+_MAX_SPREAD = 4096
 
 
 def frequent_values(rows: DataFrame, value: Column, share: float, group: Column) -> DataFrame:
@@ -36,22 +37,42 @@ def frequent_values(rows: DataFrame, value: Column, share: float, group: Column)
     )
 
 
+def _spread(rows: DataFrame) -> int:
+    return min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SPREAD)
+
+
+def find_busy(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition that holds for the keys which would fill half a task or more. This runs a job.
+
+    Callers only choose a route by it, so no result depends on exactly which keys are named.
+    """
+    key_hash = F.xxhash64(*keys)
+    frequent = frequent_values(rows, key_hash, share=0.5 / _spread(rows), group=F.lit("all"))
+    return key_hash.isin(sorted(key.value for key in frequent.collect()))
+
+
+def split_busy(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, and those of the keys that :func:`find_busy` names."""
+    is_busy = find_busy(rows, keys)
+    return rows.where(~is_busy), rows.where(is_busy)
+
+
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    is_busy: Column | None = None,
 ) -> DataFrame:
     """An inner or left join for ``rows`` that cannot be aggregated first.
 
-    A job finds the keys that would fill half a task or more. Their rows are dealt over many
-    tasks, each of which gets a copy of the key's few rows in ``lookup``. The salt is the task
-    that read a row, so exact copies are spread as well.
+    The rows of a busy key are dealt over many tasks, each of which gets a copy of the key's few
+    rows in ``lookup``. The salt is the task that read a row, so exact copies are spread as well.
+    ``is_busy`` is a condition on the keys; unless it is given, a job finds it.
     """
-    tasks = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
-    key_hash = F.xxhash64(*keys)
-    frequent = frequent_values(rows, key_hash, share=0.5 / tasks, group=F.lit("all"))
-    busy = [key.value for key in frequent.collect()]
-    if not busy:
-        return rows.join(lookup, list(keys), how)
-    salts = F.when(key_hash.isin(busy), tasks).otherwise(1)
+    if is_busy is None:
+        is_busy = find_busy(rows, keys)
+    salts = F.when(is_busy, _spread(rows)).otherwise(1)
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     salted = rows.withColumn("salt", F.spark_partition_id() % salts)
     return salted.join(copies, [*keys, "salt"], how).drop("salt")

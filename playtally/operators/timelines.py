@@ -1,7 +1,8 @@
 """Operators that need each key's rows in time order: sessions, gaps and as-of joins.
 
-Sorting all rows of a key in one task fails on a shared account. Each operator here works in two
-levels: rows meet only within a short slot of time, and only summaries of slots meet per key.
+An ordinary key is shuffled once and sorted in one task. That would fail on a shared account, so
+the rows of a busy key first meet within short slots of time, and only one summary per slot goes
+on to be sorted with the rest. Finding the busy keys runs a job.
 """
 
 from __future__ import annotations
@@ -9,19 +10,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.functions.times import HOUR, hour_start, seconds_between, time_slot
+from playtally.functions.times import MINUTE, seconds_between, slot_start
+from playtally.operators.skew import split_busy
 
 _ALL_BEFORE = (Window.unboundedPreceding, -1)
-_ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def session_pieces(times: DataFrame, keys: Sequence[str], max_gap: timedelta) -> DataFrame:
-    """Condense distinct ``created_dt`` into spans too short to hold a gap above ``max_gap``."""
+def slot_spans(times: DataFrame, keys: Sequence[str], width: timedelta) -> DataFrame:
+    """Condense ``created_dt`` into one span per key and slot of ``width``.
+
+    A span has the columns ``started_at``, ``ended_at`` and ``login_times``, its number of rows.
+    """
     return (
-        times.groupBy(*keys, time_slot(F.col("created_dt"), max_gap).alias("slot"))
+        times.groupBy(*keys, slot_start("created_dt", width).alias("slot"))
         .agg(
             F.min("created_dt").alias("started_at"),
             F.max("created_dt").alias("ended_at"),
@@ -31,14 +35,30 @@ def session_pieces(times: DataFrame, keys: Sequence[str], max_gap: timedelta) ->
     )
 
 
-def merge_sessions(pieces: DataFrame, keys: Sequence[str], max_gap: timedelta) -> DataFrame:
-    """Merge spans that overlap or lie at most ``max_gap`` apart, and number them per key."""
+def _single_spans(times: DataFrame) -> DataFrame:
+    time = F.col("created_dt")
+    span = {"started_at": time, "ended_at": time, "login_times": F.lit(1)}
+    return times.withColumns(span).drop("created_dt")
+
+
+def _with_minute(times: DataFrame) -> DataFrame:
+    return times.withColumn("minute", slot_start("created_dt", MINUTE))
+
+
+def merge_spans(spans: DataFrame, keys: Sequence[str], max_gap: timedelta) -> DataFrame:
+    """Merge spans that overlap or lie at most ``max_gap`` apart, and give each a ``session_no``.
+
+    Spans of a key that start at the same time are taken for copies and count once.
+    """
     in_order = Window.partitionBy(*keys).orderBy("started_at")
     reached = F.max("ended_at").over(in_order.rowsBetween(*_ALL_BEFORE))
     opens = F.when(F.col("started_at") <= reached + F.lit(max_gap), 0).otherwise(1)
+    is_copy = F.lag("started_at").over(in_order).eqNullSafe(F.col("started_at"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        pieces.withColumn("opens", opens)
-        .withColumn("session_no", F.sum("opens").over(in_order))
+        spans.withColumns({"opens": opens, "is_copy": is_copy})
+        .where(~F.col("is_copy"))
+        .withColumn("session_no", F.sum("opens").over(so_far))
         .groupBy(*keys, "session_no")
         .agg(
             F.min("started_at").alias("started_at"),
@@ -48,56 +68,75 @@ def merge_sessions(pieces: DataFrame, keys: Sequence[str], max_gap: timedelta) -
     )
 
 
-def time_gaps(times: DataFrame, keys: Sequence[str]) -> DataFrame:
+def find_sessions(rows: DataFrame, keys: Sequence[str], max_gap: timedelta) -> DataFrame:
+    """Each key's runs of distinct ``created_dt`` at most ``max_gap`` apart, as numbered spans."""
+    ordinary, busy = split_busy(rows.select(*keys, "created_dt"), keys)
+    spans = _single_spans(ordinary).unionByName(slot_spans(busy.distinct(), keys, max_gap))
+    return merge_spans(spans, keys, max_gap)
+
+
+def seconds_since_previous(keys: Sequence[str]) -> Column:
+    """For spans that do not overlap, the seconds since the end of the key's previous one."""
+    previous_end = F.lag("ended_at").over(Window.partitionBy(*keys).orderBy("started_at"))
+    return seconds_between(previous_end, F.col("started_at"))
+
+
+def time_gaps(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row with ``gap_seconds`` per two consecutive distinct ``created_dt`` of a key."""
-    time = F.col("created_dt")
-    slotted = times.withColumn("slot", time_slot(time, HOUR))
-    in_slot = Window.partitionBy(*keys, "slot").orderBy(time)
-    inside = slotted.withColumn("gap_seconds", seconds_between(F.lag(time).over(in_slot), time))
 
-    slots = slotted.groupBy(*keys, "slot").agg(F.min(time).alias("head"), F.max(time).alias("tail"))
-    previous_tail = F.lag("tail").over(Window.partitionBy(*keys).orderBy("slot"))
-    across = slots.withColumn("gap_seconds", seconds_between(previous_tail, F.col("head")))
+    def gaps(spans: DataFrame, *within: str) -> DataFrame:
+        return spans.select(*keys, seconds_since_previous([*keys, *within]).alias("gap_seconds"))
 
-    gaps = inside.select(*keys, "gap_seconds").unionByName(across.select(*keys, "gap_seconds"))
-    return gaps.where(F.col("gap_seconds").isNotNull())
+    ordinary, busy = split_busy(rows.select(*keys, "created_dt"), keys)
+    busy = busy.distinct()
+    between_spans = gaps(_single_spans(ordinary).unionByName(slot_spans(busy, keys, MINUTE)))
+    inside_slots = gaps(_single_spans(_with_minute(busy)), "minute")
+    return between_spans.unionByName(inside_slots).where(F.col("gap_seconds") > 0)
 
 
-def states_by_hour(probes: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def states_by_day(probes: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An as-of join: the ``state`` that a key's latest change had set at each probe's time.
 
     Args:
-        probes: Distinct rows of the keys, ``created_dt`` and any further columns.
-        changes: One row per non-null key and ``created_dt``, with a non-null ``state``.
+        probes: Rows of the keys, ``created_dt`` and any further columns.
+        changes: Rows of the non-null keys, ``created_dt`` and a non-null ``state``. Among the
+            changes of one instant, the greatest state counts.
         keys: Columns that must be equal.
 
     Returns:
-        The distinct probes with ``hour_start`` in place of their time, and their ``state``,
-        which is null before the first change.
+        The probes with their ``day`` in place of their time, and their ``state``, which is null
+        before the first change. Rows that come out equal may or may not be repeated.
     """
-    is_probe, state = F.col("is_probe"), F.col("state")
-    timeline = (
-        probes.withColumn("is_probe", F.lit(True))
-        .unionByName(changes.withColumn("is_probe", F.lit(False)), allowMissingColumns=True)
-        .withColumn("hour_start", hour_start(F.col("created_dt")))
-    )
+    is_probe, time = F.col("is_probe"), F.col("created_dt")
 
-    # Within an hour, a probe takes the state so far, and the changes shrink to the closing state.
-    in_hour = Window.partitionBy(*keys, "hour_start").orderBy("created_dt", is_probe)
-    so_far = F.last(state, ignorenulls=True).over(in_hour.rowsBetween(*_ALL_BEFORE))
-    closing = F.last(state, ignorenulls=True).over(in_hour.rowsBetween(*_ALL))
-    hours = timeline.withColumn("state", F.when(is_probe, so_far).otherwise(closing))
+    def resolved_probes(timeline: DataFrame, *within: str) -> DataFrame:
+        in_order = Window.partitionBy(*keys, *within).orderBy(time, is_probe, "state")
+        last_set = F.last(F.when(~is_probe, F.col("state")), ignorenulls=True)
+        state = F.coalesce("state", last_set.over(in_order.rowsBetween(*_ALL_BEFORE)))
+        return timeline.withColumn("state", state).where(is_probe)
 
-    over_hours = Window.partitionBy(*keys).orderBy("hour_start", is_probe.desc())
-    last_closing = F.last(F.when(~is_probe, state), ignorenulls=True)
-    carried_in = last_closing.over(over_hours.rowsBetween(*_ALL_BEFORE))
-    return (
-        hours.drop("created_dt")
+    both = probes.withColumn("is_probe", F.lit(True)).unionByName(
+        changes.withColumn("is_probe", F.lit(False)), allowMissingColumns=True
+    )
+    ordinary, busy = split_busy(both, keys)
+
+    # A busy key's probes take any state set within their minute and move to its start, where
+    # equal ones collapse. Of its changes, each minute's last is kept and moves to the end.
+    busy = _with_minute(busy)
+    busy_probes = (
+        resolved_probes(busy.distinct(), "minute")
+        .drop(time)
+        .withColumnRenamed("minute", "created_dt")
         .distinct()
-        .withColumn("state", F.coalesce(state, carried_in))
-        .where(is_probe)
-        .drop("is_probe")
     )
+    busy_changes = (
+        busy.where(~is_probe)
+        .groupBy((F.col("minute") + F.lit(MINUTE)).alias("created_dt"), *keys, is_probe)
+        .agg(F.max(F.struct(time, "state"))["state"].alias("state"))
+    )
+    timeline = ordinary.unionByName(busy_probes)
+    timeline = timeline.unionByName(busy_changes, allowMissingColumns=True)
+    return resolved_probes(timeline).withColumn("day", F.to_date(time)).drop(time, is_probe)
 
 
 def next_within(
@@ -109,10 +148,12 @@ def next_within(
     the probe's slot or the next, so the probe goes to both and the events are shuffled only once.
     """
     time, is_probe = F.col("created_dt"), F.col("is_probe")
-    slot = time_slot(time, reach)
-    asking = probes.select(*keys, time, F.explode(F.array(slot, slot + 1)).alias("slot"))
-    timeline = asking.withColumn("is_probe", F.lit(True)).unionByName(
-        events.select(*keys, time, slot.alias("slot"), F.lit(False).alias("is_probe"))
+    slotted = [*keys, time, slot_start(time, reach).alias("slot")]
+    both_slots = F.explode(F.array("slot", F.col("slot") + F.lit(reach)))
+    timeline = (
+        probes.select(slotted)
+        .withColumns({"slot": both_slots, "is_probe": F.lit(True)})
+        .unionByName(events.select(*slotted, F.lit(False).alias("is_probe")))
     )
     latest_first = Window.partitionBy(*keys, "slot").orderBy(time.desc(), is_probe)
     next_in_slot = F.min(F.when(~is_probe, time)).over(latest_first.rowsBetween(*_ALL_BEFORE))

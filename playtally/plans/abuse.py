@@ -2,51 +2,52 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.bits import count_small_distinct
-from playtally.functions.times import HOUR, time_slot
-from playtally.operators.accounts import account_days, account_times, first_registrations
+from playtally.functions.times import MINUTE, hour_number
+from playtally.operators.accounts import account_calendars, first_registrations
 from playtally.operators.attribution import country_or_unknown
+from playtally.operators.calendars import each_day
 from playtally.operators.selection import account_rows
-from playtally.operators.timelines import time_gaps
-from playtally.schemas import ACCOUNT, GAME
+from playtally.operators.timelines import seconds_since_previous, slot_spans
+from playtally.schemas import ACCOUNT, BY_ACCOUNT, GAME
 
 
-def clockwork_accounts(login: DataFrame, min_beats: int = 20, jitter_seconds: int = 5) -> DataFrame:
-    """Accounts that log in on a timer.
+def login_rhythms(
+    login: DataFrame,
+    min_beats: int = 20,
+    jitter_seconds: int = 10,
+    min_hours: int = 20,
+    min_days: int = 3,
+) -> DataFrame:
+    """Whether each account's logins are ``clockwork`` and whether they are ``sleepless``.
 
-    At least ``min_beats`` of their gaps, and at least half of them, have nearly the same length.
-    Gaps under a minute do not count as beats, since reconnects and crowds produce those too.
+    A clockwork account logs in on a timer: at least ``min_beats`` of its pauses, and at least half
+    of them, repeat the one before to within ``jitter_seconds``. Pauses under a minute are no beats,
+    since reconnects and crowds produce those too. A sleepless account, shared or scripted, is seen
+    in ``min_hours`` clock hours on at least ``min_days`` days.
     """
-    # Each gap goes into two overlapping bands, so that no band's edge can split a rhythm.
-    band = F.floor(F.col("gap_seconds") / (2 * jitter_seconds))
+    pause = F.col("pause")
+    previous_pause = F.lag(pause).over(Window.partitionBy(BY_ACCOUNT).orderBy("started_at"))
+    is_beat = (pause >= MINUTE.total_seconds()) & (F.abs(pause - previous_pause) <= jitter_seconds)
+    beats = F.sum("beats")
     return (
-        time_gaps(account_times(login), ACCOUNT)
-        .withColumn("band", F.explode(F.array(band, band + 1)))
-        .groupBy(*ACCOUNT, "band")
-        .agg(F.count("*").alias("entries"), F.count_if(F.col("gap_seconds") >= 60).alias("beats"))
-        .groupBy(*ACCOUNT)
-        .agg((F.sum("entries") / 2).alias("gaps"), F.max("beats").alias("beats"))
-        .where((F.col("beats") >= min_beats) & (F.col("beats") >= F.col("gaps") / 2))
-        .select(*ACCOUNT)
-    )
-
-
-def sleepless_accounts(login: DataFrame, min_hours: int = 20, min_days: int = 3) -> DataFrame:
-    """Accounts, shared or scripted, that log in around the clock on at least ``min_days`` days."""
-    return (
-        account_rows(login)
-        .groupBy(*ACCOUNT, "day")
-        .agg(count_small_distinct(F.hour("created_dt")).alias("hours"))
-        .where(F.col("hours") >= min_hours)
+        slot_spans(account_rows(login), ACCOUNT, MINUTE)
+        .withColumn("pause", seconds_since_previous(BY_ACCOUNT))
+        .withColumn("is_beat", is_beat)
+        .groupBy(*ACCOUNT, F.to_date("started_at"))
+        .agg(
+            F.count(pause).alias("pauses"),
+            F.count_if("is_beat").alias("beats"),
+            count_small_distinct(F.hour("started_at")).alias("hours"),
+        )
         .groupBy(*ACCOUNT)
-        .agg(F.count("*").alias("days"))
-        .where(F.col("days") >= min_days)
-        .select(*ACCOUNT)
+        .agg(
+            ((beats >= min_beats) & (2 * beats >= F.sum("pauses"))).alias("clockwork"),
+            (F.count_if(F.col("hours") >= min_hours) >= min_days).alias("sleepless"),
+        )
     )
 
 
@@ -61,7 +62,7 @@ def farmed_accounts(
     """
     crowd = [*GAME, "country_code", "hour"]
     starts = first_registrations(register).withColumns(
-        {"country_code": country_or_unknown(), "hour": time_slot(F.col("registered_at"), HOUR)}
+        {"country_code": country_or_unknown(), "hour": hour_number(F.col("registered_at"))}
     )
     accounts = F.col("accounts")
     nearby = Window.partitionBy(*GAME, "country_code").orderBy("hour").rangeBetween(-24, 24)
@@ -78,14 +79,12 @@ def farmed_accounts(
 
 def suspect_accounts(login: DataFrame, register: DataFrame) -> DataFrame:
     """One row per suspect account with its ``signals``: clockwork, farmed or sleepless."""
-    found = {
-        "clockwork": clockwork_accounts(login),
-        "farmed": farmed_accounts(register),
-        "sleepless": sleepless_accounts(login),
-    }
-    signals = (accounts.withColumn("signal", F.lit(name)) for name, accounts in found.items())
+    farmed = farmed_accounts(register).withColumn("farmed", F.lit(True))
     return (
-        reduce(DataFrame.unionByName, signals)
+        login_rhythms(login)
+        .unionByName(farmed, allowMissingColumns=True)
+        .unpivot(list(ACCOUNT), None, "signal", "is_raised")
+        .where("is_raised")
         .groupBy(*ACCOUNT)
         .agg(F.sort_array(F.collect_set("signal")).alias("signals"))
     )
@@ -95,10 +94,11 @@ def users_without(suspects: DataFrame, login: DataFrame, register: DataFrame) ->
     """Active and new accounts per game and day, all of them and those not among ``suspects``."""
     is_login, is_clean = F.col("is_login"), F.col("is_suspect").isNull()
     return (
-        account_days(login)
+        account_calendars(login)
         .withColumn("is_login", F.lit(True))
-        .unionByName(account_days(register).withColumn("is_login", F.lit(False)))
-        .join(suspects.select(*ACCOUNT, F.lit(True).alias("is_suspect")), list(ACCOUNT), "left")
+        .unionByName(account_calendars(register).withColumn("is_login", F.lit(False)))
+        .join(suspects.select(*ACCOUNT, F.lit(True).alias("is_suspect")), BY_ACCOUNT, "left")
+        .transform(each_day)
         .groupBy(*GAME, F.col("day").alias("report_date"))
         .agg(
             F.count_if(is_login).alias("active_users"),

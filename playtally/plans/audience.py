@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from playtally.functions.bits import bit_set, holds
 from playtally.functions.dates import month_start
-from playtally.operators.accounts import account_days, account_months, account_starts
+from playtally.operators.accounts import account_calendars, account_starts
 from playtally.operators.attribution import with_country
+from playtally.operators.calendars import count_days, each_day
 from playtally.operators.counting import share_of
 from playtally.operators.selection import account_rows, dated, not_null
-from playtally.schemas import ACCOUNT, GAME
+from playtally.schemas import ACCOUNT, BY_ACCOUNT, GAME
 
 
 def user_day_activity(login: DataFrame, register: DataFrame) -> DataFrame:
@@ -61,8 +62,8 @@ def stickiness(login: DataFrame) -> DataFrame:
         lambda days: F.coalesce(F.try_element_at("histogram", days), F.lit(0)),
     )
     return (
-        account_months(login)
-        .groupBy(*GAME, "month_start", "active_days")
+        account_calendars(login)
+        .groupBy(*GAME, "month_start", count_days().alias("active_days"))
         .agg(F.count("*").alias("users"))
         .groupBy(*GAME, "month_start")
         .agg(
@@ -92,8 +93,9 @@ def dau_by_tenure(login: DataFrame, register: DataFrame) -> DataFrame:
         .otherwise("unregistered")
     )
     return (
-        account_days(login)
-        .join(account_starts(register), list(ACCOUNT), "left")
+        account_calendars(login)
+        .join(account_starts(register), BY_ACCOUNT, "left")
+        .transform(each_day)
         .groupBy(*GAME, F.col("day").alias("login_date"), tenure.alias("tenure"))
         .agg(F.count("*").alias("active_users"))
         .withColumn("user_share", share_of("active_users", [*GAME, "login_date"]))
@@ -104,7 +106,7 @@ def os_overlap(login: DataFrame) -> DataFrame:
     """Monthly accounts by the exact combination of operating systems that they used."""
     return (
         not_null(account_rows(login), "os_code")
-        .groupBy(*ACCOUNT, month_start("day").alias("month_start"))
+        .groupBy(*BY_ACCOUNT, month_start("day").alias("month_start"))
         .agg(F.sort_array(F.collect_set("os_code")).alias("os_codes"))
         .groupBy(*GAME, "month_start", "os_codes")
         .agg(F.count("*").alias("active_users"))

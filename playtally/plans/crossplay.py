@@ -12,10 +12,10 @@ from playtally.operators.accounts import account_starts
 from playtally.operators.counting import share_of
 from playtally.operators.libraries import count_libraries, shared_users, user_libraries
 from playtally.operators.selection import account_rows
-from playtally.operators.skew import salted_join
+from playtally.operators.skew import find_busy, salted_join
 from playtally.schemas import ACCOUNT
 
-_USER = ("env_code", "uid")
+_USER = ("uid", "env_code")
 
 
 def game_overlap(login: DataFrame) -> DataFrame:
@@ -74,17 +74,22 @@ def cross_game_flow(
 
 
 def _decisive_logins(login: DataFrame, starts: DataFrame) -> DataFrame:
-    """The only logins that can be an account's latest before one of the user's registrations.
+    """The logins, less those of busy users that cannot be the latest before a registration.
 
-    They are its last of each day and its last before each registration of the same day.
+    That leaves of their accounts the last of each day, and the last before each registration of
+    the same day.
     """
-    logins = account_rows(login).select(*ACCOUNT, "day", "created_dt")
-    last_time = F.max("created_dt").alias("time")
-    last_of_day = logins.groupBy(*ACCOUNT, "day").agg(last_time)
+    logins = account_rows(login).select(*ACCOUNT, "day", F.col("created_dt").alias("time"))
+    is_busy = find_busy(logins, _USER)
+    busy, last_time = logins.where(is_busy), F.max("time").alias("time")
+    busy_starts = starts.where(is_busy).withColumnRenamed("reg_date", "day")
+    last_of_day = busy.groupBy(*ACCOUNT, "day").agg(last_time)
     last_before_start = (
-        salted_join(logins, starts.withColumnRenamed("reg_date", "day"), [*_USER, "day"])
-        .where(F.col("created_dt") < F.col("registered_at"))
-        .groupBy(*ACCOUNT, "registered_at")
+        salted_join(busy, busy_starts, [*_USER, "day"], is_busy=is_busy)
+        .where(F.col("time") < F.col("registered_at"))
+        .groupBy(*ACCOUNT, "day", "registered_at")
         .agg(last_time)
+        .drop("registered_at")
     )
-    return last_of_day.drop("day").unionByName(last_before_start.drop("registered_at"))
+    decisive = logins.where(~is_busy).unionByName(last_of_day).unionByName(last_before_start)
+    return decisive.drop("day")

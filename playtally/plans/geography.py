@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import month_start
-from playtally.functions.times import local_date, time_slot, zone_or_utc
+from playtally.functions.times import local_date, slot_start, zone_or_utc
 from playtally.operators.attribution import country_or_unknown, with_country
 from playtally.operators.counting import distinct_users
 from playtally.operators.selection import account_rows, dated, not_null
-from playtally.operators.timelines import states_by_hour
-from playtally.schemas import ACCOUNT, GAME
+from playtally.operators.timelines import states_by_day
+from playtally.schemas import ACCOUNT, BY_ACCOUNT, GAME
 
 
 def top_countries(login: DataFrame, register: DataFrame, places: int = 5) -> DataFrame:
@@ -23,7 +23,7 @@ def top_countries(login: DataFrame, register: DataFrame, places: int = 5) -> Dat
     """
     game_month = [*GAME, "month_start"]
     users = not_null(dated(login), "uid").select(*ACCOUNT, month_start("day").alias("month_start"))
-    countries_of_user = Window.partitionBy(*game_month, "uid").orderBy("country_code")
+    countries_of_user = Window.partitionBy("uid", *game_month).orderBy("country_code")
     counts = (
         with_country(users.distinct(), register)
         .withColumn("is_first_country", F.row_number().over(countries_of_user) == 1)
@@ -48,20 +48,16 @@ def dau_country_as_of(login: DataFrame, register: DataFrame) -> DataFrame:
     Unlike the published metric, a past day never changes when an account registers again. Among
     registrations of one instant the greatest id counts, and then the greatest country.
     """
-    logins = dated(login).select(*ACCOUNT, "os_code", "created_dt").distinct()
-    last_country = F.max(F.struct("id", "country_code"))["country_code"]
-    moves = (
-        account_rows(register)
-        .groupBy(*ACCOUNT, "created_dt")
-        .agg(country_or_unknown(last_country).alias("state"))
-    )
+    logins = dated(login).select(*ACCOUNT, "os_code", "created_dt")
+    state = F.struct("id", "country_code").alias("state")
+    moves = account_rows(register).select(*ACCOUNT, "created_dt", state)
     group = [
         *GAME,
-        F.to_date("hour_start").alias("login_date"),
-        country_or_unknown("state").alias("country_code"),
+        F.col("day").alias("login_date"),
+        country_or_unknown("state.country_code").alias("country_code"),
         "os_code",
     ]
-    return distinct_users(states_by_hour(logins, moves, ACCOUNT), group, "login_count")
+    return distinct_users(states_by_day(logins, moves, BY_ACCOUNT), group, "login_count")
 
 
 def dau_local_day(login: DataFrame, register: DataFrame, countries: DataFrame) -> DataFrame:
@@ -72,7 +68,7 @@ def dau_local_day(login: DataFrame, register: DataFrame, countries: DataFrame) -
     # Local days change on quarter hours, so a quarter's first and last login stand for all.
     quarters = (
         dated(login)
-        .groupBy(*ACCOUNT, time_slot(F.col("created_dt"), timedelta(minutes=15)).alias("slot"))
+        .groupBy(*ACCOUNT, slot_start("created_dt", timedelta(minutes=15)).alias("slot"))
         .agg(F.min("created_dt").alias("head"), F.max("created_dt").alias("tail"))
     )
     zone = zone_or_utc(countries.sparkSession, F.col("time_zone"))

@@ -8,22 +8,23 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.functions.bits import bit_set, count_small_distinct, holds
+from playtally.functions.bits import count_small_distinct
 from playtally.functions.dates import add_days, week_start, weeks_between
 from playtally.functions.times import seconds_between
 from playtally.operators.accounts import (
-    account_days,
+    account_calendars,
     account_starts,
     account_weeks,
     first_registrations,
 )
 from playtally.operators.attribution import country_or_unknown
+from playtally.operators.calendars import has_day, latest_day
 from playtally.operators.changes import null_safe_join
-from playtally.operators.cohorts import cohort_members, count_retained, join_cohorts, player_days
+from playtally.operators.cohorts import cohort_members, count_retained, join_cohorts
 from playtally.operators.ordering import exact_median
 from playtally.operators.selection import account_rows, before, not_null
 from playtally.operators.skew import salted_join
-from playtally.schemas import ACCOUNT, GAME, PLAYER, RETENTION
+from playtally.schemas import ACCOUNT, BY_ACCOUNT, GAME, PLAYER, RETENTION
 from playtally.session import materialize
 
 ACTIVATION_TIME = timedelta(hours=24)
@@ -39,7 +40,7 @@ def retention_rates(
 ) -> DataFrame:
     """The published retention counts as rates of their cohorts, days with nobody back included."""
     register = before(register, as_of)
-    matches = join_cohorts(cohort_members(register), player_days(before(login, as_of)))
+    matches = join_cohorts(cohort_members(register), before(login, as_of))
     retained = count_retained(matches.where(F.datediff("curr_date", "reg_date").isin(*day_numbers)))
     milestones = (
         not_null(register, *PLAYER)
@@ -64,26 +65,23 @@ def retention_by_country(
 
     ``retained_users`` were back on exactly day N, and ``rolling_users`` on that day or later.
     """
-    if len(day_numbers) > 63:
-        raise ValueError("at most 63 day numbers can be reported at once")
-    milestones = F.lit(list(day_numbers))
-    age = F.datediff("day", "reg_date")
+    was_back = F.array([F.bool_or(has_day(F.date_add("reg_date", n))) for n in day_numbers])
     accounts = (
         first_registrations(before(register, as_of))
-        .join(account_days(before(login, as_of)), list(ACCOUNT), "left")
+        .join(account_calendars(before(login, as_of)), BY_ACCOUNT, "left")
         .groupBy(*ACCOUNT, "reg_date", country_or_unknown().alias("country_code"))
         .agg(
-            bit_set(F.array_position(milestones, age).cast("int")).alias("milestones_met"),
-            F.max(age).alias("last_age"),
+            F.map_from_arrays(F.lit(list(day_numbers)), was_back).alias("milestones"),
+            F.datediff(F.max(latest_day()), "reg_date").alias("last_age"),
         )
     )
     return (
-        accounts.select("*", F.posexplode(milestones).alias("place", "day_n"))
+        accounts.select("*", F.explode("milestones").alias("day_n", "was_back"))
         .where(F.date_add("reg_date", "day_n") < as_of)
         .groupBy(*GAME, "country_code", "day_n")
         .agg(
             F.count("*").alias("cohort_users"),
-            F.count_if(holds("milestones_met", F.col("place") + 1)).alias("retained_users"),
+            F.count_if("was_back").alias("retained_users"),
             F.count_if(F.col("last_age") >= F.col("day_n")).alias("rolling_users"),
         )
         .withColumn("ret_rate", F.col("retained_users") / F.col("cohort_users"))
@@ -97,7 +95,7 @@ def weekly_cohort_retention(login: DataFrame, register: DataFrame) -> DataFrame:
     members = account_starts(register).select(*ACCOUNT, week_start("reg_date").alias("cohort_week"))
     sizes = members.groupBy(cohort).agg(F.count("*").alias("cohort_users"))
     return (
-        members.join(account_weeks(login), list(ACCOUNT))
+        members.join(account_weeks(login), BY_ACCOUNT)
         .where(F.col("week_start") >= F.col("cohort_week"))
         .groupBy(*cohort, weeks_between("cohort_week", "week_start").alias("week_n"))
         .agg(F.count("*").alias("active_users"))
@@ -114,7 +112,7 @@ def first_weeks(login: DataFrame, register: DataFrame) -> DataFrame:
     within the activation time. ``return_days`` counts its login days in the following week.
     """
     starts = account_starts(register)
-    logins = salted_join(account_rows(login).select(*ACCOUNT, "created_dt"), starts, ACCOUNT)
+    logins = salted_join(account_rows(login).select(*ACCOUNT, "created_dt"), starts, BY_ACCOUNT)
 
     start, time = F.col("registered_at"), F.col("created_dt")
     age = F.datediff(F.to_date(time), "reg_date")

@@ -16,9 +16,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import MONTH, ONE_DAY, SEVEN_DAYS, DateWindow, Period, month_start
+from playtally.functions.dates import MONTH, ONE_DAY, SEVEN_DAYS, DateWindow, Period
 from playtally.operators.attribution import with_country
-from playtally.operators.cohorts import cohort_members, count_retained, join_cohorts, player_days
+from playtally.operators.calendars import each_day, to_calendars
+from playtally.operators.cohorts import cohort_members, count_retained, join_cohorts
 from playtally.operators.counting import distinct_users, sliding_users
 from playtally.operators.projection import with_window_bounds
 from playtally.operators.selection import before, dated, within
@@ -38,69 +39,58 @@ from playtally.schemas import (
 _CODES = (*GAME, "country_code", "os_code")
 
 
-def _users(logins: DataFrame, register: DataFrame, *period: str) -> DataFrame:
-    """Distinct rows of account, system, ``period`` and country."""
-    return with_country(logins.select(*ACCOUNT, "os_code", *period).distinct(), register)
-
-
-def _count(users: DataFrame, *period: str) -> DataFrame:
+def _count(users: DataFrame, *period: Column) -> DataFrame:
     # The rows are distinct, so a plain count is exact and needs no shuffle of users.
     return users.groupBy(*_CODES, *period).agg(F.count("uid").alias("login_count"))
 
 
-def _count_months(users: DataFrame) -> DataFrame:
-    counts = _count(users, "login_end_date")
-    with_start = counts.withColumn("login_start_date", month_start("login_end_date"))
-    return with_start.select(MAU.column_names)
-
-
-def _with_month(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("login_end_date", F.last_day("day")).drop("day")
-
-
-def active_days(login: DataFrame, register: DataFrame) -> DataFrame:
-    """Distinct rows of account, system, ``day`` and country: all that active users depend on."""
-    return _users(dated(login), register, "day")
+def user_calendars(login: DataFrame, register: DataFrame) -> DataFrame:
+    """Calendars by account, system and country: all that active users depend on."""
+    return with_country(to_calendars(login, [*ACCOUNT, "os_code"]), register)
 
 
-def count_daily(activity: DataFrame) -> DataFrame:
-    """Rows of the dau table, from :func:`active_days`."""
-    return _count(activity, "day").withColumnRenamed("day", "login_date").select(DAU.column_names)
+def count_daily(calendars: DataFrame) -> DataFrame:
+    """Rows of the dau table, from :func:`user_calendars`."""
+    return _count(each_day(calendars), F.col("day").alias("login_date")).select(DAU.column_names)
 
 
-def count_weekly(activity: DataFrame) -> DataFrame:
-    """Rows of the wau table, from :func:`active_days`."""
+def count_weekly(calendars: DataFrame) -> DataFrame:
+    """Rows of the wau table, from :func:`user_calendars`."""
     start = F.date_sub("end_day", SEVEN_DAYS.length - 1)
     return (
-        sliding_users(activity, _CODES, {"login_count": start}, SEVEN_DAYS.length)
+        sliding_users(calendars, _CODES, {"login_count": start}, SEVEN_DAYS.length)
         .withColumns({"login_start_date": start, "login_end_date": F.col("end_day")})
         .select(WAU.column_names)
     )
 
 
-def count_monthly(activity: DataFrame) -> DataFrame:
-    """Rows of the mau table, from :func:`active_days`."""
-    return _count_months(_with_month(activity).distinct())
+def count_monthly(calendars: DataFrame) -> DataFrame:
+    """Rows of the mau table, from :func:`user_calendars`."""
+    counts = _count(calendars, F.col("month_start").alias("login_start_date"))
+    with_end = counts.withColumn("login_end_date", F.last_day("login_start_date"))
+    return with_end.select(MAU.column_names)
 
 
-# Jobs that need all three tables compute the active days once and count them in these ways.
+# Jobs that need all three tables compute the calendars once and count them in these ways.
 ACTIVE_USER_COUNTS = {"dau": count_daily, "wau": count_weekly, "mau": count_monthly}
 
 
 def active_users_in(login: DataFrame, register: DataFrame, window: DateWindow) -> DataFrame:
     """Active users of any one window of days."""
-    counts = _count(_users(within(login, window), register))
+    users = within(login, window).select(*ACCOUNT, "os_code").distinct()
+    counts = _count(with_country(users, register))
     return with_window_bounds(counts, window).select(WAU.column_names)
 
 
 def dau(login: DataFrame, register: DataFrame, as_of: date) -> DataFrame:
     """Active users of the day before ``as_of``."""
-    return dau_series(within(login, ONE_DAY.before(as_of)), register)
+    counts = active_users_in(login, register, ONE_DAY.before(as_of))
+    return counts.withColumnRenamed("login_end_date", "login_date").select(DAU.column_names)
 
 
 def dau_series(login: DataFrame, register: DataFrame) -> DataFrame:
     """Active users of every day."""
-    return count_daily(active_days(login, register))
+    return count_daily(user_calendars(login, register))
 
 
 def wau(login: DataFrame, register: DataFrame, as_of: date) -> DataFrame:
@@ -110,7 +100,7 @@ def wau(login: DataFrame, register: DataFrame, as_of: date) -> DataFrame:
 
 def wau_series(login: DataFrame, register: DataFrame) -> DataFrame:
     """Active users of any seven consecutive days, up to six days past the last login."""
-    return count_weekly(active_days(login, register))
+    return count_weekly(user_calendars(login, register))
 
 
 def mau(login: DataFrame, register: DataFrame, as_of: date) -> DataFrame:
@@ -120,7 +110,7 @@ def mau(login: DataFrame, register: DataFrame, as_of: date) -> DataFrame:
 
 def mau_series(login: DataFrame, register: DataFrame) -> DataFrame:
     """Active users of every calendar month."""
-    return _count_months(_users(_with_month(dated(login)), register, "login_end_date"))
+    return count_monthly(user_calendars(login, register))
 
 
 def nru(register: DataFrame, as_of: date) -> DataFrame:
@@ -144,7 +134,7 @@ def retention_series(login: DataFrame, register: DataFrame) -> DataFrame:
 
     The login may be in any environment; the one reported is the registration's.
     """
-    return count_retained(join_cohorts(cohort_members(register), player_days(login)))
+    return count_retained(join_cohorts(cohort_members(register), login))
 
 
 @dataclass(frozen=True)

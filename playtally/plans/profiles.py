@@ -7,9 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.operators.accounts import account_days, account_months, account_starts, login_history
+from playtally.operators.accounts import account_calendars, account_starts, login_history
+from playtally.operators.calendars import count_days, each_day, to_calendars
 from playtally.operators.selection import before, not_null
-from playtally.schemas import ACCOUNT
+from playtally.schemas import ACCOUNT, BY_ACCOUNT
 
 
 def account_profile(login: DataFrame, register: DataFrame, as_of: date) -> DataFrame:
@@ -17,18 +18,20 @@ def account_profile(login: DataFrame, register: DataFrame, as_of: date) -> DataF
 
     The main system is the one used on the most days, and the smallest code in a tie.
     """
+    by_system = [*ACCOUNT, "os_code"]
     main_systems = (
-        account_months(not_null(before(login, as_of), "os_code"), "os_code")
-        .groupBy(*ACCOUNT, "os_code")
-        .agg(F.sum("active_days").alias("days"))
-        .groupBy(*ACCOUNT)
+        to_calendars(not_null(before(login, as_of), *by_system), by_system)
+        .repartition(*BY_ACCOUNT)
+        .groupBy(by_system)
+        .agg(F.sum(count_days()).alias("days"))
+        .groupBy(BY_ACCOUNT)
         .agg(F.min(F.struct(-F.col("days"), "os_code"))["os_code"].alias("main_os"))
     )
-    activity = login_history(login, as_of).join(main_systems, list(ACCOUNT), "left")
+    activity = login_history(login, as_of).join(main_systems, BY_ACCOUNT, "left")
     return (
         account_starts(before(register, as_of))
-        .drop("reg_date")
-        .join(activity, list(ACCOUNT), "full")
+        .join(activity, BY_ACCOUNT, "full")
+        .select(*ACCOUNT, "registered_at", *activity.drop(*ACCOUNT).columns)
         .fillna({"login_times": 0, "active_days": 0})
     )
 
@@ -36,17 +39,24 @@ def account_profile(login: DataFrame, register: DataFrame, as_of: date) -> DataF
 def login_streaks(login: DataFrame, as_of: date) -> DataFrame:
     """Each account's runs of consecutive login days: how many, the longest, and the current one."""
     # Along a run of consecutive days, the day minus its rank stays the same.
-    rank = F.row_number().over(Window.partitionBy(*ACCOUNT).orderBy("day"))
+    rank = F.row_number().over(Window.partitionBy(BY_ACCOUNT).orderBy("day"))
     streaks = (
-        account_days(before(login, as_of))
+        account_calendars(before(login, as_of))
+        .repartition(*BY_ACCOUNT)
+        .transform(each_day)
         .withColumn("streak", F.date_sub("day", rank))
         .groupBy(*ACCOUNT, "streak")
         .agg(F.min("day").alias("start"), F.count("*").cast("int").alias("days"))
     )
     is_current = F.date_add("start", "days") == as_of
-    return streaks.groupBy(*ACCOUNT).agg(
-        F.count("*").cast("int").alias("streak_count"),
-        F.max("days").alias("longest_days"),
-        F.min(F.struct(-F.col("days"), "start"))["start"].alias("longest_start"),
-        F.max(F.when(is_current, F.col("days")).otherwise(0)).alias("current_days"),
+    measures = {
+        "streak_count": F.count("*").cast("int"),
+        "longest_days": F.max("days"),
+        "longest_start": F.min(F.struct(-F.col("days"), "start"))["start"],
+        "current_days": F.max(F.when(is_current, F.col("days")).otherwise(0)),
+    }
+    return (
+        streaks.groupBy(BY_ACCOUNT)
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .select(*ACCOUNT, *measures)
     )

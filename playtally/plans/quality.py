@@ -12,7 +12,16 @@ from playtally.functions.times import midnight
 from playtally.operators.attribution import country_or_unknown
 from playtally.operators.ordering import with_latest_day_before
 from playtally.operators.selection import before, dated, not_null
-from playtally.schemas import ACCOUNT, GAME, LOGIN, PLAYER, REGISTER, STRING, UNKNOWN_COUNTRY
+from playtally.schemas import (
+    ACCOUNT,
+    BY_ACCOUNT,
+    BY_PLAYER,
+    GAME,
+    LOGIN,
+    REGISTER,
+    STRING,
+    UNKNOWN_COUNTRY,
+)
 from playtally.sources.stores import conform
 
 
@@ -70,7 +79,7 @@ def check_logs(
         checks = _row_checks(log, as_of).unionByName(unmatched, allowMissingColumns=True)
         return checks.withColumn("log_name", F.lit(log_name))
 
-    unregistered = _unmatched_check(login, register, list(ACCOUNT))
+    unregistered = _unmatched_check(login, register, BY_ACCOUNT)
     unlisted = _unmatched_check(not_null(register, "country_code"), countries, ["country_code"])
     total_rows = F.max("total_rows").over(Window.partitionBy("log_name"))
     return (
@@ -106,12 +115,12 @@ def unknown_country_causes(login: DataFrame, register: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("login_rows"))
     )
     country = F.col("country_code")
-    accounts = register.groupBy(*ACCOUNT).agg(
+    accounts = register.groupBy(BY_ACCOUNT).agg(
         F.bool_or(country.isNull()).alias("has_null_country"),
         F.bool_or(country == UNKNOWN_COUNTRY).alias("has_stored_unknown"),
         F.lit(True).alias("is_registered"),
     )
-    players = register.groupBy(*PLAYER).agg(F.lit(True).alias("is_registered_anywhere"))
+    players = register.groupBy(BY_PLAYER).agg(F.lit(True).alias("is_registered_anywhere"))
     cause = (
         F.when(F.isnull("env_code") | F.isnull("game_id") | F.isnull("uid"), "null_key")
         .when(F.col("has_null_country"), "null_country")
@@ -121,8 +130,8 @@ def unknown_country_causes(login: DataFrame, register: DataFrame) -> DataFrame:
         .otherwise("unregistered")
     )
     return (
-        logins.join(accounts, list(ACCOUNT), "left")
-        .join(players, list(PLAYER), "left")
+        logins.join(accounts, BY_ACCOUNT, "left")
+        .join(players, BY_PLAYER, "left")
         .withColumn("cause", cause)
         .where(F.col("cause").isNotNull())
         .groupBy(*GAME, "month_start", "cause")

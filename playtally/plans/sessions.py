@@ -7,25 +7,18 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.functions.times import midnight, seconds_between
-from playtally.operators.accounts import account_times
+from playtally.functions.times import MINUTE, midnight, seconds_between, slot_start
 from playtally.operators.selection import account_rows
-from playtally.operators.timelines import merge_sessions, session_pieces
-from playtally.schemas import ACCOUNT, GAME
+from playtally.operators.timelines import find_sessions
+from playtally.schemas import ACCOUNT, BY_ACCOUNT, GAME
 
 SESSION_GAP = timedelta(minutes=30)
 
 
 def login_sessions(login: DataFrame, max_gap: timedelta = SESSION_GAP) -> DataFrame:
     """Each account's visits: runs of distinct login times at most ``max_gap`` apart."""
-    pieces = session_pieces(account_times(login), ACCOUNT, max_gap)
-    return merge_sessions(pieces, ACCOUNT, max_gap)
-
-
-def _session_spans(logins: DataFrame, max_gap: timedelta) -> DataFrame:
-    # Repeated logins cannot move a session's bounds, which spares the shuffle that removes them.
-    sessions = merge_sessions(session_pieces(logins, ACCOUNT, max_gap), ACCOUNT, max_gap)
-    return sessions.select(*ACCOUNT, "started_at", "ended_at")
+    sessions = find_sessions(account_rows(login), BY_ACCOUNT, max_gap)
+    return sessions.select(*ACCOUNT, "session_no", "started_at", "ended_at", "login_times")
 
 
 def daily_sessions(login: DataFrame, max_gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -36,7 +29,7 @@ def daily_sessions(login: DataFrame, max_gap: timedelta = SESSION_GAP) -> DataFr
     """
     seconds = F.nullif(seconds_between(F.col("started_at"), F.col("ended_at")), F.lit(0))
     return (
-        _session_spans(account_rows(login), max_gap)
+        login_sessions(login, max_gap)
         .groupBy(*GAME, F.to_date("started_at").alias("report_date"))
         .agg(
             F.count_distinct("uid").alias("users"),
@@ -55,9 +48,7 @@ def peak_concurrency(login: DataFrame, online_minutes: int = 30) -> DataFrame:
     Arrivals and departures are tallied by minute, so the running total sorts minutes, not users.
     """
     stay = timedelta(minutes=online_minutes)
-    time = F.col("created_dt")
-    minute = midnight(F.to_date(time)) + F.make_dt_interval(hours=F.hour(time), mins=F.minute(time))
-    visits = _session_spans(account_rows(login).withColumn("created_dt", minute), stay)
+    visits = login_sessions(login.withColumn("created_dt", slot_start("created_dt", MINUTE)), stay)
 
     def step(when: Column, change: int) -> Column:
         return F.struct(when.alias("minute"), F.lit(change).alias("change"))

@@ -11,11 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import SEVEN_DAYS, month_start, week_start
-from playtally.operators.accounts import account_times
 from playtally.operators.selection import account_rows, dated, not_null
 from playtally.operators.skew import frequent_values
 from playtally.operators.timelines import time_gaps
-from playtally.schemas import ACCOUNT, GAME
+from playtally.schemas import BY_ACCOUNT, GAME
 
 # Summaries keep 2**14 registers or hashes, for a standard error below 1%.
 SKETCH_BITS = 14
@@ -74,7 +73,7 @@ def approx_login_gaps(login: DataFrame) -> DataFrame:
     percents = (50, 90, 99)
     quantiles = F.percentile_approx("gap_seconds", [p / 100 for p in percents], accuracy=1000)
     return (
-        time_gaps(account_times(login), ACCOUNT)
+        time_gaps(account_rows(login), BY_ACCOUNT)
         .groupBy(*GAME)
         .agg(
             F.count("*").alias("gap_count"),

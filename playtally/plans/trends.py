@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import DateWindow, month_start
-from playtally.operators.accounts import account_days, account_weeks
-from playtally.operators.counting import sliding_users
+from playtally.operators.accounts import account_calendars, account_days, account_weeks
+from playtally.operators.counting import sliding_users, sum_if
 from playtally.operators.selection import before
-from playtally.schemas import ACCOUNT, GAME
+from playtally.schemas import BY_ACCOUNT, GAME
 
 
 def daily_active_accounts(login: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def rolling_active_users(login: DataFrame, as_of: date) -> DataFrame:
     starts = {f"users_{days}d": F.date_sub("end_day", days - 1) for days in (1, 7, 30)}
     starts["users_mtd"] = month_start("end_day")
     return (
-        sliding_users(account_days(before(login, as_of)), GAME, starts, longest=31)
+        sliding_users(account_calendars(before(login, as_of)), GAME, starts, longest=31)
         .where((F.col("end_day") < as_of) & (F.col("users_30d") > 0))
         .withColumnRenamed("end_day", "report_date")
     )
@@ -32,7 +32,7 @@ def rolling_active_users(login: DataFrame, as_of: date) -> DataFrame:
 
 def daily_kpi_report(login: DataFrame, register: DataFrame, window: DateWindow) -> DataFrame:
     """Active, new and all registered accounts of every game on every day of ``window``."""
-    first_day = F.min("day").over(Window.partitionBy(*ACCOUNT))
+    first_day = F.min("day").over(Window.partitionBy(BY_ACCOUNT))
     registrations = (
         account_days(register)
         .withColumn("is_first", F.col("day") == first_day)
@@ -79,10 +79,7 @@ def dau_anomalies(
     login: DataFrame, as_of: date, drop_ratio: float = 0.5, spike_ratio: float = 2.0
 ) -> DataFrame:
     """Compare each day's active accounts with the median of that weekday's last four weeks."""
-    weekly_counts = [
-        F.sum(F.when(F.col("weeks_ago") == weeks, F.col("active_users")).otherwise(0))
-        for weeks in range(5)
-    ]
+    weekly_counts = [sum_if(F.col("weeks_ago") == weeks, "active_users") for weeks in range(5)]
     earlier = F.sort_array(F.array(*weekly_counts[1:]))
     verdict = (
         F.when(F.col("ratio") <= drop_ratio, "drop")
@@ -105,7 +102,7 @@ def dau_anomalies(
 
 def growth_accounting(login: DataFrame, as_of: date) -> DataFrame:
     """Split each week's change in active accounts into new, retained, returned and churned."""
-    previous = F.lag("week_start").over(Window.partitionBy(*ACCOUNT).orderBy("week_start"))
+    previous = F.lag("week_start").over(Window.partitionBy(BY_ACCOUNT).orderBy("week_start"))
     weeks = (
         account_weeks(before(login, as_of))
         .withColumn("days_away", F.datediff("week_start", previous))
@@ -119,7 +116,7 @@ def growth_accounting(login: DataFrame, as_of: date) -> DataFrame:
     )
 
     def of_week(days_ago: int, count: str) -> Column:
-        return F.sum(F.when(F.col("days_ago") == days_ago, F.col(count)).otherwise(0))
+        return sum_if(F.col("days_ago") == days_ago, count)
 
     # Each week also reports to the next, which has churn even if nobody is active in it.
     counts = ("active_users", "new_users", "retained_users", "returned_users")

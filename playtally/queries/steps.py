@@ -6,7 +6,6 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playtally.functions.dates import ONE_DAY, SEVEN_DAYS
 from playtally.operators.attribution import country_or_unknown, with_country
@@ -100,7 +99,7 @@ def player_login_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def retained_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's registrations of a day, matched with every day on which they are retained."""
     login, register = read_logs(spark, data_dir)
-    return join_cohorts(cohort_members(register), player_days(login))
+    return join_cohorts(cohort_members(register), login)
 
 
 def retained_per_cohort(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,14 @@
-"""Keeping the logs and metric tables right: loads, merges, recovery, restatement and export."""
+"""Keeping the logs and metric tables right: loads, merges, recovery, restatement and export.
+
+A sender that gets no receipt delivers again. Loads and merges are therefore offered their input
+``deliveries`` times, of which only the first may change anything.
+"""
 
 from __future__ import annotations
 
 from contextlib import suppress
 from datetime import date
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,12 +90,15 @@ def bookmark_incremental_mau(
     return target.table(MAU).read()
 
 
-def load_login_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_login_files(
+    spark: SparkSession, data_dir: str, deliveries: int = 2, out_dir: str | None = None
+) -> DataFrame:
     """Restore the archived login files and load them into a log stored by day."""
     target = output_folder(spark, out_dir)
     staging_dir = new_work_dir(spark)
     restore_files(Folder(spark, data_dir).read(LOGIN_LINES), staging_dir)
-    loading.load_files(staging_dir, LOGIN_BY_DAY, target)
+    for _ in range(deliveries):
+        loading.load_files(staging_dir, LOGIN_BY_DAY, target)
     return target.table(LOGIN_BY_DAY).read()
 
 
@@ -110,23 +118,29 @@ def unload_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
     return output_folder(spark, out_dir).save("unload_quarantine", damaged)
 
 
-def merge_late_logins(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_late_logins(
+    spark: SparkSession, data_dir: str, deliveries: int = 2, out_dir: str | None = None
+) -> DataFrame:
     """Merge the late logins into a copy of the log stored by day, and describe each day."""
     source, target = Folder(spark, data_dir), output_folder(spark, out_dir)
     if not target.table(LOGIN_BY_DAY).exists():
         merging.store_by_day(source.read(LOGIN), LOGIN_BY_DAY, target)
-    inserted = merging.merge_late_logins(source.read(LATE_LOGIN), target)
+    late = source.read(LATE_LOGIN)
+    merges = [merging.merge_late_logins(late, target) for _ in range(deliveries)]
+    inserted = reduce(DataFrame.unionByName, merges)
     return merging.describe_merge(target.table(LOGIN_BY_DAY).read(), inserted)
 
 
 def merge_register_changes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, deliveries: int = 2, out_dir: str | None = None
 ) -> DataFrame:
     """Apply the corrections to a copy of the registration log stored by day, and return it."""
     source, target = Folder(spark, data_dir), output_folder(spark, out_dir)
     if not target.table(REGISTER_BY_DAY).exists():
         merging.store_by_day(source.read(REGISTER), REGISTER_BY_DAY, target)
-    merging.merge_register_changes(source.read(REGISTER_CHANGES), target)
+    changes = source.read(REGISTER_CHANGES)
+    for _ in range(deliveries):
+        merging.merge_register_changes(changes, target)
     return target.table(REGISTER_BY_DAY).read().select(REGISTER.column_names)
 
 

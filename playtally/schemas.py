@@ -30,6 +30,10 @@ GAME_TYPES = {"env_code": STRING, "game_id": STRING}
 ACCOUNT_TYPES = {**GAME_TYPES, "uid": BIGINT}
 # A user of a game in whichever environment: the unit that retention follows.
 PLAYER = ("game_id", "uid")
+# The same keys in the order for joins and windows. Spark sorts by a prefix of the first column and
+# compares whole rows only on a tie, so the column that tells rows apart has to lead.
+BY_ACCOUNT = ["uid", *GAME]
+BY_PLAYER = ["uid", "game_id"]
 
 # The country under which logins without a known one are reported.
 UNKNOWN_COUNTRY = "XX"

@@ -12,13 +12,14 @@ from playtally.functions.dates import add_days, widen
 from playtally.functions.times import HOUR
 from playtally.operators.changes import surplus_rows
 from playtally.operators.selection import account_rows
-from playtally.operators.timelines import merge_sessions, next_within, session_pieces
+from playtally.operators.timelines import merge_spans, next_within, slot_spans
 from playtally.plans.sessions import SESSION_GAP
 from playtally.schemas import (
     ACCOUNT,
     ACCOUNT_TYPES,
     BIGINT,
     BOOLEAN,
+    BY_ACCOUNT,
     DATE,
     INT,
     LOGIN,
@@ -126,10 +127,10 @@ class Sessions(StreamJob):
         """The sessions that the batch's new login times create (1) and supersede (-1)."""
         in_reach = F.col("end_date") >= add_days(min(days), -self._max_gap.days - 1)
         accounts = self._times.entries_of(batch_id).select(*ACCOUNT).distinct()
-        stored = self.table.read().where(in_reach).join(accounts, list(ACCOUNT), "semi")
+        stored = self.table.read().where(in_reach).join(accounts, BY_ACCOUNT, "semi")
         stored = stored.drop("end_date")
-        pieces = session_pieces(self._times.new_entries_of(batch_id, days), ACCOUNT, self._max_gap)
-        merged = merge_sessions(stored.unionByName(pieces), ACCOUNT, self._max_gap)
+        spans = slot_spans(self._times.new_entries_of(batch_id, days), ACCOUNT, self._max_gap)
+        merged = merge_spans(stored.unionByName(spans), BY_ACCOUNT, self._max_gap)
         changes = surplus_rows(stored, merged.drop("session_no"))
         return changes.withColumn("day", F.to_date("ended_at"))
 
@@ -166,7 +167,7 @@ class FirstLogins(StreamJob):
         registrations = self._times.read(days).where("NOT is_login")
         logins = self._times.read(widen(days, ahead=1)).where("is_login")
         self.table.replace(
-            next_within(registrations, logins, ACCOUNT, HOUR).select(
+            next_within(registrations, logins, BY_ACCOUNT, HOUR).select(
                 *ACCOUNT,
                 F.col("created_dt").alias("registered_at"),
                 F.col("next_time").alias("first_login_at"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import widen
-from playtally.functions.times import HOUR, hour_start, time_slot
+from playtally.functions.times import HOUR, hour_number, slot_start
 from playtally.operators.changes import missing_rows
 from playtally.operators.selection import account_rows, dated
 from playtally.schemas import (
@@ -33,6 +33,10 @@ UNDATED_LOGINS = LOGIN.extended("log_login_undated", stored_by="batch_id", batch
 TOO_LATE_LOGINS = LATE_LOGIN.extended("login_too_late", stored_by="batch_id", batch_id=BIGINT)
 
 
+def _of_batch(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn("batch_id", F.lit(batch_id))
+
+
 class DistinctLogins(StreamJob):
     """The login log stored by day, each distinct row once however far apart its copies arrive.
 
@@ -54,7 +58,7 @@ class DistinctLogins(StreamJob):
         with cached(batch):
             days = self.table.partitions_of(batch)
             if None in days:
-                self.quarantine.replace(batch.where(undated).withColumn("batch_id", F.lit(batch_id)))
+                self.quarantine.replace(_of_batch(batch.where(undated), batch_id))
             self.table.append(missing_rows(batch.where(~undated), self.table.read(days - {None})))
 
 
@@ -93,7 +97,7 @@ class LateLogins(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         is_too_late = F.col("is_too_late")
         with cached(batch):
-            self.too_late.replace(batch.where(is_too_late).withColumn("batch_id", F.lit(batch_id)))
+            self.too_late.replace(_of_batch(batch.where(is_too_late), batch_id))
             per_user = batch.groupBy(*ACCOUNT, "day").agg(
                 F.count_if(~is_too_late).alias("accepted"),
                 F.count_if(is_too_late).alias("too_late"),
@@ -136,7 +140,7 @@ class RegistrationBursts(StreamJob):
         self._gains = self.journal("gains", **GAME_TYPES, hour_start=UTC_TIME, new_users=BIGINT)
 
     def prepare(self, register: DataFrame) -> DataFrame:
-        hour = hour_start(F.col("created_dt")).alias("hour_start")
+        hour = slot_start("created_dt", HOUR).alias("hour_start")
         return first_arrivals(account_rows(register).select(*ACCOUNT, hour, "day"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -144,7 +148,7 @@ class RegistrationBursts(StreamJob):
         gains = batch.groupBy(hour).agg(F.count("*").alias("new_users"))
         days = widen(self._gains.record(batch_id, gains), ahead=1)
 
-        by_hour = Window.partitionBy(*GAME).orderBy(time_slot(F.col("hour_start"), HOUR))
+        by_hour = Window.partitionBy(*GAME).orderBy(hour_number(F.col("hour_start")))
         prior_users = F.coalesce(F.sum("new_users").over(by_hour.rangeBetween(-24, -1)), F.lit(0))
         alerts = (
             self._gains.read(widen(days, back=1))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import SEVEN_DAYS, widen
-from playtally.operators.cohorts import count_retained, join_cohorts, player_days
+from playtally.operators.accounts import account_calendars
+from playtally.operators.cohorts import count_retained, join_cohorts
 from playtally.operators.counting import sliding_users
 from playtally.operators.selection import account_rows, dated, not_null
 from playtally.plans.metrics import dau_series
@@ -17,6 +18,7 @@ from playtally.schemas import (
     ACCOUNT,
     ACCOUNT_TYPES,
     BIGINT,
+    BY_PLAYER,
     DATE,
     DAU,
     GAME,
@@ -86,10 +88,10 @@ class SlidingWeeklyUsers(StreamJob):
         end_days = widen(self._accounts.record(batch_id, batch.distinct()), ahead=reach)
         if not end_days:
             return
-        account_days = self._accounts.read(widen(end_days, back=reach)).drop("batch_id").distinct()
+        calendars = account_calendars(self._accounts.read(widen(end_days, back=reach)))
         start = F.date_sub("end_day", reach)
         self.table.replace(
-            sliding_users(account_days, GAME, {"login_count": start}, SEVEN_DAYS.length)
+            sliding_users(calendars, GAME, {"login_count": start}, SEVEN_DAYS.length)
             .where(F.col("end_day").isin(sorted(end_days)))
             .withColumns({"login_start_date": start, "login_end_date": F.col("end_day")})
         )
@@ -153,4 +155,4 @@ class Retention(StreamJob):
         """Match the batch's registrations with the login days that arrived before them."""
         members = self._members.entries_of(batch_id)
         visits = self._visits.read_from(since).where(F.col("batch_id") < batch_id)
-        return join_cohorts(members, player_days(visits.join(members, list(PLAYER), "semi")))
+        return join_cohorts(members, visits.join(members, BY_PLAYER, "semi"))
