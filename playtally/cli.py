@@ -13,6 +13,7 @@ from functools import partial
 
 from playtally.functions.dates import ONE_DAY, DateWindow, parse_date
 from playtally.jobs import exporting, incremental, loading, merging, recovery, restatement
+from playtally.jobs.compaction import compact
 from playtally.jobs.publishing import backfill, backfill_active_users, read_inputs, run_metrics
 from playtally.jobs.reporting import REPORTS, ReportInputs, publish_report
 from playtally.plans.metrics import METRICS
@@ -144,6 +145,12 @@ def _merge(args: argparse.Namespace) -> None:
         merging.merge_register_changes(source.read(REGISTER_CHANGES), target)
 
 
+def _compact(args: argparse.Namespace) -> None:
+    """Gather the small files of the target's stored log."""
+    days = compact(_folder(args, args.target).table(_STORED_LOGS[args.log]))
+    print(f"{len(days)} days rewritten")
+
+
 def _restate(args: argparse.Namespace) -> None:
     """Correct published metrics for the source's late logins or registration changes."""
     source, target = _source(args), _folder(args, args.target)
@@ -193,10 +200,13 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     today = datetime.now(UTC).date()
 
-    def command(name: str, action: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
+    def command(
+        name: str, action: Callable[[argparse.Namespace], None], has_source: bool = True
+    ) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         sub.set_defaults(command=action)
-        sub.add_argument("--source", required=True, help="folder, catalog:DATABASE or JDBC URL")
+        if has_source:
+            sub.add_argument("--source", required=True, help="folder, catalog:DATABASE or JDBC URL")
         sub.add_argument("--target", required=True, help="folder or JDBC URL")
         sub.add_argument(
             "--table",
@@ -241,6 +251,7 @@ def _parser() -> argparse.ArgumentParser:
     command("update-mau", _update_mau)
     command("load", _load).add_argument("log", choices=_STORED_LOGS)
     command("merge", _merge).add_argument("log", choices=_STORED_LOGS)
+    command("compact", _compact, has_source=False).add_argument("log", choices=_STORED_LOGS)
 
     restate = command("restate", _restate)
     restate.add_argument("metrics", choices=["active-users", "retention"])

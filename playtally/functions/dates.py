@@ -71,6 +71,9 @@ class Period(Protocol):
     def covering(self, day: date) -> list[DateWindow]:
         """Every window that includes ``day``, earliest first."""
 
+    def bounds_covering(self, day: Column) -> list[tuple[Column, Column]]:
+        """First and last days of :meth:`covering`, for a column of dates."""
+
 
 @dataclass(frozen=True)
 class TrailingDays:
@@ -88,6 +91,9 @@ class TrailingDays:
         ends = sorted(widen([day], ahead=self.length - 1))
         return [DateWindow(add_days(end, 1 - self.length), end) for end in ends]
 
+    def bounds_covering(self, day: Column) -> list[tuple[Column, Column]]:
+        return [self.bounds_before(F.date_add(day, n + 1)) for n in range(self.length)]
+
 
 @dataclass(frozen=True)
 class CalendarMonth:
@@ -105,6 +111,9 @@ class CalendarMonth:
         _, length = calendar.monthrange(day.year, day.month)
         return [DateWindow(day.replace(day=1), day.replace(day=length))]
 
+    def bounds_covering(self, day: Column) -> list[tuple[Column, Column]]:
+        return [(month_start(day), F.last_day(day))]
+
 
 ONE_DAY = TrailingDays(1)
 SEVEN_DAYS = TrailingDays(7)

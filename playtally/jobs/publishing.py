@@ -4,15 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import parse_date
-from playtally.operators.selection import between, within
+from playtally.functions.dates import DateWindow, parse_date
+from playtally.operators.selection import within
 from playtally.plans.metrics import (
     ACTIVE_USER_COUNTS,
     METRICS,
@@ -20,7 +19,7 @@ from playtally.plans.metrics import (
     metric_named,
     user_calendars,
 )
-from playtally.schemas import LOGIN, REGISTER
+from playtally.schemas import LOGIN, REGISTER, RETENTION, TableSpec
 from playtally.session import cached
 from playtally.sources.stores import Source, Target, Written
 
@@ -79,15 +78,21 @@ def _run(
 
     written = Written()
     if source_rows:
-        result = metric.for_date(*logs, as_of)
-        with cached(result) if preview_rows else nullcontext():
-            if preview_rows:
-                result.show(preview_rows)
-            written = target.publish(metric.table, result)
+        written = _publish(metric.table, metric.for_date(*logs, as_of), target, preview_rows)
     logger.info("%s: wrote %d rows whose counts total %d", name, *written)
     return RunReport(name, window.start, window.end, source_rows, *written)
 
 
+def _publish(table: TableSpec, result: DataFrame, target: Target, preview_rows: int) -> Written:
+    # Only retention can be empty although its window has source rows.
+    if table != RETENTION and not preview_rows:
+        return target.publish(table, result)
+    with cached(result):
+        if preview_rows:
+            result.show(preview_rows)
+        return Written() if result.isEmpty() else target.publish(table, result)
+
+
 def read_inputs(metric: Metric, source: Source) -> list[DataFrame]:
     """The logs that the metric's plans take."""
     return [source.read(spec) for spec in metric.inputs]
@@ -104,10 +109,10 @@ def backfill(
 
     A bound that is not given is open. Other dates in the table are kept.
     """
-    metric = metric_named(job_name)
+    metric, end_days = metric_named(job_name), DateWindow(first or date.min, last or date.max)
     events, *others = read_inputs(metric, source)
-    rows = metric.series(between(events, _earliest_day([metric], first), last), *others)
-    _publish_range(metric, rows, target, first, last)
+    rows = metric.series(within(events, _days_needed([metric], end_days)), *others)
+    _publish_range(metric, rows, target, end_days)
 
 
 def backfill_active_users(
@@ -115,21 +120,20 @@ def backfill_active_users(
 ) -> None:
     """Like :func:`backfill` for dau, wau and mau, which share one scan and one join of the logs."""
     metrics = [METRICS[name] for name in ACTIVE_USER_COUNTS]
-    login = between(source.read(LOGIN), _earliest_day(metrics, first), last)
+    end_days = DateWindow(first or date.min, last or date.max)
+    login = within(source.read(LOGIN), _days_needed(metrics, end_days))
     with cached(user_calendars(login, source.read(REGISTER))) as calendars:
         for name, count in ACTIVE_USER_COUNTS.items():
-            _publish_range(METRICS[name], count(calendars), target, first, last)
+            _publish_range(METRICS[name], count(calendars), target, end_days)
 
 
-def _earliest_day(metrics: Sequence[Metric], first: date | None) -> date | None:
-    """The first day that can lie in a window which ends on or after ``first``."""
-    return min(metric.period.covering(first)[0].start for metric in metrics) if first else None
+def _days_needed(metrics: Sequence[Metric], end_days: DateWindow) -> DateWindow:
+    """The days that can lie in a window which ends in ``end_days``."""
+    start = min(metric.period.covering(end_days.start)[0].start for metric in metrics)
+    return DateWindow(start, end_days.end)
 
 
-def _publish_range(
-    metric: Metric, rows: DataFrame, target: Target, first: date | None, last: date | None
-) -> None:
+def _publish_range(metric: Metric, rows: DataFrame, target: Target, end_days: DateWindow) -> None:
     by_end_day = rows.withColumn("day", F.col(metric.table.stored_by))
-    written = target.publish(metric.table, between(by_end_day, first, last).drop("day"))
-    span = f"{first or 'the start'} through {last or 'the end'}"
-    logger.info("%s: rebuilt %d rows from %s", metric.table.name, written.rows, span)
+    written = target.publish(metric.table, within(by_end_day, end_days).drop("day"))
+    logger.info("%s: rebuilt %d rows", metric.table.name, written.rows)

@@ -28,12 +28,13 @@ from playtally.plans import (
     lifecycle,
     profiles,
     quality,
+    reconciliation,
     schedule,
     sessions,
     sketches,
     trends,
 )
-from playtally.schemas import COUNTRIES, JOB_RUNS, LOGIN, REGISTER, TableSpec
+from playtally.schemas import COUNTRIES, DAU, JOB_RUNS, LOGIN, MAU, REGISTER, WAU, TableSpec
 from playtally.sources.parquet import Folder
 from playtally.sources.stores import Source
 
@@ -72,6 +73,10 @@ class ReportInputs:
     def job_runs(self) -> DataFrame:
         return self.source.read(JOB_RUNS)
 
+    @property
+    def active_users(self) -> list[DataFrame]:
+        return [self.source.read(spec) for spec in (DAU, WAU, MAU)]
+
     @property
     def dashboard_days(self) -> DateWindow:
         usual = DASHBOARD_PERIOD.before(self.as_of)
@@ -113,6 +118,7 @@ REPORTS: dict[str, Callable[[ReportInputs], DataFrame]] = {
     "registration_conflicts": lambda run: quality.registration_conflicts(run.register),
     "unknown_country_causes": lambda run: quality.unknown_country_causes(*run.logs),
     "late_load_profile": lambda run: quality.late_load_profile(run.login, run.as_of),
+    "reconciliation": lambda run: reconciliation.reconcile_active_users(*run.active_users),
     "suspect_accounts": lambda run: abuse.suspect_accounts(*run.logs),
     # Summaries and estimates
     "daily_user_sketches": lambda run: sketches.daily_user_sketches(run.login),

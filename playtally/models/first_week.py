@@ -14,6 +14,7 @@ from playtally.operators.attribution import country_or_unknown
 from playtally.operators.calendars import count_days, to_calendars
 from playtally.operators.counting import sum_if
 from playtally.operators.selection import account_rows, between
+from playtally.operators.skew import salted_join
 from playtally.plans.lifecycle import FIRST_WEEK_DAYS
 from playtally.schemas import ACCOUNT, BY_ACCOUNT, GAME
 from playtally.session import materialize
@@ -51,11 +52,13 @@ def predict_return(login: DataFrame, register: DataFrame, cohorts: DateWindow) -
 
 def _new_accounts(login: DataFrame, register: DataFrame) -> DataFrame:
     """Each account's first day and outcome, and the ``crowd`` that registered along with it."""
-    crowd = [*GAME, "country_code", "hour"]
-    starts = first_registrations(register).withColumns(
-        {"country_code": country_or_unknown(), "hour": hour_number(F.col("registered_at"))}
+    crowd = ["hour", *GAME, "country_code"]
+    starts = materialize(
+        first_registrations(register).withColumns(
+            {"country_code": country_or_unknown(), "hour": hour_number(F.col("registered_at"))}
+        )
     )
-    starts = starts.join(starts.groupBy(crowd).agg(F.count("*").alias("crowd")), crowd)
+    starts = salted_join(starts, starts.groupBy(crowd).agg(F.count("*").alias("crowd")), crowd)
 
     account = [*ACCOUNT, "reg_date", "registered_at", "crowd"]
     own_days = (

@@ -29,12 +29,12 @@ def dated(log: DataFrame) -> DataFrame:
     return with_day(log).where(F.col("day").isNotNull())
 
 
-def between(log: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
+def between(log: DataFrame, first: date = date.min, last: date = date.max) -> DataFrame:
     """Rows from day ``first`` through day ``last``; an end that is not given is open."""
     rows = dated(log)
-    if first is not None:
+    if first > date.min:
         rows = rows.where(F.col("day") >= first)
-    if last is not None:
+    if last < date.max:
         rows = rows.where(F.col("day") <= last)
     return rows
 

@@ -60,7 +60,7 @@ def farmed_accounts(
     so launches and campaigns, which last for days, raise their own bar. The surprise is the log
     likelihood ratio of the hour's count against a Poisson count with that allowance.
     """
-    crowd = [*GAME, "country_code", "hour"]
+    crowd = ["hour", *GAME, "country_code"]
     starts = first_registrations(register).withColumns(
         {"country_code": country_or_unknown(), "hour": hour_number(F.col("registered_at"))}
     )

@@ -9,7 +9,7 @@ several systems or countries counts under each, so the rows of these tables do n
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -25,6 +25,7 @@ from playtally.operators.projection import with_window_bounds
 from playtally.operators.selection import before, dated, within
 from playtally.schemas import (
     ACCOUNT,
+    DATE,
     DAU,
     GAME,
     LOGIN,
@@ -32,8 +33,10 @@ from playtally.schemas import (
     NRU,
     REGISTER,
     RETENTION,
+    STRING,
     WAU,
     TableSpec,
+    columns,
 )
 
 _CODES = (*GAME, "country_code", "os_code")
@@ -170,3 +173,14 @@ def metric_named(name: str) -> Metric:
     if name not in METRICS:
         raise ValueError(f"unknown job {name!r}: expected one of {', '.join(METRICS)}")
     return METRICS[name]
+
+
+def windows_covering(day: Column, job_names: Sequence[str]) -> Column:
+    """An array with the ``metric`` and bounds of each of these jobs' windows around ``day``."""
+    windows = [
+        F.struct(F.lit(name), *bounds)
+        for name in job_names
+        for bounds in METRICS[name].period.bounds_covering(day)
+    ]
+    fields = columns(metric=STRING, login_start_date=DATE, login_end_date=DATE)
+    return F.array([window.cast(fields) for window in windows])

@@ -7,13 +7,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import SEVEN_DAYS, month_start, week_start
+from playtally.functions.dates import month_start, week_start
 from playtally.operators.selection import account_rows, dated, not_null
 from playtally.operators.skew import frequent_values
 from playtally.operators.timelines import time_gaps
+from playtally.plans.metrics import windows_covering
 from playtally.schemas import BY_ACCOUNT, GAME
 
 # Summaries keep 2**14 registers or hashes, for a standard error below 1%.
@@ -21,26 +22,16 @@ SKETCH_BITS = 14
 
 
 def daily_user_sketches(login: DataFrame) -> DataFrame:
-    """One HyperLogLog ``sketch`` of the users per game and ``day``, of at most 8 KiB."""
+    """One HyperLogLog ``sketch`` of the users per game and ``day``, of up to about 16 KiB."""
     sketch = F.hll_sketch_agg("uid", SKETCH_BITS).alias("sketch")
     return account_rows(login).groupBy(*GAME, "day").agg(sketch)
 
 
 def approx_active_users(sketches: DataFrame, as_of: date) -> DataFrame:
     """Daily, weekly and monthly active accounts from :func:`daily_user_sketches` alone."""
-
-    def window(metric: str, start: Column, end: Column) -> Column:
-        bounds = start.alias("login_start_date"), end.alias("login_end_date")
-        return F.struct(F.lit(metric).alias("metric"), *bounds)
-
-    day, week = F.col("day"), SEVEN_DAYS.length
-    windows_of_day = F.array(
-        window("dau", day, day),
-        *(window("wau", F.date_add(day, n - week + 1), F.date_add(day, n)) for n in range(week)),
-        window("mau", month_start(day), F.last_day(day)),
-    )
+    windows = windows_covering(F.col("day"), ["dau", "wau", "mau"])
     return (
-        sketches.select(*GAME, "sketch", F.inline(windows_of_day))
+        sketches.select(*GAME, "sketch", F.inline(windows))
         .where(F.col("login_end_date") < as_of)
         .groupBy("metric", *GAME, "login_start_date", "login_end_date")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_users"))

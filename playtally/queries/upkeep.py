@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.functions.dates import DateWindow, add_days
 from playtally.jobs import exporting, incremental, loading, merging, recovery, restatement
+from playtally.jobs.compaction import compact
 from playtally.jobs.publishing import backfill, backfill_active_users
+from playtally.plans import reconciliation
 from playtally.plans.metrics import mau
 from playtally.queries.defaults import AFTER_SEASON, SEASON, output_folder, read_logs
 from playtally.schemas import (
     DAU,
     LATE_LOGIN,
-    LOGIN,
     LOGIN_BY_DAY,
     LOGIN_LINES,
     MAU,
@@ -31,9 +32,11 @@ from playtally.schemas import (
     REGISTER_CHANGES,
     REGISTER_LINES,
     RETENTION,
+    WAU,
+    TableSpec,
 )
 from playtally.session import new_work_dir
-from playtally.sources.parquet import Folder
+from playtally.sources.parquet import Folder, ParquetTable
 from playtally.sources.staged import restore_files
 from playtally.streaming.replay import split_by_id
 
@@ -118,17 +121,32 @@ def unload_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
     return output_folder(spark, out_dir).save("unload_quarantine", damaged)
 
 
+def _stored_log(source: Folder, log: TableSpec, target: Folder) -> ParquetTable:
+    """The target's log, which starts out as a copy of the source's."""
+    if not target.table(log).exists():
+        merging.store_by_day(source.read(log.without_day()), log, target)
+    return target.table(log)
+
+
 def merge_late_logins(
     spark: SparkSession, data_dir: str, deliveries: int = 2, out_dir: str | None = None
 ) -> DataFrame:
     """Merge the late logins into a copy of the log stored by day, and describe each day."""
     source, target = Folder(spark, data_dir), output_folder(spark, out_dir)
-    if not target.table(LOGIN_BY_DAY).exists():
-        merging.store_by_day(source.read(LOGIN), LOGIN_BY_DAY, target)
+    log = _stored_log(source, LOGIN_BY_DAY, target)
     late = source.read(LATE_LOGIN)
     merges = [merging.merge_late_logins(late, target) for _ in range(deliveries)]
     inserted = reduce(DataFrame.unionByName, merges)
-    return merging.describe_merge(target.table(LOGIN_BY_DAY).read(), inserted)
+    return merging.describe_merge(log.read(), inserted)
+
+
+def compact_login_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the late logins, gather the small files that this leaves, and return the stored log."""
+    source, target = Folder(spark, data_dir), output_folder(spark, out_dir)
+    log = _stored_log(source, LOGIN_BY_DAY, target)
+    merging.merge_late_logins(source.read(LATE_LOGIN), target)
+    compact(log)
+    return log.read()
 
 
 def merge_register_changes(
@@ -136,12 +154,11 @@ def merge_register_changes(
 ) -> DataFrame:
     """Apply the corrections to a copy of the registration log stored by day, and return it."""
     source, target = Folder(spark, data_dir), output_folder(spark, out_dir)
-    if not target.table(REGISTER_BY_DAY).exists():
-        merging.store_by_day(source.read(REGISTER), REGISTER_BY_DAY, target)
+    log = _stored_log(source, REGISTER_BY_DAY, target)
     changes = source.read(REGISTER_CHANGES)
     for _ in range(deliveries):
         merging.merge_register_changes(changes, target)
-    return target.table(REGISTER_BY_DAY).read().select(REGISTER.column_names)
+    return log.read().select(REGISTER.column_names)
 
 
 def restate_active_users(
@@ -162,6 +179,16 @@ def restate_retention(spark: SparkSession, data_dir: str, out_dir: str | None =
     return restatement.restate_retention(login, register, source.read(REGISTER_CHANGES), target)
 
 
+def reconcile_active_users(
+    spark: SparkSession, data_dir: str, last_day: date = SEASON.end, out_dir: str | None = None
+) -> DataFrame:
+    """Rebuild the three active-user tables, and check each week and month against its days."""
+    target = output_folder(spark, out_dir)
+    backfill_active_users(Folder(spark, data_dir), target, last=last_day)
+    published = [target.table(spec).read() for spec in (DAU, WAU, MAU)]
+    return reconciliation.reconcile_active_users(*published)
+
+
 def export_metric_files(
     spark: SparkSession, data_dir: str, as_of: date = date(2024, 2, 10), out_dir: str | None = None
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.schemas import TableSpec
-from playtally.sources.stores import conform
+from playtally.sources.stores import SchemaError, conform
 
 
 @dataclass(frozen=True)
@@ -20,5 +20,7 @@ class CatalogDatabase:
     table_names: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spec: TableSpec) -> DataFrame:
-        name = self.table_names.get(spec.name, spec.name)
-        return conform(self.spark.read.table(f"{self.database}.{name}"), spec)
+        name = f"{self.database}.{self.table_names.get(spec.name, spec.name)}"
+        if not self.spark.catalog.tableExists(name):
+            raise SchemaError(f"{spec.name}: there is no table {name}")
+        return conform(self.spark.read.table(name), spec)

@@ -50,9 +50,9 @@ class Journal:
         months = self._months().intersection(day.replace(day=1) for day in days)
         return on_days(self._entries(months), days)
 
-    def read_from(self, first: date | None = None) -> DataFrame:
+    def read_from(self, first: date = date.min) -> DataFrame:
         """Like :meth:`read`, for every day from ``first`` on, or else for all."""
-        months = [month for month in self._months() if not first or month >= first.replace(day=1)]
+        months = [month for month in self._months() if month >= first.replace(day=1)]
         return between(self._entries(months), first)
 
     def entries_of(self, batch_id: int) -> DataFrame:

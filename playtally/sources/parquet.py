@@ -8,14 +8,14 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StructType
 
 from playtally.operators.changes import null_safe_join
-from playtally.schemas import TableSpec
+from playtally.schemas import BIGINT, TableSpec, columns
 from playtally.session import cached, overridden
 from playtally.sources import files
 from playtally.sources.literals import no_rows
-from playtally.sources.stores import Written, checked_schema
+from playtally.sources.stores import SchemaError, Written, checked_schema
 
 Partition = date | int | None
 
@@ -62,6 +62,24 @@ class ParquetTable:
         """The partitions into which ``rows`` fall. This runs a job."""
         return {row[0] for row in rows.select(self.spec.stored_by).distinct().collect()}
 
+    def file_sizes(self) -> DataFrame:
+        """One row per data file, with its partition and its ``bytes``. No file is opened."""
+        partition = self.spec.schema[self.spec.stored_by]
+        if not any("=" in name for name in files.names_in(self.spark, self.path)):
+            return no_rows(self.spark, StructType([partition, *columns(bytes=BIGINT)]))
+        listing = self.spark.read.format("binaryFile").load(self.path)
+        return listing.select(
+            F.col(partition.name).cast(partition.dataType), F.col("length").alias("bytes")
+        )
+
+    def with_all_columns_of(self, partitions: Collection[Partition]) -> ParquetTable:
+        """This table, declared with any further columns that files of ``partitions`` hold."""
+        folders = [f"{self.path}/{name}" for name in self._stored_folders(partitions)]
+        found = self.spark.read.parquet(*folders, mergeSchema=True).schema
+        further = {f.name: f.dataType for f in found if f.name not in self.spec.column_names}
+        spec = self.spec.extended(self.spec.name, self.spec.stored_by, **further)
+        return ParquetTable(self.spark, self.path, spec)
+
     def create(self, rows: DataFrame) -> None:
         """Write a new table; an existing one is an error."""
         self._write(self._laid_out(rows), "errorifexists")
@@ -164,9 +182,16 @@ class Folder:
         path, probe = self.path(spec.name), self.spark.read
         if partitions := [name for name in files.names_in(self.spark, path) if "=" in name]:
             found = probe.option("basePath", path).parquet(f"{path}/{min(partitions)}").schema
-        else:
+        elif files.exists(self.spark, path):
             found = probe.parquet(path).schema
-        return self.spark.read.schema(checked_schema(found, spec)).parquet(path)
+        else:
+            raise SchemaError(f"{spec.name}: there is no table at {path}")
+        layout = checked_schema(found, spec)
+        # The reader itself widens integers and drops zones, but decimals need a cast afterwards.
+        decimals = {f.name.lower(): f for f in found if isinstance(f.dataType, DecimalType)}
+        readable = StructType([decimals.get(declared.name, declared) for declared in layout])
+        rows = self.spark.read.schema(readable).parquet(path)
+        return rows.to(layout) if decimals else rows
 
     def publish(self, spec: TableSpec, rows: DataFrame) -> Written:
         """Replace the dates that occur in ``rows``."""

@@ -20,7 +20,7 @@ from playtally.schemas import BIGINT, DATE, STORED_DAY_COLUMNS, UTC_TIME, TableS
 
 
 class SchemaError(ValueError):
-    """A source lacks a declared column or holds it in an unusable type."""
+    """A source lacks a table or a declared column, or holds the column in an unusable type."""
 
 
 class Source(Protocol):
@@ -58,7 +58,7 @@ def _is_readable_as(found: DataType, declared: DataType) -> bool:
 
 
 def checked_schema(found: StructType, spec: TableSpec) -> StructType:
-    """Check ``found`` against the declared columns and return the schema to read it with.
+    """Check ``found`` against the declared columns and return the layout to convert it to.
 
     Names may differ in case, and further columns are ignored, except for the day by which a
     log is stored.

@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import add_days, widen
+from playtally.functions.dates import widen
 from playtally.functions.times import HOUR
 from playtally.operators.changes import surplus_rows
 from playtally.operators.selection import account_rows
@@ -64,7 +64,7 @@ class AccountState(StreamJob):
             last_os=STRING,
             bucket=INT,
         ),
-        key=ACCOUNT,
+        key=tuple(BY_ACCOUNT),
         stored_by="bucket",
     )
 
@@ -75,7 +75,7 @@ class AccountState(StreamJob):
     def prepare(self, login: DataFrame) -> DataFrame:
         return (
             account_rows(login)
-            .groupBy(*ACCOUNT)
+            .groupBy(BY_ACCOUNT)
             .agg(
                 F.min("created_dt").alias("first_login_at"),
                 F.max("created_dt").alias("last_login_at"),
@@ -97,7 +97,7 @@ class Sessions(StreamJob):
     result = TableSpec(
         "sessions",
         columns(**_SESSION_TYPES, end_date=DATE),
-        key=(*ACCOUNT, "started_at"),
+        key=(*BY_ACCOUNT, "started_at"),
         stored_by="end_date",
     )
 
@@ -125,15 +125,29 @@ class Sessions(StreamJob):
 
     def _plan(self, batch_id: int, days: Sequence[date]) -> DataFrame:
         """The sessions that the batch's new login times create (1) and supersede (-1)."""
-        in_reach = F.col("end_date") >= add_days(min(days), -self._max_gap.days - 1)
-        accounts = self._times.entries_of(batch_id).select(*ACCOUNT).distinct()
-        stored = self.table.read().where(in_reach).join(accounts, BY_ACCOUNT, "semi")
-        stored = stored.drop("end_date")
+        stored = self._sessions_in_reach(batch_id, days)
         spans = slot_spans(self._times.new_entries_of(batch_id, days), ACCOUNT, self._max_gap)
         merged = merge_spans(stored.unionByName(spans), BY_ACCOUNT, self._max_gap)
         changes = surplus_rows(stored, merged.drop("session_no"))
         return changes.withColumn("day", F.to_date("ended_at"))
 
+    def _sessions_in_reach(self, batch_id: int, days: Sequence[date]) -> DataFrame:
+        """The stored sessions that lie close enough to the batch's logins to be changed by them."""
+        end_date, gap, margin = F.col("end_date"), F.lit(self._max_gap), self._max_gap.days + 1
+        near_days = sorted(widen(days, back=margin, ahead=margin))
+        crosses_midnight = F.to_date("started_at") < end_date
+        accounts = self._times.entries_of(batch_id).groupBy(BY_ACCOUNT)
+        reach = accounts.agg(
+            (F.min("created_dt") - gap).alias("since"), (F.max("created_dt") + gap).alias("until")
+        )
+        return (
+            self.table.read()
+            .where((end_date >= near_days[0]) & (end_date.isin(near_days) | crosses_midnight))
+            .join(reach, BY_ACCOUNT)
+            .where((F.col("ended_at") >= F.col("since")) & (F.col("started_at") <= F.col("until")))
+            .select(*_SESSION_TYPES)
+        )
+
 
 class FirstLogins(StreamJob):
     """Each registration time of an account, with its first login within the hour, if any."""
@@ -148,7 +162,7 @@ class FirstLogins(StreamJob):
             activated=BOOLEAN,
             reg_date=DATE,
         ),
-        key=(*ACCOUNT, "registered_at"),
+        key=(*BY_ACCOUNT, "registered_at"),
         stored_by="reg_date",
     )
 

@@ -15,6 +15,9 @@ from playtally.session import overridden
 from playtally.sources.journal import Journal
 from playtally.sources.parquet import Folder
 
+# A batch revisits the days it touches, so a backlog is cheapest in few large batches.
+BATCH_BYTES = 4 * 2**40
+
 # Unless the session says otherwise, state lies on disk and a batch uploads only its changes.
 _STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,7 +27,7 @@ _STATE = {
 }
 
 
-def read_landed(landing: Folder, log: TableSpec, batch_bytes: int = 2**38) -> DataFrame:
+def read_landed(landing: Folder, log: TableSpec, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Stream the Parquet files that land in a log's folder, about ``batch_bytes`` at a time."""
     reader = landing.spark.readStream.schema(log.schema).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(landing.path(log.name))

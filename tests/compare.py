@@ -1,8 +1,10 @@
-"""Comparing a DataFrame with what DuckDB computes from the same tables."""
+"""Comparing results with expected rows, with DuckDB, and with an earlier state of their files."""
 
 from __future__ import annotations
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -19,6 +21,11 @@ _DUCKDB_TYPES = {
     "array<string>": "VARCHAR[]",
     "array<bigint>": "BIGINT[]",
 }
+_ACCOUNT_LOGINS = """
+    SELECT *, CAST(created_dt AS DATE) AS day FROM log_login
+    WHERE env_code IS NOT NULL AND game_id IS NOT NULL
+      AND uid IS NOT NULL AND created_dt IS NOT NULL
+"""
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -29,6 +36,35 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def run_sql(statement: str, data_dir: str) -> list[tuple]:
+    """The rows of ``statement``, which may also use the view ``account_logins``."""
+    with connect(data_dir) as connection:
+        connection.sql(_ACCOUNT_LOGINS).create_view("account_logins")
+        return connection.sql(statement).fetchall()
+
+
+def data_files(folder: str) -> set[str]:
+    """The Parquet files below ``folder``. Every write gives its files new names."""
+    return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*.parquet")}
+
+
+def rewritten(folder: str, earlier_files: set[str]) -> set[str]:
+    """The partition values of the table in ``folder`` whose files are not the earlier ones."""
+    return {name.split("/")[0].split("=")[1] for name in data_files(folder) ^ earlier_files}
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, with the details of each operator."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def rows_of(result: DataFrame) -> list[tuple]:
+    """The rows as plain tuples, with times as they are stored."""
+    return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
+
+
 def _in_order(rows: list[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: repr([v for v in row if not isinstance(v, float)]))
 
@@ -41,8 +77,7 @@ def _same(found: object, expected: object) -> bool:
 
 def assert_rows(result: DataFrame, expected: list[tuple]) -> None:
     """The same rows equally often, in any order, with floats equal up to rounding."""
-    table = result.toArrow()
-    found = _in_order(list(zip(*(column.to_pylist() for column in table.columns))))
+    found = _in_order(rows_of(result))
     for found_row, expected_row in zip(found, _in_order([tuple(row) for row in expected])):
         assert len(found_row) == len(expected_row)
         assert all(map(_same, found_row, expected_row)), f"{found_row} != {expected_row}"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import pytest
@@ -23,6 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         settings={
             "spark.driver.memory": "4g",
             "spark.sql.session.timeZone": "America/Los_Angeles",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
     )
@@ -51,6 +53,14 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def source_with(
+    spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
+) -> Callable[..., Folder]:
+    """Makes a data folder from rows by table name."""
+    return lambda **tables: Folder(spark, write_tables(tmp_path_factory.mktemp("source"), **tables))
+
+
 @pytest.fixture
 def target(spark: SparkSession, tmp_path: Path) -> Folder:
     """An output folder that does not exist yet."""

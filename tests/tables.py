@@ -54,6 +54,11 @@ def registration(
     return _log_row(uid, time, country_code=country_code, **fields)
 
 
+def change(change_id: int, change_type: str | None, time: str | None, row: dict) -> dict:
+    """A change to the registration ``row``."""
+    return {"change_id": change_id, "change_type": change_type, "changed_at": at(time), **row}
+
+
 def _arrow(spec: TableSpec, rows: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(spec.schema))
 
