@@ -173,7 +173,7 @@ def _export(args: argparse.Namespace) -> None:
 def _stream(args: argparse.Namespace) -> None:
     """Keep a table current from the log files that land in the source folder."""
     landing, target = _folder(args, args.source), _folder(args, args.target)
-    options = {"register": landing.read(REGISTER)} if args.job == "dau" else {}
+    options = {"registrations": landing} if args.job == "dau" else {}
     _STREAM_JOBS[args.job](target, **options).run(landing, args.every)
 
 

@@ -12,6 +12,8 @@ from typing import Protocol
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+UNIX_EPOCH = date(1970, 1, 1)
+
 
 def parse_date(text: str) -> date:
     """Read a date written exactly as ``YYYY-MM-DD``."""
@@ -120,6 +122,17 @@ SEVEN_DAYS = TrailingDays(7)
 MONTH = CalendarMonth()
 
 
+def date_literal(day: date) -> Column:
+    """A day that was found in the data, as a column. ``F.lit`` fails before the year 1000."""
+    return F.expr(f"DATE '{day}'")
+
+
+def is_one_of(name: str, days: Iterable[date]) -> Column:
+    """Whether the date in the column ``name`` is one of ``days``."""
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return F.expr(f"{name} IN ({listed})") if listed else F.lit(False)
+
+
 def week_start(day: Column | str) -> Column:
     """The Monday on or before ``day``."""
     return F.trunc(day, "week")

@@ -13,6 +13,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from playtally.functions.dates import UNIX_EPOCH
+
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 
@@ -43,7 +45,7 @@ def seconds_between(earlier: Column, later: Column) -> Column:
 
 def utc_wall_time(instant: Column) -> Column:
     """What a UTC clock shows at ``instant``, a timestamp with a zone."""
-    return midnight(date(1970, 1, 1)) + F.lit(timedelta(microseconds=1)) * F.unix_micros(instant)
+    return midnight(UNIX_EPOCH) + F.lit(timedelta(microseconds=1)) * F.unix_micros(instant)
 
 
 def zone_or_utc(spark: SparkSession, name: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.changes import missing_rows, null_safe_join, surplus_rows
+from playtally.operators.skew import salted_join
 from playtally.schemas import LOGIN_BY_DAY, REGISTER, REGISTER_BY_DAY, REGISTER_CHANGES, TableSpec
 from playtally.session import materialize
 from playtally.sources.parquet import Folder
@@ -86,6 +87,11 @@ def settle_changes(changes: DataFrame, target: Folder) -> DataFrame:
     return final
 
 
+def replaced_rows(register: DataFrame, final: DataFrame) -> DataFrame:
+    """The rows of the log that :func:`final_changes` take away."""
+    return salted_join(register, final.select("id"), ["id"], "semi")
+
+
 def replacement_rows(final: DataFrame) -> DataFrame:
     """The registration rows that :func:`final_changes` put in place. Inserts act like updates."""
     return final.where(F.col("change_type") != "D").select(REGISTER.column_names)
@@ -93,8 +99,8 @@ def replacement_rows(final: DataFrame) -> DataFrame:
 
 def apply_changes(register: DataFrame, final: DataFrame) -> DataFrame:
     """The log after :func:`final_changes`: a changed id has one row left, a deleted id none."""
-    untouched = register.join(final.select("id"), "id", "anti").select(REGISTER.column_names)
-    return untouched.unionByName(replacement_rows(final))
+    untouched = salted_join(register, final.select("id"), ["id"], "anti")
+    return untouched.select(REGISTER.column_names).unionByName(replacement_rows(final))
 
 
 def merge_register_changes(changes: DataFrame, target: Folder) -> set[date | None]:
@@ -111,7 +117,7 @@ def merge_register_changes(changes: DataFrame, target: Folder) -> set[date | Non
     log = target.table(REGISTER_BY_DAY)
     final = settle_changes(changes, target)
     replacements = _by_day(replacement_rows(final), REGISTER_BY_DAY)
-    replaced = log.read().join(final.select("id"), "id", "semi")
+    replaced = replaced_rows(log.read(), final)
     days = log.partitions_of(surplus_rows(replaced, replacements))
     log.rewrite(days, _by_day(apply_changes(log.read(days), final), REGISTER_BY_DAY))
     logger.info("registration changes rewrote %d days", len(days))

@@ -13,12 +13,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import DateWindow, days_in
-from playtally.jobs.merging import apply_changes, replacement_rows, settle_changes
-from playtally.operators.changes import changed_counts, null_safe_join
-from playtally.operators.selection import dated, on_days, with_day
+from playtally.functions.dates import DateWindow, days_in, is_one_of
+from playtally.jobs.merging import apply_changes, replaced_rows, replacement_rows, settle_changes
+from playtally.operators.changes import changed_counts
+from playtally.operators.selection import between, days_of, on_days, with_day
 from playtally.plans.metrics import ACTIVE_USER_COUNTS, METRICS, retention_series, user_calendars
-from playtally.schemas import ACCOUNT, GAME, REGISTER, RETENTION, WAU, TableSpec
+from playtally.schemas import ACCOUNT, REGISTER, RETENTION, WAU, TableSpec
 from playtally.session import cached, materialize
 from playtally.sources.parquet import Folder
 
@@ -41,7 +41,7 @@ def _restate_windows(
 ) -> DataFrame:
     spec, end_days = METRICS[job_name].table, [window.end for window in windows]
     counts = ACTIVE_USER_COUNTS[job_name](calendars)
-    fresh = counts.where(F.col(spec.stored_by).isin(end_days))
+    fresh = counts.where(is_one_of(spec.stored_by, end_days))
     changes = _correct(spec, target.table(spec).read(end_days), fresh, target)
     if "login_date" in changes.columns:
         day = F.col("login_date")
@@ -60,7 +60,7 @@ def restate_active_users(
     Returns:
         The rows that changed, by ``metric``; ``old_count`` is null for a new row.
     """
-    late_days = [row.day for row in dated(late).select("day").distinct().collect()]
+    late_days = days_of(late)
     windows = {name: _windows_to_restate(name, late_days, as_of) for name in ACTIVE_USER_COUNTS}
     names = [*ACCOUNT, "os_code", "day"]
     logins = with_day(login).select(names).unionByName(with_day(late).select(names))
@@ -75,25 +75,20 @@ def restate_retention(
 ) -> DataFrame:
     """Bring the retention table in line with ``changes`` to the registrations behind it.
 
-    ``register`` is the log before the changes. Only the cohorts that lose or gain a row are
-    counted again, and published rows whose count falls to 0 are deleted.
+    ``register`` is the log before the changes. Only the registration days that lose or gain a row
+    are counted again, and published rows whose count falls to 0 are deleted.
 
     Returns:
         The rows that changed, with 0 as the count of a row that was or is absent.
     """
     final = settle_changes(changes, target)
-    replaced = register.join(final.select("id"), "id", "semi").select(REGISTER.column_names)
-    touched = dated(replaced.unionByName(replacement_rows(final)))
-    cohorts = materialize(touched.select(*GAME, F.col("day").alias("reg_date")).distinct())
-
-    def in_cohorts(rows: DataFrame) -> DataFrame:
-        return null_safe_join(rows, cohorts, cohorts.columns, "semi")
-
-    corrected = apply_changes(register, final).withColumn("reg_date", F.to_date("created_dt"))
+    replaced = replaced_rows(register, final).select(REGISTER.column_names)
+    reg_days = days_of(replaced.unionByName(replacement_rows(final)))
+    corrected = apply_changes(on_days(register, reg_days), final)
     differences = _correct(
         RETENTION,
-        published=in_cohorts(target.table(RETENTION).read()),
-        fresh=retention_series(login, in_cohorts(corrected)),
+        published=target.table(RETENTION).read().where(is_one_of("reg_date", reg_days)),
+        fresh=retention_series(between(login, min(reg_days, default=date.max)), corrected),
         target=target,
     )
     return differences.fillna({"old_count": 0, "new_count": 0})

@@ -1,6 +1,6 @@
 """Choosing log rows by their day.
 
-Every function returns the log with a ``day`` column. The conditions are plain comparisons,
+The chosen rows come with a ``day`` column. The conditions are plain comparisons,
 which Spark turns into partition pruning or into time ranges for the Parquet or JDBC scan.
 """
 
@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import DateWindow
+from playtally.functions.dates import DateWindow, date_literal, is_one_of
 from playtally.schemas import ACCOUNT, STORED_DAY_COLUMNS
 
 
@@ -33,9 +33,9 @@ def between(log: DataFrame, first: date = date.min, last: date = date.max) -> Da
     """Rows from day ``first`` through day ``last``; an end that is not given is open."""
     rows = dated(log)
     if first > date.min:
-        rows = rows.where(F.col("day") >= first)
+        rows = rows.where(F.col("day") >= date_literal(first))
     if last < date.max:
-        rows = rows.where(F.col("day") <= last)
+        rows = rows.where(F.col("day") <= date_literal(last))
     return rows
 
 
@@ -51,10 +51,14 @@ def before(log: DataFrame, as_of: date) -> DataFrame:
 
 def on_days(log: DataFrame, days: Collection[date]) -> DataFrame:
     """Rows of the listed days."""
-    if not days:
-        return with_day(log).where(F.lit(False))
     # A list of dates does not reach a scan of times, but the range around it does.
-    return between(log, min(days), max(days)).where(F.col("day").isin(sorted(days)))
+    around = between(log, min(days, default=date.min), max(days, default=date.max))
+    return around.where(is_one_of("day", days))
+
+
+def days_of(log: DataFrame) -> set[date]:
+    """The days on which a log has rows. This runs a job."""
+    return {row.day for row in dated(log).select("day").distinct().collect()}
 
 
 def not_null(rows: DataFrame, *names: str) -> DataFrame:

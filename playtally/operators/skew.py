@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +57,18 @@ def split_busy(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFra
     return rows.where(~is_busy), rows.where(is_busy)
 
 
+def aggregate_per_key(
+    rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``steps``, a chain of aggregations from fine groups up to ``keys``.
+
+    An ordinary key is shuffled once, and all steps then run in its task. A busy key is shuffled
+    for each step, which condenses its rows before they meet.
+    """
+    ordinary, busy = split_busy(rows, keys)
+    return steps(ordinary.repartition(*keys)).unionByName(steps(busy))
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -64,7 +76,7 @@ def salted_join(
     how: str = "inner",
     is_busy: Column | None = None,
 ) -> DataFrame:
-    """An inner or left join for ``rows`` that cannot be aggregated first.
+    """An inner, left, semi or anti join for ``rows`` that cannot be aggregated first.
 
     The rows of a busy key are dealt over many tasks, each of which gets a copy of the key's few
     rows in ``lookup``. The salt is the task that read a row, so exact copies are spread as well.

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from playtally.functions.dates import month_start
 from playtally.functions.times import midnight
 from playtally.operators.attribution import country_or_unknown
+from playtally.operators.counting import sum_if
 from playtally.operators.ordering import with_latest_day_before
 from playtally.operators.selection import before, dated, not_null
+from playtally.operators.skew import aggregate_per_key
 from playtally.schemas import (
     ACCOUNT,
     BY_ACCOUNT,
@@ -39,17 +41,16 @@ def _row_checks(log: DataFrame, as_of: date) -> DataFrame:
         "future_time": F.col("created_dt") >= midnight(as_of),
         "blank_code": shortest_code == 0,
     }
-    per_id = (
-        log.groupBy(log.columns)
-        .agg(F.count("*").alias("copies"))
-        .groupBy("id")
-        .agg(
+
+    def per_id(rows: DataFrame) -> DataFrame:
+        variants = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
+        return variants.groupBy("id").agg(
             F.sum("copies").alias("rows"),
             F.count("*").alias("variants"),
-            *(F.sum(F.when(bad, F.col("copies"))).alias(name) for name, bad in conditions.items()),
+            *(sum_if(is_bad, "copies").alias(name) for name, is_bad in conditions.items()),
         )
-    )
-    totals = per_id.agg(
+
+    totals = aggregate_per_key(log, ["id"], per_id).agg(
         _total("rows").alias("total_rows"),
         *(_total(name).alias(name) for name in conditions),
         _total(F.col("rows") - F.col("variants")).alias("repeated_row"),

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import DateWindow
+from playtally.operators.cohorts import cohort_members, join_cohorts
 from playtally.operators.selection import dated
-from playtally.plans.metrics import METRICS, retention_series
+from playtally.plans.metrics import METRICS
 
 SUCCEEDED = "SUCCEEDED"
 
@@ -62,10 +63,11 @@ def target_counts(login: DataFrame, register: DataFrame, job_runs: DataFrame) ->
     are counted by day once, however many runs there are.
     """
     one_each = F.lit(1).alias("rows")
+    retained = join_cohorts(cohort_members(register), login)
     counted = [
         dated(login).select(F.lit("logins").alias("subject"), "day", one_each),
         dated(register).select(F.lit("nru"), "day", one_each),
-        retention_series(login, register).select(F.lit("retention"), "curr_date", "ret_count"),
+        retained.select(F.lit("retention"), "curr_date", "registrations"),
     ]
     daily = reduce(DataFrame.union, counted).groupBy("subject", "day").sum("rows")
 

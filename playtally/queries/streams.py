@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.queries.defaults import output_folder, read_register
+from playtally.queries.defaults import output_folder
 from playtally.sources.parquet import Folder
 from playtally.streaming.accounts import AccountState, FirstLogins, Sessions
 from playtally.streaming.intake import DistinctLogins, LateLogins, RegistrationBursts
@@ -22,8 +22,8 @@ def _replay(
 
 def stream_dau(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The dau table, from a stream of logins and the complete registration log."""
-    register = read_register(spark, data_dir)
-    return _replay(spark, data_dir, out_dir, DailyActiveUsers, register=register)
+    source = Folder(spark, data_dir)
+    return _replay(spark, data_dir, out_dir, DailyActiveUsers, registrations=source)
 
 
 def stream_wau(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

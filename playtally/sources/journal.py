@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playtally.functions.dates import month_start
+from playtally.functions.dates import UNIX_EPOCH, add_days, month_start
 from playtally.operators.selection import between, on_days
 from playtally.schemas import BIGINT, DATE, columns
 from playtally.sources import files
@@ -36,14 +36,14 @@ class Journal:
         (
             rows.select(*self.schema.names, "day")
             .withColumns({"month": month_start("day"), "batch_id": F.lit(batch_id)})
-            .observe(written, F.collect_set("day").alias("days"))
+            .observe(written, F.collect_set(F.unix_date("day")).alias("days"))
             .sortWithinPartitions("month", "batch_id", "day")
             .write.partitionBy("month", "batch_id")
             .option("partitionOverwriteMode", "dynamic")
             .mode("overwrite")
             .parquet(self.path)
         )
-        return sorted(written.get["days"])
+        return sorted(add_days(UNIX_EPOCH, number) for number in written.get["days"])
 
     def read(self, days: Collection[date]) -> DataFrame:
         """All entries of ``days``, each with its ``day`` and ``batch_id``."""

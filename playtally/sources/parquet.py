@@ -30,6 +30,11 @@ _WRITE_SETTINGS = {
 }
 
 
+def _spelled(partition: Partition) -> str:
+    """A partition's value as it stands in the name of its folder."""
+    return _NULL_PARTITION if partition is None else str(partition)
+
+
 def read_folders(
     spark: SparkSession, path: str, folders: Collection[str], schema: StructType
 ) -> DataFrame:
@@ -108,8 +113,8 @@ class ParquetTable:
         """
         if not partitions:
             return
-        column = F.col(self.spec.stored_by)
-        listed = column.isin(list(partitions)) | (column.isNull() & (None in partitions))
+        value = F.coalesce(F.col(self.spec.stored_by).cast("string"), F.lit(_NULL_PARTITION))
+        listed = value.isin([_spelled(partition) for partition in partitions])
         with cached(rows.where(listed).select(self.spec.column_names)) as content:
             emptied = set(partitions) - self.partitions_of(content)
             self.replace(content)
@@ -136,8 +141,7 @@ class ParquetTable:
             self.rewrite(has_upserts.keys(), merged)
 
     def _stored_folders(self, partitions: Collection[Partition]) -> set[str]:
-        values = (_NULL_PARTITION if value is None else value for value in partitions)
-        wanted = {f"{self.spec.stored_by}={value}" for value in values}
+        wanted = {f"{self.spec.stored_by}={_spelled(partition)}" for partition in partitions}
         return wanted & files.names_in(self.spark, self.path) if wanted else wanted
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     reader = spark.read.option("lineSep", "\n")
     if any(name.startswith("file_name=") for name in files.names_in(spark, folder)):
         lines = reader.schema("value string, file_name string").text(folder)
+        lines = lines.fillna({"file_name": ""})
     else:
         lines = reader.option("recursiveFileLookup", "true").text(folder)
         lines = lines.withColumn("file_name", F.col("_metadata.file_path"))
@@ -28,7 +29,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 def restore_files(lines: DataFrame, folder: str) -> None:
     """Write archived lines back out as text, in a new folder with one subfolder per file."""
     by_file = lines.select("raw_line", "file_name").hint("rebalance", "file_name")
-    by_file.write.partitionBy("file_name").text(folder)
+    # A reader drops a byte order mark that opens a file, so lines that begin with one go last.
+    is_marked = F.col("raw_line").startswith("\N{BYTE ORDER MARK}")
+    by_file.sortWithinPartitions("file_name", is_marked).write.partitionBy("file_name").text(folder)
 
 
 def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
@@ -54,8 +57,10 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
         .when(any_malformed(UTC_TIME), "bad_time")
     )
     values = {field.name: parse_field(texts[field.name], field.dataType) for field in spec.schema}
+    # Exploding a one-element array keeps Spark from copying the split into each part of a filter.
+    fields = F.explode(F.array(split_fields(F.col("raw_line"))))
     return (
-        lines.withColumn("fields", split_fields(F.col("raw_line")))
+        lines.withColumn("fields", fields)
         .withColumns(values)
         .withColumn("reason", reason)
         .drop("fields")

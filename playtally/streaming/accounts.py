@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import widen
+from playtally.functions.dates import date_literal, is_one_of, widen
 from playtally.functions.times import HOUR
 from playtally.operators.changes import surplus_rows
 from playtally.operators.selection import account_rows
@@ -134,7 +134,7 @@ class Sessions(StreamJob):
     def _sessions_in_reach(self, batch_id: int, days: Sequence[date]) -> DataFrame:
         """The stored sessions that lie close enough to the batch's logins to be changed by them."""
         end_date, gap, margin = F.col("end_date"), F.lit(self._max_gap), self._max_gap.days + 1
-        near_days = sorted(widen(days, back=margin, ahead=margin))
+        near_days = widen(days, back=margin, ahead=margin)
         crosses_midnight = F.to_date("started_at") < end_date
         accounts = self._times.entries_of(batch_id).groupBy(BY_ACCOUNT)
         reach = accounts.agg(
@@ -142,7 +142,8 @@ class Sessions(StreamJob):
         )
         return (
             self.table.read()
-            .where((end_date >= near_days[0]) & (end_date.isin(near_days) | crosses_midnight))
+            .where(end_date >= date_literal(min(near_days)))
+            .where(is_one_of("end_date", near_days) | crosses_midnight)
             .join(reach, BY_ACCOUNT)
             .where((F.col("ended_at") >= F.col("since")) & (F.col("started_at") <= F.col("until")))
             .select(*_SESSION_TYPES)

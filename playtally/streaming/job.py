@@ -25,6 +25,10 @@ _STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Spark turns adaptive execution off in a stateful stream, but the work on a batch is an ordinary
+# job, which needs it to size its tasks and files. With Java's newer dates, a filter on days reaches
+# the files unchanged however old the days are.
+_BATCH = {"spark.sql.adaptive.enabled": "true", "spark.sql.datetime.java8API.enabled": "true"}
 
 
 def read_landed(landing: Folder, log: TableSpec, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -61,7 +65,7 @@ class StreamJob(ABC):
         writer = (
             self.prepare(*streams)
             .writeStream.outputMode("update")
-            .foreachBatch(self._apply_adaptively)
+            .foreachBatch(self._run_batch)
             .option("checkpointLocation", self.state.path("checkpoint"))
             .trigger(**trigger)
         )
@@ -78,10 +82,8 @@ class StreamJob(ABC):
         """One of the job's journals, with these columns."""
         return Journal(self.state.spark, self.state.path(name), columns(**types))
 
-    def _apply_adaptively(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark turns adaptive execution off in a stateful stream, but the work on a batch is an
-        # ordinary job, which needs it to size its tasks and files.
-        with overridden(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with overridden(batch.sparkSession, _BATCH), overridden(self.state.spark, _BATCH):
             self.apply(batch, batch_id)
 
 

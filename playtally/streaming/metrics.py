@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import SEVEN_DAYS, widen
+from playtally.functions.dates import SEVEN_DAYS, is_one_of, widen
 from playtally.operators.accounts import account_calendars
 from playtally.operators.cohorts import count_retained, join_cohorts
 from playtally.operators.counting import sliding_users
@@ -35,6 +35,7 @@ from playtally.schemas import (
 from playtally.session import cached
 from playtally.sources.journal import Journal
 from playtally.sources.parquet import Folder, ParquetTable
+from playtally.sources.stores import Source
 from playtally.streaming.job import StreamJob, first_arrivals, interleave
 
 
@@ -47,14 +48,17 @@ def _publish_sums(gains: Journal, days: Collection[date], table: ParquetTable) -
 
 
 class DailyActiveUsers(StreamJob):
-    """The dau table. Each batch adds its users to their days, which are then counted again."""
+    """The dau table. Each batch adds its users to their days, which are then counted again.
+
+    The countries come from the registration log in ``registrations``, as it is at each batch.
+    """
 
     inputs = (LOGIN,)
     result = DAU
 
-    def __init__(self, target: Folder, register: DataFrame) -> None:
+    def __init__(self, target: Folder, registrations: Source) -> None:
         super().__init__(target)
-        self._register = register
+        self._registrations = registrations
         self._users = self.journal("users", **ACCOUNT_TYPES, os_code=STRING)
 
     def prepare(self, login: DataFrame) -> DataFrame:
@@ -62,7 +66,8 @@ class DailyActiveUsers(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if days := self._users.record(batch_id, batch.distinct()):
-            self.table.replace(dau_series(self._users.read(days), self._register))
+            register = self._registrations.read(REGISTER)
+            self.table.replace(dau_series(self._users.read(days), register))
 
 
 class SlidingWeeklyUsers(StreamJob):
@@ -92,7 +97,7 @@ class SlidingWeeklyUsers(StreamJob):
         start = F.date_sub("end_day", reach)
         self.table.replace(
             sliding_users(calendars, GAME, {"login_count": start}, SEVEN_DAYS.length)
-            .where(F.col("end_day").isin(sorted(end_days)))
+            .where(is_one_of("end_day", end_days))
             .withColumns({"login_start_date": start, "login_end_date": F.col("end_day")})
         )
 

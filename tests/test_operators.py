@@ -98,7 +98,7 @@ def test_as_of_join(spark):
 
 
 @pytest.mark.usefixtures("any_route")
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salted_join_equals_the_plain_one(spark, how):
     rows = frame(spark, LOGIN, [*crowded_logins(5, 200), login(None, None)]).select("uid", "id")
     lookup = frame(spark, LOGIN, [login(1, None), login(1, None, "IOS"), login(4, None)])
@@ -107,6 +107,14 @@ def test_salted_join_equals_the_plain_one(spark, how):
     assert_rows(skew.salted_join(rows, lookup, ["uid"], how), rows_of(plain))
 
 
+@pytest.mark.usefixtures("any_route")
+def test_aggregation_per_key(spark):
+    rows = [*crowded_logins(9, 300), login(9, "2024-03-01")]
+    times = frame(spark, LOGIN, rows).select("uid", "created_dt")
+    counts = skew.aggregate_per_key(times, ["uid"], lambda t: t.distinct().groupBy("uid").count())
+    assert_rows(counts, [(uid, len(distinct)) for uid, distinct in times_by_user(rows).items()])
+
+
 def test_next_event_within_reach(spark):
     probes, events, reach = crowded_logins(6, 200), crowded_logins(7, 200), timedelta(minutes=2)
     event_times = times_by_user(events)

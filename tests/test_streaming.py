@@ -13,6 +13,7 @@ from playtally.schemas import LATE_LOGIN, LOGIN, REGISTER
 from playtally.sources.parquet import Folder, ParquetTable
 from playtally.streaming.accounts import AccountState, FirstLogins, Sessions
 from playtally.streaming.intake import DistinctLogins, LateLogins, RegistrationBursts
+from playtally.streaming.job import read_landed
 from playtally.streaming.metrics import DailyActiveUsers, NewUsers, Retention, SlidingWeeklyUsers
 from tests.compare import assert_matches_sql, assert_rows
 from tests.failures import crashing
@@ -45,8 +46,10 @@ def landing(spark, tmp_path):
 
 
 def land(landing, log, rows):
+    """Deliver a file, which shows under its name only once it is complete."""
     folder = Path(landing.path(log.name))
-    write_file(folder / f"{len(list(folder.iterdir()))}.parquet", log, rows)
+    write_file(folder / "_incoming", log, rows)
+    (folder / "_incoming").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 @pytest.mark.parametrize("kind", STATEMENTS)
@@ -56,8 +59,7 @@ def test_shuffled_rows_and_failures_change_nothing(spark, tmp_path, landing, tar
     data_dir = write_tables(tmp_path / "data", **tables)
     for rows in tables.values():
         Random(0).shuffle(rows)
-    register = Folder(spark, data_dir).read(REGISTER)
-    options = {"register": register} if kind is DailyActiveUsers else {}
+    options = {"registrations": Folder(spark, data_dir)} if kind is DailyActiveUsers else {}
     job = kind(target, **options)
 
     def deliver(number: int) -> None:
@@ -87,6 +89,19 @@ def test_shuffled_rows_and_failures_change_nothing(spark, tmp_path, landing, tar
         assert_matches_sql(job.too_late.read().drop("batch_id"), TOO_LATE, data_dir)
 
 
+def test_running_stream_sees_registrations_made_since_its_start(landing, target):
+    land(landing, REGISTER, [])
+    job = DailyActiveUsers(target, registrations=landing)
+    stream = job.start(read_landed(landing, LOGIN), interval="100 milliseconds")
+    try:
+        land(landing, REGISTER, [registration(1, "2024-03-01")])
+        land(landing, LOGIN, [login(1, "2024-03-01")])
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_rows(job.table.read(), [("prd", "g1", on("2024-03-01"), "KR", "AOS", 1)])
+
+
 def test_late_login_merges_two_stored_sessions(landing, target):
     job = Sessions(target)
     land(landing, LOGIN, [login(1, "2024-03-01 23:30"), login(1, "2024-03-02 00:30")])
@@ -117,3 +132,10 @@ def test_login_may_arrive_before_its_registration(landing, target):
     land(landing, REGISTER, 2 * [registration(1, "2024-03-01")])
     job.run(landing)
     assert_rows(job.table.read(), [("g1", "prd", on("2024-03-01"), 2, on("2024-03-05"))])
+
+
+def test_placeholder_dates_do_not_stop_a_stream(landing, target):
+    job, days = NewUsers(target), ["0001-01-01", "1582-10-10", "2024-03-01", "9999-12-31"]
+    land(landing, REGISTER, [registration(1, day) for day in days])
+    job.run(landing)
+    assert_rows(job.table.read().select("register_date"), [(on(day),) for day in days])

@@ -8,9 +8,17 @@ import pytest
 from pyspark.errors import PySparkException
 
 from playtally.jobs import exporting, loading, merging
-from playtally.schemas import LOGIN, NRU, REGISTER, REGISTER_BY_DAY, REGISTER_CHANGES
+from playtally.schemas import (
+    LOGIN,
+    NRU,
+    REGISTER,
+    REGISTER_BY_DAY,
+    REGISTER_CHANGES,
+    REGISTER_LINES,
+)
 from playtally.sources.delimited import read_delimited
 from playtally.sources.parquet import ParquetTable
+from playtally.sources.staged import read_lines, restore_files
 from tests.compare import assert_rows, data_files, rows_of
 from tests.failures import Crash
 from tests.tables import change, frame, login, on
@@ -92,6 +100,14 @@ def test_new_users_straight_from_files(staging, target):
     assert_quarantined_once(target)
 
 
+def test_restored_files_read_back_line_for_line(spark, tmp_path):
+    texts = ["\N{BYTE ORDER MARK}1|0", "", " a\r", "게임", "게임"]
+    lines = [(name, text) for name in ("_a b/%=.gz", "007", "") for text in texts]
+    archive = [{"file_name": name, "raw_line": text} for name, text in lines]
+    restore_files(frame(spark, REGISTER_LINES, archive), str(tmp_path / "restored"))
+    assert_rows(read_lines(spark, str(tmp_path / "restored")), lines)
+
+
 def test_export_loses_nothing(spark, tmp_path):
     codes = [None, "", "null", r"\N", " ", "a|b", '"', "\\", r"\174"]
     codes += ["\r\n", "\N{BYTE ORDER MARK}a", "\0", "게임"]
