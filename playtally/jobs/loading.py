@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.changes import null_safe_join
+from playtally.operators.selection import not_null
 from playtally.plans.metrics import nru_series
 from playtally.schemas import LOGIN, NRU, REGISTER, STRING, TableSpec, columns
 from playtally.session import cached
@@ -42,11 +43,7 @@ def load_files(staging_dir: str, log: TableSpec, target: Folder) -> None:
             return
         _quarantine(lines, target.table(quarantine_of(log)))
         rows = _good(lines).withColumn(log.stored_by, F.to_date("created_dt"))
-        if table.exists():
-            origin = ["file_name", log.stored_by]
-            loaded = table.read(table.partitions_of(rows)).select(origin).distinct()
-            rows = null_safe_join(rows, loaded, origin, "anti")
-        table.append(rows)
+        table.append(_not_yet_stored(rows, table, ledger) if table.exists() else rows)
         ledger.append(lines.select("file_name").distinct())
 
 
@@ -73,6 +70,14 @@ def _good(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("reason").isNull())
 
 
+def _not_yet_stored(rows: DataFrame, table: ParquetTable, ledger: ParquetTable) -> DataFrame:
+    """``rows`` without those that a stopped load has stored. Normally there are none to join."""
+    origin = ["file_name", table.spec.stored_by]
+    stored = not_null(table.read(table.partitions_of(rows)), "file_name").select(origin).distinct()
+    unfinished = stored.join(ledger.read(), "file_name", "anti")
+    return rows if unfinished.isEmpty() else null_safe_join(rows, unfinished, origin, "anti")
+
+
 def _quarantine(lines: DataFrame, table: ParquetTable) -> None:
     known_files = table.read().select("file_name").distinct()
     table.append(lines.where(F.col("reason").isNotNull()).join(known_files, "file_name", "anti"))

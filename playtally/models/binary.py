@@ -1,4 +1,4 @@
-"""Fitting and judging models of a yes-or-no outcome."""
+"""Fitting and assessing models of a yes-or-no outcome."""
 
 from __future__ import annotations
 
@@ -82,7 +82,7 @@ class Quality:
 
 
 def measure_quality(scored: DataFrame, probability: str, outcome: str) -> Quality:
-    """Judge predictions from a histogram of their probabilities, whose size is fixed."""
+    """Assess predictions from a histogram of their probabilities, whose size is fixed."""
     score, happened = F.col(probability), F.col(outcome)
     histogram = scored.groupBy(F.floor(score * _SCORE_BINS).alias("bin")).agg(
         F.count_if(happened).alias("positives"),

@@ -81,7 +81,7 @@ class Accuracy:
 
 
 def held_out_accuracy(inferred: DataFrame) -> Accuracy:
-    """Judge the result of :func:`infer_markets`."""
+    """Score the result of :func:`infer_markets`."""
     is_correct = F.col("predicted_market") == F.col("known_market")
     totals = (
         not_null(inferred, "known_market")

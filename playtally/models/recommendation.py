@@ -111,7 +111,7 @@ class Hits:
 
 
 def count_hits(recommendations: DataFrame, login: DataFrame, period: DateWindow) -> Hits:
-    """Judge the recommendations made at the start of ``period`` by the logins in it."""
+    """Score the recommendations made at the start of ``period`` by the logins in it."""
     known_games = before(login, period.start).select("game_id").distinct()
     tried = (
         within(login, period)

@@ -13,9 +13,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.functions.times import MINUTE, seconds_between, slot_start
+from playtally.functions.times import seconds_between, slot_start
 from playtally.operators.skew import split_busy
 
+# Short enough for a busy key's rows in a slot to fit a task, and long enough to leave it few slots.
+_SLOT = timedelta(minutes=15)
 _ALL_BEFORE = (Window.unboundedPreceding, -1)
 
 
@@ -41,8 +43,8 @@ def _single_spans(times: DataFrame) -> DataFrame:
     return times.withColumns(span).drop("created_dt")
 
 
-def _with_minute(times: DataFrame) -> DataFrame:
-    return times.withColumn("minute", slot_start("created_dt", MINUTE))
+def _with_slot(times: DataFrame) -> DataFrame:
+    return times.withColumn("slot", slot_start("created_dt", _SLOT))
 
 
 def merge_spans(spans: DataFrame, keys: Sequence[str], max_gap: timedelta) -> DataFrame:
@@ -89,8 +91,8 @@ def time_gaps(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     ordinary, busy = split_busy(rows.select(*keys, "created_dt"), keys)
     busy = busy.distinct()
-    between_spans = gaps(_single_spans(ordinary).unionByName(slot_spans(busy, keys, MINUTE)))
-    inside_slots = gaps(_single_spans(_with_minute(busy)), "minute")
+    between_spans = gaps(_single_spans(ordinary).unionByName(slot_spans(busy, keys, _SLOT)))
+    inside_slots = gaps(_single_spans(_with_slot(busy)), "slot")
     return between_spans.unionByName(inside_slots).where(F.col("gap_seconds") > 0)
 
 
@@ -120,18 +122,18 @@ def states_by_day(probes: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
     )
     ordinary, busy = split_busy(both, keys)
 
-    # A busy key's probes take any state set within their minute and move to its start, where
-    # equal ones collapse. Of its changes, each minute's last is kept and moves to the end.
-    busy = _with_minute(busy)
+    # A busy key's probes take any state set within their slot and move to its start, where
+    # equal ones collapse. Of its changes, each slot's last is kept and moves to the end.
+    busy = _with_slot(busy)
     busy_probes = (
-        resolved_probes(busy.distinct(), "minute")
+        resolved_probes(busy.distinct(), "slot")
         .drop(time)
-        .withColumnRenamed("minute", "created_dt")
+        .withColumnRenamed("slot", "created_dt")
         .distinct()
     )
     busy_changes = (
         busy.where(~is_probe)
-        .groupBy((F.col("minute") + F.lit(MINUTE)).alias("created_dt"), *keys, is_probe)
+        .groupBy((F.col("slot") + F.lit(_SLOT)).alias("created_dt"), *keys, is_probe)
         .agg(F.max(F.struct(time, "state"))["state"].alias("state"))
     )
     timeline = ordinary.unionByName(busy_probes)

@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.isDirectory(hadoop_path)
+
+
 def names_in(spark: SparkSession, folder: str) -> set[str]:
     """The names of what lies directly in ``folder``; none if it is missing or is a file."""
     file_system, path = _locate(spark, folder)

@@ -16,6 +16,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     A file is known by its path. Those written by :func:`restore_files` keep their first name.
     """
+    if not files.exists(spark, folder):
+        raise ValueError(f"there are no staged files at {folder}")
     reader = spark.read.option("lineSep", "\n")
     if any(name.startswith("file_name=") for name in files.names_in(spark, folder)):
         lines = reader.schema("value string, file_name string").text(folder)

@@ -12,8 +12,10 @@ from pyspark.sql.types import DataType
 
 from playtally.schemas import TableSpec, columns
 from playtally.session import overridden
+from playtally.sources import files
 from playtally.sources.journal import Journal
 from playtally.sources.parquet import Folder
+from playtally.sources.stores import SchemaError
 
 # A batch revisits the days it touches, so a backlog is cheapest in few large batches.
 BATCH_BYTES = 4 * 2**40
@@ -32,9 +34,18 @@ _BATCH = {"spark.sql.adaptive.enabled": "true", "spark.sql.datetime.java8API.ena
 
 
 def read_landed(landing: Folder, log: TableSpec, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """Stream the Parquet files that land in a log's folder, about ``batch_bytes`` at a time."""
-    reader = landing.spark.readStream.schema(log.schema).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(landing.path(log.name))
+    """Stream the Parquet files that land in a log's folder, about ``batch_bytes`` at a time.
+
+    Raises:
+        SchemaError: If there is no such folder, or the files already in it lack a column.
+    """
+    spark, folder = landing.spark, landing.path(log.name)
+    if not files.is_folder(spark, folder):
+        raise SchemaError(f"{log.name}: {folder} is not a folder in which files can land")
+    if any(not name.startswith(("_", ".")) for name in files.names_in(spark, folder)):
+        landing.read(log)
+    reader = spark.readStream.schema(log.schema).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(folder).select(log.column_names)
 
 
 class StreamJob(ABC):

@@ -128,6 +128,7 @@ def test_report_keeps_one_snapshot_per_date(playtally, spark, target):
         "backfill dau --first 2024-03-02 --last 2024-03-01",
         "run dau --table log_login=log_register",
         "run dau --table log_login=absent",
+        "stream nru",
     ],
 )
 def test_unusable_request_exits_with_status_2_and_writes_nothing(playtally, target, line):

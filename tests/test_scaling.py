@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from playtally.jobs.merging import store_by_day
 from playtally.jobs.publishing import backfill_active_users, read_inputs
 from playtally.jobs.reporting import REPORTS, ReportInputs
+from playtally.operators.attribution import with_country
 from playtally.plans.metrics import METRICS, dau
 from playtally.plans.sessions import login_sessions
 from playtally.queries.defaults import AFTER_SEASON, RUN_DATE
-from playtally.schemas import LOGIN, LOGIN_BY_DAY, REGISTER
+from playtally.schemas import BY_ACCOUNT, LOGIN, LOGIN_BY_DAY, REGISTER
 from playtally.session import overridden
+from playtally.sources.catalog import CatalogDatabase
 from playtally.sources.parquet import Folder
 from tests.compare import assert_rows, plan_of, rows_of
 from tests.tables import frame, hostile_tables, login, write_tables
@@ -28,6 +31,10 @@ def source(spark, tmp_path_factory):
         yield folder
 
 
+def shuffles(result) -> int:
+    return plan_of(result).count("hashpartitioning")
+
+
 @pytest.mark.parametrize("name", METRICS)
 def test_scheduled_run_reads_only_its_window_and_columns(source, name):
     metric = METRICS[name]
@@ -55,4 +62,25 @@ def test_report_needs_no_broadcast_cross_join_or_python(source, name):
 
 def test_sessions_of_ordinary_accounts_take_one_shuffle(spark):
     logins = frame(spark, LOGIN, [login(uid, "2024-03-01") for uid in range(100)])
-    assert plan_of(login_sessions(logins)).count("hashpartitioning") == 1
+    assert shuffles(login_sessions(logins)) == 1
+
+
+def test_registrations_bucketed_by_account_are_not_shuffled(spark, source):
+    logins, register = source.read(LOGIN), source.read(REGISTER)
+    register.write.bucketBy(8, BY_ACCOUNT).saveAsTable("default.by_account")
+    bucketed = CatalogDatabase(spark, "default", {REGISTER.name: "by_account"}).read(REGISTER)
+    plain, result = dau(logins, register, RUN_DATE), dau(logins, bucketed, RUN_DATE)
+    assert shuffles(result) == shuffles(plain) - 2
+    assert_rows(result, rows_of(plain))
+
+
+def test_logins_of_a_shared_account_are_spread_over_the_tasks_of_a_join(spark, source):
+    logins = spark.range(30_000, numPartitions=8).select(
+        F.lit("prd").alias("env_code"),
+        F.lit("g1").alias("game_id"),
+        F.when(F.col("id") % 3 == 0, 999).otherwise(F.col("id")).alias("uid"),
+    )
+    joined = with_country(logins, source.read(REGISTER), aggregated=False)
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        per_task = dict(joined.groupBy(F.spark_partition_id()).count().collect())
+    assert max(per_task.values()) < sum(per_task.values()) / 4

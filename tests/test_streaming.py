@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from playtally.queries import expected_sql
 from playtally.schemas import LATE_LOGIN, LOGIN, REGISTER
 from playtally.sources.parquet import Folder, ParquetTable
+from playtally.sources.stores import SchemaError
 from playtally.streaming.accounts import AccountState, FirstLogins, Sessions
 from playtally.streaming.intake import DistinctLogins, LateLogins, RegistrationBursts
 from playtally.streaming.job import read_landed
@@ -139,3 +140,9 @@ def test_placeholder_dates_do_not_stop_a_stream(landing, target):
     land(landing, REGISTER, [registration(1, day) for day in days])
     job.run(landing)
     assert_rows(job.table.read().select("register_date"), [(on(day),) for day in days])
+
+
+def test_landed_files_without_a_column_are_refused(landing, target):
+    write_file(Path(landing.path(REGISTER.name), "1.parquet"), LOGIN, [login(1, "2024-03-01")])
+    with pytest.raises(SchemaError, match="country_code is missing"):
+        NewUsers(target).run(landing)

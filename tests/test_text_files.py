@@ -93,6 +93,11 @@ def test_reload_does_not_undo_a_merged_deletion(spark, staging, target):
     assert loaded_ids(target) == [2, 3]
 
 
+def test_missing_staging_folder_is_refused(tmp_path, target):
+    with pytest.raises(ValueError, match="no staged files"):
+        loading.load_files(str(tmp_path / "absent"), REGISTER_BY_DAY, target)
+
+
 def test_new_users_straight_from_files(staging, target):
     loading.publish_nru_from_files(str(staging), target)
     expected = [("prd", "g1", country, on("2024-04-02"), 1) for country in ("KR", "")]
