@@ -34,6 +34,16 @@ def names_in(spark: SparkSession, folder: str) -> set[str]:
     return {entry.getPath().getName() for entry in file_system.listStatus(path)}
 
 
+def write_new(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file; an existing one is an error."""
+    file_system, hadoop_path = _locate(spark, path)
+    stream = file_system.create(hadoop_path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 @dataclass(frozen=True)
 class Markers:
     """A durable set of short names, such as finished days, kept as empty files in a folder.
