@@ -16,16 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.llm import learning
-from playtally.llm.tables import doc_id, text_bytes
+from playtally.llm.tables import doc_id, stored, text_bytes
 from playtally.llm.tasks import text_function
 from playtally.llm.terms import SparseRows, term_shares, word_terms
 
 THRESHOLD = 0.7
 
-# The likelihood-ratio statistic that one term in ten thousand reaches by chance.
-_MIN_EVIDENCE = 15.0
-_WEIGHT_PENALTY = 0.1
-_FACTOR_PENALTY = 1.0
+_WEIGHT_PENALTY, _FACTOR_PENALTY = 1.0, 2.0
 
 
 @dataclass(frozen=True)
@@ -54,6 +51,7 @@ def train_toxicity(
     labels: DataFrame,
     label: str = "toxic",
     rank: int = 4,
+    miss_cost: float = 4.0,
     max_examples: int = 20_000,
     max_terms: int = 8192,
 ) -> ToxicityModel:
@@ -63,20 +61,15 @@ def train_toxicity(
 
     Args:
         rank: Factors per term; 0 gives a plain logistic regression.
+        miss_cost: How many clean examples a toxic one weighs in the fit.
         max_examples: Bound on the labelled documents that are sampled for the fit.
         max_terms: Bound on the terms that the model knows.
     """
     labels = labels.select("doc_id", (F.col(label).cast("double") > 0).alias("toxic"))
     examples = learning.sample_examples(docs, labels, "toxic", word_terms, max_examples)
-    cues = _telling_terms(examples, max_terms // 2)
-    # A term that matters only next to a cue shows its effect among the examples that have one.
-    with_cue = examples.where(learning.is_among(cues)).select("example").distinct()
-    partners = _telling_terms(
-        examples.join(F.broadcast(with_cue), "example"), max_terms // 2, either_way=True
-    )
-    vocabulary = np.union1d(cues, partners)
+    vocabulary = _telling_terms(examples, max_terms)
     shares, is_toxic = learning.collect_examples(examples, vocabulary)
-    return _fit(vocabulary, _presence(shares), is_toxic, rank)
+    return _fit(vocabulary, _presence(shares), is_toxic, rank, miss_cost)
 
 
 def score_toxicity(
@@ -104,30 +97,61 @@ def _presence(shares: SparseRows) -> SparseRows:
     return replace(shares, values=np.ones(len(shares.values)))
 
 
-def _telling_terms(examples: DataFrame, max_terms: int, either_way: bool = False) -> np.ndarray:
-    """The terms that occur in toxic examples more often, or also less often, than by chance."""
+def _term_evidence(examples: DataFrame) -> DataFrame:
+    """Per term, its ``toxic_share``, whether that is above average, and how sure the difference is.
+
+    A ``merit`` of 1 is a likelihood ratio as high as the number of examples. The bar thus rises with
+    the sample, as does the number of terms that could clear it by chance.
+    """
     counts = learning.label_counts(examples)
     all_toxic, everything = F.lit(counts.get(1.0, 0)), F.lit(sum(counts.values()))
     toxic, total = F.sum("label"), F.count("*")
 
     def fit(ones: Column, size: Column) -> Column:
-        parts = (F.when(n > 0, n * F.log(n / size)).otherwise(0.0) for n in (ones, size - ones))
-        return sum(parts)
-
-    gain = fit(toxic, total) + fit(all_toxic - toxic, everything - total) - fit(all_toxic, everything)
-    ranked = (
-        examples.where(F.col("term").isNotNull())
-        .groupBy("term")
-        .agg((2 * gain).alias("merit"), (toxic * everything > all_toxic * total).alias("raises"))
-        .where((F.col("merit") >= _MIN_EVIDENCE) & (F.col("raises") | F.lit(either_way)))
+        return sum(F.when(n > 0, n * F.log(n / size)).otherwise(0.0) for n in (ones, size - ones))
+
+    apart = fit(toxic, total) + fit(all_toxic - toxic, everything - total)
+    by_term = examples.where(F.col("term").isNotNull()).groupBy("term")
+    return by_term.agg(
+        ((apart - fit(all_toxic, everything)) / F.log1p(everything)).alias("merit"),
+        (toxic / total).alias("toxic_share"),
+        (toxic * everything > all_toxic * total).alias("raises"),
     )
-    return learning.best_terms(ranked, max_terms)
+
+
+def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
+    """The cues of toxicity, and the partners that decide what an ambiguous cue means.
+
+    A partner need not have any effect of its own, so it is sought among the examples with a cue
+    that often occurs in clean texts too.
+    """
+    is_cue, is_sure = F.col("raises") & (F.col("merit") >= 1), F.col("merit") >= 2
+    cues = stored(_term_evidence(examples).where(is_cue))
+    terms = learning.best_terms(cues, max_terms // 2)
+    ambiguous = learning.best_terms(cues.where(is_sure & (F.col("toxic_share") < 0.75)), max_terms)
+    if not len(ambiguous):
+        return terms
+    doubtful = examples.where(learning.is_among(ambiguous)).select("example").distinct()
+    partners = _term_evidence(examples.join(F.broadcast(doubtful), "example")).where(is_sure)
+    return np.union1d(terms, learning.best_terms(partners, max_terms // 2))
+
+
+def _prior_weights(present: SparseRows, is_toxic: np.ndarray) -> np.ndarray:
+    """Half of what each term would add to the log-odds on its own, less for a rarely seen one.
+
+    Insults come in heaps, and a fit that shrinks towards 0 gives each only a share of their joint
+    effect. Shrinking towards these weights leaves each of them telling where it stands alone.
+    """
+    rate = (is_toxic.sum() + 1) / (len(is_toxic) + 2)
+    toxic, clean = present.transposed_dot(is_toxic), present.transposed_dot(1 - is_toxic)
+    return 0.5 * np.log((toxic / rate + 1) / (clean / (1 - rate) + 1)) * toxic**2 / (toxic**2 + 25)
 
 
 def _fit(
-    vocabulary: np.ndarray, present: SparseRows, is_toxic: np.ndarray, rank: int
+    vocabulary: np.ndarray, present: SparseRows, is_toxic: np.ndarray, rank: int, miss_cost: float
 ) -> ToxicityModel:
-    size = len(vocabulary)
+    size, costs = len(vocabulary), np.where(is_toxic, miss_cost, 1)
+    prior = np.concatenate([[0], _prior_weights(present, is_toxic), np.zeros(rank * size)])
     penalties = np.repeat([_WEIGHT_PENALTY, _FACTOR_PENALTY], [1 + size, rank * size])
 
     def model_at(point: np.ndarray) -> ToxicityModel:
@@ -135,16 +159,17 @@ def _fit(
         return ToxicityModel(vocabulary, float(point[0]), point[1 : 1 + size], factors)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        model = model_at(point)
+        model, pull = model_at(point), penalties * (point - prior)
         log_odds, sums = model.log_odds(present)
-        errors = learning.sigmoid(log_odds) - is_toxic
+        errors = costs * (learning.sigmoid(log_odds) - is_toxic)
         by_weight = present.transposed_dot(errors)
         by_factor = [
             present.transposed_dot(errors * total) - factor * by_weight
             for factor, total in zip(model.factors, sums)
         ]
-        loss = (np.logaddexp(0, log_odds) - is_toxic * log_odds).sum() + 0.5 * penalties @ point**2
-        return loss, np.concatenate([[errors.sum()], by_weight, *by_factor]) + penalties * point
+        loss = costs @ (np.logaddexp(0, log_odds) - is_toxic * log_odds)
+        gradient = np.concatenate([[errors.sum()], by_weight, *by_factor])
+        return loss + 0.5 * pull @ (point - prior), gradient + pull
 
     factors = np.random.default_rng(0).normal(0, 0.05, rank * size)
-    return model_at(learning.minimize(objective, np.concatenate([np.zeros(1 + size), factors])))
+    return model_at(learning.minimize(objective, np.concatenate([prior[: 1 + size], factors])))

@@ -18,7 +18,9 @@ def stage_results(spark, docs, data_dir):
     return results
 
 
-def test_every_stage_takes_effect_and_spares_clean_documents(spark, sample_dir):
+def test_every_stage_takes_effect_and_spares_clean_documents(spark, data_root):
+    # The smaller samples hold no different texts whose fingerprints are close.
+    sample_dir = str(data_root / "sf0.1")
     docs = read_table(spark, sample_dir, "documents")
     *filtered, packed = stage_results(spark, docs, sample_dir).values()
     kept = [set(rows_of(result)) for result in (docs, *filtered)]
