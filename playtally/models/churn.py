@@ -16,18 +16,24 @@ from playtally.schemas import ACCOUNT, BY_ACCOUNT
 from playtally.session import materialize
 
 HORIZON_DAYS = 14
-# Earlier cut-offs, one horizon apart, whose known outcomes are the training examples.
-TRAINING_PERIODS = 3
 # Numbers of days before a cut-off in which an account's active days are counted.
 RECENT_SPANS = (7, 14, 28)
 
 
-def predict_churn(login: DataFrame, register: DataFrame, cutoff: date) -> DataFrame:
+def predict_churn(
+    login: DataFrame, register: DataFrame, cutoff: date, training_periods: int = 3
+) -> DataFrame:
     """``churn_probability`` of each account that was active in the horizon before ``cutoff``.
 
     ``churned`` tells whether the log has no login of it in the horizon from ``cutoff`` on.
+
+    Args:
+        training_periods: Bounds the training examples to the accounts' known outcomes at this
+            many earlier cut-offs, one horizon apart. Features always cover the whole history.
     """
-    cutoffs = [add_days(cutoff, -HORIZON_DAYS * n) for n in range(TRAINING_PERIODS + 1)]
+    if training_periods < 1:
+        raise ValueError("there must be at least one training period")
+    cutoffs = [add_days(cutoff, -HORIZON_DAYS * n) for n in range(training_periods + 1)]
     features = _features()
     snapshots = materialize(_snapshots(login, register, cutoffs)).withColumns(features)
     is_current = F.col("cutoff") == cutoff

@@ -46,10 +46,13 @@ def player_segments(spark: SparkSession, data_dir: str, as_of: date = AFTER_SEAS
 
 
 def churn_prediction(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 3, 18)
+    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 3, 18), training_periods: int = 3
 ) -> DataFrame:
-    """The chance that each recently active account stays away for two weeks from ``cutoff``."""
-    scored = predict_churn(*read_logs(spark, data_dir), cutoff)
+    """The chance that each recently active account stays away for two weeks from ``cutoff``.
+
+    The model learns from the ``training_periods`` fortnights before that.
+    """
+    scored = predict_churn(*read_logs(spark, data_dir), cutoff, training_periods)
     quality = measure_quality(scored, "churn_probability", "churned")
     logger.info("churn from %s: %s", cutoff, quality)
     return scored
