@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.bits import bit_set
 from playtally.operators.selection import dated, not_null
+from playtally.operators.skew import lookup_join
 from playtally.session import materialize
 
 _SYSTEM_SLOTS = 16
@@ -21,8 +22,7 @@ _SYSTEM_SLOTS = 16
 def known_markets(register: DataFrame, countries: DataFrame) -> DataFrame:
     """``known_market`` of each ``uid`` whose registrations point to exactly one market."""
     return (
-        not_null(register, "uid")
-        .join(not_null(countries, "market"), "country_code")
+        lookup_join(not_null(register, "uid"), not_null(countries, "market"), ["country_code"])
         .groupBy("uid")
         .agg(F.min("market").alias("known_market"), F.max("market").alias("other"))
         .where(F.col("known_market") == F.col("other"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playtally.functions.dates import DateWindow, add_days
 from playtally.operators.libraries import count_libraries, shared_users, user_libraries
 from playtally.operators.selection import before, not_null, within
-from playtally.operators.skew import salted_join
+from playtally.operators.skew import lookup_join, salted_join
 from playtally.schemas import PLAYER
 from playtally.session import materialize
 
@@ -38,14 +38,11 @@ def recommend_games(login: DataFrame, cutoff: date, places: int = 3) -> DataFram
     catalogue = materialize(_catalogue(plays))
 
     # Whatever a library holds, its size plus ``places`` of the largest games leave enough over.
-    fallbacks = libraries.select(
-        "games", F.explode(F.sequence(F.lit(0), F.size("games") + places - 1)).alias("size_rank")
-    ).join(catalogue.select("size_rank", "game_id", F.lit(0.0).alias("score")), "size_rank")
-    related = (
-        libraries.select("games", F.explode("games").alias("played"))
-        .join(_affinities(libraries, catalogue), "played")
-        .drop("played")
-    )
+    size_rank = F.explode(F.sequence(F.lit(0), F.size("games") + places - 1)).alias("size_rank")
+    unscored = catalogue.select("size_rank", "game_id", F.lit(0.0).alias("score"))
+    fallbacks = lookup_join(libraries.select("games", size_rank), unscored, ["size_rank"])
+    played = libraries.select("games", F.explode("games").alias("played"))
+    related = salted_join(played, _affinities(libraries, catalogue), ["played"]).drop("played")
 
     def first_by(*order: Column | str) -> Column:
         ranked = F.sort_array(F.collect_list(F.struct(*order, "game_id")))
@@ -114,10 +111,7 @@ def count_hits(recommendations: DataFrame, login: DataFrame, period: DateWindow)
     """Score the recommendations made at the start of ``period`` by the logins in it."""
     known_games = before(login, period.start).select("game_id").distinct()
     tried = (
-        within(login, period)
-        .select(*PLAYER)
-        .distinct()
-        .join(known_games, "game_id")
+        lookup_join(within(login, period).select(*PLAYER).distinct(), known_games, ["game_id"])
         .join(recommendations, "uid")
         .where(~F.array_contains("games", F.col("game_id")))
     )

@@ -88,3 +88,10 @@ def salted_join(
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     salted = rows.withColumn("salt", F.spark_partition_id() % salts)
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A :func:`salted_join` on codes with so few values, such as countries, that all are busy."""
+    return salted_join(rows, lookup, keys, how, is_busy=F.lit(True))

@@ -12,6 +12,7 @@ from playtally.functions.times import local_date, slot_start, zone_or_utc
 from playtally.operators.attribution import country_or_unknown, with_country
 from playtally.operators.counting import distinct_users
 from playtally.operators.selection import account_rows, dated, not_null
+from playtally.operators.skew import lookup_join
 from playtally.operators.timelines import states_by_day
 from playtally.schemas import ACCOUNT, BY_ACCOUNT, GAME
 
@@ -75,8 +76,7 @@ def dau_local_day(login: DataFrame, register: DataFrame, countries: DataFrame) -
     zones = countries.select("country_code", "market", zone.alias("zone"))
     local_dates = F.array(*(local_date(F.col(end), F.col("zone")) for end in ("head", "tail")))
     located = (
-        with_country(quarters, register)
-        .join(zones, "country_code", "left")
+        lookup_join(with_country(quarters, register), zones, ["country_code"], "left")
         .fillna({"zone": "UTC"})
         .withColumn("local_date", F.explode(F.array_distinct(local_dates)))
     )
