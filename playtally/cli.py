@@ -12,12 +12,23 @@ from datetime import UTC, date, datetime
 from functools import partial
 
 from playtally.functions.dates import ONE_DAY, DateWindow, parse_date
-from playtally.jobs import exporting, incremental, loading, merging, recovery, restatement
+from playtally.jobs import (
+    erasure,
+    expiry,
+    exporting,
+    history,
+    incremental,
+    loading,
+    merging,
+    recovery,
+    restatement,
+)
 from playtally.jobs.compaction import compact
 from playtally.jobs.publishing import backfill, backfill_active_users, read_inputs, run_metrics
 from playtally.jobs.reporting import REPORTS, ReportInputs, publish_report
 from playtally.plans.metrics import METRICS
 from playtally.schemas import (
+    ERASURE_REQUESTS,
     LATE_LOGIN,
     LOGIN,
     LOGIN_BY_DAY,
@@ -151,6 +162,28 @@ def _compact(args: argparse.Namespace) -> None:
     print(f"{len(days)} days rewritten")
 
 
+def _erase(args: argparse.Namespace) -> None:
+    """Remove the users in the source's erasure requests from both of the target's stored logs."""
+    requests, target = _source(args).read(ERASURE_REQUESTS), _folder(args, args.target)
+    for name, spec in _STORED_LOGS.items():
+        print(f"{name}: {erasure.erase_users(requests, target.table(spec)).count()} days rewritten")
+
+
+def _expire(args: argparse.Namespace) -> None:
+    """Replace the old days of the target's stored login log by a daily archive."""
+    days = expiry.expire_logins(_folder(args, args.target), args.as_of, args.keep_days)
+    print(f"{len(days)} days archived")
+
+
+def _history(args: argparse.Namespace) -> None:
+    """Record the source's registration changes in a history, which starts from the source's log."""
+    source, target = _source(args), _folder(args, args.target)
+    changes = source.read(REGISTER_CHANGES)
+    if not target.table(history.REGISTER_HISTORY).exists():
+        history.start_history(source.read(REGISTER), target)
+    print(f"{len(history.record_changes(changes, target))} days rewritten")
+
+
 def _restate(args: argparse.Namespace) -> None:
     """Correct published metrics for the source's late logins or registration changes."""
     source, target = _source(args), _folder(args, args.target)
@@ -237,7 +270,7 @@ def _parser() -> argparse.ArgumentParser:
 
     report = command("report", _report)
     report.add_argument("reports", nargs="+", choices=REPORTS, metavar="REPORT", help="%(choices)s")
-    report.add_argument("--first", type=_date, help="use the logins from this day on; default: all")
+    report.add_argument("--first", type=_date, help="first day to report on; default: all")
     add_as_of(report)
     add_preview(report)
 
@@ -253,6 +286,12 @@ def _parser() -> argparse.ArgumentParser:
     command("merge", _merge).add_argument("log", choices=_STORED_LOGS)
     command("compact", _compact, has_source=False).add_argument("log", choices=_STORED_LOGS)
 
+    command("erase", _erase)
+    command("history", _history)
+    expire = command("expire", _expire, has_source=False)
+    expire.add_argument("--keep-days", type=int, required=True, help="days that stay in the log")
+    add_as_of(expire)
+
     restate = command("restate", _restate)
     restate.add_argument("metrics", choices=["active-users", "retention"])
     add_as_of(restate)

@@ -7,6 +7,7 @@ import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
+from itertools import groupby
 from typing import Protocol
 
 from pyspark.sql import Column
@@ -51,6 +52,16 @@ class DateWindow:
         return [add_days(self.start, n) for n in range((self.end - self.start).days + 1)]
 
 
+ALL_DAYS = DateWindow(date.min, date.max)
+
+
+def runs_of(days: Iterable[date]) -> list[DateWindow]:
+    """The fewest windows that hold exactly ``days``, earliest first."""
+    numbered = enumerate(sorted(set(days)))
+    runs = (list(run) for _, run in groupby(numbered, lambda pair: pair[1].toordinal() - pair[0]))
+    return [DateWindow(run[0][1], run[-1][1]) for run in runs]
+
+
 def days_in(windows: Iterable[DateWindow]) -> set[date]:
     """The days that lie in any of ``windows``."""
     return {day for window in windows for day in window.days()}

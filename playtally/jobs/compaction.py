@@ -14,22 +14,17 @@ SMALL_FILE_BYTES = 4 * 2**20
 
 
 def compact(table: ParquetTable, small_bytes: int = SMALL_FILE_BYTES) -> set[Partition]:
-    """Rewrite the partitions that have several files with a mean size below ``small_bytes``.
+    """Rewrite the partitions that have several files below ``small_bytes``.
 
-    The partitions are chosen from a listing alone. They keep every row, and every column that
-    any of their files has.
+    The partitions are chosen from a listing alone, whatever large files they hold besides. Each is
+    replaced whole, and keeps every row and every column that any of its files has.
 
     Returns:
         The partitions that were rewritten.
     """
     stored_by = table.spec.stored_by
-    fragmented = (
-        table.file_sizes()
-        .groupBy(stored_by)
-        .agg(F.count("*").alias("files"), F.avg("bytes").alias("mean_bytes"))
-        .where((F.col("files") > 1) & (F.col("mean_bytes") < small_bytes))
-    )
-    files = dict(fragmented.select(stored_by, "files").collect())
+    small = table.file_sizes().where(F.col("bytes") < small_bytes).groupBy(stored_by).count()
+    files = dict(small.where(F.col("count") > 1).collect())
     if files:
         whole = table.with_all_columns_of(files.keys())
         whole.replace(whole.read(files.keys()))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.changes import null_safe_join
@@ -13,7 +13,7 @@ from playtally.plans.metrics import nru_series
 from playtally.schemas import LOGIN, NRU, REGISTER, STRING, TableSpec, columns
 from playtally.session import cached
 from playtally.sources.parquet import Folder, ParquetTable
-from playtally.sources.staged import parse_lines, read_lines
+from playtally.sources.staged import list_files, parse_lines, read_lines
 
 logger = logging.getLogger(__name__)
 
@@ -27,7 +27,7 @@ def quarantine_of(log: TableSpec) -> TableSpec:
 def load_files(staging_dir: str, log: TableSpec, target: Folder) -> None:
     """Append the good lines below ``staging_dir`` to ``log``, a log that is stored by day.
 
-    A ledger lists the finished files, which are skipped when they are offered again. Stored rows
+    A ledger lists the finished files, which are not opened when offered again. Stored rows
     and quarantined lines carry their ``file_name`` too, so a load that stopped before it reached
     the ledger is completed without doubling anything. Repeated lines within a load all stay.
     """
@@ -35,7 +35,8 @@ def load_files(staging_dir: str, log: TableSpec, target: Folder) -> None:
     ledger = target.subfolder("state").table(
         TableSpec(f"{log.name}_loaded_files", columns(file_name=STRING))
     )
-    offered = read_lines(target.spark, staging_dir).join(ledger.read(), "file_name", "anti")
+    unlisted = list_files(target.spark, staging_dir).join(ledger.read(), "file_name", "anti")
+    offered = read_lines(target.spark, staging_dir).where(_is_any_of(unlisted))
     with cached(parse_lines(offered, log.without_day())) as lines:
         total, damaged = lines.agg(F.count("*"), F.count("reason")).first()
         logger.info("%s: %d new lines, %d of them damaged", log.name, total, damaged)
@@ -79,5 +80,12 @@ def _not_yet_stored(rows: DataFrame, table: ParquetTable, ledger: ParquetTable)
 
 
 def _quarantine(lines: DataFrame, table: ParquetTable) -> None:
+    damaged = lines.where(F.col("reason").isNotNull())
     known_files = table.read().select("file_name").distinct()
-    table.append(lines.where(F.col("reason").isNotNull()).join(known_files, "file_name", "anti"))
+    repeated = known_files.join(damaged.select("file_name").distinct(), "file_name")
+    table.append(damaged.where(~_is_any_of(repeated)))
+
+
+def _is_any_of(files: DataFrame) -> Column:
+    """Whether a line is of one of these offered files. A join would send a file to one task."""
+    return F.col("file_name").isin([file.file_name for file in files.collect()])

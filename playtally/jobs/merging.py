@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.changes import missing_rows, null_safe_join, surplus_rows
-from playtally.operators.skew import salted_join
+from playtally.operators.selection import narrowing_to
+from playtally.operators.skew import find_busy, salted_join
 from playtally.schemas import LOGIN_BY_DAY, REGISTER, REGISTER_BY_DAY, REGISTER_CHANGES, TableSpec
 from playtally.session import materialize
-from playtally.sources.parquet import Folder
+from playtally.sources.parquet import Folder, ParquetTable
 
 logger = logging.getLogger(__name__)
 
@@ -29,6 +30,13 @@ def store_by_day(rows: DataFrame, log: TableSpec, target: Folder) -> None:
     target.table(log).create(_by_day(rows, log))
 
 
+def unstored_rows(delivered: DataFrame, log: DataFrame) -> DataFrame:
+    """The distinct delivered rows that a log lacks. Stored rows of other ids are not shuffled."""
+    lowest, highest = delivered.agg(F.min("id"), F.max("id")).first()
+    in_range = log.where(F.col("id").between(lowest, highest) | F.col("id").isNull())
+    return missing_rows(delivered, in_range.transform(narrowing_to(delivered, ["id"])))
+
+
 def merge_late_logins(delivery: DataFrame, target: Folder) -> DataFrame:
     """Insert the delivered logins that the stored log lacks, each once, and return them.
 
@@ -37,7 +45,7 @@ def merge_late_logins(delivery: DataFrame, target: Folder) -> DataFrame:
     """
     log = target.table(LOGIN_BY_DAY)
     delivered = _by_day(delivery, LOGIN_BY_DAY)
-    inserted = materialize(missing_rows(delivered, log.read(log.partitions_of(delivered))))
+    inserted = materialize(unstored_rows(delivered, log.read(log.partitions_of(delivered))))
     if count := inserted.count():
         log.append(inserted)
     logger.info("inserted %d late logins", count)
@@ -58,7 +66,8 @@ def describe_merge(merged: DataFrame, inserted: DataFrame) -> DataFrame:
     )
 
 
-def _is_valid_change() -> Column:
+def is_valid_change() -> Column:
+    """Whether a change has a time and is an insert, an update or a delete."""
     known_type = F.coalesce(F.col("change_type").isin("I", "U", "D"), F.lit(False))
     return known_type & F.col("changed_at").isNotNull()
 
@@ -67,29 +76,34 @@ def final_changes(changes: DataFrame) -> DataFrame:
     """Each id's last valid change, by ``changed_at`` and then ``change_id``."""
     change = F.struct(*REGISTER_CHANGES.column_names)
     return (
-        changes.where(_is_valid_change())
+        changes.where(is_valid_change())
         .groupBy("id")
         .agg(F.max_by(change, F.struct("changed_at", "change_id")).alias("last"))
         .select("last.*")
     )
 
 
+def settled_changes(target: Folder) -> ParquetTable:
+    """Every change that was the last of its id at some delivery."""
+    return target.subfolder("state").table(SETTLED_CHANGES)
+
+
 def settle_changes(changes: DataFrame, target: Folder) -> DataFrame:
     """The :func:`final_changes` of the delivered ids, over this and all earlier deliveries.
 
     The winners are remembered in ``target``, so that an old change which is delivered late
     cannot undo a newer one or bring a deleted row back.
     """
-    history = target.subfolder("state").table(SETTLED_CHANGES)
+    history = settled_changes(target)
     earlier = history.read().join(changes.select("id").distinct(), "id", "semi")
     final = materialize(final_changes(changes.select(earlier.columns).unionByName(earlier)))
     history.append(final.join(earlier, "change_id", "anti"))
     return final
 
 
-def replaced_rows(register: DataFrame, final: DataFrame) -> DataFrame:
-    """The rows of the log that :func:`final_changes` take away."""
-    return salted_join(register, final.select("id"), ["id"], "semi")
+def replaced_rows(register: DataFrame, final: DataFrame, is_busy: Column) -> DataFrame:
+    """The rows of the log that :func:`final_changes` take away; ``is_busy`` tells its busy ids."""
+    return salted_join(register, final.select("id"), ["id"], "semi", is_busy)
 
 
 def replacement_rows(final: DataFrame) -> DataFrame:
@@ -97,9 +111,9 @@ def replacement_rows(final: DataFrame) -> DataFrame:
     return final.where(F.col("change_type") != "D").select(REGISTER.column_names)
 
 
-def apply_changes(register: DataFrame, final: DataFrame) -> DataFrame:
+def apply_changes(register: DataFrame, final: DataFrame, is_busy: Column) -> DataFrame:
     """The log after :func:`final_changes`: a changed id has one row left, a deleted id none."""
-    untouched = salted_join(register, final.select("id"), ["id"], "anti")
+    untouched = salted_join(register, final.select("id"), ["id"], "anti", is_busy)
     return untouched.select(REGISTER.column_names).unionByName(replacement_rows(final))
 
 
@@ -112,13 +126,14 @@ def merge_register_changes(changes: DataFrame, target: Folder) -> set[date | Non
         The days whose rows changed, which are the only ones rewritten.
     """
     quarantine = target.table(INVALID_CHANGES)
-    quarantine.append(missing_rows(changes.where(~_is_valid_change()), quarantine.read()))
+    quarantine.append(missing_rows(changes.where(~is_valid_change()), quarantine.read()))
 
     log = target.table(REGISTER_BY_DAY)
     final = settle_changes(changes, target)
     replacements = _by_day(replacement_rows(final), REGISTER_BY_DAY)
-    replaced = replaced_rows(log.read(), final)
+    is_busy = find_busy(log.read(), ["id"])
+    replaced = replaced_rows(log.read(), final, is_busy)
     days = log.partitions_of(surplus_rows(replaced, replacements))
-    log.rewrite(days, _by_day(apply_changes(log.read(days), final), REGISTER_BY_DAY))
+    log.rewrite(days, _by_day(apply_changes(log.read(days), final, is_busy), REGISTER_BY_DAY))
     logger.info("registration changes rewrote %d days", len(days))
     return days

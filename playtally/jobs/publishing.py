@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import DateWindow, parse_date
+from playtally.functions.dates import ALL_DAYS, DateWindow, parse_date
 from playtally.operators.selection import within
 from playtally.plans.metrics import (
     ACTIVE_USER_COUNTS,
@@ -61,12 +61,8 @@ def run_metrics(
     """
     metrics = [metric_named(name) for name in job_names]
     as_of = parse_date(str(as_of))
-    needed = {spec.name: spec for metric in metrics for spec in metric.inputs}
-    logs = {name: source.read(spec) for name, spec in needed.items()}
-    return [
-        _run(metric, [logs[spec.name] for spec in metric.inputs], as_of, target, preview_rows)
-        for metric in metrics
-    ]
+    inputs = [read_inputs(metric, source, metric.period.before(as_of)) for metric in metrics]
+    return [_run(*job, as_of, target, preview_rows) for job in zip(metrics, inputs)]
 
 
 def _run(
@@ -93,9 +89,10 @@ def _publish(table: TableSpec, result: DataFrame, target: Target, preview_rows:
         return Written() if result.isEmpty() else target.publish(table, result)
 
 
-def read_inputs(metric: Metric, source: Source) -> list[DataFrame]:
-    """The logs that the metric's plans take."""
-    return [source.read(spec) for spec in metric.inputs]
+def read_inputs(metric: Metric, source: Source, used: DateWindow = ALL_DAYS) -> list[DataFrame]:
+    """The logs that the metric's plans take, of the first of which only ``used`` will be used."""
+    events, *others = metric.inputs
+    return [source.read(events, used), *map(source.read, others)]
 
 
 def backfill(
@@ -110,8 +107,9 @@ def backfill(
     A bound that is not given is open. Other dates in the table are kept.
     """
     metric, end_days = metric_named(job_name), DateWindow(first or date.min, last or date.max)
-    events, *others = read_inputs(metric, source)
-    rows = metric.series(within(events, _days_needed([metric], end_days)), *others)
+    needed = _days_needed([metric], end_days)
+    events, *others = read_inputs(metric, source, needed)
+    rows = metric.series(within(events, needed), *others)
     _publish_range(metric, rows, target, end_days)
 
 
@@ -121,7 +119,8 @@ def backfill_active_users(
     """Like :func:`backfill` for dau, wau and mau, which share one scan and one join of the logs."""
     metrics = [METRICS[name] for name in ACTIVE_USER_COUNTS]
     end_days = DateWindow(first or date.min, last or date.max)
-    login = within(source.read(LOGIN), _days_needed(metrics, end_days))
+    needed = _days_needed(metrics, end_days)
+    login = within(source.read(LOGIN, needed), needed)
     with cached(user_calendars(login, source.read(REGISTER))) as calendars:
         for name, count in ACTIVE_USER_COUNTS.items():
             _publish_range(METRICS[name], count(calendars), target, end_days)

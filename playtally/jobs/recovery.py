@@ -8,12 +8,12 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import ONE_DAY, DateWindow
+from playtally.functions.dates import ONE_DAY, DateWindow, days_in, is_one_of
 from playtally.jobs.publishing import read_inputs
 from playtally.operators.selection import on_days
-from playtally.plans.metrics import Metric, metric_named
-from playtally.plans.schedule import missed_days
-from playtally.schemas import JOB_RUNS
+from playtally.plans.metrics import ACTIVE_USER_COUNTS, Metric, metric_named, user_calendars
+from playtally.plans.schedule import missed_days, succeeded_windows
+from playtally.schemas import JOB_RUNS, LOGIN, REGISTER
 from playtally.session import cached
 from playtally.sources.files import Markers
 from playtally.sources.parquet import Folder
@@ -54,7 +54,7 @@ def publish_days(
         The days that this call finished.
     """
     metric = _daily_metric(job_name)
-    events, *others = read_inputs(metric, source)
+    events, *others = read_inputs(metric, source, days)
     progress = Markers(state.spark, state.path(f"{job_name}_finished_days"))
     finished = progress.names()
     pending = [day for day in days.days() if day.isoformat() not in finished]
@@ -82,6 +82,17 @@ def catch_up(job_name: str, expected: DateWindow, source: Source, target: Target
     missed = sorted(row.day for row in gaps.collect())
     logger.info("%s: missed days: %s", job_name, ", ".join(map(str, missed)) or "none")
     if missed:
-        events, *others = read_inputs(metric, source)
+        events, *others = read_inputs(metric, source, DateWindow(missed[0], missed[-1]))
         target.publish(metric.table, metric.series(on_days(events, missed), *others))
     return missed
+
+
+def restore_active_users(source: Source, target: Target) -> None:
+    """Publish again, in one pass, the days, weeks and months that successful runs had published."""
+    job_runs = source.read(JOB_RUNS)
+    windows = {name: succeeded_windows(job_runs, name) for name in ACTIVE_USER_COUNTS}
+    login = on_days(source.read(LOGIN), days_in(set().union(*windows.values())))
+    with cached(user_calendars(login, source.read(REGISTER))) as calendars:
+        for name, count in ACTIVE_USER_COUNTS.items():
+            table, end_days = metric_named(name).table, [window.end for window in windows[name]]
+            target.publish(table, count(calendars).where(is_one_of(table.stored_by, end_days)))

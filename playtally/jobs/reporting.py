@@ -19,7 +19,6 @@ from playtally.models.markets import infer_markets
 from playtally.models.recommendation import by_place, recommend_games
 from playtally.models.return_curve import fit_return_curve
 from playtally.models.segments import segment_accounts
-from playtally.operators.selection import between
 from playtally.plans import (
     abuse,
     audience,
@@ -46,7 +45,10 @@ DASHBOARD_PERIOD = TrailingDays(90)
 
 @dataclass(frozen=True)
 class ReportInputs:
-    """What a report may ask for. Only the tables that it does ask for have to exist."""
+    """What a report may ask for. Only the tables that it does ask for have to exist.
+
+    ``first`` is the first day to report on. The logs always come with all their history.
+    """
 
     source: Source
     as_of: date
@@ -54,8 +56,7 @@ class ReportInputs:
 
     @property
     def login(self) -> DataFrame:
-        login = self.source.read(LOGIN)
-        return between(login, self.first) if self.first else login
+        return self.source.read(LOGIN)
 
     @property
     def register(self) -> DataFrame:
@@ -139,10 +140,25 @@ REPORTS: dict[str, Callable[[ReportInputs], DataFrame]] = {
 }
 
 
+def _from_day(name: str, rows: DataFrame, first: date) -> DataFrame:
+    """The rows of a report whose day, week, month or session reaches ``first`` or later."""
+    days = ("login_date", "report_date", "local_date", "reg_date", "login_end_date", "day", "as_of")
+    last_days = {
+        **{column: F.col(column) for column in days},
+        **{column: F.date_add(column, 6) for column in ("week_start", "week", "cohort_week")},
+        "month_start": F.last_day("month_start"),
+        "ended_at": F.to_date("ended_at"),
+    }
+    for column in rows.columns:
+        if column in last_days:
+            return rows.where(last_days[column] >= first)
+    raise ValueError(f"{name} sums up the whole history and cannot start on a first day")
+
+
 def publish_report(name: str, inputs: ReportInputs, target: Folder) -> DataFrame:
     """Store a report in the table ``name``, under its as-of date as ``snapshot_date``.
 
-    A rerun replaces that snapshot and keeps all others.
+    A rerun replaces that snapshot, even by an empty one, and keeps all others.
 
     Returns:
         The snapshot as stored.
@@ -150,7 +166,11 @@ def publish_report(name: str, inputs: ReportInputs, target: Folder) -> DataFrame
     if name not in REPORTS:
         raise ValueError(f"unknown report {name!r}")
     rows = REPORTS[name](inputs).withColumn("snapshot_date", F.lit(inputs.as_of))
+    if inputs.first:
+        rows = _from_day(name, rows, inputs.first)
     table = target.table(TableSpec(name, rows.schema, stored_by="snapshot_date"))
     written = table.replace(rows, F.count("*").alias("rows"))
+    if not written["rows"]:
+        table.clear([inputs.as_of])
     logger.info("%s: wrote %d rows for %s", name, written["rows"], inputs.as_of)
     return table.read([inputs.as_of])

@@ -13,10 +13,18 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import DateWindow, days_in, is_one_of
-from playtally.jobs.merging import apply_changes, replaced_rows, replacement_rows, settle_changes
+from playtally.functions.dates import DateWindow, days_in, is_one_of, runs_of
+from playtally.jobs.merging import (
+    apply_changes,
+    final_changes,
+    replaced_rows,
+    replacement_rows,
+    settle_changes,
+    settled_changes,
+)
 from playtally.operators.changes import changed_counts
-from playtally.operators.selection import between, days_of, on_days, with_day
+from playtally.operators.selection import between, days_of, on_days, with_day, within_any
+from playtally.operators.skew import find_busy
 from playtally.plans.metrics import ACTIVE_USER_COUNTS, METRICS, retention_series, user_calendars
 from playtally.schemas import ACCOUNT, REGISTER, RETENTION, WAU, TableSpec
 from playtally.session import cached, materialize
@@ -71,24 +79,38 @@ def restate_active_users(
 
 
 def restate_retention(
-    login: DataFrame, register: DataFrame, changes: DataFrame, target: Folder
+    login: DataFrame,
+    register: DataFrame,
+    changes: DataFrame,
+    target: Folder,
+    backfilled: DateWindow | None = None,
 ) -> DataFrame:
-    """Bring the retention table in line with ``changes`` to the registrations behind it.
+    """Bring the published days of the retention table in line with changed registrations.
 
-    ``register`` is the log before the changes. Only the registration days that lose or gain a row
-    are counted again, and published rows whose count falls to 0 are deleted.
+    ``register`` is the log before these ``changes``, whether or not earlier ones are merged into
+    it. Only the registration days that lose or gain a row are counted again, and published rows
+    whose count falls to 0 are deleted. Days that were never published stay absent.
+
+    Args:
+        backfilled: Days that are published even where they have no rows, as after a backfill.
 
     Returns:
         The rows that changed, with 0 as the count of a row that was or is absent.
     """
-    final = settle_changes(changes, target)
-    replaced = replaced_rows(register, final).select(REGISTER.column_names)
-    reg_days = days_of(replaced.unionByName(replacement_rows(final)))
-    corrected = apply_changes(on_days(register, reg_days), final)
+    delivered, is_busy = settle_changes(changes, target), find_busy(register, ["id"])
+    settled = settled_changes(target).read()
+    replaced = replaced_rows(register, delivered, is_busy).select(REGISTER.column_names)
+    ever_in_place = replacement_rows(settled.join(delivered.select("id"), "id", "semi"))
+    reg_days = days_of(replaced.unionByName(ever_in_place))
+    corrected = apply_changes(on_days(register, reg_days), final_changes(settled), is_busy)
+
+    table = target.table(RETENTION)
+    published_days = runs_of(table.stored_days()) + ([backfilled] if backfilled else [])
+    logins = within_any(between(login, min(reg_days, default=date.max)), published_days)
     differences = _correct(
         RETENTION,
-        published=target.table(RETENTION).read().where(is_one_of("reg_date", reg_days)),
-        fresh=retention_series(between(login, min(reg_days, default=date.max)), corrected),
+        published=table.read().where(is_one_of("reg_date", reg_days)),
+        fresh=retention_series(logins, on_days(corrected, reg_days)),
         target=target,
     )
     return differences.fillna({"old_count": 0, "new_count": 0})

@@ -1,19 +1,20 @@
-"""Choosing log rows by their day.
+"""Choosing log rows by their day or their keys.
 
-The chosen rows come with a ``day`` column. The conditions are plain comparisons,
+Rows chosen by day come with a ``day`` column. The conditions are plain comparisons,
 which Spark turns into partition pruning or into time ranges for the Parquet or JDBC scan.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import DateWindow, date_literal, is_one_of
+from playtally.functions.dates import DateWindow, date_literal, runs_of
 from playtally.schemas import ACCOUNT, STORED_DAY_COLUMNS
+from playtally.session import materialize
 
 
 def with_day(log: DataFrame) -> DataFrame:
@@ -50,10 +51,37 @@ def before(log: DataFrame, as_of: date) -> DataFrame:
 
 
 def on_days(log: DataFrame, days: Collection[date]) -> DataFrame:
-    """Rows of the listed days."""
-    # A list of dates does not reach a scan of times, but the range around it does.
-    around = between(log, min(days, default=date.min), max(days, default=date.max))
-    return around.where(is_one_of("day", days))
+    """Rows of the listed days. A list of dates would not reach a scan of times, but ranges do."""
+    return within_any(log, runs_of(days))
+
+
+def within_any(log: DataFrame, windows: Sequence[DateWindow]) -> DataFrame:
+    """Rows whose day lies in any of ``windows``."""
+    bounds = [(date_literal(window.start), date_literal(window.end)) for window in windows]
+    return dated(log).where(any_of([F.col("day").between(*both) for both in bounds]))
+
+
+def any_of(conditions: Sequence[Column]) -> Column:
+    """The ``OR`` of any number of conditions, as a balanced tree that the optimizer can walk."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return any_of(conditions[:middle]) | any_of(conditions[middle:])
+
+
+def narrowing_to(
+    batch: DataFrame, keys: Sequence[str], max_keys: int = 4_000_000
+) -> Callable[[DataFrame], DataFrame]:
+    """A step that drops, as they are read, the stored rows whose keys are not in ``batch``.
+
+    The keys are counted first. Up to ``max_keys`` of them are broadcast, as 8-byte hashes. With
+    more, the step passes all rows on, so it may only ever save work and not decide a result.
+    """
+    hashes = materialize(batch.select(F.xxhash64(*keys).alias("wanted_hash")).distinct())
+    if hashes.count() > max_keys:
+        return lambda rows: rows
+    is_wanted = F.xxhash64(*keys) == F.col("wanted_hash")
+    return lambda rows: rows.join(F.broadcast(hashes), is_wanted, "semi")
 
 
 def days_of(log: DataFrame) -> set[date]:

@@ -44,15 +44,20 @@ def window_bounds(job_runs: DataFrame) -> DataFrame:
     )
 
 
+def _successes(job_runs: DataFrame, job_name: str) -> DataFrame:
+    is_success = (F.col("job_name") == job_name) & (F.col("run_state") == SUCCEEDED)
+    return run_windows(job_runs).where(is_success).select("window_start", "window_end").distinct()
+
+
+def succeeded_windows(job_runs: DataFrame, job_name: str) -> set[DateWindow]:
+    """The windows that successful runs of the job covered. This runs a job."""
+    return {DateWindow(*bounds) for bounds in _successes(job_runs, job_name).collect()}
+
+
 def missed_days(job_runs: DataFrame, job_name: str, expected: DateWindow) -> DataFrame:
     """Each ``day`` of ``expected`` on which no window of a successful run of the job ends."""
     every_day = F.explode(F.sequence(F.lit(expected.start), F.lit(expected.end))).alias("day")
-    covered = (
-        run_windows(job_runs)
-        .where((F.col("job_name") == job_name) & (F.col("run_state") == SUCCEEDED))
-        .select(F.col("window_end").alias("day"))
-        .distinct()
-    )
+    covered = _successes(job_runs, job_name).select(F.col("window_end").alias("day"))
     return job_runs.sparkSession.range(1).select(every_day).join(covered, "day", "anti")
 
 

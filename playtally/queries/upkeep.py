@@ -12,9 +12,20 @@ from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
-
-from playtally.functions.dates import DateWindow, add_days
-from playtally.jobs import exporting, incremental, loading, merging, recovery, restatement
+from pyspark.sql import functions as F
+
+from playtally.functions.dates import ALL_DAYS, DateWindow, add_days
+from playtally.jobs import (
+    erasure,
+    expiry,
+    exporting,
+    history,
+    incremental,
+    loading,
+    merging,
+    recovery,
+    restatement,
+)
 from playtally.jobs.compaction import compact
 from playtally.jobs.publishing import backfill, backfill_active_users
 from playtally.plans import reconciliation
@@ -22,6 +33,7 @@ from playtally.plans.metrics import mau
 from playtally.queries.defaults import AFTER_SEASON, SEASON, output_folder, read_logs
 from playtally.schemas import (
     DAU,
+    ERASURE_REQUESTS,
     LATE_LOGIN,
     LOGIN_BY_DAY,
     LOGIN_LINES,
@@ -175,18 +187,72 @@ def restate_retention(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Publish retention, correct it for the registration changes, and list what changed."""
     source, target = Folder(spark, data_dir), output_folder(spark, out_dir)
     backfill("retention", source, target)
-    login, register = read_logs(spark, data_dir)
-    return restatement.restate_retention(login, register, source.read(REGISTER_CHANGES), target)
+    logs, changes = read_logs(spark, data_dir), source.read(REGISTER_CHANGES)
+    return restatement.restate_retention(*logs, changes, target, backfilled=ALL_DAYS)
 
 
 def reconcile_active_users(
-    spark: SparkSession, data_dir: str, last_day: date = SEASON.end, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, published_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the three active-user tables, and check each week and month against its days."""
+    """Check each published week and month against its published days, which missed runs leave out.
+
+    The tables in ``published_dir`` are only read. Without it, they are first restored as the
+    successful runs of the scheduler's history have left them.
+    """
+    published = output_folder(spark, published_dir)
+    if published_dir is None:
+        recovery.restore_active_users(Folder(spark, data_dir), published)
+    tables = [published.table(spec).read() for spec in (DAU, WAU, MAU)]
+    return reconciliation.reconcile_active_users(*tables)
+
+
+def erase_users(
+    spark: SparkSession, data_dir: str, deliveries: int = 2, out_dir: str | None = None
+) -> DataFrame:
+    """Erase the users who asked for it from copies of both logs, and describe each day of each."""
+    source, target = Folder(spark, data_dir), output_folder(spark, out_dir)
+    requests = source.read(ERASURE_REQUESTS)
+
+    def erased(log_name: str, spec: TableSpec) -> DataFrame:
+        log = _stored_log(source, spec, target)
+        receipts = [erasure.erase_users(requests, log) for _ in range(deliveries)]
+        described = erasure.describe_erasure(log, reduce(DataFrame.unionByName, receipts))
+        return described.select(F.lit(log_name).alias("log_name"), "*")
+
+    return erased("login", LOGIN_BY_DAY).unionByName(erased("register", REGISTER_BY_DAY))
+
+
+def expire_old_logins(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AFTER_SEASON,
+    keep_days: int = 90,
+    runs: int = 2,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Archive the old days of a copy of the login log, and describe each game's months."""
     target = output_folder(spark, out_dir)
-    backfill_active_users(Folder(spark, data_dir), target, last=last_day)
-    published = [target.table(spec).read() for spec in (DAU, WAU, MAU)]
-    return reconciliation.reconcile_active_users(*published)
+    log = _stored_log(Folder(spark, data_dir), LOGIN_BY_DAY, target)
+    for _ in range(runs):
+        expiry.expire_logins(target, as_of, keep_days)
+    return expiry.describe_expiry(log, target.table(expiry.LOGIN_ARCHIVE))
+
+
+def register_history(
+    spark: SparkSession, data_dir: str, portions: int = 3, out_dir: str | None = None
+) -> DataFrame:
+    """Every version of each registration, with the period in which it held.
+
+    The changes are recorded in ``portions`` as they were delivered, and the last one twice.
+    """
+    source, target = Folder(spark, data_dir), output_folder(spark, out_dir)
+    table = target.table(history.REGISTER_HISTORY)
+    if not table.exists():
+        history.start_history(source.read(REGISTER), target)
+    deliveries = split_by_id(source.read(REGISTER_CHANGES), portions, "change_id")
+    for delivery in [*deliveries, deliveries[-1]]:
+        history.record_changes(delivery, target)
+    return table.read().drop(table.spec.stored_by)
 
 
 def export_metric_files(

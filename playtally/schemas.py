@@ -109,6 +109,12 @@ REGISTER_CHANGES = TableSpec(
     ),
 )
 
+ERASURE_REQUESTS = TableSpec(
+    "erasure_requests",
+    columns(request_id=BIGINT, uid=BIGINT, requested_at=UTC_TIME),
+    key=("request_id",),
+)
+
 _STAGED_LINES = columns(line_id=BIGINT, file_name=STRING, raw_line=STRING)
 LOGIN_LINES = TableSpec("login_unload", _STAGED_LINES, key=("line_id",))
 REGISTER_LINES = TableSpec("register_unload", _STAGED_LINES, key=("line_id",))

@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playtally.functions.dates import ALL_DAYS, DateWindow
 from playtally.schemas import TableSpec
 from playtally.sources.stores import SchemaError, conform
 
@@ -19,7 +20,7 @@ class CatalogDatabase:
     database: str
     table_names: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self, spec: TableSpec) -> DataFrame:
+    def read(self, spec: TableSpec, used: DateWindow = ALL_DAYS) -> DataFrame:
         name = f"{self.database}.{self.table_names.get(spec.name, spec.name)}"
         if not self.spark.catalog.tableExists(name):
             raise SchemaError(f"{spec.name}: there is no table {name}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -10,10 +11,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
+from playtally.functions.dates import ALL_DAYS, DateWindow, date_literal
 from playtally.operators.changes import null_safe_join
-from playtally.schemas import BIGINT, TableSpec, columns
+from playtally.schemas import BIGINT, STORED_DAY_COLUMNS, TableSpec, columns
 from playtally.session import cached, overridden
 from playtally.sources import files
+from playtally.sources.completeness import require_complete, with_marks
 from playtally.sources.literals import no_rows
 from playtally.sources.stores import SchemaError, Written, checked_schema
 
@@ -35,6 +38,24 @@ def _spelled(partition: Partition) -> str:
     return _NULL_PARTITION if partition is None else str(partition)
 
 
+def _holds_any(folder: str, days: DateWindow) -> bool:
+    return str(days.start) <= folder.partition("=")[2] <= str(days.end)
+
+
+def _in_partitions_of(rows: DataFrame, days: DateWindow) -> DataFrame:
+    """The rows of ``days`` if the table is stored by day, and otherwise all."""
+    for name in set(rows.columns).intersection(STORED_DAY_COLUMNS):
+        if days != ALL_DAYS:
+            return rows.where(F.col(name).between(date_literal(days.start), date_literal(days.end)))
+    return rows
+
+
+def _in_files(rows: DataFrame, folders: Collection[str]) -> list[str]:
+    """The columns that do not come from the names of partition folders."""
+    from_folders = {folder.partition("=")[0] for folder in folders}
+    return [name for name in rows.columns if name not in from_folders]
+
+
 def read_folders(
     spark: SparkSession, path: str, folders: Collection[str], schema: StructType
 ) -> DataFrame:
@@ -63,6 +84,12 @@ class ParquetTable:
             return self.spark.read.schema(schema).parquet(self.path).select(schema.names)
         return read_folders(self.spark, self.path, self._stored_folders(partitions or ()), schema)
 
+    def stored_days(self) -> set[date]:
+        """The days for which a table stored by day has a folder, with or without rows."""
+        folders = [name for name in files.names_in(self.spark, self.path) if "=" in name]
+        values = {name.partition("=")[2] for name in folders} - {_NULL_PARTITION}
+        return set(map(date.fromisoformat, values))
+
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions into which ``rows`` fall. This runs a job."""
         return {row[0] for row in rows.select(self.spec.stored_by).distinct().collect()}
@@ -118,10 +145,18 @@ class ParquetTable:
         with cached(rows.where(listed).select(self.spec.column_names)) as content:
             emptied = set(partitions) - self.partitions_of(content)
             self.replace(content)
+        self.clear(emptied)
+
+    def clear(self, partitions: Collection[Partition]) -> None:
+        """Overwrite each of ``partitions`` with one file without rows."""
         nothing = no_rows(self.spark, self.spec.without_day().schema)
-        for folder in self._stored_folders(emptied):
+
+        def overwrite(folder: str) -> None:
             nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
 
+        with ThreadPoolExecutor(max_workers=8) as writers:
+            list(writers.map(overwrite, self._stored_folders(partitions)))
+
     def merge(self, changes: DataFrame, is_delete: Column | None = None) -> None:
         """Insert or overwrite rows by key; one for which ``is_delete`` holds removes its key.
 
@@ -177,15 +212,17 @@ class Folder:
     def table(self, spec: TableSpec) -> ParquetTable:
         return ParquetTable(self.spark, self.path(spec.name), spec)
 
-    def read(self, spec: TableSpec) -> DataFrame:
+    def read(self, spec: TableSpec, used: DateWindow = ALL_DAYS) -> DataFrame:
         """Read an input table with its declared schema.
 
-        The files' own schema is checked first, as Parquet would fill a missing column with nulls.
-        One partition serves for that, so a large table is listed only once.
+        One file tells the types. Then every file that can hold one of the days ``used`` must have
+        all columns, as Parquet would fill a missing one with nulls.
         """
         path, probe = self.path(spec.name), self.spark.read
-        if partitions := [name for name in files.names_in(self.spark, path) if "=" in name]:
-            found = probe.option("basePath", path).parquet(f"{path}/{min(partitions)}").schema
+        names = files.names_in(self.spark, path)
+        if partitions := [name for name in names if "=" in name]:
+            sample = max(partitions, key=lambda name: (_holds_any(name, used), name))
+            found = probe.option("basePath", path).parquet(f"{path}/{sample}").schema
         elif files.exists(self.spark, path):
             found = probe.parquet(path).schema
         else:
@@ -194,7 +231,10 @@ class Folder:
         # The reader itself widens integers and drops zones, but decimals need a cast afterwards.
         decimals = {f.name.lower(): f for f in found if isinstance(f.dataType, DecimalType)}
         readable = StructType([decimals.get(declared.name, declared) for declared in layout])
-        rows = self.spark.read.schema(readable).parquet(path)
+        rows = self.spark.read.schema(with_marks(readable) if names else readable).parquet(path)
+        if names:
+            require_complete(_in_partitions_of(rows, used), spec.name, _in_files(rows, partitions))
+            rows = rows.select([F.col(name).alias(name, metadata={}) for name in rows.columns])
         return rows.to(layout) if decimals else rows
 
     def publish(self, spec: TableSpec, rows: DataFrame) -> Written:

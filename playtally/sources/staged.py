@@ -10,21 +10,31 @@ from playtally.functions.text import NULL_MARK, parse_field, split_fields
 from playtally.schemas import BIGINT, UTC_TIME, TableSpec
 from playtally.sources import files
 
+_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the text files below ``folder``, as ``file_name`` and ``raw_line``.
 
-    A file is known by its path. Those written by :func:`restore_files` keep their first name.
-    """
+def _read_staged(spark: SparkSession, folder: str, file_format: str, columns: str) -> DataFrame:
+    """A file is known by its path. Those written by :func:`restore_files` keep their first name."""
     if not files.exists(spark, folder):
         raise ValueError(f"there are no staged files at {folder}")
-    reader = spark.read.option("lineSep", "\n")
+    reader = spark.read.format(file_format).option("lineSep", "\n")
     if any(name.startswith("file_name=") for name in files.names_in(spark, folder)):
-        lines = reader.schema("value string, file_name string").text(folder)
-        lines = lines.fillna({"file_name": ""})
-    else:
-        lines = reader.option("recursiveFileLookup", "true").text(folder)
-        lines = lines.withColumn("file_name", F.col("_metadata.file_path"))
+        return reader.schema(f"{columns}, file_name string").load(folder).fillna({"file_name": ""})
+    rows = reader.schema(columns).option("recursiveFileLookup", "true").load(folder)
+    return rows.withColumn("file_name", F.col("_metadata.file_path"))
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of every text file below ``folder``. No file is opened."""
+    return _read_staged(spark, folder, "binaryFile", _LISTING).select("file_name").distinct()
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the text files below ``folder``, as ``file_name`` and ``raw_line``.
+
+    A condition on ``file_name`` keeps the other files from being opened.
+    """
+    lines = _read_staged(spark, folder, "text", "value string")
     return lines.select("file_name", F.col("value").alias("raw_line"))
 
 

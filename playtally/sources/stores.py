@@ -15,6 +15,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from playtally.functions.dates import ALL_DAYS, DateWindow
 from playtally.functions.times import utc_wall_time
 from playtally.schemas import BIGINT, DATE, STORED_DAY_COLUMNS, UTC_TIME, TableSpec
 
@@ -26,8 +27,11 @@ class SchemaError(ValueError):
 class Source(Protocol):
     """A place from which input tables are read."""
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        """Return the table in its declared layout, or raise :class:`SchemaError`."""
+    def read(self, spec: TableSpec, used: DateWindow = ALL_DAYS) -> DataFrame:
+        """Return the whole table in its declared layout, or raise :class:`SchemaError`.
+
+        The caller will use only the days ``used``, so a source need not check the others.
+        """
 
 
 class Written(NamedTuple):

@@ -12,17 +12,13 @@ from playtally.sources.stores import Source
 from playtally.streaming.job import StreamJob
 
 
-def split_by_id(log: DataFrame, portions: int) -> list[DataFrame]:
-    """Cut a log into equally wide ranges of rising ``id`` that together hold every row."""
-    lowest, highest = log.agg(F.min("id"), F.max("id")).first()
-    if lowest is None:
-        return [log] * portions
-    width = highest - lowest + 1
-    starts = [lowest + width * number // portions for number in range(portions + 1)]
-    return [
-        log.where(F.col("id").between(start, after - 1) if start < after else F.lit(False))
-        for start, after in pairwise(starts)
-    ]
+def split_by_id(log: DataFrame, portions: int, column: str = "id") -> list[DataFrame]:
+    """Cut a log into ranges of rising ids with about equally many rows. Null ids come first."""
+    shares = [number / portions for number in range(portions)]
+    _, *cuts = log.agg(F.percentile_approx(column, shares)).first()[0] or [0] * portions
+    row_id = F.col(column)
+    below = [F.lit(False), *((row_id < cut) | row_id.isNull() for cut in cuts), F.lit(True)]
+    return [log.where(~earlier & so_far) for earlier, so_far in pairwise(below)]
 
 
 def replay(job: StreamJob, source: Source, landing: Folder, deliveries: int = 3) -> DataFrame:

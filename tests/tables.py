@@ -24,6 +24,7 @@ INPUTS = (
     schemas.REGISTER_LINES,
     schemas.JOB_RUNS,
     schemas.COUNTRIES,
+    schemas.ERASURE_REQUESTS,
 )
 
 
@@ -201,5 +202,9 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
         "login_unload": _staged(random, schemas.LOGIN, logins[-300:]),
         "register_unload": _staged(random, schemas.REGISTER, registrations),
         "job_runs": runs,
+        "erasure_requests": [
+            {"request_id": number, "uid": uid, "requested_at": None}
+            for number, uid in enumerate([3, 3, 11, -1, 2**63 - 1, 12345, None])
+        ],
         "countries": [dict(zip(schemas.COUNTRIES.column_names, row)) for row in _COUNTRIES],
     }

@@ -9,6 +9,8 @@ from pathlib import Path
 import pytest
 
 from playtally import cli
+from playtally.jobs.expiry import LOGIN_ARCHIVE
+from playtally.jobs.history import REGISTER_HISTORY
 from playtally.schemas import DAU, LOGIN, MAU, NRU, REGISTER, RETENTION, WAU
 from playtally.sources.warehouse import embedded_warehouse
 from tests.compare import assert_rows, data_files, rewritten
@@ -22,6 +24,7 @@ def source(source_with):
         log_register=[registration(1, "2024-02-29 09:00")],
         login_late=[login(2, "2024-02-29 11:00", arrived_at=at("2024-04-01"))],
         register_changes=[change(1, "D", "2024-04-01", {"id": 1})],
+        erasure_requests=[{"request_id": 1, "uid": 2}],
     )
 
 
@@ -95,6 +98,19 @@ def test_load_merge_and_compact(playtally, target, tmp_path):
     assert_rows(target.read(LOGIN).select("uid"), [(2,), (3,)])
 
 
+def test_erase_expire_and_history(playtally, target):
+    playtally("merge login")
+    assert playtally("erase") == "login: 1 days rewritten\nregister: 0 days rewritten\n"
+    assert target.read(LOGIN).isEmpty()
+
+    playtally("merge login")
+    assert playtally("history") == "1 days rewritten\n"
+    assert_rows(target.read(REGISTER_HISTORY).select("valid_to"), [(at("2024-04-01"),)])
+
+    cli.main(["expire", "--keep-days", "1", "--as-of", "2024-03-02", "--target", target.root])
+    assert_rows(target.read(LOGIN_ARCHIVE).select("uid", "logins"), [(2, 1)])
+
+
 def test_export(playtally, target):
     playtally("export nru --as-of 2024-03-01")
     exported = Path(target.path("nru_2024-03-01")).glob("part-*")
@@ -117,6 +133,25 @@ def test_report_keeps_one_snapshot_per_date(playtally, spark, target):
     assert spark.read.parquet(target.path("stickiness")).count() == 2
 
 
+def test_report_that_comes_out_empty_replaces_its_snapshot(playtally, spark, source_with, target):
+    conflicting = source_with(log_register=[registration(1, "2024-03-01", c) for c in ("KR", "US")])
+    line = "report registration_conflicts --as-of 2024-03-02"
+    playtally(line, reading=conflicting.root)
+    assert spark.read.parquet(target.path("registration_conflicts")).count() == 1
+    playtally(line)
+    assert spark.read.parquet(target.path("registration_conflicts")).isEmpty()
+
+
+def test_first_day_bounds_a_report_and_not_its_history(playtally, spark, source_with, target):
+    logins = [login(1, "2024-02-24"), login(1, "2024-03-02"), login(2, "2024-03-02")]
+    line = "report daily_kpi_report growth_accounting --first 2024-03-02 --as-of 2024-03-04"
+    playtally(line, reading=source_with(log_login=logins).root)
+    days = spark.read.parquet(target.path("daily_kpi_report"))
+    assert_rows(days.where("report_date <= '2024-03-02'").select("week_change"), [(1.0,)])
+    weeks = spark.read.parquet(target.path("growth_accounting"))
+    assert_rows(weeks.select("new_users", "retained_users"), [(1, 1)])
+
+
 @pytest.mark.parametrize(
     "line",
     [
@@ -129,6 +164,7 @@ def test_report_keeps_one_snapshot_per_date(playtally, spark, target):
         "run dau --table log_login=log_register",
         "run dau --table log_login=absent",
         "stream nru",
+        "report lifetime_survival --first 2024-03-01",
     ],
 )
 def test_unusable_request_exits_with_status_2_and_writes_nothing(playtally, target, line):

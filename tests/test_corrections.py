@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from playtally.jobs import merging, restatement
+from playtally.jobs import history, merging, restatement
 from playtally.jobs.publishing import backfill, backfill_active_users
 from playtally.plans.metrics import METRICS
 from playtally.schemas import (
@@ -125,3 +125,62 @@ def test_restated_retention_loses_the_rows_that_fall_to_zero(spark, source_with,
             ("g1", "prd", on("2024-03-03"), 1, on("2024-03-06")),
         ],
     )
+
+
+def test_restatement_publishes_no_part_of_an_unpublished_day(spark, source_with, target):
+    logins = [login(uid, day) for uid in (1, 2, 3) for day in ("2024-03-14", "2024-03-15")]
+    source = source_with(log_login=logins, log_register=REGISTRATIONS)
+    backfill("retention", source, target, last=on("2024-03-14"))
+    update = change(1, "U", "2024-04-01", registration(2, "2024-03-02", id=2))
+    logs = source.read(LOGIN), source.read(REGISTER)
+    restatement.restate_retention(*logs, frame(spark, REGISTER_CHANGES, [update]), target)
+    published = target.table(RETENTION).read().select("curr_date", "ret_count")
+    assert_rows(published, 3 * [(on("2024-03-14"), 1)])
+
+
+def test_restatement_respects_earlier_deliveries_that_are_not_merged(spark, source_with, target):
+    source = source_with(
+        log_login=[login(uid, "2024-03-14") for uid in range(4)],
+        log_register=[registration(uid, "2024-03-01", id=uid) for uid in range(4)],
+    )
+    backfill("retention", source, target)
+    logs = source.read(LOGIN), source.read(REGISTER)
+    for delivered in [
+        change(1, "D", "2024-04-01", {"id": 0}),
+        change(2, "U", "2024-04-02", registration(1, "2024-03-05", id=1)),
+        change(3, "D", "2024-04-03", {"id": 1}),
+    ]:
+        restatement.restate_retention(*logs, frame(spark, REGISTER_CHANGES, [delivered]), target)
+    published = target.table(RETENTION).read().select("reg_date", "ret_count")
+    assert_rows(published, [(on("2024-03-01"), 2)])
+
+
+def test_late_changes_correct_the_periods_of_the_history(spark, target):
+    def version(country: str) -> dict:
+        return registration(2, "2024-03-02", country, id=2)
+
+    history.start_history(frame(spark, REGISTER, REGISTRATIONS), target)
+    table = target.table(history.REGISTER_HISTORY)
+    earlier = data_files(table.path)
+    deliveries = [
+        [change(1, "U", "2024-04-05", version("US")), change(2, "X", "2024-04-01", version("??"))],
+        [change(3, "D", "2024-04-03", {"id": 2}), change(4, "U", "2024-04-05", version("DE"))],
+        [change(5, "I", "2024-04-02", version("JP"))],
+    ]
+    for rows in deliveries:
+        history.record_changes(frame(spark, REGISTER_CHANGES, rows), target)
+    assert history.record_changes(frame(spark, REGISTER_CHANGES, deliveries[0]), target) == set()
+    assert rewritten(table.path, earlier) == {"2024-03-02"}
+
+    versions = table.read().where("id = 2")
+    assert_rows(
+        versions.select("country_code", "change_id", "valid_from", "valid_to"),
+        [
+            *2 * [("KR", None, None, at("2024-04-02"))],
+            ("JP", 5, at("2024-04-02"), at("2024-04-03")),
+            ("DE", 4, at("2024-04-05"), None),
+        ],
+    )
+    for instant, countries in {"2024-04-02": [("JP",)], "2024-04-03": []}.items():
+        then = history.registrations_as_of(versions, at(instant))
+        assert_rows(then.select("country_code"), countries)

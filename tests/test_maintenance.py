@@ -1,16 +1,26 @@
-"""Compacting stored logs and reconciling published tables."""
+"""Compacting, erasing from and expiring stored logs, and reconciling published tables."""
 
 from __future__ import annotations
 
+from pathlib import Path
+from unittest.mock import patch
+
+import pytest
 from pyspark.sql import functions as F
 
 from playtally.jobs.compaction import compact
-from playtally.jobs.merging import store_by_day
+from playtally.jobs.erasure import erase_users
+from playtally.jobs.expiry import LOGIN_ARCHIVE, expire_logins
+from playtally.jobs.merging import merge_late_logins, store_by_day
+from playtally.jobs.publishing import backfill_active_users
 from playtally.plans.metrics import dau_series, mau_series, wau
 from playtally.plans.reconciliation import reconcile_active_users
-from playtally.schemas import LOGIN, LOGIN_BY_DAY, REGISTER, STRING
-from tests.compare import assert_rows, data_files, rewritten
-from tests.tables import frame, login, on
+from playtally.queries import upkeep
+from playtally.schemas import ERASURE_REQUESTS, LOGIN, LOGIN_BY_DAY, REGISTER, STRING
+from playtally.sources.parquet import ParquetTable
+from tests.compare import assert_rows, data_files, rewritten, rows_of
+from tests.failures import Crash, crashing
+from tests.tables import at, frame, login, on, write_file
 
 
 def test_compaction_gathers_small_files_and_keeps_all_rows_and_columns(spark, target):
@@ -31,6 +41,18 @@ def test_compaction_gathers_small_files_and_keeps_all_rows_and_columns(spark, ta
     assert_rows(traced.read().select("uid", "file_name"), expected)
 
 
+def test_large_file_does_not_hide_the_small_ones_of_its_day(spark, target):
+    log = target.table(LOGIN_BY_DAY)
+    day = Path(log.path, "login_date=2024-03-01")
+    write_file(day / "part-0.parquet", LOGIN, [login(uid, "2024-03-01") for uid in range(50_000)])
+    for number in range(1, 11):
+        write_file(day / f"part-{number}.parquet", LOGIN, [login(-number, "2024-03-01")])
+
+    assert compact(log, small_bytes=10_000) == {on("2024-03-01")}
+    assert len(data_files(log.path)) < 4
+    assert log.read().distinct().count() == log.read().count() == 50_010
+
+
 def test_table_that_does_not_exist_needs_no_compaction(target):
     assert compact(target.table(LOGIN_BY_DAY)) == set()
 
@@ -51,3 +73,85 @@ def test_reconciliation_finds_missing_days_and_stale_windows(spark):
             ("wau", on("2024-02-01"), 0, 0),
         ],
     )
+
+
+def test_audit_finds_the_week_with_a_missed_run_and_writes_to_no_table(spark, source_with, target):
+    runs = [("dau", "02", "SUCCEEDED"), ("dau", "03", "FAILED"), ("wau", "04", "SUCCEEDED")]
+    source = source_with(
+        log_login=[login(1, "2024-03-01"), login(2, "2024-03-02")],
+        job_runs=[
+            {"run_id": 0, "job_name": job, "started_at": at(f"2024-03-{day}"), "run_state": state}
+            for job, day, state in runs
+        ],
+    )
+    found = upkeep.reconcile_active_users(spark, source.root)
+    assert_rows(found, [("wau", on("2024-02-26"), on("2024-03-03"), 1, 2, 1, 0, 1)])
+
+    backfill_active_users(source, target)
+    published = data_files(target.root)
+    found = upkeep.reconcile_active_users(spark, source.root, target.root)
+    assert_rows(found.select("too_low_groups", "too_high_groups").distinct(), [(0, 0)])
+    assert data_files(target.root) == published
+
+
+def test_erasure_rewrites_only_the_days_of_its_users_and_leaves_no_copy(spark, target):
+    staying = [login(2, "2024-03-01"), login(2, "2024-03-01"), login(None, "2024-03-03")]
+    going = [login(1, "2024-03-01", game_id="g2"), login(1, "2024-03-02"), login(1, None)]
+    traced = LOGIN_BY_DAY.extended(LOGIN.name, "login_date", file_name=STRING)
+    rows = frame(spark, LOGIN, staying + going).withColumn("file_name", F.lit("a.txt"))
+    store_by_day(rows, traced, target)
+    log, earlier = target.table(LOGIN_BY_DAY), data_files(target.path(LOGIN.name))
+    requests = frame(spark, ERASURE_REQUESTS, [{"uid": uid} for uid in (1, 1, 77, None)])
+
+    days = [on("2024-03-01"), on("2024-03-02"), None]
+    assert_rows(erase_users(requests, log), [(day, 1, 1) for day in days])
+    assert "2024-03-03" not in rewritten(log.path, earlier)
+    erased = data_files(log.path)
+    in_any_file = spark.read.parquet(*(f"{log.path}/{name}" for name in erased))
+    assert_rows(in_any_file.select("uid", "file_name"), [(row["uid"], "a.txt") for row in staying])
+    assert erase_users(requests, log).isEmpty()
+    assert data_files(log.path) == erased
+
+
+@pytest.fixture
+def aging_log(spark, target):
+    days = ["1970-01-01", "2024-03-01", "2024-03-01", "2024-03-01 23:59:59", "2024-03-02", None]
+    store_by_day(frame(spark, LOGIN, [login(1, day) for day in days]), LOGIN_BY_DAY, target)
+    return target.table(LOGIN_BY_DAY)
+
+
+def expire(target):
+    return expire_logins(target, as_of=on("2024-03-12"), keep_days=10)
+
+
+def archived_logins(target):
+    return dict(rows_of(target.table(LOGIN_ARCHIVE).read().select("login_date", "logins")))
+
+
+def test_metrics_can_be_rebuilt_from_the_archive_of_expired_days(spark, target, aging_log):
+    register, earlier = frame(spark, REGISTER, []), data_files(aging_log.path)
+    counts = rows_of(dau_series(aging_log.read(), register))
+
+    assert expire(target) == {on("1970-01-01"), on("2024-03-01")}
+    assert rewritten(aging_log.path, earlier) == {"1970-01-01", "2024-03-01"}
+    assert aging_log.read().count() == 2
+    both = aging_log.read().unionByName(target.table(LOGIN_ARCHIVE).read(), True)
+    assert_rows(dau_series(both, register), counts)
+    stored = data_files(target.root)
+    assert expire(target) == set()
+    assert data_files(target.root) == stored
+
+
+def test_stopped_expiry_doubles_nothing_and_late_logins_are_added(spark, target, aging_log):
+    with crashing(ParquetTable, "clear"), pytest.raises(Crash):
+        expire(target)
+    for hour, logins in [("10", 4), ("11", 5)]:
+        merge_late_logins(frame(spark, LOGIN, [login(1, f"2024-03-01 {hour}:00")]), target)
+        expire(target)
+        assert archived_logins(target) == {on("1970-01-01"): 1, on("2024-03-01"): logins}
+
+
+def test_no_day_expires_unless_the_archive_holds_it(target, aging_log):
+    with patch.object(ParquetTable, "replace"), pytest.raises(RuntimeError, match="account for"):
+        expire(target)
+    assert aging_log.read().count() == 6

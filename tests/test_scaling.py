@@ -5,19 +5,23 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from playtally.functions.dates import add_days
 from playtally.jobs.merging import store_by_day
 from playtally.jobs.publishing import backfill_active_users, read_inputs
 from playtally.jobs.reporting import REPORTS, ReportInputs
 from playtally.operators.attribution import with_country
+from playtally.operators.selection import on_days
+from playtally.operators.skew import lookup_join
 from playtally.plans.metrics import METRICS, dau
 from playtally.plans.sessions import login_sessions
 from playtally.queries.defaults import AFTER_SEASON, RUN_DATE
-from playtally.schemas import BY_ACCOUNT, LOGIN, LOGIN_BY_DAY, REGISTER
+from playtally.schemas import BY_ACCOUNT, COUNTRIES, LOGIN, LOGIN_BY_DAY, REGISTER
 from playtally.session import overridden
 from playtally.sources.catalog import CatalogDatabase
 from playtally.sources.parquet import Folder
+from playtally.streaming.replay import split_by_id
 from tests.compare import assert_rows, plan_of, rows_of
-from tests.tables import frame, hostile_tables, login, write_tables
+from tests.tables import frame, hostile_tables, login, on, write_tables
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -84,3 +88,31 @@ def test_logins_of_a_shared_account_are_spread_over_the_tasks_of_a_join(spark, s
     with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
         per_task = dict(joined.groupBy(F.spark_partition_id()).count().collect())
     assert max(per_task.values()) < sum(per_task.values()) / 4
+
+
+def test_each_run_of_listed_days_reaches_the_scan(source):
+    days = [on("2023-12-31"), on("2024-01-01"), on("2024-03-15")]
+    plan = plan_of(on_days(source.read(LOGIN), days))
+    for first, after in [("2023-12-31", "2024-01-02"), ("2024-03-15", "2024-03-16")]:
+        bounds = f"GreaterThanOrEqual(created_dt,{first}T00:00),LessThan(created_dt,{after}T00:00)"
+        assert f"And({bounds})" in plan
+
+
+def test_hundreds_of_separate_days_can_be_listed(source):
+    days, logins = [add_days(RUN_DATE, -2 * n) for n in range(600)], source.read(LOGIN)
+    assert on_days(logins, days).count() == logins.where(F.to_date("created_dt").isin(days)).count()
+
+
+def test_rows_of_one_country_are_spread_over_the_tasks_of_a_lookup(spark, source):
+    rows = spark.range(30_000, numPartitions=32).withColumn("country_code", F.lit("KR"))
+    joined = lookup_join(rows, source.read(COUNTRIES), ["country_code"])
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        per_task = dict(joined.groupBy(F.spark_partition_id()).count().collect())
+    assert sum(per_task.values()) == 30_000 and max(per_task.values()) < 15_000
+
+
+def test_outlying_id_leaves_a_replay_even_portions(spark):
+    ids = [*range(3000), 2**62, None]
+    logins = frame(spark, LOGIN, [login(1, None, id=row_id) for row_id in ids])
+    sizes = [portion.count() for portion in split_by_id(logins, 3)]
+    assert sum(sizes) == len(ids) and min(sizes) > 950

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from playtally.schemas import LOGIN
+from playtally.jobs.merging import store_by_day
+from playtally.jobs.publishing import run_metrics
+from playtally.schemas import LOGIN, LOGIN_BY_DAY, REGISTER, TableSpec
 from playtally.session import materialize, new_work_dir, overridden, shared_dir
 from playtally.sources.catalog import CatalogDatabase
 from playtally.sources.parquet import Folder
 from playtally.sources.stores import SchemaError
 from tests.compare import assert_rows, rows_of
-from tests.tables import frame, login
+from tests.tables import frame, login, write_file
+from tests.work import measured_work
 
 
 @pytest.fixture
@@ -83,3 +88,29 @@ def test_overridden_settings_are_restored_after_a_failure(spark):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
         raise KeyError
     assert spark.conf.getAll == original
+
+
+@pytest.mark.parametrize("folders", [("", ""), ("login_date=2024-03-14", "login_date=2024-03-15")])
+@pytest.mark.parametrize("lost", ["uid", "os_code", "created_dt"])
+def test_one_file_without_a_column_is_refused(spark, tmp_path, target, folders, lost):
+    source = Folder(spark, str(tmp_path))
+    write_file(tmp_path / "log_register.parquet", REGISTER, [])
+    lacking = TableSpec("lacking", StructType([f for f in LOGIN.schema if f.name != lost]))
+    for folder, day in zip(folders, ["2024-03-14", "2024-03-15"]):
+        write_file(tmp_path / LOGIN.name / folder / f"{day}.parquet", LOGIN, [login(1, day)])
+    newest = tmp_path / LOGIN.name / folders[1] / "z.parquet"
+    write_file(newest, lacking, [login(2, "2024-03-15")])
+
+    with pytest.raises(SchemaError, match=f"{lost} is missing"):
+        run_metrics(["nru", "dau"], "2024-03-16", source, target)
+    assert not Path(target.root).exists()
+    if all(folders):
+        assert run_metrics(["dau"], "2024-03-15", source, target)[0].count_total == 1
+
+
+def test_sound_files_without_times_are_checked_by_their_footers(spark, target):
+    rows = frame(spark, LOGIN, [login(uid, "2024-03-01") for uid in range(1000)])
+    store_by_day(rows, LOGIN_BY_DAY, target)
+    with measured_work(spark) as work:
+        target.read(TableSpec(LOGIN.name, rows.drop("created_dt").schema))
+    assert work.rows_read == 0

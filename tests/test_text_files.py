@@ -22,6 +22,7 @@ from playtally.sources.staged import read_lines, restore_files
 from tests.compare import assert_rows, data_files, rows_of
 from tests.failures import Crash
 from tests.tables import change, frame, login, on
+from tests.work import measured_work
 
 GOOD_LINES = [
     "1|0|prd|g1|KR|7|2024-04-02 10:00:00",
@@ -68,6 +69,21 @@ def test_each_file_is_loaded_once(staging, target):
     assert_quarantined_once(target)
 
 
+@pytest.mark.parametrize("folder", ["2024-04-04", "file_name=2024-04-04"])
+def test_loaded_files_are_not_opened_again(spark, tmp_path, target, folder):
+    def deliver(name: str, lines: int) -> None:
+        (tmp_path / "staging" / f"{folder}{name}").mkdir(parents=True)
+        (tmp_path / "staging" / f"{folder}{name}" / "a b.txt").write_text("1|0\n" * lines)
+        loading.load_files(str(tmp_path / "staging"), REGISTER_BY_DAY, target)
+
+    deliver("a", 5000)
+    with measured_work(spark) as work:
+        loading.load_files(str(tmp_path / "staging"), REGISTER_BY_DAY, target)
+    assert work.rows_read < 10
+    deliver("b", 1)
+    assert target.table(loading.quarantine_of(REGISTER)).read().count() == 5001
+
+
 @pytest.mark.parametrize("unreachable", ["log_register", "log_register_loaded_files"])
 def test_stopped_load_is_completed_without_doubling(staging, target, monkeypatch, unreachable):
     append = ParquetTable.append
