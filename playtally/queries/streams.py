@@ -52,17 +52,17 @@ def stream_account_state(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """When and on which system each account was last seen, from a stream of logins."""
-    return _replay(spark, data_dir, out_dir, AccountState).drop("bucket")
+    return _replay(spark, data_dir, out_dir, AccountState)
 
 
 def stream_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each account's sessions, from a stream of logins."""
-    return _replay(spark, data_dir, out_dir, Sessions).drop("end_date")
+    return _replay(spark, data_dir, out_dir, Sessions).drop("start_date", "end_date")
 
 
 def stream_first_login(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Which registrations led to a login within an hour, from streams of both."""
-    return _replay(spark, data_dir, out_dir, FirstLogins).drop("reg_date")
+    return _replay(spark, data_dir, out_dir, FirstLogins)
 
 
 def stream_registration_bursts(

@@ -52,6 +52,16 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session with the SQL settings of ``spark`` and these, whose changes reach no other."""
+    session = spark.newSession()
+    initial = session.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if initial.get(key) != value:
+            session.conf.set(key, value)
+    return session
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks of the session run in this machine's one JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -11,19 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtally.functions.dates import UNIX_EPOCH, add_days, month_start
-from playtally.operators.selection import between, on_days
+from playtally.operators.selection import on_days
 from playtally.schemas import BIGINT, DATE, columns
-from playtally.sources import files
-from playtally.sources.parquet import read_folders
+from playtally.sources.segments import Segments
 
 
 @dataclass(frozen=True)
 class Journal:
-    """A Parquet table of ``schema`` and ``day``, partitioned by month and by the recording batch.
+    """Entries of ``schema`` and ``day``, each with the ``batch_id`` that recorded it.
 
     A batch that runs again after a failure overwrites its own entries, so none is ever doubled.
-    A reader lists only the months it asks for, so its work does not grow with the history. Files
-    are sorted by day; a folder per day would give every straggling login a file of its own.
+    A reader opens only the months it asks for. Files are sorted by day; a folder per day would
+    give every straggling login a file of its own.
     """
 
     spark: SparkSession
@@ -33,51 +32,30 @@ class Journal:
     def record(self, batch_id: int, rows: DataFrame) -> list[date]:
         """Store the entries of a batch and return, in order, the days on which they fall."""
         written = Observation()
-        (
-            rows.select(*self.schema.names, "day")
-            .withColumns({"month": month_start("day"), "batch_id": F.lit(batch_id)})
-            .observe(written, F.collect_set(F.unix_date("day")).alias("days"))
-            .sortWithinPartitions("month", "batch_id", "day")
-            .write.partitionBy("month", "batch_id")
-            .option("partitionOverwriteMode", "dynamic")
-            .mode("overwrite")
-            .parquet(self.path)
-        )
+        days = F.collect_set(F.unix_date("day")).alias("days")
+        self._segments().add(batch_id, rows.observe(written, days))
         return sorted(add_days(UNIX_EPOCH, number) for number in written.get["days"])
 
-    def read(self, days: Collection[date]) -> DataFrame:
-        """All entries of ``days``, each with its ``day`` and ``batch_id``."""
-        months = self._months().intersection(day.replace(day=1) for day in days)
-        return on_days(self._entries(months), days)
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The entries of ``days``, or else all."""
+        if days is None:
+            return self._segments().read()
+        return on_days(self._segments().read({day.replace(day=1) for day in days}), days)
 
-    def read_from(self, first: date = date.min) -> DataFrame:
-        """Like :meth:`read`, for every day from ``first`` on, or else for all."""
-        months = [month for month in self._months() if month >= first.replace(day=1)]
-        return between(self._entries(months), first)
-
-    def entries_of(self, batch_id: int) -> DataFrame:
-        """The entries of one batch."""
-        folders = (f"month={month}/batch_id={batch_id}" for month in self._months())
-        stored = [name for name in folders if files.exists(self.spark, f"{self.path}/{name}")]
-        return self._read(stored).drop("batch_id")
+    def _segments(self) -> Segments:
+        layout = StructType([*self.schema, *columns(day=DATE, batch_id=BIGINT)])
+        return Segments(self.spark, self.path, layout, _by_month, partition_by="month")
 
-    def new_entries_of(self, batch_id: int, days: Collection[date]) -> DataFrame:
-        """The distinct entries of a batch, which fall on ``days``, that no earlier one has."""
-        return (
-            self.read(days)
-            .groupBy(*self.schema.names, "day")
-            .agg(F.min("batch_id").alias("batch_id"))
-            .where(F.col("batch_id") == batch_id)
-            .drop("batch_id")
-        )
 
-    def _months(self) -> set[date]:
-        folders = [name.partition("=") for name in files.names_in(self.spark, self.path)]
-        return {date.fromisoformat(value) for column, _, value in folders if column == "month"}
+def _by_month(entries: DataFrame) -> DataFrame:
+    return entries.withColumn("month", month_start("day")).sortWithinPartitions("month", "day")
 
-    def _entries(self, months: Collection[date]) -> DataFrame:
-        return self._read([f"month={month}" for month in months])
 
-    def _read(self, folders: Collection[str]) -> DataFrame:
-        layout = StructType([*self.schema, *columns(day=DATE, batch_id=BIGINT)])
-        return read_folders(self.spark, self.path, folders, layout)
+def first_seen_in(batch_id: int, entries: DataFrame) -> DataFrame:
+    """The distinct journal ``entries`` of a batch that no earlier one among them has."""
+    return (
+        entries.groupBy([name for name in entries.columns if name != "batch_id"])
+        .agg(F.min("batch_id").alias("batch_id"))
+        .where(F.col("batch_id") == batch_id)
+        .drop("batch_id")
+    )

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import date_literal, is_one_of, widen
+from playtally.functions.dates import DateWindow, date_literal, runs_of, widen
 from playtally.functions.times import HOUR
-from playtally.operators.changes import surplus_rows
-from playtally.operators.selection import account_rows
+from playtally.operators.changes import changed_counts
+from playtally.operators.selection import account_rows, any_of, narrowing_to
 from playtally.operators.timelines import merge_spans, next_within, slot_spans
 from playtally.plans.sessions import SESSION_GAP
 from playtally.schemas import (
@@ -21,7 +21,6 @@ from playtally.schemas import (
     BOOLEAN,
     BY_ACCOUNT,
     DATE,
-    INT,
     LOGIN,
     REGISTER,
     STRING,
@@ -29,31 +28,27 @@ from playtally.schemas import (
     TableSpec,
     columns,
 )
-from playtally.session import cached
-from playtally.sources.files import Markers
+from playtally.sources.journal import Journal, first_seen_in
 from playtally.sources.parquet import Folder
+from playtally.sources.segments import VersionedTable
 from playtally.streaming.job import StreamJob, interleave
 
-_SESSION_TYPES = {
-    **ACCOUNT_TYPES,
-    "started_at": UTC_TIME,
-    "ended_at": UTC_TIME,
-    "login_times": BIGINT,
-}
-
 
 def _times(log: DataFrame) -> DataFrame:
     return account_rows(log).select(*ACCOUNT, "created_dt", "day")
 
 
-class AccountState(StreamJob):
-    """Each account's first and last login, its active days and the system it used last.
+def _narrowing_to_batch(
+    times: Journal, batch_id: int, days: Sequence[date]
+) -> Callable[[DataFrame], DataFrame]:
+    return narrowing_to(times.read(days).where(F.col("batch_id") == batch_id), ACCOUNT)
 
-    The table is split into ``buckets`` by user, a number that must not change once it exists.
-    A batch rewrites the buckets of the accounts it holds.
-    """
+
+class AccountState(StreamJob):
+    """Each account's first and last login, its active days and the system it used last."""
 
     inputs = (LOGIN,)
+    storage = VersionedTable
     result = TableSpec(
         "account_state",
         columns(
@@ -62,16 +57,11 @@ class AccountState(StreamJob):
             last_login_at=UTC_TIME,
             active_days=BIGINT,
             last_os=STRING,
-            bucket=INT,
         ),
         key=tuple(BY_ACCOUNT),
-        stored_by="bucket",
+        stored_by="uid",
     )
 
-    def __init__(self, target: Folder, buckets: int = 16) -> None:
-        super().__init__(target)
-        self._buckets = buckets
-
     def prepare(self, login: DataFrame) -> DataFrame:
         return (
             account_rows(login)
@@ -82,89 +72,80 @@ class AccountState(StreamJob):
                 F.size(F.collect_set("day")).cast("bigint").alias("active_days"),
                 F.max(F.struct("created_dt", "id", "os_code"))["os_code"].alias("last_os"),
             )
-            .withColumn("bucket", F.pmod(F.xxhash64("uid"), self._buckets).cast("int"))
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.table.merge(batch)
+        self.table.upsert(batch_id, batch)
 
 
 class Sessions(StreamJob):
     """Each account's sessions. A late login may extend one, or merge two into one."""
 
     inputs = (LOGIN,)
+    storage = VersionedTable
     result = TableSpec(
         "sessions",
-        columns(**_SESSION_TYPES, end_date=DATE),
-        key=(*BY_ACCOUNT, "started_at"),
-        stored_by="end_date",
+        columns(
+            **ACCOUNT_TYPES,
+            started_at=UTC_TIME,
+            ended_at=UTC_TIME,
+            login_times=BIGINT,
+            start_date=DATE,
+            end_date=DATE,
+        ),
+        # Spark skips files by dates, but not by times without a zone.
+        key=(*BY_ACCOUNT, "started_at", "ended_at", "start_date", "end_date"),
+        stored_by="start_date",
     )
 
     def __init__(self, target: Folder, max_gap: timedelta = SESSION_GAP) -> None:
         super().__init__(target)
         self._max_gap = max_gap
         self._times = self.journal("times", **ACCOUNT_TYPES, created_dt=UTC_TIME)
-        self._changes = self.journal("changes", **_SESSION_TYPES, surplus=BIGINT)
-        self._planned = Markers(target.spark, self.state.path("planned"))
 
     def prepare(self, login: DataFrame) -> DataFrame:
         return _times(login)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # The changes depend on the table, so they are saved before it is touched. A repeated
-        # batch applies the saved ones instead of adding its logins to the sessions again.
-        if str(batch_id) not in self._planned:
-            days = self._times.record(batch_id, batch.distinct())
-            if not days:
-                return
-            self._changes.record(batch_id, self._plan(batch_id, days))
-            self._planned.add(str(batch_id))
-        changes = self._changes.entries_of(batch_id).withColumnRenamed("day", "end_date")
-        self.table.merge(changes, is_delete=F.col("surplus") < 0)
-
-    def _plan(self, batch_id: int, days: Sequence[date]) -> DataFrame:
-        """The sessions that the batch's new login times create (1) and supersede (-1)."""
-        stored = self._sessions_in_reach(batch_id, days)
-        spans = slot_spans(self._times.new_entries_of(batch_id, days), ACCOUNT, self._max_gap)
-        merged = merge_spans(stored.unionByName(spans), BY_ACCOUNT, self._max_gap)
-        changes = surplus_rows(stored, merged.drop("session_no"))
-        return changes.withColumn("day", F.to_date("ended_at"))
-
-    def _sessions_in_reach(self, batch_id: int, days: Sequence[date]) -> DataFrame:
-        """The stored sessions that lie close enough to the batch's logins to be changed by them."""
-        end_date, gap, margin = F.col("end_date"), F.lit(self._max_gap), self._max_gap.days + 1
-        near_days = widen(days, back=margin, ahead=margin)
-        crosses_midnight = F.to_date("started_at") < end_date
-        accounts = self._times.entries_of(batch_id).groupBy(BY_ACCOUNT)
-        reach = accounts.agg(
-            (F.min("created_dt") - gap).alias("since"), (F.max("created_dt") + gap).alias("until")
-        )
-        return (
-            self.table.read()
-            .where(end_date >= date_literal(min(near_days)))
-            .where(is_one_of("end_date", near_days) | crosses_midnight)
-            .join(reach, BY_ACCOUNT)
-            .where((F.col("ended_at") >= F.col("since")) & (F.col("started_at") <= F.col("until")))
-            .select(*_SESSION_TYPES)
+        days = self._times.record(batch_id, batch.distinct())
+        if not days:
+            return
+        of_batch = _narrowing_to_batch(self._times, batch_id, days)
+        # A repeated batch must not see what it wrote before, or it would add its logins again.
+        in_reach = any_of([self._comes_near(run) for run in runs_of(days)])
+        matters = in_reach & (F.col("batch_id") < batch_id)
+        stored = self.table.read(lambda versions: of_batch(versions.where(matters)))
+
+        new_times = first_seen_in(batch_id, of_batch(self._times.read(days)))
+        spans = slot_spans(new_times, ACCOUNT, self._max_gap)
+        spans = spans.union(stored.select(spans.columns))
+        merged = merge_spans(spans, BY_ACCOUNT, self._max_gap).withColumns(
+            {"start_date": F.to_date("started_at"), "end_date": F.to_date("ended_at")}
         )
+        changes = changed_counts(stored, merged, self.result.key, "login_times")
+        versions = {"login_times": F.col("new_count"), "is_deleted": F.isnull("new_count")}
+        self.table.upsert(batch_id, changes.withColumns(versions))
+
+    def _comes_near(self, days: DateWindow) -> Column:
+        """Whether a session lies close enough to ``days`` to be changed by their logins."""
+        margin = self._max_gap.days + 1
+        since = F.date_sub(date_literal(days.start), margin)
+        until = F.date_add(date_literal(days.end), margin)
+        return (F.col("end_date") >= since) & (F.col("start_date") <= until)
 
 
 class FirstLogins(StreamJob):
     """Each registration time of an account, with its first login within the hour, if any."""
 
     inputs = (LOGIN, REGISTER)
+    storage = VersionedTable
     result = TableSpec(
         "first_logins",
         columns(
-            **ACCOUNT_TYPES,
-            registered_at=UTC_TIME,
-            first_login_at=UTC_TIME,
-            activated=BOOLEAN,
-            reg_date=DATE,
+            **ACCOUNT_TYPES, registered_at=UTC_TIME, first_login_at=UTC_TIME, activated=BOOLEAN
         ),
         key=(*BY_ACCOUNT, "registered_at"),
-        stored_by="reg_date",
+        stored_by="uid",
     )
 
     def __init__(self, target: Folder) -> None:
@@ -175,18 +156,17 @@ class FirstLogins(StreamJob):
         return interleave(_times(login), _times(register))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # A login just after midnight may serve a registration of the day before.
-        days = widen(self._times.record(batch_id, batch.distinct()), back=1)
+        days = self._times.record(batch_id, batch.distinct())
         if not days:
             return
-        registrations = self._times.read(days).where("NOT is_login")
-        logins = self._times.read(widen(days, ahead=1)).where("is_login")
-        self.table.replace(
-            next_within(registrations, logins, BY_ACCOUNT, HOUR).select(
-                *ACCOUNT,
-                F.col("created_dt").alias("registered_at"),
-                F.col("next_time").alias("first_login_at"),
-                F.col("next_time").isNotNull().alias("activated"),
-                F.to_date("created_dt").alias("reg_date"),
-            )
+        of_batch = _narrowing_to_batch(self._times, batch_id, days)
+        # A login just after midnight may serve a registration of the day before.
+        registrations = of_batch(self._times.read(widen(days, back=1))).where("NOT is_login")
+        logins = of_batch(self._times.read(widen(days, back=1, ahead=1))).where("is_login")
+        matched = next_within(registrations, logins, BY_ACCOUNT, HOUR).select(
+            *ACCOUNT,
+            F.col("created_dt").alias("registered_at"),
+            F.col("next_time").alias("first_login_at"),
+            F.col("next_time").isNotNull().alias("activated"),
         )
+        self.table.upsert(batch_id, matched)

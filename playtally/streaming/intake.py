@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.dates import widen
 from playtally.functions.times import HOUR, hour_number, slot_start
-from playtally.operators.changes import missing_rows
+from playtally.jobs.merging import unstored_rows
 from playtally.operators.selection import account_rows, dated
 from playtally.schemas import (
     ACCOUNT,
@@ -59,7 +59,7 @@ class DistinctLogins(StreamJob):
             days = self.table.partitions_of(batch)
             if None in days:
                 self.quarantine.replace(_of_batch(batch.where(undated), batch_id))
-            self.table.append(missing_rows(batch.where(~undated), self.table.read(days - {None})))
+            self.table.append(unstored_rows(batch.where(~undated), self.table.read(days - {None})))
 
 
 class LateLogins(StreamJob):

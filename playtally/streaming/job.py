@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from dataclasses import replace
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -11,10 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DataType
 
 from playtally.schemas import TableSpec, columns
-from playtally.session import overridden
+from playtally.session import overridden, own_session
 from playtally.sources import files
+from playtally.sources.completeness import failing_if_incomplete, with_marks
 from playtally.sources.journal import Journal
-from playtally.sources.parquet import Folder
+from playtally.sources.parquet import Folder, ParquetTable
+from playtally.sources.segments import VersionedTable
 from playtally.sources.stores import SchemaError
 
 # A batch revisits the days it touches, so a backlog is cheapest in few large batches.
@@ -37,30 +40,35 @@ def read_landed(landing: Folder, log: TableSpec, batch_bytes: int = BATCH_BYTES)
     """Stream the Parquet files that land in a log's folder, about ``batch_bytes`` at a time.
 
     Raises:
-        SchemaError: If there is no such folder, or the files already in it lack a column.
+        SchemaError: If there is no such folder, or a file already in it lacks a column. Such a
+            file that lands later stops the stream.
     """
     spark, folder = landing.spark, landing.path(log.name)
     if not files.is_folder(spark, folder):
         raise SchemaError(f"{log.name}: {folder} is not a folder in which files can land")
     if any(not name.startswith(("_", ".")) for name in files.names_in(spark, folder)):
         landing.read(log)
-    reader = spark.readStream.schema(log.schema).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(folder).select(log.column_names)
+    reader = spark.readStream.schema(with_marks(log.schema))
+    rows = reader.option("maxBytesPerTrigger", batch_bytes).parquet(folder)
+    return failing_if_incomplete(rows.select(log.column_names), log.name)
 
 
 class StreamJob(ABC):
     """Keeps the table ``result`` in a target folder current from streams of ``inputs``.
 
     All state lies under ``state/`` in that folder, so a job that is started again, in this or
-    another process, goes on where the last one stopped.
+    another process, goes on where the last one stopped. A job works in a session of its own, so
+    that jobs which run side by side do not change each other's settings.
     """
 
     inputs: ClassVar[tuple[TableSpec, ...]]
     result: ClassVar[TableSpec]
+    storage: ClassVar[type[ParquetTable | VersionedTable]] = ParquetTable
 
     def __init__(self, target: Folder) -> None:
-        self.table = target.table(self.result)
-        self.state = target.subfolder(f"state/{self.result.name}")
+        spark = own_session(target.spark, _BATCH)
+        self.table = self.storage(spark, target.path(self.result.name), self.result)
+        self.state = replace(target, spark=spark).subfolder(f"state/{self.result.name}")
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -80,12 +88,13 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.state.path("checkpoint"))
             .trigger(**trigger)
         )
-        spark = self.state.spark
+        spark = streams[0].sparkSession
         with overridden(spark, {key: spark.conf.get(key, _STATE[key]) for key in _STATE}):
             return writer.start()
 
     def run(self, landing: Folder, interval: str | None = None) -> None:
         """Start the job on the files in ``landing`` and wait until it ends."""
+        landing = replace(landing, spark=self.state.spark)
         streams = [read_landed(landing, log) for log in self.inputs]
         self.start(*streams, interval=interval).awaitTermination()
 
@@ -94,7 +103,7 @@ class StreamJob(ABC):
         return Journal(self.state.spark, self.state.path(name), columns(**types))
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with overridden(batch.sparkSession, _BATCH), overridden(self.state.spark, _BATCH):
+        with overridden(batch.sparkSession, _BATCH):
             self.apply(batch, batch_id)
 
 

@@ -8,17 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import SEVEN_DAYS, is_one_of, widen
-from playtally.operators.accounts import account_calendars
+from playtally.functions.dates import SEVEN_DAYS
 from playtally.operators.cohorts import count_retained, join_cohorts
-from playtally.operators.counting import sliding_users
-from playtally.operators.selection import account_rows, dated, not_null
+from playtally.operators.selection import account_rows, between, dated, narrowing_to, not_null
 from playtally.plans.metrics import dau_series
 from playtally.schemas import (
     ACCOUNT,
     ACCOUNT_TYPES,
     BIGINT,
-    BY_PLAYER,
     DATE,
     DAU,
     GAME,
@@ -33,7 +30,7 @@ from playtally.schemas import (
     columns,
 )
 from playtally.session import cached
-from playtally.sources.journal import Journal
+from playtally.sources.journal import Journal, first_seen_in
 from playtally.sources.parquet import Folder, ParquetTable
 from playtally.sources.stores import Source
 from playtally.streaming.job import StreamJob, first_arrivals, interleave
@@ -48,9 +45,9 @@ def _publish_sums(gains: Journal, days: Collection[date], table: ParquetTable) -
 
 
 class DailyActiveUsers(StreamJob):
-    """The dau table. Each batch adds its users to their days, which are then counted again.
+    """The dau table. The state store tells which users are new to a day; they are added to it.
 
-    The countries come from the registration log in ``registrations``, as it is at each batch.
+    They count under the countries that the log in ``registrations`` has for them at that time.
     """
 
     inputs = (LOGIN,)
@@ -59,47 +56,47 @@ class DailyActiveUsers(StreamJob):
     def __init__(self, target: Folder, registrations: Source) -> None:
         super().__init__(target)
         self._registrations = registrations
-        self._users = self.journal("users", **ACCOUNT_TYPES, os_code=STRING)
+        self._gains = self.journal(
+            "gains", **GAME_TYPES, country_code=STRING, os_code=STRING, login_count=BIGINT
+        )
 
     def prepare(self, login: DataFrame) -> DataFrame:
-        return dated(login).select(*ACCOUNT, "os_code", "day")
+        return first_arrivals(dated(login).select(*ACCOUNT, "os_code", "day"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if days := self._users.record(batch_id, batch.distinct()):
-            register = self._registrations.read(REGISTER)
-            self.table.replace(dau_series(self._users.read(days), register))
+        with cached(batch):
+            register = self._registrations.read(REGISTER).transform(narrowing_to(batch, ACCOUNT))
+            gains = dau_series(batch, register).withColumnRenamed("login_date", "day")
+            _publish_sums(self._gains, self._gains.record(batch_id, gains), self.table)
 
 
 class SlidingWeeklyUsers(StreamJob):
-    """Active accounts per game in every seven-day window, those still open included."""
+    """Active accounts per game in every seven-day window, those still open included.
+
+    The state store tells which accounts are new to a window; they are added to it.
+    """
 
     inputs = (LOGIN,)
     result = TableSpec(
         "wau_by_game",
         columns(**GAME_TYPES, login_start_date=DATE, login_end_date=DATE, login_count=BIGINT),
-        key=(*GAME, "login_end_date"),
+        key=(*GAME, "login_start_date", "login_end_date"),
         stored_by="login_end_date",
     )
 
     def __init__(self, target: Folder) -> None:
         super().__init__(target)
-        self._accounts = self.journal("accounts", **ACCOUNT_TYPES)
+        self._gains = self.journal("gains", **GAME_TYPES, login_start_date=DATE, login_count=BIGINT)
 
     def prepare(self, login: DataFrame) -> DataFrame:
-        return account_rows(login).select(*ACCOUNT, "day")
+        end_days = [end for _, end in SEVEN_DAYS.bounds_covering(F.col("day"))]
+        windows = account_rows(login).select(*ACCOUNT, F.explode(F.array(end_days)).alias("day"))
+        return first_arrivals(windows.where(F.col("day") <= date.max))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        reach = SEVEN_DAYS.length - 1
-        end_days = widen(self._accounts.record(batch_id, batch.distinct()), ahead=reach)
-        if not end_days:
-            return
-        calendars = account_calendars(self._accounts.read(widen(end_days, back=reach)))
-        start = F.date_sub("end_day", reach)
-        self.table.replace(
-            sliding_users(calendars, GAME, {"login_count": start}, SEVEN_DAYS.length)
-            .where(is_one_of("end_day", end_days))
-            .withColumns({"login_start_date": start, "login_end_date": F.col("end_day")})
-        )
+        start = F.date_sub("day", SEVEN_DAYS.length - 1).alias("login_start_date")
+        gains = batch.groupBy(*GAME, start, "day").agg(F.count("*").alias("login_count"))
+        _publish_sums(self._gains, self._gains.record(batch_id, gains), self.table)
 
 
 class NewUsers(StreamJob):
@@ -127,7 +124,7 @@ class Retention(StreamJob):
     """The retention table, from two streams of which either may run ahead.
 
     A registration and a login day are counted together exactly once: in the batch that brings
-    whichever of the two arrives last.
+    whichever of the two arrives last. Of all that is stored, only the batch's players are shuffled.
     """
 
     inputs = (LOGIN, REGISTER)
@@ -145,19 +142,18 @@ class Retention(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch.groupBy(batch.columns).agg(F.count("*").alias("rows"))) as tallies:
-            members = tallies.where("NOT is_login").withColumnRenamed("rows", "registrations")
+            joined = tallies.where("NOT is_login").withColumnRenamed("rows", "registrations")
             login_days = self._visits.record(batch_id, tallies.where("is_login"))
-            reg_days = self._members.record(batch_id, members)
+            reg_days = self._members.record(batch_id, joined)
+            of_batch = narrowing_to(tallies, PLAYER)
 
-        all_members = self._members.read_from().drop("batch_id")
-        matches = join_cohorts(all_members, self._visits.new_entries_of(batch_id, login_days))
+        members = of_batch(self._members.read())
+        matches = join_cohorts(
+            members, first_seen_in(batch_id, of_batch(self._visits.read(login_days)))
+        )
         if reg_days:
-            matches = matches.unionByName(self._earlier_visits(batch_id, since=reg_days[0]))
+            visits = of_batch(between(self._visits.read(), reg_days[0]))
+            is_new = F.col("batch_id") == batch_id
+            matches = matches.union(join_cohorts(members.where(is_new), visits.where(~is_new)))
         gains = count_retained(matches).withColumnRenamed("curr_date", "day")
         _publish_sums(self._gains, self._gains.record(batch_id, gains), self.table)
-
-    def _earlier_visits(self, batch_id: int, since: date) -> DataFrame:
-        """Match the batch's registrations with the login days that arrived before them."""
-        members = self._members.entries_of(batch_id)
-        visits = self._visits.read_from(since).where(F.col("batch_id") < batch_id)
-        return join_cohorts(members, visits.join(members, BY_PLAYER, "semi"))

@@ -19,6 +19,7 @@ from playtally.streaming.metrics import DailyActiveUsers, NewUsers, Retention, S
 from tests.compare import assert_matches_sql, assert_rows
 from tests.failures import crashing
 from tests.tables import at, hostile_tables, login, on, registration, write_file, write_tables
+from tests.work import measured_work
 
 STATEMENTS = {
     DailyActiveUsers: "dau_backfill",
@@ -32,8 +33,8 @@ STATEMENTS = {
     RegistrationBursts: "stream_registration_bursts",
     LateLogins: "stream_late_logins",
 }
-# These tables are stored by a column that is no part of their result.
-WITH_STORAGE_COLUMN = (AccountState, Sessions, FirstLogins, RegistrationBursts)
+# Some tables are stored by these columns, which are no part of their result.
+STORAGE_COLUMNS = ("day", "start_date", "end_date")
 
 UNDATED = "SELECT * FROM log_login WHERE created_dt IS NULL"
 TOO_LATE = "SELECT * FROM login_late WHERE arrived_at::DATE - created_dt::DATE > 3"
@@ -75,14 +76,12 @@ def test_shuffled_rows_and_failures_change_nothing(spark, tmp_path, landing, tar
     deliver(0)
     job.run(landing)
     deliver(1)
-    run_until_crash(ParquetTable, "_write")
+    run_until_crash(kind.storage, "_write" if kind.storage is ParquetTable else "upsert")
     run_until_crash(kind, "apply")
     deliver(2)
     kind(target, **options).run(landing)
 
-    result = job.table.read()
-    if kind in WITH_STORAGE_COLUMN:
-        result = result.drop(kind.result.stored_by)
+    result = job.table.read().drop(*STORAGE_COLUMNS)
     assert_matches_sql(result, expected_sql(STATEMENTS[kind]), data_dir)
     if kind is DistinctLogins:
         assert_matches_sql(job.quarantine.read().drop("batch_id"), UNDATED, data_dir)
@@ -146,3 +145,43 @@ def test_landed_files_without_a_column_are_refused(landing, target):
     write_file(Path(landing.path(REGISTER.name), "1.parquet"), LOGIN, [login(1, "2024-03-01")])
     with pytest.raises(SchemaError, match="country_code is missing"):
         NewUsers(target).run(landing)
+
+
+def test_file_without_a_column_stops_a_running_stream(landing, target):
+    job = NewUsers(target)
+    stream = job.start(read_landed(landing, REGISTER), interval="100 milliseconds")
+    incoming = Path(landing.path(REGISTER.name), "_incoming")
+    write_file(incoming, LOGIN, [login(1, "2024-03-01")])
+    incoming.rename(incoming.with_name("1.parquet"))
+    with pytest.raises(StreamingQueryException, match="country_code is missing"):
+        stream.awaitTermination(60)
+    assert not job.table.exists()
+
+
+def test_batch_leaves_the_settings_of_the_calling_session_alone(spark, landing, target):
+    seen = []
+
+    class Watching(NewUsers):
+        def apply(self, batch, batch_id):
+            seen.append(spark.conf.getAll)
+            super().apply(batch, batch_id)
+
+    land(landing, REGISTER, [registration(1, "2024-03-01")])
+    Watching(target).run(landing)
+    assert seen == [spark.conf.getAll]
+
+
+@pytest.mark.parametrize("kind", [kind for kind in STATEMENTS if LOGIN in kind.inputs])
+def test_small_batch_on_a_large_history_moves_few_rows(spark, landing, target, kind):
+    users, days = range(3000), ["1970-01-01", "2024-03-01", "2024-03-02", "2024-03-05"]
+    land(landing, REGISTER, [registration(uid, "2024-03-01", id=uid) for uid in users])
+    land(landing, LOGIN, [login(uid, f"{day} 10:00", id=uid) for uid in users for day in days])
+    job = kind(target, **({"registrations": landing} if kind is DailyActiveUsers else {}))
+    job.run(landing)
+
+    late = [login(uid, f"{day} 10:20", "IOS", id=uid) for uid in (1, 9999) for day in days]
+    land(landing, LOGIN, late)
+    land(landing, REGISTER, [registration(9999, "2024-03-01")])
+    with measured_work(spark) as work:
+        job.run(landing)
+    assert 0 < work.rows_shuffled < 400 and 0 < work.rows_written < 100
