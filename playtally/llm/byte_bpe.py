@@ -31,7 +31,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from playtally.llm.merges import merge_pairs
 from playtally.llm.tables import doc_id, shuffle_partitions, stored, text_bytes
-from playtally.llm.tasks import SLICE_BYTES, in_slices, offsets_of, ship_package
+from playtally.llm.tasks import (
+    SLICE_BYTES,
+    in_slices,
+    offsets_of,
+    ship_package,
+    slices,
+)
 from playtally.llm.terms import span_hasher
 
 # The standard split pattern of byte-level BPE vocabularies.
@@ -45,7 +51,7 @@ _LAYOUTS = ("block", "doc_ids", "word_counts", "word_at", "bucket_of")
 _SPLIT_SCHEMA = pa.schema(
     {
         "block": pa.int64(),
-        "bucket": pa.int64(),
+        "bucket": pa.int32(),
         "lengths": pa.binary(),
         "values": pa.binary(),
         "doc_ids": pa.list_(pa.int64()),
@@ -85,21 +91,20 @@ def encode(
     spark, buckets = docs.sparkSession, shuffle_partitions(docs)
     ship_package(spark)
     split = partial(_split, pattern=pattern, block_bytes=block_bytes, buckets=buckets)
-    blocks = stored(
-        docs.select(doc_id(), text_bytes()).mapInArrow(split, from_arrow_schema(_SPLIT_SCHEMA))
-    )
+    texts = docs.select(doc_id(), text_bytes())
+    blocks = stored(texts.mapInArrow(split, from_arrow_schema(_SPLIT_SCHEMA)))
     words = blocks.where(F.col("bucket").isNotNull()).select(*_LISTS)
     layouts = blocks.where(F.col("bucket").isNull()).select(*_LAYOUTS)
     answer = partial(_encode_words, ranks=spark.sparkContext.broadcast(ranks))
-    answers = words.repartition(buckets, "bucket").mapInArrow(answer, words.schema)
+    answers = words.repartitionById(buckets, "bucket").mapInArrow(answer, words.schema)
     joined = layouts.groupBy("block").cogroup(answers.groupBy("block"))
     return joined.applyInArrow(_reassemble, "doc_id long, ids array<int>")
 
 
-def token_table(spark: SparkSession, ranks: dict[bytes, int]) -> DataFrame:
+def token_table(ranks: dict[bytes, int]) -> pa.RecordBatch:
     """The vocabulary as rows of ``id`` and ``bytes``."""
     ids, tokens = pa.array(ranks.values(), pa.int32()), pa.array(ranks.keys(), pa.binary())
-    return spark.createDataFrame(pa.table({"id": ids, "bytes": tokens}))
+    return pa.record_batch({"id": ids, "bytes": tokens})
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -107,22 +112,25 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     Null or empty ids give no bytes. A row with a null or unknown id among them gives null.
 
-    The ids are joined with the token table, which the vocabulary bounds and which is therefore
-    broadcast. Nothing is shuffled, so a row's tokens stay together and in order.
+    The token table is bounded by the vocabulary, so it is broadcast, and each task joins its ids
+    with it a batch at a time. No id is shuffled or becomes a row of its own.
     """
     spark = encoded.sparkSession
     ship_package(spark)
-    others = encoded.drop("ids", "decoded").columns
-    rest = F.struct(F.lit(0).alias("ids"), *(f"`{name.replace('`', '``')}`" for name in others))
-    tokens = (
-        encoded.select(rest.alias("row"), F.posexplode_outer("ids").alias("position", "id"))
-        .join(F.broadcast(token_table(spark, ranks)), "id", "left")
-        .select(
-            F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row")).alias("row"),
-            F.when(F.isnull("position"), b"").otherwise(F.col("bytes")).alias("decoded"),
-        )
-    )
-    return tokens.mapInArrow(_concatenate, tokens.schema).select("row.*", "decoded").drop("ids")
+    table = spark.sparkContext.broadcast(token_table(ranks))
+
+    def joined(ids: pa.Array) -> pa.Array:
+        tokens = table.value["bytes"].take(pc.index_in(ids.flatten(), table.value["id"]))
+        by_row = pa.ListArray.from_arrays(offsets_of(ids.value_lengths()), tokens)
+        return pc.binary_join(by_row, b"")
+
+    @F.arrow_udf("binary")
+    def decoded(ids: pa.Array) -> pa.Array:
+        sizes = 16 * ids.value_lengths().to_numpy().astype(np.int64)
+        return pa.concat_arrays([joined(ids[rows]) for rows in slices(sizes)])
+
+    ids = F.coalesce(F.col("ids").cast("array<int>"), F.array())
+    return encoded.withColumn("decoded", decoded(ids)).drop("ids")
 
 
 def _packed(numbers: Iterable[int] | np.ndarray) -> bytes:
@@ -234,25 +242,3 @@ def _reassemble(layouts: pa.Table, answers: pa.Table) -> pa.Table:
     starts = by_position.offsets.take(offsets_of(_unpacked(layout["word_counts"])))
     ids = pa.ListArray.from_arrays(starts, by_position.values)
     return pa.table({"doc_id": pa.array(layout["doc_ids"], pa.int64()), "ids": ids})
-
-
-def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the bytes from each token that carries its ``row`` up to the next such token."""
-    open_row, parts = None, []
-
-    def finished() -> bytes | None:
-        return None if None in parts else b"".join(parts)
-
-    for batch in batches:
-        starts = np.flatnonzero(batch["row"].is_valid().to_numpy(zero_copy_only=False))
-        runs = pa.ListArray.from_arrays([0, *starts, len(batch)], batch["decoded"])
-        continued, *begun = pc.binary_join(runs, pa.scalar(b"", runs.type.value_type)).to_pylist()
-        parts.append(continued)
-        if begun:
-            rows, decoded = batch.take(starts), begun[:-1]
-            if open_row is not None:
-                rows, decoded = pa.concat_batches([open_row, rows]), [finished(), *decoded]
-            yield pa.record_batch([rows["row"][:-1], decoded], schema=batch.schema)
-            open_row, parts = rows[-1:], begun[-1:]
-    if open_row is not None:
-        yield pa.record_batch([open_row["row"], [finished()]], schema=open_row.schema)

@@ -43,10 +43,10 @@ def offsets_of(lengths: Iterable[int] | np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Ranges of rows that hold either at most :data:`SLICE_BYTES` of text or a single row."""
-    offsets, start = offsets_of(pc.binary_length(texts).to_numpy() + 1), 0
-    while start < len(texts):
+def slices(sizes: np.ndarray | pa.Array) -> Iterator[slice]:
+    """Ranges of rows whose ``sizes`` add up to at most :data:`SLICE_BYTES`, or of a single row."""
+    offsets, start = offsets_of(np.asarray(sizes) + 1), 0
+    while start < len(sizes):
         fitting = int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, "right")) - 1
         stop = max(fitting, start + 1)
         yield slice(start, stop)
@@ -55,7 +55,7 @@ def slices(texts: pa.Array) -> Iterator[slice]:
 
 def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``batches`` cut into the :func:`slices` of their ``text`` column."""
-    return (batch[rows] for batch in batches for rows in slices(batch["text"]))
+    return (batch[rows] for batch in batches for rows in slices(pc.binary_length(batch["text"])))
 
 
 def stretches(texts: list[bytes]) -> Iterator[list[bytes]]:
@@ -76,7 +76,8 @@ def text_function(
     """A function of a binary column, whose values ``compute`` gets one slice at a time."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows].to_pylist()) for rows in slices(texts)])
+        ranges = slices(pc.binary_length(texts))
+        return pa.concat_arrays([compute(texts[rows].to_pylist()) for rows in ranges])
 
     ship_package(spark)
     return F.arrow_udf(apply, result_type)
