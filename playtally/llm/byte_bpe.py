@@ -4,7 +4,8 @@
    every position which of the block's distinct words stands there, and sends each such word once to
    the bucket of its hash. A word that makes up a third of the corpus is thus one entry per block.
 2. All blocks' entries for a word meet in one task, which encodes it once and answers each entry.
-3. The answers are joined back to their block, and its layout puts the ids in position.
+3. The answers are joined back to their block, and its layout puts the ids in position. Layouts are
+   stored by block, so only the answers move.
 
 Positions, words and ids travel as compressed arrays. As one row each, they would take many times
 the size of the corpus.
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from playtally.llm.merges import merge_pairs
-from playtally.llm.tables import doc_id, shuffle_partitions, stored, text_bytes
+from playtally.llm.tables import doc_id, shuffle_partitions, stored_by, text_bytes
 from playtally.llm.tasks import (
     SLICE_BYTES,
     in_slices,
@@ -92,7 +93,7 @@ def encode(
     ship_package(spark)
     split = partial(_split, pattern=pattern, block_bytes=block_bytes, buckets=buckets)
     texts = docs.select(doc_id(), text_bytes())
-    blocks = stored(texts.mapInArrow(split, from_arrow_schema(_SPLIT_SCHEMA)))
+    blocks = stored_by(texts.mapInArrow(split, from_arrow_schema(_SPLIT_SCHEMA)), "block")
     words = blocks.where(F.col("bucket").isNotNull()).select(*_LISTS)
     layouts = blocks.where(F.col("bucket").isNull()).select(*_LAYOUTS)
     answer = partial(_encode_words, ranks=spark.sparkContext.broadcast(ranks))

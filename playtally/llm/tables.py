@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -46,6 +47,19 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stored_by(rows: DataFrame, key: str) -> DataFrame:
+    """Like :func:`stored`, but bucketed, so that grouping or joining by ``key`` needs no shuffle.
+
+    Spark buckets only catalog tables. The entry is needed just until the table has been resolved.
+    """
+    spark, name = rows.sparkSession, f"playtally_{uuid.uuid4().hex}"
+    writer = rows.write.format("parquet").bucketBy(shuffle_partitions(rows), key)
+    writer.saveAsTable(name, path=new_work_dir(spark), compression="zstd")
+    bucketed = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return bucketed
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions into which the session of ``rows`` shuffles."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
