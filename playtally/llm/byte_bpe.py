@@ -36,6 +36,7 @@ from playtally.llm.tasks import (
     SLICE_BYTES,
     in_slices,
     offsets_of,
+    release_memory,
     ship_package,
     slices,
 )
@@ -45,7 +46,7 @@ from playtally.llm.terms import span_hasher
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # A task remembers this many words. With too few shuffle partitions, rare ones are encoded again.
-_REMEMBERED_WORDS = 1 << 20
+_REMEMBERED_WORDS = 1 << 19
 
 _LISTS = ("block", "bucket", "lengths", "values")
 _LAYOUTS = ("block", "doc_ids", "word_counts", "word_at", "bucket_of")
@@ -73,7 +74,7 @@ def encode(
     docs: DataFrame,
     ranks: dict[bytes, int],
     pattern: str = SPLIT_PATTERN,
-    block_bytes: int = 1 << 24,
+    block_bytes: int = 1 << 23,
 ) -> DataFrame:
     """``doc_id`` and the token ``ids`` of every row, even with a null or repeated id.
 
@@ -167,11 +168,11 @@ def _split(
 def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[list[pa.RecordBatch]]:
     parts, size = [], 0
     for part in in_slices(batches):
-        parts.append(part)
-        size += part.nbytes
-        if size >= block_bytes:
+        if parts and size + part.nbytes > 1.25 * block_bytes:
             yield parts
             parts, size = [], 0
+        parts.append(part)
+        size += part.nbytes
     if parts:
         yield parts
 
@@ -242,4 +243,5 @@ def _reassemble(layouts: pa.Table, answers: pa.Table) -> pa.Table:
     by_position = by_word.take(_unpacked(layout["word_at"]))
     starts = by_position.offsets.take(offsets_of(_unpacked(layout["word_counts"])))
     ids = pa.ListArray.from_arrays(starts, by_position.values)
+    release_memory()
     return pa.table({"doc_id": pa.array(layout["doc_ids"], pa.int64()), "ids": ids})

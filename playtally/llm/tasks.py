@@ -43,6 +43,11 @@ def offsets_of(lengths: Iterable[int] | np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def release_memory() -> None:
+    """Hand freed Arrow buffers back to the system, as an idle worker would otherwise keep them."""
+    pa.default_memory_pool().release_unused()
+
+
 def slices(sizes: np.ndarray | pa.Array) -> Iterator[slice]:
     """Ranges of rows whose ``sizes`` add up to at most :data:`SLICE_BYTES`, or of a single row."""
     offsets, start = offsets_of(np.asarray(sizes) + 1), 0
@@ -51,6 +56,7 @@ def slices(sizes: np.ndarray | pa.Array) -> Iterator[slice]:
         stop = max(fitting, start + 1)
         yield slice(start, stop)
         start = stop
+    release_memory()
 
 
 def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
