@@ -22,7 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.quotient_filter import QuotientFilter
-from playtally.llm.tables import doc_id, row_key, shuffle_partitions, stored, text_bytes, valid_text
+from playtally.llm.tables import (
+    broadcast_if_few,
+    doc_id,
+    row_key,
+    shuffle_partitions,
+    stored,
+    text_bytes,
+    valid_text,
+)
 from playtally.llm.tasks import text_function
 from playtally.operators.skew import salted_join
 
@@ -90,7 +98,8 @@ def _suspects(digests: DataFrame, bits: int) -> DataFrame:
         .groupBy("part")
         .applyInArrow(lambda filters: _repeated_in(filters, bits), "fingerprint long")
     )
-    return stored(salted_join(rows, repeated, ["fingerprint"], "semi").select("row_key"))
+    suspects = salted_join(rows, repeated, ["fingerprint"], "semi").select("row_key")
+    return broadcast_if_few(stored(suspects))
 
 
 def _build_filters(

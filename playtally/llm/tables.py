@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from playtally.session import new_work_dir
 
 LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
+# About 120 MB as a hash table.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def doc_id() -> Column:
@@ -60,6 +62,14 @@ def stored_by(rows: DataFrame, key: str) -> DataFrame:
     return bucketed
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Stored :func:`row_key` values, marked for broadcast if their count shows them to be few.
+
+    Joining the documents with them then moves no text. With more keys, the join shuffles.
+    """
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions into which the session of ``rows`` shuffles."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -51,7 +51,7 @@ def test_copies_take_no_room_in_a_filter():
 
 
 @pytest.mark.parametrize("bits", [60, 3])
-def test_groups_are_exact_even_if_fingerprints_collide(spark, bits):
+def test_groups_are_exact_even_if_fingerprints_collide(spark, either_join, bits):
     expected = [
         (doc, rows[0][0], len(rows), place == 0, hashlib.sha256(text).hexdigest())
         for text, rows in groups_of(ROWS).items()
