@@ -28,8 +28,8 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
             several times.
 
     Returns:
-        ``sequence``, ``position``, the suffix's ``rank`` (gapless from 0, equal suffixes by position
-        and sequence) and ``lcp``, the number of symbols that it shares with the suffix before it.
+        ``sequence``, ``position``, the suffix's ``rank`` (gapless from 0, ties by position and
+        sequence) and ``lcp``, the number of symbols that it shares with the suffix before it.
     """
     named = _doubled_names(symbols)
     order = [F.col("names")[0], F.col("names"), F.col("position"), F.col("sequence")]

@@ -100,8 +100,8 @@ def _presence(shares: SparseRows) -> SparseRows:
 def _term_evidence(examples: DataFrame) -> DataFrame:
     """Per term, its ``toxic_share``, whether that is above average, and how sure the difference is.
 
-    A ``merit`` of 1 is a likelihood ratio as high as the number of examples. The bar thus rises with
-    the sample, as does the number of terms that could clear it by chance.
+    A ``merit`` of 1 is a likelihood ratio as high as the number of examples. The bar thus rises
+    with the sample, as does the number of terms that could clear it by chance.
     """
     counts = learning.label_counts(examples)
     all_toxic, everything = F.lit(counts.get(1.0, 0)), F.lit(sum(counts.values()))
@@ -137,14 +137,18 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
 
 
 def _prior_weights(present: SparseRows, is_toxic: np.ndarray) -> np.ndarray:
-    """Half of what each term would add to the log-odds on its own, less for a rarely seen one.
+    """Up to half of what each term would add to the log-odds on its own.
 
     Insults come in heaps, and a fit that shrinks towards 0 gives each only a share of their joint
-    effect. Shrinking towards these weights leaves each of them telling where it stands alone.
+    effect. Shrinking towards these weights leaves each of them telling where it stands alone. A
+    toxic example's terms share its credit, so the harmless words of a much copied one get little.
     """
     rate = (is_toxic.sum() + 1) / (len(is_toxic) + 2)
     toxic, clean = present.transposed_dot(is_toxic), present.transposed_dot(1 - is_toxic)
-    return 0.5 * np.log((toxic / rate + 1) / (clean / (1 - rate) + 1)) * toxic**2 / (toxic**2 + 25)
+    terms = np.bincount(present.rows, minlength=len(is_toxic))
+    credit = present.transposed_dot(is_toxic / np.maximum(terms, 1))
+    trust = credit**2 / (credit**2 + 0.25)
+    return 0.5 * trust * np.log((toxic / rate + 1) / (clean / (1 - rate) + 1))
 
 
 def _fit(
