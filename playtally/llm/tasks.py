@@ -18,8 +18,11 @@ from playtally.session import new_work_dir
 from playtally.sources import files
 
 SLICE_BYTES = 1 << 22
-# A blank after a visible ASCII character: a place where every way of splitting words cuts.
-WORD_END = re.compile(rb"(?<=[!-~])[ \n]")
+# A place in UTF-8 where every way of splitting words cuts: before a blank, and after a character of
+# one, two or three bytes from a range without any white space.
+WORD_END = re.compile(
+    rb"(?=[ \n])(?:(?<=[!-~])|(?<=[\xc3-\xdf].)|(?<=[\xe0\xe4-\xef]..)|(?<=\xe3.[^\x80]))"
+)
 
 _ARCHIVE = "playtally-tasks.zip"
 

@@ -20,11 +20,12 @@ ODD_TEXTS = [
     "one",
     "Two words",
     "it's we'll they've I'm 'r 'l ''s x'LL !'s 're",
-    "trailing  blanks   \n  \nnext  word  \x1c\x85 end  ",
-    "ÉCOLE école İstanbul ΟΔΟΣ straße é ́x",
-    "汉字没有空格。日本語も 🙂👩‍👩‍👧 ١٢٣ ½ 2024-03-15",
+    "trailing  blanks   \n  \nnext\xa0\xa0word\u2003 \x1c\x85 end  ",
+    "ÉCOLE école İstanbul ΟΔΟΣ straße e\u0301 \u0301x",
+    "汉字没有空格。日本語も 🙂👩\u200d👩\u200d👧 ١٢٣ ½ 2024-03-15",
     "a<|endoftext|>b <|endoftext|><|endoftext|>  <|startoftext|> <|ENDOFTEXT|> <|endoftext",
     "nul\x00byte\x0bvertical\x0cfeed",
+    "слова идут 言葉が 続く。\n次\u3000 の\u2003 \xa0 \u1680 x",
     "a" * 3000,
     " " * 700 + "x",
     "=-" * 400,

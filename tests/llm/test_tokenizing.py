@@ -22,7 +22,7 @@ from tests.llm.corpus import frame, odd_rows, prose, table_rows, vocabulary_file
 
 BYTE_LEVEL = vocabulary_file("byte_bpe_50k.json")
 WORD_LEVEL = vocabulary_file("word_bpe_49k.json")
-FRAGMENTS = [*"'''   stdmrvelx7!\n\t é汉\x1c", "ll", "re", "the", "aaaa", "<|endoftext|>"]
+FRAGMENTS = [*"'''   stdmrvelx7!\n\t\xa0é汉\x1c", "ll", "re", "the", "aaaa", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -90,7 +90,7 @@ def test_very_long_text_is_counted_whole(spark, library, very_long):
 def test_invalid_bytes_count_as_replacement_characters(spark, library):
     # The text is corrupted on purpose.
     docs = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a\xffb").alias("text"))
-    assert_rows(count_tokens(docs, BYTE_LEVEL), counts_of(library, [(0, "a�b")]))
+    assert_rows(count_tokens(docs, BYTE_LEVEL), counts_of(library, [(0, "a\ufffdb")]))
 
 
 def test_sample_token_counts(spark, sample_dir, library):
