@@ -238,3 +238,14 @@ def test_later_rows_do_not_influence_a_prediction(spark, sample_dir, predict):
     logs, cutoff = read_logs(spark, sample_dir), on("2024-03-04")
     known_then = [before(log, cutoff) for log in logs]
     assert_rows(predict(*logs, cutoff), rows_of(predict(*known_then, cutoff)))
+
+
+def test_churn_learns_from_as_many_periods_as_asked_for(spark, source_with):
+    days = ["2023-12-01", "2024-03-10"]
+    source = source_with(log_login=[login(uid, day) for uid in range(20) for day in days])
+
+    def probability(training_periods: int) -> float:
+        scored = predictions.churn_prediction(spark, source.root, training_periods=training_periods)
+        return scored.first().churn_probability
+
+    assert probability(10) > probability(3)
