@@ -5,14 +5,14 @@ from __future__ import annotations
 import logging
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.times import HOUR, slot_start
 from playtally.jobs.merging import is_valid_change, store_by_day
 from playtally.operators.changes import missing_rows, surplus_rows
 from playtally.operators.selection import narrowing_to
 from playtally.operators.skew import find_busy, salted_join
+from playtally.operators.timelines import with_next
 from playtally.schemas import BIGINT, DATE, REGISTER, REGISTER_CHANGES, UTC_TIME
 from playtally.session import materialize
 from playtally.sources.parquet import Folder
@@ -76,18 +76,11 @@ def registrations_as_of(history: DataFrame, instant: datetime) -> DataFrame:
 
 
 def _periods(changes: DataFrame) -> DataFrame:
-    """The changes that count, each with the time of its id's next one as ``valid_to``.
-
-    Changes are sorted within their hour only, so that a much changed id never fills a task.
-    """
+    """The changes that count, each with the time of its id's next one as ``valid_to``."""
     counting = (
         changes.groupBy("id", "changed_at")
         .agg(F.max_by(F.struct(*changes.columns), "change_id").alias("change"))
-        .select("change.*", slot_start("changed_at", HOUR).alias("hour"))
-    )
-    next_hour = F.lead(F.min("changed_at")).over(Window.partitionBy("id").orderBy("hour"))
-    hours = counting.groupBy("id", "hour").agg(next_hour.alias("in_later_hour"))
-    in_hour = F.lead("changed_at").over(Window.partitionBy("id", "hour").orderBy("changed_at"))
-    return counting.join(hours, ["id", "hour"]).select(
-        *changes.columns, F.coalesce(in_hour, "in_later_hour").alias("valid_to")
+        .select("change.*")
     )
+    valid_to = F.col("next.changed_at").alias("valid_to")
+    return with_next(counting, ["id"], "changed_at").select(*changes.columns, valid_to)

@@ -33,7 +33,7 @@ from playtally.plans import (
     sketches,
     trends,
 )
-from playtally.schemas import COUNTRIES, DAU, JOB_RUNS, LOGIN, MAU, REGISTER, WAU, TableSpec
+from playtally.schemas import COUNTRIES, DAU, JOB_RUNS, LOGIN, LOGOUT, MAU, REGISTER, WAU, TableSpec
 from playtally.sources.parquet import Folder
 from playtally.sources.stores import Source
 
@@ -103,6 +103,7 @@ REPORTS: dict[str, Callable[[ReportInputs], DataFrame]] = {
     "cross_game_flow": lambda run: crossplay.cross_game_flow(*run.logs),
     "login_sessions": lambda run: sessions.login_sessions(run.login),
     "daily_sessions": lambda run: sessions.daily_sessions(run.login),
+    "daily_playtime": lambda run: sessions.daily_playtime(run.login, run.source.read(LOGOUT)),
     "peak_concurrency": lambda run: sessions.peak_concurrency(run.login),
     # Cohorts and accounts
     "retention_rates": lambda run: lifecycle.retention_rates(*run.logs, run.as_of),

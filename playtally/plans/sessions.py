@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from playtally.functions.times import MINUTE, midnight, seconds_between, slot_start
 from playtally.operators.selection import account_rows
-from playtally.operators.timelines import find_sessions
+from playtally.operators.skew import split_busy
+from playtally.operators.timelines import find_sessions, with_next
 from playtally.schemas import ACCOUNT, BY_ACCOUNT, GAME
 
 SESSION_GAP = timedelta(minutes=30)
@@ -24,8 +25,8 @@ def login_sessions(login: DataFrame, max_gap: timedelta = SESSION_GAP) -> DataFr
 def daily_sessions(login: DataFrame, max_gap: timedelta = SESSION_GAP) -> DataFrame:
     """Per game and day, the sessions that began on it, their accounts and their mean length.
 
-    The log has no logouts, so a session lasts from its first login to its last. The mean is
-    therefore taken over the ``reconnected_sessions`` only, those with more than one login time.
+    A session lasts from its first login to its last, so the mean is taken over the
+    ``reconnected_sessions`` only. Where there are logouts, :func:`daily_playtime` says more.
     """
     seconds = F.nullif(seconds_between(F.col("started_at"), F.col("ended_at")), F.lit(0))
     return (
@@ -41,6 +42,45 @@ def daily_sessions(login: DataFrame, max_gap: timedelta = SESSION_GAP) -> DataFr
     )
 
 
+def daily_playtime(
+    login: DataFrame, logout: DataFrame, max_stay: timedelta = timedelta(hours=36)
+) -> DataFrame:
+    """Per game and day, the time played from the day's logins until their logouts.
+
+    A login is closed by a logout if that is the account's next event, or shares its instant, and
+    comes within ``max_stay``. A logout at the login's own instant belongs to the visit before.
+    Repeated rows count once. A falling ``closed_share`` points to crashes or lost logouts.
+    """
+
+    def events(log: DataFrame, kind: str) -> DataFrame:
+        return account_rows(log).select(*ACCOUNT, "created_dt", F.lit(True).alias(kind))
+
+    def instants(rows: DataFrame) -> DataFrame:
+        kinds = (F.max(kind).alias(kind) for kind in ("is_login", "is_logout"))
+        return rows.groupBy(*BY_ACCOUNT, "created_dt").agg(*kinds)
+
+    both = events(login, "is_login").unionByName(events(logout, "is_logout"), True)
+    ordinary, busy = split_busy(both, BY_ACCOUNT)
+    in_order = Window.partitionBy(BY_ACCOUNT).orderBy("created_dt")
+    timeline = (
+        instants(ordinary.repartition(*BY_ACCOUNT))
+        .withColumn("next", F.lead(F.struct("created_dt", "is_logout")).over(in_order))
+        .unionByName(with_next(instants(busy), BY_ACCOUNT, "created_dt", "is_logout"))
+    )
+    stay = seconds_between(F.col("created_dt"), F.col("next.created_dt"))
+    played = F.when(F.col("next.is_logout") & (stay <= max_stay.total_seconds()), stay)
+    return (
+        timeline.where("is_login")
+        .groupBy(*GAME, F.to_date("created_dt").alias("report_date"))
+        .agg(
+            F.count("*").alias("logins"),
+            (F.count(played) / F.count("*")).alias("closed_share"),
+            F.coalesce(F.sum(played), F.lit(0.0)).alias("played_seconds"),
+            F.avg(played).alias("mean_seconds"),
+        )
+    )
+
+
 def peak_concurrency(login: DataFrame, online_minutes: int = 30) -> DataFrame:
     """Per game and day, the most accounts online at once, and the first minute with that many.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally.functions.dates import DateWindow
 from playtally.plans import audience, crossplay, geography, sessions, trends
 from playtally.queries.defaults import AFTER_SEASON, SEASON, output_folder, read_login, read_logs
-from playtally.schemas import COUNTRIES
+from playtally.schemas import COUNTRIES, LOGOUT
 from playtally.sources.parquet import Folder
 
 
@@ -49,6 +49,12 @@ def daily_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.daily_sessions(read_login(spark, data_dir))
 
 
+def daily_playtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time played per game and day, from logins and the logouts that close them."""
+    logout = Folder(spark, data_dir).read(LOGOUT)
+    return sessions.daily_playtime(read_login(spark, data_dir), logout)
+
+
 def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most accounts that each game had online at once on every day."""
     return sessions.peak_concurrency(read_login(spark, data_dir))

@@ -95,6 +95,7 @@ def _log_columns(third_code: str) -> StructType:
 
 LOGIN = TableSpec("log_login", _log_columns("os_code"))
 REGISTER = TableSpec("log_register", _log_columns("country_code"))
+LOGOUT = TableSpec("log_logout", columns(id=BIGINT, **ACCOUNT_TYPES, created_dt=UTC_TIME))
 
 # A log may be stored by day under one of these names; date filters then skip whole folders.
 STORED_DAY_COLUMNS = ("login_date", "register_date")

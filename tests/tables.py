@@ -18,6 +18,7 @@ from playtally.schemas import TableSpec
 INPUTS = (
     schemas.LOGIN,
     schemas.REGISTER,
+    schemas.LOGOUT,
     schemas.LATE_LOGIN,
     schemas.REGISTER_CHANGES,
     schemas.LOGIN_LINES,
@@ -207,4 +208,5 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
             for number, uid in enumerate([3, 3, 11, -1, 2**63 - 1, 12345, None])
         ],
         "countries": [dict(zip(schemas.COUNTRIES.column_names, row)) for row in _COUNTRIES],
+        "log_logout": _random_rows(random, schemas.LOGOUT, 1200),
     }

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from playtally.operators import skew
 from playtally.plans import crossplay, geography, lifecycle, quality, sessions, trends
-from playtally.schemas import COUNTRIES, LOGIN, REGISTER
+from playtally.schemas import COUNTRIES, LOGIN, LOGOUT, REGISTER
 from tests.compare import assert_rows
 from tests.tables import at, frame, login, on, registration
 
@@ -47,6 +48,24 @@ def test_peak_counts_accounts_whose_stays_overlap(spark):
     )
 
 
+@pytest.mark.parametrize("is_busy", ["false", "true"])
+def test_login_is_closed_only_by_the_logout_that_follows_it(spark, monkeypatch, is_busy):
+    monkeypatch.setattr(skew, "find_busy", lambda *_: F.expr(is_busy))
+    came = ["01 10:00", "01 10:00", "01 10:05", "01 11:00", "01 23:59", "02 12:00"]
+    left = ["01 09:00", "01 11:00", "01 11:01", "01 11:02", "02 00:01", "04 00:00:01"]
+    logs = [
+        frame(spark, spec, [login(1, f"2024-03-{time}") for time in times])
+        for spec, times in [(LOGIN, came), (LOGOUT, left)]
+    ]
+    assert_rows(
+        sessions.daily_playtime(*logs),
+        [
+            (*GAME, on("2024-03-01"), 4, 0.75, 60.0 * (55 + 1 + 2), 1160.0),
+            (*GAME, on("2024-03-02"), 1, 0.0, 0.0, None),
+        ],
+    )
+
+
 def test_local_days_follow_daylight_saving_and_odd_offsets(spark):
     zones = [
         ("US", "america", "America/Los_Angeles"),
