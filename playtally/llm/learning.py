@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from playtally.llm.tables import doc_id, stored, text_bytes
@@ -29,8 +29,7 @@ def sample_examples(
     outweigh the rest.
 
     Returns:
-        One row per example and term: ``example``, ``label``, ``term`` and ``share``. An example
-        without terms has one row with a null term.
+        One row per ``example``, with its ``label`` and its ``entries`` of ``term`` and ``share``.
     """
 
     def terms_of(texts: list[bytes]) -> pa.Array:
@@ -56,12 +55,17 @@ def sample_examples(
         .distinct()
     )
     example = F.xxhash64("label", "text").alias("example")
-    return stored(examples.select(example, "label", F.inline_outer(terms("text"))))
+    return stored(examples.select(example, "label", terms("text").alias("entries")))
 
 
 def label_counts(examples: DataFrame) -> dict[float, int]:
     """The number of examples with each label."""
-    return dict(examples.groupBy("label").agg(F.count_distinct("example")).collect())
+    return dict(examples.groupBy("label").count().collect())
+
+
+def by_term(examples: DataFrame) -> GroupedData:
+    """The ``label`` of the examples in which each ``term`` occurs."""
+    return examples.select("label", F.explode("entries.term").alias("term")).groupBy("term")
 
 
 def best_terms(ranked: DataFrame, max_terms: int) -> np.ndarray:
@@ -72,13 +76,7 @@ def best_terms(ranked: DataFrame, max_terms: int) -> np.ndarray:
 
 def collect_examples(examples: DataFrame, vocabulary: np.ndarray) -> tuple[SparseRows, np.ndarray]:
     """The examples' shares of the terms in ``vocabulary`` and their labels, in a fixed order."""
-    entry = F.when(is_among(vocabulary), F.struct("term", "share"))
-    table = (
-        examples.groupBy("example", "label")
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .toArrow()
-        .sort_by("example")
-    )
+    table = examples.withColumn("entries", entries_among(vocabulary)).toArrow().sort_by("example")
     entries = table["entries"].combine_chunks()
     terms, shares = (field.to_numpy() for field in entries.flatten().flatten())
     rows = entries.value_parent_indices().to_numpy()
@@ -86,9 +84,10 @@ def collect_examples(examples: DataFrame, vocabulary: np.ndarray) -> tuple[Spars
     return restricted(matrix, vocabulary), table["label"].to_numpy()
 
 
-def is_among(vocabulary: np.ndarray) -> Column:
-    """Whether the column ``term`` is one of ``vocabulary``."""
-    return F.expr(f"term IN ({', '.join(f'{term}L' for term in [-1, *vocabulary])})")
+def entries_among(vocabulary: np.ndarray) -> Column:
+    """The entries of an example whose term is in ``vocabulary``."""
+    listed = ", ".join(f"{term}L" for term in [-1, *vocabulary])
+    return F.expr(f"filter(entries, entry -> entry.term IN ({listed}))")
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

@@ -54,7 +54,7 @@ def train_quality(
         max_terms: Bound on the terms that the model knows; those in the most examples are taken.
     """
     examples = learning.sample_examples(docs, ratings, rating, style_terms, max_examples)
-    spread = examples.dropna().groupBy("term").agg(F.count("*").alias("merit"))
+    spread = learning.by_term(examples).agg(F.count("*").alias("merit"))
     vocabulary = learning.best_terms(spread, max_terms)
     shares, given = learning.collect_examples(examples, vocabulary)
     grades, levels = np.unique(given, return_inverse=True)

@@ -111,8 +111,7 @@ def _term_evidence(examples: DataFrame) -> DataFrame:
         return sum(F.when(n > 0, n * F.log(n / size)).otherwise(0.0) for n in (ones, size - ones))
 
     apart = fit(toxic, total) + fit(all_toxic - toxic, everything - total)
-    by_term = examples.where(F.col("term").isNotNull()).groupBy("term")
-    return by_term.agg(
+    return learning.by_term(examples).agg(
         ((apart - fit(all_toxic, everything)) / F.log1p(everything)).alias("merit"),
         (toxic / total).alias("toxic_share"),
         (toxic * everything > all_toxic * total).alias("raises"),
@@ -122,18 +121,20 @@ def _term_evidence(examples: DataFrame) -> DataFrame:
 def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     """The cues of toxicity, and the partners that decide what an ambiguous cue means.
 
-    A partner need not have any effect of its own, so it is sought among the examples with a cue
-    that often occurs in clean texts too.
+    A partner need not have any effect of its own. It is sought among the examples that have a cue
+    which often occurs in clean texts too, and none which settles the matter.
     """
     is_cue, is_sure = F.col("raises") & (F.col("merit") >= 1), F.col("merit") >= 2
     cues = stored(_term_evidence(examples).where(is_cue))
-    terms = learning.best_terms(cues, max_terms // 2)
-    ambiguous = learning.best_terms(cues.where(is_sure & (F.col("toxic_share") < 0.75)), max_terms)
-    if not len(ambiguous):
-        return terms
-    doubtful = examples.where(learning.is_among(ambiguous)).select("example").distinct()
-    partners = _term_evidence(examples.join(F.broadcast(doubtful), "example")).where(is_sure)
-    return np.union1d(terms, learning.best_terms(partners, max_terms // 2))
+
+    def has_cue(condition: Column) -> Column:
+        terms = learning.best_terms(cues.where(is_sure & condition), max_terms)
+        return F.size(learning.entries_among(terms)) > 0
+
+    settles = F.col("toxic_share") >= 0.75
+    partners = _term_evidence(stored(examples.where(has_cue(~settles) & ~has_cue(settles))))
+    both = cues, partners.where(is_sure)
+    return np.union1d(*(learning.best_terms(ranked, max_terms // 2) for ranked in both))
 
 
 def _prior_weights(present: SparseRows, is_toxic: np.ndarray) -> np.ndarray:
