@@ -5,8 +5,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -58,7 +59,9 @@ def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessio
     initial = session.conf.getAll
     for key, value in {**spark.conf.getAll, **settings}.items():
         if initial.get(key) != value:
-            session.conf.set(key, value)
+            # Settings of the whole application are refused, and hold for this session anyway.
+            with suppress(AnalysisException):
+                session.conf.set(key, value)
     return session
 
 
