@@ -151,20 +151,26 @@ def _split(
 ) -> Iterator[pa.RecordBatch]:
     splitter, first = regex.compile(pattern), TaskContext.get().partitionId() << 32
     for block, parts in enumerate(_blocks(batches, block_bytes), start=first):
-        counts, words = zip(*(_pre_tokens(part["text"].to_pylist(), splitter) for part in parts))
-        distinct, word_at = _numbered_by_frequency(chain.from_iterable(words))
-        offsets, data = _buffers(distinct)
-        bucket_of = (span_hasher(data)(offsets[:-1], offsets[1:]) >> np.uint64(33)) % buckets
-        layout = {
-            "doc_ids": [doc for part in parts for doc in part["doc_id"].to_pylist()],
-            "word_counts": _packed(np.concatenate(counts)),
-            "word_at": _packed(word_at),
-            "bucket_of": _packed(bucket_of),
-        }
-        rows = [{"block": block, **row} for row in (layout, *_word_lists(distinct, bucket_of))]
+        rows = [{"block": block, **row} for row in _split_block(parts, splitter, buckets)]
+        release_memory()
         yield pa.RecordBatch.from_pylist(rows, _SPLIT_SCHEMA)
 
 
+def _split_block(parts: list[pa.RecordBatch], splitter: regex.Pattern, buckets: int) -> list[dict]:
+    """The block's layout, followed by the list of its distinct words for each bucket."""
+    counts, words = zip(*(_pre_tokens(part["text"].to_pylist(), splitter) for part in parts))
+    distinct, word_at = _numbered_by_frequency(chain.from_iterable(words))
+    offsets, data = _buffers(distinct)
+    bucket_of = (span_hasher(data)(offsets[:-1], offsets[1:]) >> np.uint64(33)) % buckets
+    layout = {
+        "doc_ids": [doc for part in parts for doc in part["doc_id"].to_pylist()],
+        "word_counts": _packed(np.concatenate(counts)),
+        "word_at": _packed(word_at),
+        "bucket_of": _packed(bucket_of),
+    }
+    return [layout, *_word_lists(distinct, bucket_of)]
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[list[pa.RecordBatch]]:
     parts, size = [], 0
     for part in in_slices(batches):

@@ -47,8 +47,9 @@ def offsets_of(lengths: Iterable[int] | np.ndarray) -> np.ndarray:
 
 
 def release_memory() -> None:
-    """Hand freed Arrow buffers back to the system, as an idle worker would otherwise keep them."""
+    """Hand freed Arrow and NumPy buffers back to the system, which an idle worker would keep."""
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def slices(sizes: np.ndarray | pa.Array) -> Iterator[slice]:
