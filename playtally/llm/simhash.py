@@ -15,13 +15,13 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from playtally.llm.components import component_roots
 from playtally.llm.hamming import MAX_DISTANCE, close_links
-from playtally.llm.tables import doc_id, row_key, stored, text_bytes
+from playtally.llm.tables import broadcast_if_few, doc_id, row_key, stored, text_bytes
 from playtally.llm.tasks import stretches, text_function
 from playtally.operators.skew import salted_join
 
@@ -58,15 +58,22 @@ def drop_near_duplicates(
     bucket_size: int = 1024,
 ) -> DataFrame:
     """Exactly one row of each component: one of those with its smallest id."""
-    _, roots = _classes(_fingerprints(docs, shingle_words), max_distance, bucket_size)
-    copy = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
-    return (
-        docs.select(row_key(), F.struct("*").alias("row"))
-        .join(roots.select("first.row_key"), "row_key", "semi")
-        .withColumn("copy", copy)
-        .where(F.col("copy") == 1)
-        .select("row.*")
+    prints = _fingerprints(docs, shingle_words)
+    _, roots = _classes(prints, max_distance, bucket_size)
+    # Most rows stay as they are, so the documents are joined with the exceptions only.
+    exceptions = stored(
+        prints.groupBy("row_key")
+        .count()
+        .join(roots.select("first.row_key", F.lit(True).alias("stays")), "row_key", "left")
+        .where(F.isnull("stays") | (F.col("count") > 1))
     )
+    rows = docs.select(row_key(), F.struct("*").alias("row"))
+    kept = rows.join(broadcast_if_few(exceptions.select("row_key")), "row_key", "anti")
+    repeated = exceptions.where("stays").select("row_key")
+    if not repeated.isEmpty():
+        copies = rows.join(broadcast_if_few(repeated), "row_key", "semi")
+        kept = kept.union(copies.groupBy("row_key").agg(F.first("row")))
+    return kept.select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:

@@ -101,7 +101,7 @@ def test_fingerprint_of_a_long_text_does_not_depend_on_its_stretches(monkeypatch
     assert fingerprint(text.encode(), 3) % 2**64 == plain_simhash(text)
 
 
-def test_odd_rows_and_near_copies(spark):
+def test_odd_rows_and_near_copies(spark, either_join):
     rng = random.Random(9)
     original = prose(rng, 2000)
     copies = [f"{prose(rng, 2)} {original}" for _ in range(30)] + [original.upper(), original * 400]
