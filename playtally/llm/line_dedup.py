@@ -15,12 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.llm.suffixes import PLACE, suffix_array
-from playtally.llm.tables import doc_id, row_key, stored, valid_text
+from playtally.llm.tables import doc_id, row_key, shuffle_partitions, stored, valid_text
 from playtally.operators.skew import salted_join
 
-# The suffix array is scanned in blocks of this many suffixes.
-_BLOCK_SUFFIXES = 1 << 16
-
 
 def dedupe_line_runs(docs: DataFrame, min_lines: int = 1, min_bytes: int = 40) -> DataFrame:
     """Delete every run of lines that also starts at an earlier place, in this text or another.
@@ -119,11 +116,13 @@ def _stretches(lines: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
 def _first_copies(suffixes: DataFrame) -> DataFrame:
     """The rank of the earliest suffix of each interval that shares a long enough run.
 
-    An interval is known by the rank at which it opens. That is carried forward within blocks, and
-    from block to block through one row for each, so that an interval of any size is never gathered.
+    An interval is known by the rank at which it opens. That is carried forward within blocks, of
+    which each task has a few, and from block to block through one row for each. So an interval of
+    any size is never gathered.
     """
+    block_size = suffixes.count() // (4 * shuffle_partitions(suffixes)) + 1
     blocks = suffixes.where(F.col("needed").isNotNull()).select(
-        F.floor(F.col("rank") / _BLOCK_SUFFIXES).alias("block"),
+        F.floor(F.col("rank") / block_size).alias("block"),
         F.when(F.col("lcp") < F.col("needed"), F.col("rank")).alias("opens"),
         "rank",
         F.struct("row_key", "line", "rank").alias("origin"),

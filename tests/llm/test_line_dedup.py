@@ -8,7 +8,7 @@ import random
 
 import pytest
 
-from playtally.llm import line_dedup, queries
+from playtally.llm import queries
 from playtally.llm.line_dedup import dedupe_line_runs
 from playtally.llm.suffixes import suffix_array
 from playtally.session import overridden
@@ -78,8 +78,7 @@ def test_later_copies_of_long_enough_runs_go(spark):
 
 
 @pytest.mark.parametrize(("min_lines", "min_bytes"), [(1, 12), (3, 1)])
-def test_overlapping_runs_in_odd_rows(spark, monkeypatch, min_lines, min_bytes):
-    monkeypatch.setattr(line_dedup, "_BLOCK_SUFFIXES", 7)
+def test_overlapping_runs_in_odd_rows(spark, either_join, min_lines, min_bytes):
     rng = random.Random(11)
     lines = ["}", "é" * 3, "a rather long line", "footer", "footer", "", " \t", "x\r"]
     texts = ["\n".join(rng.choices(lines, k=rng.randint(1, 8))) for _ in range(150)]
