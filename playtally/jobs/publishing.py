@@ -10,8 +10,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import ALL_DAYS, DateWindow, parse_date
-from playtally.operators.selection import within
+from playtally.functions.dates import ALL_DAYS, ONE_DAY, DateWindow, parse_date
+from playtally.operators.selection import narrowing_to, within
 from playtally.plans.metrics import (
     ACTIVE_USER_COUNTS,
     METRICS,
@@ -19,7 +19,7 @@ from playtally.plans.metrics import (
     metric_named,
     user_calendars,
 )
-from playtally.schemas import LOGIN, REGISTER, RETENTION, TableSpec
+from playtally.schemas import LOGIN, PLAYER, REGISTER, RETENTION, TableSpec
 from playtally.session import cached
 from playtally.sources.stores import Source, Target, Written
 
@@ -69,12 +69,17 @@ def _run(
     metric: Metric, logs: Sequence[DataFrame], as_of: date, target: Target, preview_rows: int
 ) -> RunReport:
     name, window = metric.table.name, metric.period.before(as_of)
-    source_rows = within(logs[0], window).count()
+    events, *others = logs
+    source_rows = within(events, window).count()
     logger.info("%s: %d source rows in %s", name, source_rows, window)
 
     written = Written()
     if source_rows:
-        written = _publish(metric.table, metric.for_date(*logs, as_of), target, preview_rows)
+        # One day's players are few among all who ever registered, but a month's are not.
+        if others and metric.period == ONE_DAY:
+            others = map(narrowing_to(within(events, window), PLAYER, source_rows), others)
+        result = metric.for_date(events, *others, as_of)
+        written = _publish(metric.table, result, target, preview_rows)
     logger.info("%s: wrote %d rows whose counts total %d", name, *written)
     return RunReport(name, window.start, window.end, source_rows, *written)
 

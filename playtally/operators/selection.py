@@ -16,6 +16,9 @@ from playtally.functions.dates import DateWindow, date_literal, runs_of
 from playtally.schemas import ACCOUNT, STORED_DAY_COLUMNS
 from playtally.session import materialize
 
+# Keys are broadcast as 8-byte hashes.
+MAX_BROADCAST_KEYS = 4_000_000
+
 
 def with_day(log: DataFrame) -> DataFrame:
     """Give a log the column ``day``: its partition column, or else the date of ``created_dt``."""
@@ -70,15 +73,19 @@ def any_of(conditions: Sequence[Column]) -> Column:
 
 
 def narrowing_to(
-    batch: DataFrame, keys: Sequence[str], max_keys: int = 4_000_000
+    batch: DataFrame, keys: Sequence[str], counted_rows: int | None = None
 ) -> Callable[[DataFrame], DataFrame]:
     """A step that drops, as they are read, the stored rows whose keys are not in ``batch``.
 
-    The keys are counted first. Up to ``max_keys`` of them are broadcast, as 8-byte hashes. With
-    more, the step passes all rows on, so it may only ever save work and not decide a result.
+    Up to :data:`MAX_BROADCAST_KEYS` keys are broadcast. With more, the step passes all rows on, so
+    it may only ever save work and not decide a result. A job counts the keys first, unless the
+    caller has already ``counted_rows`` of the batch.
     """
-    hashes = materialize(batch.select(F.xxhash64(*keys).alias("wanted_hash")).distinct())
-    if hashes.count() > max_keys:
+    hashes = batch.select(F.xxhash64(*keys).alias("wanted_hash")).distinct()
+    if counted_rows is None:
+        hashes = materialize(hashes)
+        counted_rows = hashes.count()
+    if counted_rows > MAX_BROADCAST_KEYS:
         return lambda rows: rows
     is_wanted = F.xxhash64(*keys) == F.col("wanted_hash")
     return lambda rows: rows.join(F.broadcast(hashes), is_wanted, "semi")

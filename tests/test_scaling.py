@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from playtally.functions.dates import add_days
 from playtally.jobs.merging import store_by_day
-from playtally.jobs.publishing import backfill_active_users, read_inputs
+from playtally.jobs.publishing import backfill_active_users, read_inputs, run_metrics
 from playtally.jobs.reporting import REPORTS, ReportInputs
+from playtally.operators import selection
 from playtally.operators.attribution import with_country
 from playtally.operators.selection import on_days
 from playtally.operators.skew import lookup_join
@@ -21,7 +22,8 @@ from playtally.sources.catalog import CatalogDatabase
 from playtally.sources.parquet import Folder
 from playtally.streaming.replay import split_by_id
 from tests.compare import assert_rows, plan_of, rows_of
-from tests.tables import frame, hostile_tables, login, on, write_tables
+from tests.tables import frame, hostile_tables, login, on, registration, write_tables
+from tests.work import measured_work
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -116,3 +118,22 @@ def test_outlying_id_leaves_a_replay_even_portions(spark):
     logins = frame(spark, LOGIN, [login(1, None, id=row_id) for row_id in ids])
     sizes = [portion.count() for portion in split_by_id(logins, 3)]
     assert sum(sizes) == len(ids) and min(sizes) > 950
+
+
+@pytest.mark.parametrize("name", ["dau", "retention"])
+def test_daily_run_shuffles_only_the_registrations_of_its_players(
+    spark, source_with, target, monkeypatch, name
+):
+    logs = source_with(
+        log_login=[login(1, "2024-03-15"), login(2, "2024-03-15", env_code="stg")],
+        log_register=[registration(uid, "2024-03-01") for uid in range(5000)],
+    )
+    with measured_work(spark) as narrowed:
+        run_metrics([name], RUN_DATE, logs, target)
+    published = rows_of(target.table(METRICS[name].table).read())
+
+    monkeypatch.setattr(selection, "MAX_BROADCAST_KEYS", 1)
+    with measured_work(spark) as whole:
+        run_metrics([name], RUN_DATE, logs, target)
+    assert narrowed.rows_shuffled < 50 < 5000 < whole.rows_shuffled
+    assert_rows(target.table(METRICS[name].table).read(), published)
