@@ -52,11 +52,11 @@ def release_memory() -> None:
     pa.system_memory_pool().release_unused()
 
 
-def slices(sizes: np.ndarray | pa.Array) -> Iterator[slice]:
-    """Ranges of rows whose ``sizes`` add up to at most :data:`SLICE_BYTES`, or of a single row."""
+def slices(sizes: np.ndarray | pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
+    """Ranges of rows whose ``sizes`` add up to at most ``limit``, or of a single row."""
     offsets, start = offsets_of(np.asarray(sizes) + 1), 0
     while start < len(sizes):
-        fitting = int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, "right")) - 1
+        fitting = int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1
         stop = max(fitting, start + 1)
         yield slice(start, stop)
         start = stop
@@ -81,12 +81,15 @@ def stretches(texts: list[bytes]) -> Iterator[list[bytes]]:
 
 
 def text_function(
-    spark: SparkSession, compute: Callable[[list[bytes]], pa.Array], result_type: str
+    spark: SparkSession,
+    compute: Callable[[list[bytes]], pa.Array],
+    result_type: str,
+    slice_bytes: int = SLICE_BYTES // 8,
 ) -> Callable[[Column], Column]:
     """A function of a binary column, whose values ``compute`` gets one slice at a time."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        ranges = slices(pc.binary_length(texts))
+        ranges = slices(pc.binary_length(texts), slice_bytes)
         return pa.concat_arrays([compute(texts[rows].to_pylist()) for rows in ranges])
 
     ship_package(spark)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.llm.tables import doc_id, row_key, stored, text_bytes
-from playtally.llm.tasks import WORD_END, text_function
+from playtally.llm.tasks import SLICE_BYTES, WORD_END, text_function
 from playtally.llm.transducers import TokenCounter, compiled
 
 _LAST_WORD_END = regex.compile(WORD_END.pattern, regex.REVERSE)
@@ -38,8 +38,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, chunk_bytes: int = 1 << 1
     spark, content = docs.sparkSession, Path(tokenizer_path).read_text(encoding="utf-8")
     compiled(content)
     definition = spark.sparkContext.broadcast(content)
+    # The merger reads each distinct word of a slice once, so large slices pay.
     count = text_function(
-        spark, lambda texts: pa.array(compiled(definition.value).count(texts)), "long"
+        spark, lambda texts: pa.array(compiled(definition.value).count(texts)), "long", SLICE_BYTES
     )
     state_map = text_function(
         spark,
