@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import add_days, is_one_of, month_start
+from playtally.functions.dates import add_days, date_literal, is_one_of, month_start
 from playtally.schemas import (
     ACCOUNT,
     ACCOUNT_TYPES,
@@ -72,9 +72,10 @@ def expire_logins(target: Folder, as_of: date, keep_days: int) -> set[date]:
 
     sources = archive.read(logins).select("login_date", F.col("last_source").alias("file"))
     stopped = archive.partitions_of(sources.distinct().join(files, ["login_date", "file"]))
-    source_of = F.create_map(*(F.lit(str(part)) for day, _, file in found for part in (day, file)))
+    days, first_files = map(date_literal, logins), [file for _, _, file in found]
+    source_of = F.map_from_arrays(F.array(*days), F.lit(first_files))
     rows = _archive_rows(log.read(logins), archive.read(logins), stopped)
-    archive.replace(rows.withColumn("last_source", source_of[F.col("login_date").cast("string")]))
+    archive.replace(rows.withColumn("last_source", source_of[F.col("login_date")]))
 
     archived = dict(archive.read(logins).groupBy("login_date").sum("last_added").collect())
     if archived != logins:

@@ -52,7 +52,9 @@ def require_complete(marked: DataFrame, table_name: str, columns: Sequence[str])
         fields = (marked.schema[name] for name in columns)
         missing = {f.name: _is_missing(f) for f in fields if (f.dataType == UTC_TIME) == of_times}
         name = F.coalesce(*(F.when(absent, name) for name, absent in missing.items()), F.lit(""))
-        return marked.where(any_of(list(missing.values()))).select("_metadata.file_path", name)
+        # A narrow decimal may hold its mark by chance, but a missing column has it in every row.
+        first_rows = marked.where(F.col("_metadata.row_index") == 0)
+        return first_rows.where(any_of(list(missing.values()))).select("_metadata.file_path", name)
 
     if fault := faults(False).union(faults(True)).agg(F.min(F.struct("*"))).first()[0]:
         raise SchemaError(f"{table_name}: column {fault[1]} is missing in {fault[0]}")

@@ -221,7 +221,7 @@ class Folder:
         path, probe = self.path(spec.name), self.spark.read
         names = files.names_in(self.spark, path)
         if partitions := [name for name in names if "=" in name]:
-            sample = max(partitions, key=lambda name: (_holds_any(name, used), name))
+            sample = min(partitions, key=lambda name: (not _holds_any(name, used), name))
             found = probe.option("basePath", path).parquet(f"{path}/{sample}").schema
         elif files.exists(self.spark, path):
             found = probe.parquet(path).schema

@@ -114,3 +114,9 @@ def test_sound_files_without_times_are_checked_by_their_footers(spark, target):
     with measured_work(spark) as work:
         target.read(TableSpec(LOGIN.name, rows.drop("created_dt").schema))
     assert work.rows_read == 0
+
+
+def test_narrow_decimal_may_hold_any_value(spark, target):
+    rows = frame(spark, LOGIN, [login(uid, None) for uid in range(100)]).coalesce(1)
+    target.save(LOGIN.name, rows.withColumn("uid", F.col("uid").cast("decimal(2,0)")))
+    assert_rows(target.read(LOGIN), rows_of(rows))
