@@ -132,9 +132,12 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
         return F.size(learning.entries_among(terms)) > 0
 
     settles = F.col("toxic_share") >= 0.75
-    partners = _term_evidence(stored(examples.where(has_cue(~settles) & ~has_cue(settles))))
-    both = cues, partners.where(is_sure)
-    return np.union1d(*(learning.best_terms(ranked, max_terms // 2) for ranked in both))
+    doubtful = stored(examples.where(has_cue(~settles) & ~has_cue(settles)))
+    # Partners tend to be common words. With fewer than ten toxic examples for each, the fit would
+    # use them to memorize wrong labels.
+    max_partners = min(learning.label_counts(doubtful).get(1.0, 0) // 10, max_terms // 2)
+    partners = learning.best_terms(_term_evidence(doubtful).where(is_sure), max_partners)
+    return np.union1d(learning.best_terms(cues, max_terms // 2), partners)
 
 
 def _prior_weights(present: SparseRows, is_toxic: np.ndarray) -> np.ndarray:
