@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from playtally.llm.tables import doc_id, text_bytes
-from playtally.llm.tasks import in_slices, offsets_of, ship_package, stretches
+from playtally.llm.tasks import in_slices, offsets_of, release_memory, ship_package, stretches
 
 # A worker remembers the ids of the first words it meets, up to this many bytes.
-_MEMORY_BYTES = 48 << 20
+_MEMORY_BYTES = 16 << 20
+_SLICE_BYTES = 1 << 20
 _PIECES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -53,7 +54,7 @@ def cut_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition.value)
         encode = encoder.by_word if by_word else encoder.whole
-        for batch in in_slices(batches):
+        for batch in in_slices(batches, _SLICE_BYTES):
             rows = []
             for doc, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"].to_pylist())):
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4", copy=False)
@@ -85,6 +86,7 @@ class _Encoder:
         return [np.concatenate(ids) for ids in parts]
 
     def _stretch_by_word(self, texts: list[bytes]) -> list[np.ndarray]:
+        release_memory()
         split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
         words = split.flatten().dictionary_encode()
         by_position = self._ids_of(words.dictionary).take(words.indices)

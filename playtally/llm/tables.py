@@ -42,10 +42,11 @@ def row_key() -> Column:
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, and read them from there.
 
-    Unlike a checkpoint, the table is read by column and tells the optimizer its true size.
+    Unlike a checkpoint, the table is read by column and tells the optimizer its true size. Its row
+    groups are small, which bounds what a reader holds at once of rows with long arrays.
     """
     path = new_work_dir(rows.sparkSession)
-    rows.write.parquet(path, compression="zstd")
+    rows.write.option("parquet.block.size", 4 << 20).parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -63,9 +63,12 @@ def slices(sizes: np.ndarray | pa.Array, limit: int = SLICE_BYTES) -> Iterator[s
     release_memory()
 
 
-def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def in_slices(
+    batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """``batches`` cut into the :func:`slices` of their ``text`` column."""
-    return (batch[rows] for batch in batches for rows in slices(pc.binary_length(batch["text"])))
+    for batch in batches:
+        yield from (batch[rows] for rows in slices(pc.binary_length(batch["text"]), limit))
 
 
 def stretches(texts: list[bytes]) -> Iterator[list[bytes]]:
