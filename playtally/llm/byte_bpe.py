@@ -17,13 +17,12 @@ import base64
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
-from itertools import batched, chain, pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import zstandard
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
@@ -31,15 +30,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from playtally.llm.merges import merge_pairs
+from playtally.llm.pre_tokens import PreTokenizer
 from playtally.llm.tables import doc_id, shuffle_partitions, stored_by, text_bytes
-from playtally.llm.tasks import (
-    SLICE_BYTES,
-    in_slices,
-    offsets_of,
-    release_memory,
-    ship_package,
-    slices,
-)
+from playtally.llm.tasks import in_slices, offsets_of, release_memory, ship_package, slices
 from playtally.llm.terms import span_hasher
 
 # The standard split pattern of byte-level BPE vocabularies.
@@ -86,13 +79,12 @@ def encode(
         pattern: A regular expression without capturing groups.
         block_bytes: About how much text shares one layout. No id depends on it.
     """
-    if regex.compile(pattern).groups:
-        raise ValueError("the split pattern must not have capturing groups")
+    splitter = PreTokenizer(pattern)
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("the vocabulary must have a token for every byte")
     spark, buckets = docs.sparkSession, shuffle_partitions(docs)
     ship_package(spark)
-    split = partial(_split, pattern=pattern, block_bytes=block_bytes, buckets=buckets)
+    split = partial(_split, splitter=splitter, block_bytes=block_bytes, buckets=buckets)
     texts = docs.select(doc_id(), text_bytes())
     blocks = stored_by(texts.mapInArrow(split, from_arrow_schema(_SPLIT_SCHEMA)), "block")
     words = blocks.where(F.col("bucket").isNotNull()).select(*_LISTS)
@@ -147,18 +139,18 @@ def _unpacked(packed: bytes) -> np.ndarray:
 
 
 def _split(
-    batches: Iterator[pa.RecordBatch], pattern: str, block_bytes: int, buckets: int
+    batches: Iterator[pa.RecordBatch], splitter: PreTokenizer, block_bytes: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    splitter, first = regex.compile(pattern), TaskContext.get().partitionId() << 32
+    first = TaskContext.get().partitionId() << 32
     for block, parts in enumerate(_blocks(batches, block_bytes), start=first):
         rows = [{"block": block, **row} for row in _split_block(parts, splitter, buckets)]
         release_memory()
         yield pa.RecordBatch.from_pylist(rows, _SPLIT_SCHEMA)
 
 
-def _split_block(parts: list[pa.RecordBatch], splitter: regex.Pattern, buckets: int) -> list[dict]:
+def _split_block(parts: list[pa.RecordBatch], splitter: PreTokenizer, buckets: int) -> list[dict]:
     """The block's layout, followed by the list of its distinct words for each bucket."""
-    counts, words = zip(*(_pre_tokens(part["text"].to_pylist(), splitter) for part in parts))
+    counts, words = zip(*(splitter.split(part["text"]) for part in parts))
     distinct, word_at = _numbered_by_frequency(chain.from_iterable(words))
     offsets, data = _buffers(distinct)
     bucket_of = (span_hasher(data)(offsets[:-1], offsets[1:]) >> np.uint64(33)) % buckets
@@ -183,16 +175,6 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[lis
         yield parts
 
 
-def _pre_tokens(texts: list[bytes], splitter: regex.Pattern) -> tuple[list[int], list[pa.Array]]:
-    """How many pre-tokens each text has, and all of them in order."""
-    if len(texts[0]) > SLICE_BYTES:
-        matches = (match[0] for match in splitter.finditer(texts[0].decode()))
-        chunks = [pa.array(some, pa.large_binary()) for some in batched(matches, 1 << 18)]
-        return [sum(map(len, chunks))], chunks
-    chunks = [pa.array(splitter.findall(text.decode()), pa.large_binary()) for text in texts]
-    return [len(chunk) for chunk in chunks], [pa.concat_arrays(chunks)]
-
-
 def _numbered_by_frequency(chunks: Iterable[pa.Array]) -> tuple[pa.Array, np.ndarray]:
     """The distinct words, commonest first so that the numbers compress, and each word's number."""
     words = pa.concat_arrays(list(chunks)).dictionary_encode()

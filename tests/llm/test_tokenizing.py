@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import random
+from itertools import batched
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -15,6 +17,8 @@ from tokenizers import Tokenizer
 
 from playtally.llm import byte_bpe, queries, transducers
 from playtally.llm.pieces import cut_pieces
+from playtally.llm.pre_tokens import PreTokenizer
+from playtally.llm.tasks import SLICE_BYTES
 from playtally.llm.token_counts import count_tokens
 from playtally.session import overridden
 from tests.compare import assert_rows
@@ -113,6 +117,30 @@ def test_very_long_text_is_encoded_whole(spark, ranks, encoding, very_long):
     assert_rows(byte_bpe.decode(encoded, ranks), [(doc, text.encode()) for doc, text in very_long])
 
 
+@pytest.mark.parametrize("padding", [0, SLICE_BYTES // 4])
+def test_characters_new_to_unicode_split_as_in_tiktoken(spark, ranks, encoding, padding):
+    recent = "word " * padding + "\u0558's a\ua7ce't 1\U00011de0're \U000323b0'll"
+    rows = [(1, recent), (2, "it's plain"), (3, "")]
+    encoded = byte_bpe.encode(frame(spark, rows), ranks)
+    assert_rows(encoded, [(doc, encoding.encode_ordinary(text)) for doc, text in rows])
+
+
+def test_every_character_splits_as_in_tiktoken():
+    # These tokens form only within a word, so the ids tell in which class a character falls.
+    merged = [b"'s", *(bytes([byte]) + b"7" for byte in range(128, 192))]
+    ranks = {token: rank for rank, token in enumerate([*(bytes([n]) for n in range(256)), *merged])}
+    splitting, whole = (
+        tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        for pattern in (byte_bpe.SPLIT_PATTERN, r"[^\x00]+")
+    )
+    points = [*range(128, 0xD800), *range(0xE000, 0x40000)]
+    texts = ["".join(f"{chr(p)}'s {chr(p)}7 " for p in some) for some in batched(points, 4096)]
+    _, chunks = PreTokenizer(byte_bpe.SPLIT_PATTERN).split(pa.array(texts, pa.binary()))
+    words = b"\0".join(pa.concat_arrays(chunks).to_pylist()).decode()
+    expected = np.concatenate([splitting.encode_ordinary(text) for text in texts])
+    assert np.array_equal(whole.encode_ordinary(words), expected)
+
+
 def test_block_without_any_word_is_encoded(spark, ranks):
     assert_rows(byte_bpe.encode(frame(spark, [(1, ""), (2, None)]), ranks), [(1, []), (2, [])])
 
