@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from playtally.functions.dates import ALL_DAYS, DateWindow
 from playtally.schemas import TableSpec
-from playtally.sources.stores import SchemaError, conform
+from playtally.sources.completeness import require_complete, with_marks
+from playtally.sources.parquet import in_partitions_of
+from playtally.sources.stores import SchemaError, conform, reading_schema
 
 
 @dataclass(frozen=True)
@@ -21,7 +25,32 @@ class CatalogDatabase:
     table_names: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spec: TableSpec, used: DateWindow = ALL_DAYS) -> DataFrame:
+        """Read an input table with its declared schema.
+
+        If it is a Parquet table, every file that can hold one of the days ``used`` must have all
+        columns, whatever the catalog declares.
+        """
         name = f"{self.database}.{self.table_names.get(spec.name, spec.name)}"
         if not self.spark.catalog.tableExists(name):
             raise SchemaError(f"{spec.name}: there is no table {name}")
-        return conform(self.spark.read.table(name), spec)
+        table = self.spark.read.table(name)
+        rows = conform(table, spec)
+        if self._is_parquet(name):
+            keys = {c.name.lower() for c in self.spark.catalog.listColumns(name) if c.isPartition}
+            in_files = StructType([column for column in rows.schema if column.name not in keys])
+            readable = reading_schema(table.schema, in_files)
+            self._check_files(in_partitions_of(rows, used), spec.name, readable)
+        return rows
+
+    def _is_parquet(self, name: str) -> bool:
+        details = self.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": name})
+        return any(
+            key in ("Provider", "Serde Library") and "parquet" in value.lower()
+            for key, value, _ in details.collect()
+        )
+
+    def _check_files(self, rows: DataFrame, table_name: str, schema: StructType) -> None:
+        # A partition may lie anywhere, so the folders come from the scan and not from the table.
+        if folders := {unquote(uri.rpartition("/")[0]) for uri in rows.inputFiles()}:
+            reader = self.spark.read.schema(with_marks(schema)).option("recursiveFileLookup", True)
+            require_complete(reader.parquet(*sorted(folders)), table_name, schema.names)

@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructType
+from pyspark.sql.types import StructType
 
 from playtally.functions.dates import ALL_DAYS, DateWindow, date_literal
 from playtally.operators.changes import null_safe_join
@@ -18,7 +18,7 @@ from playtally.session import cached, overridden
 from playtally.sources import files
 from playtally.sources.completeness import require_complete, with_marks
 from playtally.sources.literals import no_rows
-from playtally.sources.stores import SchemaError, Written, checked_schema
+from playtally.sources.stores import SchemaError, Written, checked_schema, reading_schema
 
 Partition = date | int | None
 
@@ -42,7 +42,7 @@ def _holds_any(folder: str, days: DateWindow) -> bool:
     return str(days.start) <= folder.partition("=")[2] <= str(days.end)
 
 
-def _in_partitions_of(rows: DataFrame, days: DateWindow) -> DataFrame:
+def in_partitions_of(rows: DataFrame, days: DateWindow) -> DataFrame:
     """The rows of ``days`` if the table is stored by day, and otherwise all."""
     for name in set(rows.columns).intersection(STORED_DAY_COLUMNS):
         if days != ALL_DAYS:
@@ -228,14 +228,12 @@ class Folder:
         else:
             raise SchemaError(f"{spec.name}: there is no table at {path}")
         layout = checked_schema(found, spec)
-        # The reader itself widens integers and drops zones, but decimals need a cast afterwards.
-        decimals = {f.name.lower(): f for f in found if isinstance(f.dataType, DecimalType)}
-        readable = StructType([decimals.get(declared.name, declared) for declared in layout])
+        readable = reading_schema(found, layout)
         rows = self.spark.read.schema(with_marks(readable) if names else readable).parquet(path)
         if names:
-            require_complete(_in_partitions_of(rows, used), spec.name, _in_files(rows, partitions))
+            require_complete(in_partitions_of(rows, used), spec.name, _in_files(rows, partitions))
             rows = rows.select([F.col(name).alias(name, metadata={}) for name in rows.columns])
-        return rows.to(layout) if decimals else rows
+        return rows if readable == layout else rows.to(layout)
 
     def publish(self, spec: TableSpec, rows: DataFrame) -> Written:
         """Replace the dates that occur in ``rows``."""

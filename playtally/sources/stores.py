@@ -85,6 +85,15 @@ def checked_schema(found: StructType, spec: TableSpec) -> StructType:
     return StructType([*spec.schema, *stored_days])
 
 
+def reading_schema(found: StructType, layout: StructType) -> StructType:
+    """The part of a conversion to ``layout`` that the Parquet reader does itself.
+
+    It widens integers and drops zones, but decimals need a cast afterwards.
+    """
+    decimals = {f.name.lower(): f for f in found if isinstance(f.dataType, DecimalType)}
+    return StructType([decimals.get(declared.name, declared) for declared in layout])
+
+
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Check ``rows`` and convert them to the declared column order and types."""
     zoned = {field.name.lower() for field in rows.schema if field.dataType == TimestampType()}

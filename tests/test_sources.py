@@ -108,6 +108,29 @@ def test_one_file_without_a_column_is_refused(spark, tmp_path, target, folders,
         assert run_metrics(["dau"], "2024-03-15", source, target)[0].count_total == 1
 
 
+def test_catalog_partition_without_a_column_is_refused(spark, tmp_path, target):
+    sound = frame(spark, LOGIN, [login(1, "2024-03-14")])
+    by_day = sound.withColumn("login_date", F.to_date("created_dt")).write.partitionBy("login_date")
+    by_day.saveAsTable("default.uneven_logins")
+    frame(spark, REGISTER, []).write.saveAsTable("default.no_registrations")
+    lacking = TableSpec("lacking", sound.drop("uid").schema)
+    write_file(tmp_path / "else where" / "z.parquet", lacking, [login(2, "2024-03-15")])
+    spark.sql(
+        "ALTER TABLE default.uneven_logins ADD PARTITION (login_date = '2024-03-15')"
+        f" LOCATION '{tmp_path / 'else where'}'"
+    )
+    names = {LOGIN.name: "uneven_logins", REGISTER.name: "no_registrations"}
+    source = CatalogDatabase(spark, "default", names)
+
+    with pytest.raises(SchemaError, match="uid is missing"):
+        run_metrics(["nru", "dau"], "2024-03-16", source, target)
+    assert not Path(target.root).exists()
+    assert run_metrics(["dau"], "2024-03-15", source, target)[0].count_total == 1
+    assert run_metrics(["dau"], "2024-03-20", source, target)[0].count_total == 0
+    with pytest.raises(SchemaError, match="uid is missing"):
+        source.read(LOGIN)
+
+
 def test_sound_files_without_times_are_checked_by_their_footers(spark, target):
     rows = frame(spark, LOGIN, [login(uid, "2024-03-01") for uid in range(1000)])
     store_by_day(rows, LOGIN_BY_DAY, target)
