@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import DateWindow, add_days
@@ -39,40 +39,41 @@ def recommend_games(login: DataFrame, cutoff: date, places: int = 3) -> DataFram
 
     # Whatever a library holds, its size plus ``places`` of the largest games leave enough over.
     size_rank = F.explode(F.sequence(F.lit(0), F.size("games") + places - 1)).alias("size_rank")
-    unscored = catalogue.select("size_rank", "game_id", F.lit(0.0).alias("score"))
+    longest = libraries.agg(F.max(F.size("games"))).first()[0] or 0
+    unscored = _largest(catalogue, longest + places).withColumn("score", F.lit(0.0))
     fallbacks = lookup_join(libraries.select("games", size_rank), unscored, ["size_rank"])
     played = libraries.select("games", F.explode("games").alias("played"))
     related = salted_join(played, _affinities(libraries, catalogue), ["played"]).drop("played")
 
-    def first_by(*order: Column | str) -> Column:
+    def first_by(*order: Column) -> Column:
         ranked = F.sort_array(F.collect_list(F.struct(*order, "game_id")))
         return F.slice(ranked, 1, places)["game_id"]
 
     picks = (
-        related.unionByName(fallbacks)
+        related.unionByName(fallbacks.drop("size_rank"))
         .where(~F.array_contains("games", F.col("game_id")))
-        .groupBy("games", "game_id", "size_rank")
+        .groupBy("games", "game_id", "audience")
         .agg(F.round(F.sum("score"), 12).alias("score"))
         .groupBy("games")
         .agg(
-            first_by(-F.col("score"), "size_rank").alias("recommended"),
-            first_by("size_rank").alias("most_played"),
+            first_by(-F.col("score"), -F.col("audience")).alias("recommended"),
+            first_by(-F.col("audience")).alias("most_played"),
         )
     )
     return salted_join(users, materialize(picks), ["games"])
 
 
 def _catalogue(plays: DataFrame) -> DataFrame:
-    """Each game's ``audience``, ``momentum`` and ``size_rank``, 0 being the largest."""
+    """Each game's ``audience`` and ``momentum``."""
     momentum = (F.count_if("is_newcomer") + 1) / (F.count("*") + SMOOTHING_USERS)
-    game = F.struct(-F.col("audience"), "game_id", "audience", "momentum")
-    return (
-        plays.groupBy("game_id")
-        .agg(F.count("*").alias("audience"), momentum.alias("momentum"))
-        .agg(F.sort_array(F.collect_list(game)).alias("by_size"))
-        .select(F.posexplode("by_size").alias("size_rank", "game"))
-        .select("size_rank", "game.game_id", "game.audience", "game.momentum")
-    )
+    return plays.groupBy("game_id").agg(F.count("*").alias("audience"), momentum.alias("momentum"))
+
+
+def _largest(catalogue: DataFrame, games: int) -> DataFrame:
+    """So many ``games`` with their ``size_rank`` from 0. Stray codes, however many, never meet."""
+    by_size = F.desc("audience"), "game_id"
+    size_rank = (F.row_number().over(Window.orderBy(*by_size)) - 1).alias("size_rank")
+    return catalogue.orderBy(*by_size).limit(games).select(size_rank, "game_id", "audience")
 
 
 def _affinities(libraries: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -81,14 +82,15 @@ def _affinities(libraries: DataFrame, catalogue: DataFrame) -> DataFrame:
         F.struct(F.col("game_a").alias("played"), F.col("game_b").alias("game_id")),
         F.struct(F.col("game_b").alias("played"), F.col("game_a").alias("game_id")),
     )
-    share = F.col("shared_users") / (F.col("audience") + SMOOTHING_USERS)
+    sizes = catalogue.select(F.col("game_id").alias("played"), F.col("audience").alias("players"))
+    share = F.col("shared_users") / (F.col("players") + SMOOTHING_USERS)
     return (
         shared_users(libraries)
         .where(F.col("game_a") != F.col("game_b"))
         .select("shared_users", F.inline(both_ways))
-        .join(catalogue.select(F.col("game_id").alias("played"), "audience"), "played")
-        .join(catalogue.drop("audience"), "game_id")
-        .select("played", "game_id", "size_rank", (share * F.col("momentum")).alias("score"))
+        .join(sizes, "played")
+        .join(catalogue, "game_id")
+        .select("played", "game_id", "audience", (share * F.col("momentum")).alias("score"))
     )
 
 

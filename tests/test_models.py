@@ -19,9 +19,9 @@ from playtally.models.recommendation import by_place, count_hits, recommend_game
 from playtally.operators.selection import before
 from playtally.queries import metrics, predictions
 from playtally.queries.defaults import read_login, read_logs
-from playtally.schemas import ACCOUNT
+from playtally.schemas import ACCOUNT, LOGIN
 from tests.compare import assert_rows, rows_of, run_sql
-from tests.tables import login, on, registration
+from tests.tables import frame, login, on, registration
 
 DAYS_BY_GAME = """
     WITH accounts AS (
@@ -211,6 +211,16 @@ def test_recommendations_are_unplayed_games(spark, hostile_dir):
         assert sorted(own.values()) == [1, 2, 3][: len(catalogue - history)]
 
 
+def test_players_of_stray_codes_get_the_largest_games(spark):
+    audiences = {"g1": 2, "g2": 4, "g3": 3, "g4": 2} | {f"stray{n}": 1 for n in range(50)}
+    games = [game for game, users in audiences.items() for _ in range(users)]
+    logins = [login(uid, "2024-03-01", game_id=game) for uid, game in enumerate(games)]
+    picks = recommend_games(frame(spark, LOGIN, logins), on("2024-03-02"))
+    others = ([game for game in ("g2", "g3", "g1", "g4") if game != own][:3] for own in games)
+    expected = [(uid, largest, largest) for uid, largest in enumerate(others)]
+    assert_rows(picks.select("uid", "recommended", "most_played"), expected)
+
+
 def test_recommendations_beat_the_most_played_games(spark, large_dir):
     log, march = read_login(spark, large_dir), predictions.LAST_MONTH
     recommendations = recommend_games(log, march.start)
