@@ -163,9 +163,12 @@ def _compact(args: argparse.Namespace) -> None:
 
 
 def _erase(args: argparse.Namespace) -> None:
-    """Remove the users in the source's erasure requests from both of the target's stored logs."""
+    """Remove the users in the source's erasure requests from the target's logs and archive."""
     requests, target = _source(args).read(ERASURE_REQUESTS), _folder(args, args.target)
-    for name, spec in _STORED_LOGS.items():
+    tables = dict(_STORED_LOGS)
+    if target.table(expiry.LOGIN_ARCHIVE).exists():
+        tables["archive"] = expiry.LOGIN_ARCHIVE
+    for name, spec in tables.items():
         print(f"{name}: {erasure.erase_users(requests, target.table(spec)).count()} days rewritten")
 
 

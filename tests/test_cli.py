@@ -111,6 +111,13 @@ def test_erase_expire_and_history(playtally, target):
     assert_rows(target.read(LOGIN_ARCHIVE).select("uid", "logins"), [(2, 1)])
 
 
+def test_erase_reaches_logins_that_have_expired(playtally, target):
+    playtally("merge login")
+    cli.main(["expire", "--keep-days", "1", "--as-of", "2024-03-02", "--target", target.root])
+    assert playtally("erase").endswith("archive: 1 days rewritten\n")
+    assert target.read(LOGIN_ARCHIVE).isEmpty()
+
+
 def test_export(playtally, target):
     playtally("export nru --as-of 2024-03-01")
     exported = Path(target.path("nru_2024-03-01")).glob("part-*")
