@@ -50,7 +50,8 @@ class CatalogDatabase:
         )
 
     def _check_files(self, rows: DataFrame, table_name: str, schema: StructType) -> None:
-        # A partition may lie anywhere, so the folders come from the scan and not from the table.
-        if folders := {unquote(uri.rpartition("/")[0]) for uri in rows.inputFiles()}:
+        # A partition may lie anywhere, so the files come from the scan, and no columns are to be
+        # inferred from the names of their folders.
+        if uris := rows.inputFiles():
             reader = self.spark.read.schema(with_marks(schema)).option("recursiveFileLookup", True)
-            require_complete(reader.parquet(*sorted(folders)), table_name, schema.names)
+            require_complete(reader.parquet(*map(unquote, uris)), table_name, schema.names)

@@ -17,7 +17,7 @@ from playtally.sources.catalog import CatalogDatabase
 from playtally.sources.parquet import Folder
 from playtally.sources.stores import SchemaError
 from tests.compare import assert_rows, rows_of
-from tests.tables import frame, login, write_file
+from tests.tables import frame, login, registration, write_file
 from tests.work import measured_work
 
 
@@ -131,6 +131,15 @@ def test_catalog_partition_without_a_column_is_refused(spark, tmp_path, target):
         source.read(LOGIN)
 
 
+def test_catalog_table_may_be_one_file_among_others(spark, source_with):
+    folder = source_with(
+        log_login=[login(1, "2024-03-14")], log_register=[registration(1, "2024-03-14")]
+    )
+    spark.catalog.createTable("default.single_file", folder.path(LOGIN.name), "parquet")
+    found = CatalogDatabase(spark, "default", {LOGIN.name: "single_file"}).read(LOGIN)
+    assert_rows(found, rows_of(folder.read(LOGIN)))
+
+
 def test_sound_files_without_times_are_checked_by_their_footers(spark, target):
     rows = frame(spark, LOGIN, [login(uid, "2024-03-01") for uid in range(1000)])
     store_by_day(rows, LOGIN_BY_DAY, target)
