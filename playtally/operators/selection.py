@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import DateWindow, date_literal, runs_of
+from playtally.operators.sieve import MAX_SIEVE_KEYS, Sieve
 from playtally.schemas import ACCOUNT, STORED_DAY_COLUMNS
 from playtally.session import materialize
 
@@ -77,16 +78,19 @@ def narrowing_to(
 ) -> Callable[[DataFrame], DataFrame]:
     """A step that drops, as they are read, the stored rows whose keys are not in ``batch``.
 
-    Up to :data:`MAX_BROADCAST_KEYS` keys are broadcast. With more, the step passes all rows on, so
-    it may only ever save work and not decide a result. A job counts the keys first, unless the
-    caller has already ``counted_rows`` of the batch.
+    Up to :data:`MAX_BROADCAST_KEYS` keys are broadcast. More go into a sieve, which passes some
+    other rows too, and with more than a sieve holds all rows pass. So the step may only ever save
+    work and not decide a result. A job counts the keys first, unless the caller has already
+    ``counted_rows`` of the batch.
     """
     hashes = batch.select(F.xxhash64(*keys).alias("wanted_hash")).distinct()
     if counted_rows is None:
         hashes = materialize(hashes)
         counted_rows = hashes.count()
-    if counted_rows > MAX_BROADCAST_KEYS:
+    if counted_rows > MAX_SIEVE_KEYS:
         return lambda rows: rows
+    if counted_rows > MAX_BROADCAST_KEYS:
+        return Sieve.of(batch, keys, counted_rows).passed
     is_wanted = F.xxhash64(*keys) == F.col("wanted_hash")
     return lambda rows: rows.join(F.broadcast(hashes), is_wanted, "semi")
 

@@ -133,6 +133,12 @@ def test_daily_run_shuffles_only_the_registrations_of_its_players(
     published = rows_of(target.table(METRICS[name].table).read())
 
     monkeypatch.setattr(selection, "MAX_BROADCAST_KEYS", 1)
+    with measured_work(spark) as sieved:
+        run_metrics([name], RUN_DATE, logs, target)
+    assert sieved.rows_shuffled < 50
+    assert_rows(target.table(METRICS[name].table).read(), published)
+
+    monkeypatch.setattr(selection, "MAX_SIEVE_KEYS", 1)
     with measured_work(spark) as whole:
         run_metrics([name], RUN_DATE, logs, target)
     assert narrowed.rows_shuffled < 50 < 5000 < whole.rows_shuffled
