@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from playtally.llm.quotient_filter import QuotientFilter
 from playtally.llm.tables import (
-    broadcast_if_few,
+    RowKeys,
     doc_id,
     row_key,
     shuffle_partitions,
@@ -51,14 +51,14 @@ def find_exact_duplicates(docs: DataFrame, fingerprint_bits: int = 60) -> DataFr
     """
     digests = _digests(docs)
     suspects = _suspects(digests, fingerprint_bits)
-    unique = digests.join(suspects, "row_key", "anti").select(
+    unique = suspects.unlisted(digests).select(
         "doc_id",
         F.col("doc_id").alias("keep_id"),
         F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
-    texts = docs.select(row_key(), doc_id(), "text").join(suspects, "row_key", "semi")
+    texts = suspects.listed(docs.select(row_key(), doc_id(), "text"))
     return unique.unionByName(_verified(texts.select("doc_id", _normalized().alias("text"))))
 
 
@@ -66,9 +66,8 @@ def drop_exact_duplicates(docs: DataFrame, fingerprint_bits: int = 60) -> DataFr
     """The rows that :func:`find_exact_duplicates` keeps."""
     suspects = _suspects(_digests(docs), fingerprint_bits)
     rows = docs.select(row_key(), F.struct("*").alias("row"))
-    unique, doubtful = (
-        rows.join(suspects, "row_key", how).select("row.*") for how in ("anti", "semi")
-    )
+    unique = suspects.unlisted(rows).select("row.*")
+    doubtful = suspects.listed(rows).select("row.*")
     last = F.max_by(F.struct("*"), F.struct(doc_id(), row_key())).alias("row")
     return unique.union(doubtful.groupBy(_normalized()).agg(last).select("row.*"))
 
@@ -85,7 +84,7 @@ def _digests(docs: DataFrame) -> DataFrame:
     return stored(docs.select(row_key(), doc_id(), digest.alias("digest")))
 
 
-def _suspects(digests: DataFrame, bits: int) -> DataFrame:
+def _suspects(digests: DataFrame, bits: int) -> RowKeys:
     """The keys of the rows whose fingerprint the merged filters count more than once."""
     if not 1 <= bits <= 60:
         raise ValueError("fingerprints have 1 to 60 bits")
@@ -99,7 +98,7 @@ def _suspects(digests: DataFrame, bits: int) -> DataFrame:
         .applyInArrow(lambda filters: _repeated_in(filters, bits), "fingerprint long")
     )
     suspects = salted_join(rows, repeated, ["fingerprint"], "semi").select("row_key")
-    return broadcast_if_few(stored(suspects))
+    return RowKeys(stored(suspects))
 
 
 def _build_filters(

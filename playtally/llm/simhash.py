@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 
 from playtally.llm.components import component_roots
 from playtally.llm.hamming import MAX_DISTANCE, close_links
-from playtally.llm.tables import broadcast_if_few, doc_id, row_key, stored, text_bytes
+from playtally.llm.tables import RowKeys, doc_id, row_key, stored, text_bytes
 from playtally.llm.tasks import stretches, text_function
 from playtally.operators.skew import salted_join
 
@@ -68,11 +68,9 @@ def drop_near_duplicates(
         .where(F.isnull("stays") | (F.col("count") > 1))
     )
     rows = docs.select(row_key(), F.struct("*").alias("row"))
-    kept = rows.join(broadcast_if_few(exceptions.select("row_key")), "row_key", "anti")
-    repeated = exceptions.where("stays").select("row_key")
-    if not repeated.isEmpty():
-        copies = rows.join(broadcast_if_few(repeated), "row_key", "semi")
-        kept = kept.union(copies.groupBy("row_key").agg(F.first("row")))
+    kept, repeated = RowKeys(exceptions).unlisted(rows), RowKeys(exceptions.where("stays"))
+    if repeated.count:
+        kept = kept.union(repeated.listed(rows).groupBy("row_key").agg(F.first("row")))
     return kept.select("row.*")
 
 

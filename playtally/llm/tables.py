@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtally.operators.sieve import MAX_SIEVE_KEYS, Sieve
 from playtally.session import new_work_dir
 
 LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
@@ -63,12 +64,32 @@ def stored_by(rows: DataFrame, key: str) -> DataFrame:
     return bucketed
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Stored :func:`row_key` values, marked for broadcast if their count shows them to be few.
+class RowKeys:
+    """Stored :func:`row_key` values, by which rows are chosen exactly while few texts move.
 
-    Joining the documents with them then moves no text. With more keys, the join shuffles.
+    A job counts the keys. Few are broadcast. More go into a sieve, and only the rows that pass it
+    are shuffled to meet the keys. With more than a sieve holds, all rows are.
     """
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+    def __init__(self, keyed: DataFrame) -> None:
+        self._keys, self._sieve = keyed.select("row_key"), None
+        self.count = self._keys.count()
+        if self.count <= MAX_BROADCAST_KEYS:
+            self._keys = F.broadcast(self._keys)
+        elif self.count <= MAX_SIEVE_KEYS:
+            self._sieve = Sieve.of(self._keys, ["row_key"], self.count)
+
+    def listed(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``row_key`` is one of these."""
+        candidates = self._sieve.passed(rows) if self._sieve else rows
+        return candidates.join(self._keys, "row_key", "semi")
+
+    def unlisted(self, rows: DataFrame) -> DataFrame:
+        """All other rows."""
+        if not self._sieve:
+            return rows.join(self._keys, "row_key", "anti")
+        passed_by_chance = self._sieve.passed(rows).join(self._keys, "row_key", "anti")
+        return passed_by_chance.unionByName(self._sieve.rejected(rows))
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -8,11 +8,13 @@ from playtally.llm import tables
 from playtally.session import overridden
 
 
-@pytest.fixture(params=["broadcast", "shuffle"])
+@pytest.fixture(params=["broadcast", "sieve", "shuffle"])
 def either_join(request, spark, monkeypatch):
-    """Runs a test as on a small corpus, and again as if nothing were small enough to broadcast."""
+    """Runs a test as on a small corpus, as past the broadcast limit, and as past a sieve's."""
     settings = {}
     if request.param == "shuffle":
+        monkeypatch.setattr(tables, "MAX_SIEVE_KEYS", 0)
+    if request.param != "broadcast":
         monkeypatch.setattr(tables, "MAX_BROADCAST_KEYS", 0)
         settings = {
             "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -77,6 +77,7 @@ def test_later_copies_of_long_enough_runs_go(spark):
     assert_rows(dedupe_line_runs(frame(spark, rows), min_lines=2, min_bytes=1), expected)
 
 
+@pytest.mark.parametrize("either_join", ["broadcast", "shuffle"], indirect=True)
 @pytest.mark.parametrize(("min_lines", "min_bytes"), [(1, 12), (3, 1)])
 def test_overlapping_runs_in_odd_rows(spark, either_join, min_lines, min_bytes):
     rng = random.Random(11)
