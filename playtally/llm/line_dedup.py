@@ -5,8 +5,10 @@ count nor interrupt a run, and are never deleted. A line that occurs once cannot
 repeat, so only the stretches between such lines enter the suffix array.
 
 There, all suffixes that start with the same run lie in one interval of long common prefixes. The
-earliest of each interval stays, by id and then by line. The others are deleted, and as they overlap
-they add up to the maximal repeated runs. All steps are DataFrame operations.
+earliest of each interval stays, by id and then by line, and the others are deleted. This is done for
+the shortest run that counts from each line on, and for the shortest up to each line. Together these
+cover every maximal repeated run from its first line to its last. All steps are DataFrame
+operations.
 """
 
 from __future__ import annotations
@@ -36,7 +38,7 @@ def dedupe_line_runs(docs: DataFrame, min_lines: int = 1, min_bytes: int = 40) -
         raise ValueError("a run has at least one line and one byte")
     lines = stored(_stretches(_repeated_lines(docs), min_lines, min_bytes))
     suffixes = suffix_array(lines.select(*PLACE, "symbol", "length"))
-    suffixes = stored(lines.select(*PLACE, "row_key", "line", "needed").join(suffixes, PLACE))
+    suffixes = stored(lines.drop("symbol", "length").join(suffixes, PLACE))
 
     removed = F.coalesce("removed_lines", F.array().cast("array<int>"))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), removed)
@@ -84,15 +86,15 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
 def _stretches(lines: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
     """Number the stretches of repeated lines, and tell how many lines a run from each one needs.
 
-    ``needed`` is null where the rest of the stretch is too short for a run.
+    ``needed`` is null where the rest of the stretch is too short for a run. A run of more than
+    ``reach`` lines also counts without its first line, so it is found from a later one.
     """
     in_document = Window.partitionBy("row_key").orderBy("place")
     stretch = Window.partitionBy("row_key", "stretch")
     along = stretch.orderBy("place")
     within_reach = stretch.orderBy("bytes_before").rangeBetween(0, min_bytes - 1)
-    is_enough = (F.col("length") - F.col("position") >= min_lines) & (
-        F.col("all_bytes") - F.col("bytes_before") >= min_bytes
-    )
+    rest = F.col("length") - F.col("position")
+    is_enough = (rest >= min_lines) & (F.col("all_bytes") - F.col("bytes_before") >= min_bytes)
     return (
         lines.repartition("row_key")
         .distinct()
@@ -109,46 +111,59 @@ def _stretches(lines: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
         )
         .withColumn("needed", F.greatest(F.count("*").over(within_reach), F.lit(min_lines)))
         .withColumn("needed", F.when(is_enough, F.col("needed")))
-        .select(*PLACE, "symbol", "length", "row_key", "line", "needed")
+        .withColumn("reach", F.greatest("needed", F.coalesce(F.lead("needed").over(along), rest)))
+        .select(*PLACE, "symbol", "length", "row_key", "line", "needed", "reach")
     )
 
 
 def _first_copies(suffixes: DataFrame) -> DataFrame:
-    """The rank of the earliest suffix of each interval that shares a long enough run.
+    """By ``rank``, the fewest lines of a run that starts at no earlier place, as ``new_from``.
+
+    Each ``span`` from ``needed`` to ``reach`` lines has its own intervals. That makes at most two
+    runs per line overall, and whether a run is among them depends on its own lines only.
 
     An interval is known by the rank at which it opens. That is carried forward within blocks, of
     which each task has a few, and from block to block through one row for each. So an interval of
     any size is never gathered.
     """
     block_size = suffixes.count() // (4 * shuffle_partitions(suffixes)) + 1
-    blocks = suffixes.where(F.col("needed").isNotNull()).select(
-        F.floor(F.col("rank") / block_size).alias("block"),
-        F.when(F.col("lcp") < F.col("needed"), F.col("rank")).alias("opens"),
-        "rank",
-        F.struct("row_key", "line", "rank").alias("origin"),
+    blocks = (
+        suffixes.where(F.col("needed").isNotNull())
+        .withColumn("span", F.explode(F.sequence("needed", "reach")))
+        .select(
+            "span",
+            F.floor(F.col("rank") / block_size).alias("block"),
+            F.when(F.col("lcp") < F.col("span"), F.col("rank")).alias("opens"),
+            "rank",
+            F.struct("row_key", "line", "rank").alias("origin"),
+        )
     )
-    earlier_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    in_block = Window.partitionBy("span", "block").orderBy("rank")
+    across = Window.partitionBy("span").orderBy("block")
+    earlier_blocks = across.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        blocks.groupBy("block")
+        blocks.groupBy("span", "block")
         .agg(F.max("opens").alias("opens"))
-        .select("block", F.max("opens").over(earlier_blocks).alias("carried"))
+        .select("span", "block", F.max("opens").over(earlier_blocks).alias("carried"))
     )
     return (
-        blocks.withColumn("opens", F.max("opens").over(Window.partitionBy("block").orderBy("rank")))
-        .groupBy("block", "opens")
+        blocks.withColumn("opens", F.max("opens").over(in_block))
+        .groupBy("span", "block", "opens")
         .agg(F.min("origin").alias("origin"))
-        .join(carried, "block")
-        .groupBy(F.coalesce("opens", "carried"))
+        .join(carried, ["span", "block"])
+        .groupBy("span", F.coalesce("opens", "carried"))
         .agg(F.min("origin").alias("origin"))
-        .select("origin.rank")
+        .groupBy(F.col("origin.rank").alias("rank"))
+        .agg(F.min("span").alias("new_from"))
     )
 
 
 def _edits(suffixes: DataFrame) -> DataFrame:
     """``removed_lines`` and ``longest_repeat`` of the documents that have a repeated line."""
-    firsts = _first_copies(suffixes).withColumn("is_first", F.lit(True))
+    firsts = _first_copies(suffixes)
     following = suffixes.select((F.col("rank") - 1).alias("rank"), F.col("lcp").alias("next_lcp"))
-    run_end = F.when(F.isnull("is_first"), F.col("position") + F.col("needed"))
+    seen = F.coalesce(F.col("new_from") - 1, F.col("reach"))
+    run_end = F.when(seen >= F.col("needed"), F.col("position") + seen)
     so_far = Window.partitionBy("row_key", "sequence").orderBy("position")
     return (
         suffixes.join(firsts, "rank", "left")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+from collections import defaultdict
 
 import pytest
 
@@ -17,18 +18,18 @@ from tests.llm.corpus import frame, odd_rows, table_rows
 
 
 def plain_dedup(rows, min_lines=1, min_bytes=40):
-    """Walk all texts in order, deleting the shortest run from each line on if it was seen."""
-    seen, results = set(), {}
+    """Walk all texts in order, deleting from each line on the longest run that was seen before."""
+    seen, results = defaultdict(list), {}
     for doc, text in sorted(set(rows), key=lambda row: math.inf if row[0] is None else row[0]):
         lines, removed = (text or "").split("\n"), set()
         numbers = [number for number, line in enumerate(lines) if line.encode().strip()]
-        for start in range(len(numbers)):
-            for stop in range(start + min_lines, len(numbers) + 1):
-                run = tuple(lines[number] for number in numbers[start:stop])
-                if len("".join(run).encode()) >= min_bytes:
-                    removed.update(numbers[start:stop] if run in seen else [])
-                    seen.add(run)
-                    break
+        filled = [lines[number] for number in numbers]
+        for start, line in enumerate(filled):
+            shared = (os.path.commonprefix([filled[start:], of[at:]]) for of, at in seen[line])
+            run = max(shared, key=len, default=[])
+            if len(run) >= min_lines and len("".join(run).encode()) >= min_bytes:
+                removed.update(numbers[start : start + len(run)])
+            seen[line].append((filled, start))
         rest = "\n".join(line for number, line in enumerate(lines) if number not in removed)
         results[doc, text] = (doc, text and rest, sorted(removed))
     return [results[row] for row in rows]
@@ -77,6 +78,25 @@ def test_later_copies_of_long_enough_runs_go(spark):
     assert_rows(dedupe_line_runs(frame(spark, rows), min_lines=2, min_bytes=1), expected)
 
 
+def test_short_lines_at_the_end_of_a_run_go_with_it(spark):
+    # The paragraph and its footers are made up for the test.
+    paragraph = "a paragraph that is long enough to count as a run"
+    rows = [
+        (1, f"{paragraph}\nThe end."),
+        (2, f"{paragraph}\nAll rights reserved.\nBye."),
+        (3, f"{paragraph}\nAll rights reserved.\nBye."),
+        (4, f"{paragraph}\nAll rights reserved.\nThe end."),
+    ]
+    expected = [
+        (*rows[0], []),
+        (2, "All rights reserved.\nBye.", [0]),
+        (3, "", [0, 1, 2]),
+        (4, "The end.", [0, 1]),
+    ]
+    assert plain_dedup(rows, min_bytes=40) == expected
+    assert_rows(texts_of(dedupe_line_runs(frame(spark, rows), min_bytes=40)), expected)
+
+
 @pytest.mark.parametrize("either_join", ["broadcast", "shuffle"], indirect=True)
 @pytest.mark.parametrize(("min_lines", "min_bytes"), [(1, 12), (3, 1)])
 def test_overlapping_runs_in_odd_rows(spark, either_join, min_lines, min_bytes):
