@@ -21,13 +21,14 @@ from playtally.llm.tables import doc_id, row_key, shuffle_partitions, stored, va
 from playtally.operators.skew import salted_join
 
 
-def dedupe_line_runs(docs: DataFrame, min_lines: int = 1, min_bytes: int = 40) -> DataFrame:
+def dedupe_line_runs(docs: DataFrame, min_lines: int = 1, min_bytes: int = 1) -> DataFrame:
     """Delete every run of lines that also starts at an earlier place, in this text or another.
 
-    A run counts from ``min_lines`` lines and ``min_bytes`` bytes on, so a short line such as a
-    closing brace goes only as a part of something longer. The first occurrence of a line always
-    stays. Rows that repeat both id and text are one document, and each gets its result. Rows with
-    a null id come last.
+    By default every run counts, however short or rare, since footers and licence lines are short.
+    With a higher ``min_lines`` or ``min_bytes``, as suits source code, a line such as a closing
+    brace goes only as a part of something longer. The first occurrence of a line always stays.
+    Rows that repeat both id and text are one document, and each gets its result. Rows with a null
+    id come last.
 
     Returns:
         For every row, ``doc_id``, the remaining ``text`` (null stays null), ``n_lines`` and

@@ -17,7 +17,7 @@ from tests.compare import assert_rows, plan_of
 from tests.llm.corpus import frame, odd_rows, table_rows
 
 
-def plain_dedup(rows, min_lines=1, min_bytes=40):
+def plain_dedup(rows, min_lines=1, min_bytes=1):
     """Walk all texts in order, deleting from each line on the longest run that was seen before."""
     seen, results = defaultdict(list), {}
     for doc, text in sorted(set(rows), key=lambda row: math.inf if row[0] is None else row[0]):
@@ -97,6 +97,15 @@ def test_short_lines_at_the_end_of_a_run_go_with_it(spark):
     assert_rows(texts_of(dedupe_line_runs(frame(spark, rows), min_bytes=40)), expected)
 
 
+def test_short_lines_go_whether_they_are_frequent_or_rare(spark):
+    # The texts and their footer are made up for the test.
+    footed = [(doc, f"text {doc}\nAll rights reserved.") for doc in range(30)]
+    rows = [*footed, (30, "A short note."), (31, "A short note.")]
+    expected = [(*footed[0], []), *((doc, f"text {doc}", [1]) for doc in range(1, 30))]
+    expected += [(30, "A short note.", []), (31, "", [0])]
+    assert_rows(texts_of(dedupe_line_runs(frame(spark, rows))), expected)
+
+
 @pytest.mark.parametrize("either_join", ["broadcast", "shuffle"], indirect=True)
 @pytest.mark.parametrize(("min_lines", "min_bytes"), [(1, 12), (3, 1)])
 def test_overlapping_runs_in_odd_rows(spark, either_join, min_lines, min_bytes):
@@ -123,3 +132,9 @@ def test_sample_texts(spark, sample_dir):
     assert not any(word in plan_of(result) for word in ("Python", "Arrow", "RDD"))
     rows = table_rows(sample_dir, "documents", "doc_id", "text")
     assert_rows(texts_of(result), plain_dedup(rows))
+
+
+def test_sample_texts_with_a_least_size_of_runs(spark, sample_dir):
+    result = dedupe_line_runs(queries.read_table(spark, sample_dir, "documents"), min_bytes=40)
+    rows = table_rows(sample_dir, "documents", "doc_id", "text")
+    assert_rows(texts_of(result), plain_dedup(rows, min_bytes=40))
