@@ -8,6 +8,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtally.operators.sizing import configured_tasks
+
 # Summaries are merged in this many parts first, so that no task receives those of all others.
 _MERGE_PARTS = 256
 # A busy key is spread over at most this many tasks, which also bounds the list of such keys.
@@ -37,8 +39,14 @@ def frequent_values(rows: DataFrame, value: Column, share: float, group: Column)
     )
 
 
-def _spread(rows: DataFrame) -> int:
-    return min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SPREAD)
+def _spread(rows: DataFrame, tasks: int = 1) -> int:
+    return min(max(configured_tasks(rows.sparkSession), tasks), _MAX_SPREAD)
+
+
+def _fills_half_a_task(rows: DataFrame, keys: Sequence[str], tasks: int) -> Column:
+    key_hash = F.xxhash64(*keys)
+    frequent = frequent_values(rows, key_hash, share=0.5 / tasks, group=F.lit("all"))
+    return key_hash.isin(sorted(key.value for key in frequent.collect()))
 
 
 def find_busy(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -46,14 +54,19 @@ def find_busy(rows: DataFrame, keys: Sequence[str]) -> Column:
 
     Callers only choose a route by it, so no result depends on exactly which keys are named.
     """
-    key_hash = F.xxhash64(*keys)
-    frequent = frequent_values(rows, key_hash, share=0.5 / _spread(rows), group=F.lit("all"))
-    return key_hash.isin(sorted(key.value for key in frequent.collect()))
+    return _fills_half_a_task(rows, keys, _spread(rows))
+
+
+def _busy_among(rows: DataFrame, keys: Sequence[str], tasks: int) -> Column:
+    """Like :func:`find_busy`, for a shuffle that may have more ``tasks`` than the session's."""
+    if (spread := _spread(rows, tasks)) > _spread(rows):
+        return _fills_half_a_task(rows, keys, spread)
+    return find_busy(rows, keys)
 
 
-def split_busy(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows of ordinary keys, and those of the keys that :func:`find_busy` names."""
-    is_busy = find_busy(rows, keys)
+def split_busy(rows: DataFrame, keys: Sequence[str], tasks: int = 1) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, and those of the keys that are busy in a shuffle to ``tasks``."""
+    is_busy = _busy_among(rows, keys, tasks)
     return rows.where(~is_busy), rows.where(is_busy)
 
 

@@ -2,7 +2,7 @@
 
 An ordinary key is shuffled once and sorted in one task. That would fail on a shared account, so
 the rows of a busy key first meet within short slots of time, and only one summary per slot goes
-on to be sorted with the rest. Finding the busy keys runs a job.
+on to be sorted with the rest. Finding the busy keys runs a job, and so does sizing the shuffle.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.times import seconds_between, slot_start
+from playtally.operators.sizing import count_tasks, partitioned
 from playtally.operators.skew import split_busy
 
 # Short enough for a busy key's rows in a slot to fit a task, and long enough to leave it few slots.
@@ -72,9 +73,11 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], max_gap: timedelta) -> Da
 
 def find_sessions(rows: DataFrame, keys: Sequence[str], max_gap: timedelta) -> DataFrame:
     """Each key's runs of distinct ``created_dt`` at most ``max_gap`` apart, as numbered spans."""
-    ordinary, busy = split_busy(rows.select(*keys, "created_dt"), keys)
+    times = rows.select(*keys, "created_dt")
+    tasks = count_tasks(times)
+    ordinary, busy = split_busy(times, keys, tasks)
     spans = _single_spans(ordinary).unionByName(slot_spans(busy.distinct(), keys, max_gap))
-    return merge_spans(spans, keys, max_gap)
+    return merge_spans(partitioned(spans, keys, tasks), keys, max_gap)
 
 
 def seconds_since_previous(keys: Sequence[str]) -> Column:

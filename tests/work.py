@@ -17,6 +17,7 @@ class Work:
     rows_read: int = 0
     rows_shuffled: int = 0
     rows_written: int = 0
+    most_rows_to_a_task: int = 0
 
 
 @contextmanager
@@ -45,3 +46,5 @@ def measured_work(spark: SparkSession) -> Iterator[Work]:
             work.rows_read += metrics["Input Metrics"]["Records Read"]
             work.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             work.rows_written += metrics["Output Metrics"]["Records Written"]
+            received = metrics["Shuffle Read Metrics"]["Total Records Read"]
+            work.most_rows_to_a_task = max(work.most_rows_to_a_task, received)
