@@ -53,3 +53,7 @@ def test_smaller_share_makes_a_key_busy_among_more_tasks(spark):
 
 def test_daily_sessions(spark, long_logs):
     assert_right_in_small_tasks(spark, activity.daily_sessions, long_logs)
+
+
+def test_peak_concurrency(spark, long_logs):
+    assert_right_in_small_tasks(spark, activity.peak_concurrency, long_logs)
