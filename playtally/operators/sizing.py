@@ -8,11 +8,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playtally.session import overridden
+
 # A sort and a few hash tables of this many log rows take a few hundred megabytes together.
 ROWS_PER_TASK = 400_000
+# About what those rows take in a Parquet or shuffle file.
+_BYTES_PER_TASK = "8m"
 # The driver tracks every task. Past this many, tasks grow and spill unless the session allows more.
 _MAX_TASKS = 100_000
 
@@ -39,3 +44,18 @@ def count_tasks(rows: DataFrame) -> int:
 def partitioned(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
     """Shuffle ``rows`` by ``keys`` into ``tasks`` parts. If one is enough, Spark chooses."""
     return rows.repartition(tasks, *keys) if tasks > 1 else rows.repartition(*keys)
+
+
+def tasks_sized_for(rows: DataFrame) -> AbstractContextManager[None]:
+    """Give the scans and shuffles inside the block enough tasks for ``rows``. This runs a job.
+
+    Unlike :func:`partitioned`, this lets aggregations combine rows before they are shuffled. It
+    changes the settings of the rows' session meanwhile, so it suits jobs with one of their own.
+    """
+    spark = rows.sparkSession
+    settings = {
+        "spark.sql.shuffle.partitions": str(max(count_tasks(rows), configured_tasks(spark))),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": _BYTES_PER_TASK,
+        "spark.sql.files.maxPartitionBytes": _BYTES_PER_TASK,
+    }
+    return overridden(spark, settings)

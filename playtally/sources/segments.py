@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playtally.operators.sizing import count_tasks, partitioned
 from playtally.schemas import BIGINT, BOOLEAN, TableSpec, columns
 from playtally.sources import files
 from playtally.sources.literals import no_rows
@@ -136,7 +137,10 @@ class VersionedTable:
         self._segments().add(batch_id, changes)
 
     def read(self, narrowed: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows. ``narrowed`` may first drop versions by their key or ``batch_id``."""
+        """The current rows. ``narrowed`` may first drop versions by their key or ``batch_id``.
+
+        A job counts the versions.
+        """
         latest = self._latest(narrowed(self._segments().read()))
         return latest.where(~F.col("is_deleted")).select(self.spec.column_names)
 
@@ -152,4 +156,6 @@ class VersionedTable:
     def _latest(self, versions: DataFrame) -> DataFrame:
         values = [name for name in versions.columns if name not in self.spec.key]
         latest = (F.max_by(name, "batch_id").alias(name) for name in values)
-        return versions.groupBy(*self.spec.key).agg(*latest)
+        # A key has few versions, so combining them before the shuffle would only take memory.
+        by_key = partitioned(versions, self.spec.key, count_tasks(versions))
+        return by_key.groupBy(*self.spec.key).agg(*latest)

@@ -12,6 +12,7 @@ from playtally.functions.dates import DateWindow, date_literal, runs_of, widen
 from playtally.functions.times import HOUR
 from playtally.operators.changes import changed_counts
 from playtally.operators.selection import account_rows, any_of, narrowing_to
+from playtally.operators.sizing import tasks_sized_for
 from playtally.operators.timelines import merge_spans, next_within, slot_spans
 from playtally.plans.sessions import SESSION_GAP
 from playtally.schemas import (
@@ -107,9 +108,14 @@ class Sessions(StreamJob):
         return _times(login)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        days = self._times.record(batch_id, batch.distinct())
-        if not days:
-            return
+        with tasks_sized_for(batch):
+            days = self._times.record(batch_id, batch.distinct())
+        if days:
+            with tasks_sized_for(self._times.read(days)):
+                self._merge_batch(batch_id, days)
+
+    def _merge_batch(self, batch_id: int, days: Sequence[date]) -> None:
+        """Work the times that a batch has recorded on ``days`` into the stored sessions."""
         of_batch = _narrowing_to_batch(self._times, batch_id, days)
         # A repeated batch must not see what it wrote before, or it would add its logins again.
         in_reach = any_of([self._comes_near(run) for run in runs_of(days)])

@@ -6,12 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtally.operators import sizing, skew
-from playtally.queries import activity, expected_sql
+from playtally.queries import activity, expected_sql, streams
+from playtally.session import overridden
 from tests.compare import assert_matches_sql, assert_rows
 from tests.tables import login, registration, write_tables
 from tests.work import measured_work
 
 ROWS_PER_TASK = 1000
+# Spark would merge partitions as tiny as these into one.
+UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @pytest.fixture(autouse=True)
@@ -57,3 +60,8 @@ def test_daily_sessions(spark, long_logs):
 
 def test_peak_concurrency(spark, long_logs):
     assert_right_in_small_tasks(spark, activity.peak_concurrency, long_logs)
+
+
+def test_streamed_sessions(spark, long_logs):
+    with overridden(spark, {**UNMERGED, "spark.sql.shuffle.partitions": "2"}):
+        assert_right_in_small_tasks(spark, streams.stream_sessions, long_logs)
