@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtally.operators import sizing, skew
-from playtally.queries import activity, expected_sql, streams
+from playtally.queries import accounts, activity, expected_sql, streams
 from playtally.session import overridden
 from tests.compare import assert_matches_sql, assert_rows
 from tests.tables import login, registration, write_tables
@@ -65,3 +65,7 @@ def test_peak_concurrency(spark, long_logs):
 def test_streamed_sessions(spark, long_logs):
     with overridden(spark, {**UNMERGED, "spark.sql.shuffle.partitions": "2"}):
         assert_right_in_small_tasks(spark, streams.stream_sessions, long_logs)
+
+
+def test_login_sessions(spark, long_logs):
+    assert_right_in_small_tasks(spark, accounts.login_sessions, long_logs)
