@@ -99,17 +99,20 @@ def time_gaps(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return between_spans.unionByName(inside_slots).where(F.col("gap_seconds") > 0)
 
 
-def with_next(rows: DataFrame, keys: Sequence[str], time: str, *values: str) -> DataFrame:
+def with_next(
+    rows: DataFrame, keys: Sequence[str], time: str, *values: str, tasks: int = 1
+) -> DataFrame:
     """Add ``next``, a struct of the ``time`` and ``values`` of the key's next row, if there is one.
 
     A key has one row per ``time`` at most. Rows are sorted within their slot only, and the last of
-    a slot takes the first of the key's next one. That needs no search for busy keys.
+    a slot takes the first of the key's next one. That needs no search for busy keys. The slots are
+    spread over ``tasks``.
     """
     slotted, this = rows.withColumn("slot", slot_start(time, _SLOT)), F.struct(time, *values)
     in_next_slot = F.lead(F.min(this)).over(Window.partitionBy(*keys).orderBy("slot"))
     slots = slotted.groupBy(*keys, "slot").agg(in_next_slot.alias("in_next_slot"))
     in_slot = F.lead(this).over(Window.partitionBy(*keys, "slot").orderBy(time))
-    joined = slotted.join(slots, [*keys, "slot"])
+    joined = partitioned(slotted, [*keys, "slot"], tasks).join(slots, [*keys, "slot"])
     return joined.select(*rows.columns, F.coalesce(in_slot, "in_next_slot").alias("next"))
 
 

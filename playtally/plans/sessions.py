@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.times import MINUTE, midnight, seconds_between, slot_start
 from playtally.operators.selection import account_rows
+from playtally.operators.sizing import count_tasks, partitioned
 from playtally.operators.skew import split_busy
 from playtally.operators.timelines import find_sessions, with_next
 from playtally.schemas import ACCOUNT, BY_ACCOUNT, GAME
@@ -60,12 +61,13 @@ def daily_playtime(
         return rows.groupBy(*BY_ACCOUNT, "created_dt").agg(*kinds)
 
     both = events(login, "is_login").unionByName(events(logout, "is_logout"), True)
-    ordinary, busy = split_busy(both, BY_ACCOUNT)
+    tasks = count_tasks(both)
+    ordinary, busy = split_busy(both, BY_ACCOUNT, tasks)
     in_order = Window.partitionBy(BY_ACCOUNT).orderBy("created_dt")
     timeline = (
-        instants(ordinary.repartition(*BY_ACCOUNT))
+        instants(partitioned(ordinary, BY_ACCOUNT, tasks))
         .withColumn("next", F.lead(F.struct("created_dt", "is_logout")).over(in_order))
-        .unionByName(with_next(instants(busy), BY_ACCOUNT, "created_dt", "is_logout"))
+        .unionByName(with_next(instants(busy), BY_ACCOUNT, "created_dt", "is_logout", tasks=tasks))
     )
     stay = seconds_between(F.col("created_dt"), F.col("next.created_dt"))
     played = F.when(F.col("next.is_logout") & (stay <= max_stay.total_seconds()), stay)

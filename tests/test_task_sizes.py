@@ -69,3 +69,7 @@ def test_streamed_sessions(spark, long_logs):
 
 def test_login_sessions(spark, long_logs):
     assert_right_in_small_tasks(spark, accounts.login_sessions, long_logs)
+
+
+def test_daily_playtime(spark, long_logs):
+    assert_right_in_small_tasks(spark, activity.daily_playtime, long_logs)
