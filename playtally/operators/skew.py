@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.operators.sizing import configured_tasks
+from playtally.operators.sizing import configured_tasks, partitioned
 
 # Summaries are merged in this many parts first, so that no task receives those of all others.
 _MERGE_PARTS = 256
@@ -88,18 +88,22 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     is_busy: Column | None = None,
+    tasks: int = 1,
 ) -> DataFrame:
     """An inner, left, semi or anti join for ``rows`` that cannot be aggregated first.
 
     The rows of a busy key are dealt over many tasks, each of which gets a copy of the key's few
     rows in ``lookup``. The salt is the task that read a row, so exact copies are spread as well.
-    ``is_busy`` is a condition on the keys; unless it is given, a job finds it.
+    ``is_busy`` is a condition on the keys; unless it is given, a job finds it. With several
+    ``tasks``, the rows are shuffled into that many parts instead of the session's number.
     """
     if is_busy is None:
-        is_busy = find_busy(rows, keys)
-    salts = F.when(is_busy, _spread(rows)).otherwise(1)
+        is_busy = _busy_among(rows, keys, tasks)
+    salts = F.when(is_busy, _spread(rows, tasks)).otherwise(1)
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     salted = rows.withColumn("salt", F.spark_partition_id() % salts)
+    if tasks > 1:
+        salted = partitioned(salted, [*keys, "salt"], tasks)
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 

@@ -23,6 +23,7 @@ from playtally.operators.changes import null_safe_join
 from playtally.operators.cohorts import cohort_members, count_retained, join_cohorts
 from playtally.operators.ordering import exact_median
 from playtally.operators.selection import account_rows, before, not_null
+from playtally.operators.sizing import count_tasks
 from playtally.operators.skew import salted_join
 from playtally.schemas import ACCOUNT, BY_ACCOUNT, GAME, PLAYER, RETENTION
 from playtally.session import materialize
@@ -112,7 +113,8 @@ def first_weeks(login: DataFrame, register: DataFrame) -> DataFrame:
     within the activation time. ``return_days`` counts its login days in the following week.
     """
     starts = account_starts(register)
-    logins = salted_join(account_rows(login).select(*ACCOUNT, "created_dt"), starts, BY_ACCOUNT)
+    times = account_rows(login).select(*ACCOUNT, "created_dt")
+    logins = salted_join(times, starts, BY_ACCOUNT, tasks=count_tasks(times))
 
     start, time = F.col("registered_at"), F.col("created_dt")
     age = F.datediff(F.to_date(time), "reg_date")

@@ -73,3 +73,8 @@ def test_login_sessions(spark, long_logs):
 
 def test_daily_playtime(spark, long_logs):
     assert_right_in_small_tasks(spark, activity.daily_playtime, long_logs)
+
+
+def test_activation_funnel(spark, long_logs):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_right_in_small_tasks(spark, accounts.activation_funnel, long_logs)
