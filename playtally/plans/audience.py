@@ -12,6 +12,7 @@ from playtally.operators.attribution import with_country
 from playtally.operators.calendars import count_days, each_day
 from playtally.operators.counting import share_of
 from playtally.operators.selection import account_rows, dated, not_null
+from playtally.operators.sizing import partitioned, tasks_for
 from playtally.schemas import ACCOUNT, BY_ACCOUNT, GAME
 
 
@@ -39,12 +40,15 @@ def active_user_cube(login: DataFrame, register: DataFrame) -> DataFrame:
     """
     bit_of = {"game_id": 2, "country_code": 1, "os_code": 0}
     users = dated(login).select(month_start("day").alias("month_start"), *ACCOUNT, "os_code")
+    subtotals = list(range(2 ** len(bit_of)))
+    user_rows = users.agg(F.approx_count_distinct(F.xxhash64(*users.columns))).first()[0]
+    tasks = tasks_for(login.sparkSession, user_rows * len(subtotals))
     # A user's rows are brought together before they are copied into the eight subtotals. The
     # copies then cancel out within the task, where ``cube`` would shuffle all of them.
     return (
-        with_country(users.distinct(), register)
-        .repartition("month_start", "env_code", "uid")
-        .withColumn("rolled_up", F.explode(F.lit(list(range(8)))))
+        with_country(partitioned(users.distinct(), BY_ACCOUNT, tasks), register)
+        .transform(partitioned, ["month_start", "env_code", "uid"], tasks)
+        .withColumn("rolled_up", F.explode(F.lit(subtotals)))
         .withColumns(
             {code: F.when(~holds("rolled_up", bit), F.col(code)) for code, bit in bit_of.items()}
         )

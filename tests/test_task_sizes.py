@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from playtally.operators import sizing, skew
 from playtally.queries import accounts, activity, expected_sql, streams
 from playtally.session import overridden
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, plan_of
 from tests.tables import login, registration, write_tables
 from tests.work import measured_work
 
@@ -78,3 +80,12 @@ def test_daily_playtime(spark, long_logs):
 def test_activation_funnel(spark, long_logs):
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_right_in_small_tasks(spark, accounts.activation_funnel, long_logs)
+
+
+def test_cube_has_tasks_for_all_eight_copies_of_its_users(spark, tmp_path):
+    data_dir = write_tables(tmp_path, log_login=[login(uid, "2024-03-01") for uid in range(3000)])
+    cube = activity.active_user_cube(spark, data_dir)
+    by_user = r"hashpartitioning\(month_start#\d+, env_code#\d+, uid#\d+L, (\d+)\)"
+    tasks = int(re.search(by_user, plan_of(cube))[1])
+    assert tasks == pytest.approx(8 * 3000 / ROWS_PER_TASK, rel=0.2)
+    assert_matches_sql(cube, expected_sql("active_user_cube"), data_dir)
