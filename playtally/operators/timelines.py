@@ -130,17 +130,19 @@ def states_by_day(probes: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
         before the first change. Rows that come out equal may or may not be repeated.
     """
     is_probe, time = F.col("is_probe"), F.col("created_dt")
+    both = probes.withColumn("is_probe", F.lit(True)).unionByName(
+        changes.withColumn("is_probe", F.lit(False)), allowMissingColumns=True
+    )
+    tasks = count_tasks(both)
 
     def resolved_probes(timeline: DataFrame, *within: str) -> DataFrame:
+        timeline = partitioned(timeline, [*keys, *within], tasks)
         in_order = Window.partitionBy(*keys, *within).orderBy(time, is_probe, "state")
         last_set = F.last(F.when(~is_probe, F.col("state")), ignorenulls=True)
         state = F.coalesce("state", last_set.over(in_order.rowsBetween(*_ALL_BEFORE)))
         return timeline.withColumn("state", state).where(is_probe)
 
-    both = probes.withColumn("is_probe", F.lit(True)).unionByName(
-        changes.withColumn("is_probe", F.lit(False)), allowMissingColumns=True
-    )
-    ordinary, busy = split_busy(both, keys)
+    ordinary, busy = split_busy(both, keys, tasks)
 
     # A busy key's probes take any state set within their slot and move to its start, where
     # equal ones collapse. Of its changes, each slot's last is kept and moves to the end.

@@ -89,3 +89,7 @@ def test_cube_has_tasks_for_all_eight_copies_of_its_users(spark, tmp_path):
     tasks = int(re.search(by_user, plan_of(cube))[1])
     assert tasks == pytest.approx(8 * 3000 / ROWS_PER_TASK, rel=0.2)
     assert_matches_sql(cube, expected_sql("active_user_cube"), data_dir)
+
+
+def test_country_as_of_each_login(spark, long_logs):
+    assert_right_in_small_tasks(spark, activity.dau_country_as_of, long_logs)
