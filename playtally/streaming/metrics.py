@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import SEVEN_DAYS
+from playtally.operators.calendars import each_day, to_calendars
 from playtally.operators.cohorts import count_retained, join_cohorts
 from playtally.operators.selection import account_rows, between, dated, narrowing_to, not_null
+from playtally.operators.sizing import tasks_sized_for
 from playtally.plans.metrics import dau_series
 from playtally.schemas import (
     ACCOUNT,
@@ -73,7 +75,8 @@ class DailyActiveUsers(StreamJob):
 class SlidingWeeklyUsers(StreamJob):
     """Active accounts per game in every seven-day window, those still open included.
 
-    The state store tells which accounts are new to a window; they are added to it.
+    A journal holds the end days of each account's windows as calendars, one row per month. An
+    account is added to the windows that are in a batch's calendars and in no earlier ones.
     """
 
     inputs = (LOGIN,)
@@ -87,16 +90,38 @@ class SlidingWeeklyUsers(StreamJob):
     def __init__(self, target: Folder) -> None:
         super().__init__(target)
         self._gains = self.journal("gains", **GAME_TYPES, login_start_date=DATE, login_count=BIGINT)
+        self._windows = self.journal("windows", **ACCOUNT_TYPES, days=BIGINT)
 
     def prepare(self, login: DataFrame) -> DataFrame:
-        end_days = [end for _, end in SEVEN_DAYS.bounds_covering(F.col("day"))]
-        windows = account_rows(login).select(*ACCOUNT, F.explode(F.array(end_days)).alias("day"))
-        return first_arrivals(windows.where(F.col("day") <= date.max))
+        return account_rows(login).select(*ACCOUNT, "day")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        end_days = [end for _, end in SEVEN_DAYS.bounds_covering(F.col("day"))]
+        windows = batch.select(*ACCOUNT, F.explode(F.array(end_days)).alias("day"))
+        entries = to_calendars(windows.where(F.col("day") <= date.max), ACCOUNT)
+        with tasks_sized_for(batch):
+            months = self._windows.record(batch_id, entries.withColumnRenamed("month_start", "day"))
+        if not months:
+            return
+        calendars = self._windows.read(months).withColumnRenamed("day", "month_start")
+        with tasks_sized_for(calendars):
+            days = self._gains.record(batch_id, self._gains_of(batch_id, calendars))
+        _publish_sums(self._gains, days, self.table)
+
+    @staticmethod
+    def _gains_of(batch_id: int, calendars: DataFrame) -> DataFrame:
+        """Per game and window, the accounts that no batch before this one has in it."""
+        is_new = F.col("batch_id") == batch_id
+        counted = F.bit_or(F.when(is_new, 0).otherwise(F.col("days")))
         start = F.date_sub("day", SEVEN_DAYS.length - 1).alias("login_start_date")
-        gains = batch.groupBy(*GAME, start, "day").agg(F.count("*").alias("login_count"))
-        _publish_sums(self._gains, self._gains.record(batch_id, gains), self.table)
+        return (
+            calendars.transform(narrowing_to(calendars.where(is_new), ACCOUNT))
+            .groupBy(*ACCOUNT, "month_start")
+            .agg(F.bit_or("days").bitwiseXOR(counted).alias("days"))
+            .transform(each_day)
+            .groupBy(*GAME, start, "day")
+            .agg(F.count("*").alias("login_count"))
+        )
 
 
 class NewUsers(StreamJob):

@@ -14,7 +14,7 @@ from playtally.sources.parquet import Folder, ParquetTable
 from playtally.sources.stores import SchemaError
 from playtally.streaming.accounts import AccountState, FirstLogins, Sessions
 from playtally.streaming.intake import DistinctLogins, LateLogins, RegistrationBursts
-from playtally.streaming.job import read_landed
+from playtally.streaming.job import first_arrivals, read_landed
 from playtally.streaming.metrics import DailyActiveUsers, NewUsers, Retention, SlidingWeeklyUsers
 from tests.compare import assert_matches_sql, assert_rows
 from tests.failures import crashing
@@ -114,6 +114,29 @@ def test_late_login_merges_two_stored_sessions(landing, target):
     assert_rows(spans, [(at("2024-03-01 23:30"), at("2024-03-02 00:30"), 3)])
 
 
+def test_late_login_adds_an_account_only_to_the_windows_it_was_not_in(tmp_path, landing, target):
+    deliveries = [["2024-02-03", "9999-12-24"], ["2024-01-28", "0001-01-07"], ["2024-01-31"]]
+    job, rows = SlidingWeeklyUsers(target), []
+    for days in deliveries:
+        rows += [login(1, day) for day in days]
+        land(landing, LOGIN, rows[-len(days) :])
+        job.run(landing)
+    data_dir = write_tables(tmp_path / "data", log_login=rows)
+    assert_matches_sql(job.table.read(), expected_sql("stream_wau"), data_dir)
+
+
+def test_weekly_users_refuse_a_checkpoint_with_a_state_store(landing, target):
+    class Stateful(SlidingWeeklyUsers):
+        def prepare(self, login):
+            return first_arrivals(super().prepare(login))
+
+    land(landing, LOGIN, [login(1, "2024-03-01")])
+    Stateful(target).run(landing)
+    land(landing, LOGIN, [login(1, "2024-03-02")])
+    with pytest.raises(StreamingQueryException, match="STATEFUL_OPERATOR_NOT_MATCH"):
+        SlidingWeeklyUsers(target).run(landing)
+
+
 def test_late_registrations_withdraw_an_alert(landing, target):
     job = RegistrationBursts(target)
     land(landing, REGISTER, [registration(uid, "2024-03-02 05:10") for uid in range(5)])

@@ -93,3 +93,11 @@ def test_cube_has_tasks_for_all_eight_copies_of_its_users(spark, tmp_path):
 
 def test_country_as_of_each_login(spark, long_logs):
     assert_right_in_small_tasks(spark, activity.dau_country_as_of, long_logs)
+
+
+def test_streamed_weekly_users(spark, long_logs):
+    with overridden(spark, {**UNMERGED, "spark.sql.shuffle.partitions": "1"}):
+        with measured_work(spark) as work:
+            result = streams.stream_wau(spark, long_logs)
+    assert 0 < work.most_rows_to_a_task < ROWS_PER_TASK
+    assert_matches_sql(result, expected_sql("stream_wau"), long_logs)
