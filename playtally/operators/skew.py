@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.operators.sizing import configured_tasks, partitioned
+from playtally.operators.sizing import configured_tasks, count_tasks, partitioned
 
 # Summaries are merged in this many parts first, so that no task receives those of all others.
 _MERGE_PARTS = 256
@@ -78,8 +78,9 @@ def aggregate_per_key(
     An ordinary key is shuffled once, and all steps then run in its task. A busy key is shuffled
     for each step, which condenses its rows before they meet.
     """
-    ordinary, busy = split_busy(rows, keys)
-    return steps(ordinary.repartition(*keys)).unionByName(steps(busy))
+    tasks = count_tasks(rows)
+    ordinary, busy = split_busy(rows, keys, tasks)
+    return steps(partitioned(ordinary, keys, tasks)).unionByName(steps(busy))
 
 
 def salted_join(

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtally.operators import sizing, skew
-from playtally.queries import accounts, activity, expected_sql, streams
+from playtally.queries import accounts, activity, audits, expected_sql, streams
 from playtally.session import overridden
 from tests.compare import assert_matches_sql, assert_rows, plan_of
 from tests.tables import login, registration, write_tables
@@ -101,3 +101,7 @@ def test_streamed_weekly_users(spark, long_logs):
             result = streams.stream_wau(spark, long_logs)
     assert 0 < work.most_rows_to_a_task < ROWS_PER_TASK
     assert_matches_sql(result, expected_sql("stream_wau"), long_logs)
+
+
+def test_log_quality_report(spark, long_logs):
+    assert_right_in_small_tasks(spark, audits.log_quality_report, long_logs)
